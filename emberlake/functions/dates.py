@@ -41,6 +41,11 @@ def day_of(moment: str) -> Column:
     return F.expr(f"CAST({quoted(moment)} AS date)")
 
 
+def period_start(moment: str, unit: str) -> Column:
+    """The first day of the "month", "quarter" or "year" of a date or timestamp column."""
+    return F.trunc(day_of(moment), unit)
+
+
 def hour_start(moment: str) -> Column:
     """A timestamp column cut to the hour."""
     midnight = f"CAST(CAST({quoted(moment)} AS date) AS {TIME})"

@@ -4,7 +4,7 @@ Expressions that are repeated over dozens of columns are written as SQL text: bu
 Column objects takes thousands of calls into the JVM, often longer than the query itself runs.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 
@@ -26,10 +26,11 @@ def literals(values: Iterable[str | date]) -> str:
     return ", ".join(map(literal, values))
 
 
-def one_of(expression: str, values: Iterable[str | date]) -> str:
-    """A membership test that is also valid for no values."""
-    listed = literals(values)
-    return f"{expression} IN ({listed})" if listed else "false"
+def one_of(expression: str, values: Collection[str | date | None]) -> str:
+    """A membership test that is also valid for no values, and in which None matches null."""
+    listed = literals(value for value in values if value is not None)
+    test = f"{expression} IN ({listed})" if listed else "false"
+    return f"({test} OR {expression} IS NULL)" if None in values else test
 
 
 def computed_once(expressions: Iterable[str]) -> str:

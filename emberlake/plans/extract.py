@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberlake.functions import json_text
 from emberlake.functions.dates import LOOKBACK_DAYS, cutoff_of
 from emberlake.functions.sql import literal
 from emberlake.operators import paging
@@ -39,8 +40,9 @@ def extract_pages(
 ) -> Pull:
     """Land everything changed since the cutoff, one JSON array per page, fetching in parallel.
 
-    After a stop, another call fetches only the missing pages. Offsets mean nothing once the number
-    of matching records has changed, so that number is part of the pull's folder name.
+    Only complete pages land. After a stop or a `CheckFailed`, another call fetches the rest.
+    Offsets mean nothing once the number of matching records has changed, so that number is part
+    of the pull's folder name.
     """
     if page_size < 1:
         raise ValueError("the page size must be at least 1")
@@ -52,13 +54,18 @@ def extract_pages(
         files.make_folder(spark, folder)
         offsets = spark.range(0, selection.total, page_size).toDF("page_offset")
         missing = offsets.join(landed_requests(spark, folder), "page_offset", "left_anti")
-        pages = selection.fetch(missing, page_size).selectExpr(
+        served = f"array_size({json_text.array_objects('response_text')})"
+        complete = f"{served} = least({page_size:d}, {selection.total:d} - page_offset)"
+        pages = selection.fetch(missing, page_size).where(complete).selectExpr(
             "*",
             f"{logical_date:%Y%m%d}L AS pull_id",
             f"{page_size:d} AS page_limit",
             f"page_offset DIV {page_size:d} AS page_id",
         )
-        return Pull(folder, selection.total, write_pages(pages, folder))
+        wanted, fetched = missing.count(), write_pages(pages, folder)
+    if fetched < wanted:
+        raise CheckFailed(f"{wanted - fetched} pages came short or damaged; run the extract again")
+    return Pull(folder, selection.total, fetched)
 
 
 @tuned

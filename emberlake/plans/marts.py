@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.functions.dates import LOOKBACK_DAYS
+from emberlake.functions.dates import LOOKBACK_DAYS, period_start
 from emberlake.operators import checks
 from emberlake.operators.marts import (
     MART_FLAGS,
@@ -25,7 +25,6 @@ from emberlake.schema import COLUMNS, KEY, MART_GROUP
 from emberlake.session import run_together, small_frame, tuned
 from emberlake.storage import catalog
 from emberlake.storage.incidents import IncidentTable
-from emberlake.storage.layout import period_of
 from emberlake.storage.published import Draft, PeriodTable, PublishedTable
 from emberlake.storage.scratch import Scratch
 
@@ -129,8 +128,8 @@ class MaintainedMarts:
         def replace(mart: str, counts: DataFrame) -> None:
             table = self._tables[mart]
             own_days = on_mart_days(stale, self._calendar, mart, "day")
-            years = [year for (year,) in own_days.select(period_of("day", "year")).distinct().collect()]
-            kept = table.read(years).drop("period").join(F.broadcast(stale), on_stale_day, "anti")
+            years = [year for (year,) in own_days.select(period_start("day", "year")).distinct().collect()]
+            kept = table.read_periods(years).drop("period").join(F.broadcast(stale), on_stale_day, "anti")
             rows = _by_year(kept.unionByName(on_mart_days(counts, self._calendar, mart)))
             table.publish(table.write_draft(rows), replaces=years, notes=self._notes(incidents))
 
@@ -180,5 +179,5 @@ def load_and_maintain_marts(
 
 
 def _by_year(counts: DataFrame) -> DataFrame:
-    placed = counts.withColumn("period", period_of("incident_date", "year"))
+    placed = counts.withColumn("period", period_start("incident_date", "year"))
     return placed.hint("rebalance", "period")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.functions.dates import LOOKBACK_DAYS
+from emberlake.functions.dates import LOOKBACK_DAYS, period_start
 from emberlake.operators.checks import require_primary_key
 from emberlake.operators.columns import union_batches
 from emberlake.operators.merge import merge_batches, newest_versions, row_moves, upsert
@@ -12,7 +12,7 @@ from emberlake.schema import COLUMNS, KEY
 from emberlake.session import run_together, small_frame, tuned
 from emberlake.storage import catalog
 from emberlake.storage.incidents import IncidentTable
-from emberlake.storage.layout import by_period, clustered, period_of
+from emberlake.storage.layout import by_period, clustered
 from emberlake.storage.published import PeriodTable
 from emberlake.storage.scratch import Scratch
 
@@ -78,7 +78,7 @@ def merge_into_months(
     other months are only searched for the batch's ids. Returns each month's balance of rows.
     """
     monthly = PeriodTable(spark, table)
-    before = monthly.read()
+    before = monthly.read_periods()
     with Scratch(spark) as scratch:
         batches = check_feed(feed, scratch, lookback_days)
         moves = row_moves(before.select(KEY, "incident_date"), batches.due, batches.columns)
@@ -88,7 +88,7 @@ def merge_into_months(
         )
         months = [row.period for row in touched]
         if months:
-            rows = merge_batches(monthly.read(months).drop("period"), batches.due, batches.columns)
+            rows = merge_batches(monthly.read_periods(months).drop("period"), batches.due, batches.columns)
             draft = monthly.write_draft(_by_month(rows))
             require_primary_key(draft.rows, [KEY])
             monthly.publish(draft, replaces=months)
@@ -96,9 +96,9 @@ def merge_into_months(
     counts = union_batches(
         before.groupBy("period").agg(F.expr("count(*) AS rows_before")),
         small_frame(spark, (row.asDict() for row in touched), catalog.schema_of(flows)),
-        monthly.read().groupBy("period").agg(F.expr("count(*) AS rows_after")),
+        monthly.read_periods().groupBy("period").agg(F.expr("count(*) AS rows_after")),
     )
-    return counts.groupBy(F.expr("try_cast(period AS date) AS month_start")).agg(
+    return counts.groupBy(F.expr("period AS month_start")).agg(
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _MONTH_COUNTS),
         F.expr("count(inserted) > 0 AS touched"),
     )
@@ -113,10 +113,10 @@ def _month_flows(moves: DataFrame) -> DataFrame:
     dated = moves.selectExpr(
         "before IS NULL AS is_new", "before.incident_date AS old", "after.incident_date AS new"
     )
-    months = dated.withColumns({"old": period_of("old", "month"), "new": period_of("new", "month")})
+    months = dated.withColumns({side: period_start(side, "month") for side in ("old", "new")})
     ends = months.selectExpr(
         "is_new",
-        "NOT is_new AND old != new AS moved",
+        "NOT (is_new OR old <=> new) AS moved",
         "stack(2, old, false, new, true) AS (period, arrives)",
     )
     return (

@@ -1,23 +1,45 @@
-"""Building the whole warehouse from landed files."""
+"""The warehouse as a whole: opening it, and building it from landed files."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from emberlake.functions.sql import literal
-from emberlake.operators.marts import MART_FLAGS
 from emberlake.plans.bulk_load import bulk_load
 from emberlake.plans.calendar import store_calendar
 from emberlake.plans.daily_load import load_pending
 from emberlake.plans.history import Run, history_of
-from emberlake.plans.marts import mart_table, refresh_marts
+from emberlake.plans.marts import refresh_marts
 from emberlake.session import tuned
-from emberlake.storage.published import PublishedTable
+from emberlake.storage.recovery import restore_namespace
 
 STAGES = ("bulk_load", "calendar", "daily_loads", "marts")
 
 
+@dataclass(frozen=True)
+class Warehouse:
+    """The names of a warehouse's two base tables."""
+
+    namespace: str
+
+    @property
+    def incidents(self) -> str:
+        return f"{self.namespace}.incidents"
+
+    @property
+    def calendar(self) -> str:
+        return f"{self.namespace}.calendar"
+
+
+def open_warehouse(spark: SparkSession, namespace: str, location: str | None = None) -> Warehouse:
+    """Create a warehouse, or make the stored tables of one known to this session's catalog."""
+    restore_namespace(spark, namespace, location)
+    history_of(spark, namespace)
+    return Warehouse(namespace)
+
+
 @tuned
 def build_warehouse(
     spark: SparkSession,
@@ -33,7 +55,8 @@ def build_warehouse(
     skips the stages recorded as finished; one that stopped halfway is safe to repeat. Returns the
     stages that ran.
     """
-    incidents, calendar = f"{namespace}.incidents", f"{namespace}.calendar"
+    warehouse = open_warehouse(spark, namespace)
+    incidents, calendar = warehouse.incidents, warehouse.calendar
 
     def daily_loads() -> int:
         ledger = load_pending(spark, feed_folder, incidents, since=export_date)
@@ -49,11 +72,6 @@ def build_warehouse(
     history, build = history_of(spark, namespace), f"build-{export_date}"
     succeeded = f"startswith(run_id, {literal(build + '/')}) AND status = 'success'"
     finished = {name for (name,) in history.read().where(succeeded).select("node_name").collect()}
-    if finished:
-        # Opening a table restores its entry in a catalog that didn't outlive the earlier session.
-        for table in (incidents, calendar, *(mart_table(namespace, mart) for mart in MART_FLAGS)):
-            PublishedTable(spark, table)
-
     wanted = STAGES[: STAGES.index(last_stage) + 1]
     pending = [stage for stage in wanted if f"model.{stage}" not in finished]
     run = Run(history, build)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.dates import day_of
+from emberlake.functions.dates import period_start
 from emberlake.reports.operations import with_response
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, with a standard error of 0.8%.
@@ -22,7 +22,7 @@ def monthly_sketches(incidents: DataFrame) -> DataFrame:
         # Values are hashed first because the sketch would ignore an empty string.
         return f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {_REGISTER_BITS})"
 
-    month = F.trunc(day_of("incident_date"), "month").alias("month_start")
+    month = period_start("incident_date", "month").alias("month_start")
     return (
         incidents.where("incident_date IS NOT NULL")
         .groupBy(month, "battalion")

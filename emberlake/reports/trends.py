@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.amounts import exact_total
-from emberlake.functions.dates import day_of, semester_start
+from emberlake.functions.dates import period_start, semester_start
 from emberlake.operators.calendar import join_calendar, with_day_flags
 from emberlake.operators.marts import count_by_day
 
@@ -88,7 +88,7 @@ def day_type_rates(incidents: DataFrame, calendar: DataFrame) -> DataFrame:
 def busiest_neighborhoods(incidents: DataFrame, places: int = 5) -> DataFrame:
     """Each month's busiest neighborhoods with their share of the month; ties go by name."""
     known = incidents.where("incident_date IS NOT NULL AND neighborhood_district IS NOT NULL")
-    month = F.trunc(day_of("incident_date"), "month").alias("month_start")
+    month = period_start("incident_date", "month").alias("month_start")
     counts = known.groupBy(month, "neighborhood_district").agg(F.expr("count(*) AS incident_count"))
     in_month = Window.partitionBy("month_start")
     ranking = in_month.orderBy(F.desc("incident_count"), "neighborhood_district")

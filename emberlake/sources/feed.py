@@ -9,11 +9,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlake.schema import FEED_SCHEMA
 from emberlake.session import small_frame
 from emberlake.storage import files
 
 _BATCH_PREFIX = "logical_date="
+# The folder's column has to come last, or a stream that starts on no files mixes up its columns.
+_SCHEMA = (
+    "record_id bigint, page_no int, fetched_at timestamp_ntz, payload string, logical_date date"
+)
 _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -37,12 +40,11 @@ def read_batches(spark: SparkSession, folder: str, logical_dates: Iterable[date]
     """The records of those of the given batches that have landed. Other folders aren't listed."""
     wanted = sorted(set(logical_dates) & set(landed_dates(spark, folder)))
     if not wanted:
-        return small_frame(spark, [], FEED_SCHEMA)
-    reader = spark.read.schema(FEED_SCHEMA).options(basePath=folder, mode="FAILFAST")
+        return small_frame(spark, [], _SCHEMA)
+    reader = spark.read.schema(_SCHEMA).options(basePath=folder, mode="FAILFAST")
     return reader.json([batch_folder(folder, day) for day in wanted])
 
 
 def stream_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The records as a stream. A micro-batch holds every file that landed since the one before."""
-    reader = spark.readStream.schema(FEED_SCHEMA).options(basePath=folder, mode="FAILFAST")
-    return reader.json(folder)
+    return spark.readStream.schema(_SCHEMA).options(basePath=folder, mode="FAILFAST").json(folder)

@@ -48,6 +48,27 @@ def create_table(
     )
 
 
+def point_table(spark: SparkSession, table: str, schema: str, location: str) -> None:
+    """Make a name stand for the Parquet files at `location`. No file is removed.
+
+    That is a single catalog update unless the name stood for other columns or for a view.
+    """
+    kind = kind_of(spark, table)
+    if kind == "MANAGED":
+        raise ValueError(f"{table} is a managed table, whose files a drop would remove")
+    if kind == "EXTERNAL" and schema_of(spark.table(table)) == schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
+        return
+    if kind:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
+    create_table(spark, table, schema, location)
+
+
+def kind_of(spark: SparkSession, table: str) -> str | None:
+    """What the name stands for: EXTERNAL, MANAGED, VIEW or None."""
+    return spark.catalog.getTable(table).tableType if spark.catalog.tableExists(table) else None
+
+
 def create_view(spark: SparkSession, view: str, query: str) -> None:
     """Expose a SQL query under a name. The view follows the tables that it reads."""
     create_namespace(spark, split_name(view)[0])

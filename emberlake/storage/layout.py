@@ -4,14 +4,11 @@ Sorting by a column lets range reads skip files and row groups by their minimum
 Parquet Bloom filters let lookups skip them by a column that they are not sorted on.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from emberlake.functions.sql import quoted
+from emberlake.functions.dates import period_start
 from emberlake.schema import KEY
 
-UNDATED = "undated"
-
 
 def clustered(rows: DataFrame, column: str = "incident_date", key: str = KEY) -> DataFrame:
     """Rows arranged so that each file covers a narrow range of `column`.
@@ -27,17 +24,10 @@ def bloom_filters(*columns: str) -> dict[str, str]:
     return {**options, "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
-def period_of(moment: str, unit: str) -> Column:
-    """The name of the month (2025-06) or year (2025) of a date or timestamp column."""
-    parts = {"year": 1, "month": 2}[unit]
-    day = f"CAST(CAST({quoted(moment)} AS date) AS string)"
-    return F.expr(f"coalesce(substring_index({day}, '-', {parts}), '{UNDATED}')")
-
-
 def by_period(rows: DataFrame, unit: str, *order: str) -> DataFrame:
     """Rows with the `period` of their incident date, arranged for a partitioned write.
 
     Ranges rather than hashes keep the files of a period few, and still split a crowded one.
     """
-    placed = rows.withColumn("period", period_of("incident_date", unit))
+    placed = rows.withColumn("period", period_start("incident_date", unit))
     return placed.repartitionByRange("period", *order).sortWithinPartitions("period", *order)

@@ -1,5 +1,6 @@
 """Append-only tables that hold each key once, however often a job is repeated."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from emberlake.functions.sql import quoted
 from emberlake.storage import catalog, files
 
+DECLARATION = "_declaration.json"
+
 
 class LogTable:
     """An append-only table, such as a quarantine, a ledger or a run history.
@@ -29,9 +32,12 @@ class LogTable:
         """Declare the table, over whatever an earlier session left in its folder."""
         if not self.spark.catalog.tableExists(self.name):
             home = catalog.table_home(self.spark, self.name)
-            files.make_folder(self.spark, home)
+            is_new = not files.exists(self.spark, f"{home}/{DECLARATION}")
+            if is_new:
+                declared = {"schema": schema, "keys": self.keys, "partition_by": self.partition_by}
+                files.create_text(self.spark, f"{home}/{DECLARATION}", json.dumps(declared))
             catalog.create_table(self.spark, self.name, schema, home, self.partition_by)
-            if self.partition_by and files.list_names(self.spark, home):
+            if self.partition_by and not is_new:
                 self.spark.catalog.recoverPartitions(self.name)
         return self
 

@@ -11,17 +11,24 @@ A table has one writer at a time. A writer that finds its version number taken i
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlake.functions.sql import literal, one_of, quoted
+from emberlake.functions.sql import one_of, quoted
 from emberlake.operators.checks import require_primary_key
 from emberlake.storage import catalog, files
 
+Notes = Mapping[str, Any]
+Period = date | None
+
+# What Spark calls the folder of a null partition value.
+_NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -31,14 +38,15 @@ class Draft:
     rows: DataFrame
 
 
-class _Versioned:
-    """The numbered publication records of one table."""
+class VersionedTable:
+    """A table's last publication. Opening it brings the table's catalog entry up to date."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
         self.home = catalog.table_home(spark, name)
-        numbers = (entry.removesuffix(".json") for entry in files.list_names(spark, self._log))
+        entries = files.list_names(spark, f"{self.home}/_published")
+        numbers = (entry.removesuffix(".json") for entry in entries)
         self.version = max((int(number) for number in numbers if number.isdigit()), default=0)
         self._record: dict[str, Any] = {}
         if self.version:
@@ -50,38 +58,48 @@ class _Versioned:
         """What the publishing job noted about the current version."""
         return self._record.get("notes", {})
 
-    @property
-    def _log(self) -> str:
-        return f"{self.home}/_published"
+    def read(self) -> DataFrame:
+        """The rows that a reader of the table sees now."""
+        return self.spark.table(self.name)
 
-    def _record_path(self, version: int) -> str:
-        return f"{self._log}/{version:08d}.json"
+    def publish_notes(self, notes: Notes) -> None:
+        """Record progress that changed no row."""
+        self._commit(self._record, notes)
 
-    def _draft_folder(self) -> str:
-        return f"{self.home}/v{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, options: Mapping[str, str], *partition_by: str) -> Draft:
+        folder = f"{self.home}/v{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        rows.write.options(**options).parquet(folder, partitionBy=partition_by or None)
+        return Draft(folder, self.spark.read.schema(rows.schema).parquet(folder))
 
-    def _commit(self, record: dict[str, Any]) -> None:
+    def _commit(self, content: Mapping[str, Any], notes: Notes | None) -> None:
+        if not self.version and catalog.kind_of(self.spark, self.name) not in (None, "EXTERNAL"):
+            raise ValueError(f"{self.name} is a view or a managed table; publish under a new name")
+        record = {**content, "notes": self.notes if notes is None else dict(notes)}
         files.create_text(self.spark, self._record_path(self.version + 1), json.dumps(record))
         self.version += 1
         self._record = record
         self._expose()
 
+    def _record_path(self, version: int) -> str:
+        return f"{self.home}/_published/{version:08d}.json"
+
     def _expose(self) -> None:
-        """Make the catalog show the current record."""
-        raise NotImplementedError
+        record = self._record
+        if "periods" in record:
+            if catalog.kind_of(self.spark, self.name) == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {self.name}")
+            catalog.create_view(self.spark, self.name, _view_of_periods(record))
+        elif "folder" in record:
+            catalog.point_table(self.spark, self.name, record["schema"], record["folder"])
 
 
-class PublishedTable(_Versioned):
+class PublishedTable(VersionedTable):
     """A table whose schema and rows are replaced as a whole.
 
     A job may name `private` columns when it publishes. They are stored with the rows and returned
     by `read_stored`, but readers of the table don't see them.
     """
 
-    def read(self) -> DataFrame:
-        """The rows that a reader of the table sees now."""
-        return self.spark.table(self.name)
-
     def read_stored(self) -> DataFrame:
         """The current rows with their private columns."""
         if not self._record.get("private"):
@@ -89,14 +107,14 @@ class PublishedTable(_Versioned):
         schema = f"{self._record['schema']}, {self._record['private']}"
         return self.spark.read.schema(schema).parquet(self._record["folder"])
 
-    def create_if_absent(self, schema: str) -> "PublishedTable":
+    def create_if_absent(self, schema: str) -> Self:
         """Give readers an empty typed table until something is published."""
-        if not self.spark.catalog.tableExists(self.name):
+        if "folder" not in self._record and not self.spark.catalog.tableExists(self.name):
             files.make_folder(self.spark, f"{self.home}/empty")
             catalog.create_table(self.spark, self.name, schema, f"{self.home}/empty")
         return self
 
-    def adopt(self, path: str, schema: str) -> "PublishedTable":
+    def adopt(self, path: str, schema: str) -> Self:
         """Publish Parquet files that already exist, where they lie and without copying them."""
         folder = files.qualified(self.spark, path)
         self.publish(Draft(folder, self.spark.read.schema(schema).parquet(folder)))
@@ -104,30 +122,19 @@ class PublishedTable(_Versioned):
 
     def write_draft(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> Draft:
         """Write the table's next content, with the given Parquet options."""
-        folder = self._draft_folder()
-        rows.write.options(**(options or {})).parquet(folder)
-        return Draft(folder, self.spark.read.schema(rows.schema).parquet(folder))
+        return self._write(rows, options or {})
 
-    def publish(
-        self, draft: Draft, notes: Mapping[str, Any] | None = None, private: Sequence[str] = ()
-    ) -> None:
+    def publish(self, draft: Draft, notes: Notes | None = None, private: Sequence[str] = ()) -> None:
         """Switch readers to the draft. Without new `notes`, the current ones stay."""
-        self._require_replaceable()
-        self._commit(
-            {
-                "folder": draft.folder,
-                "schema": catalog.schema_of(draft.rows.drop(*private)),
-                "private": catalog.schema_of(draft.rows.select(*private)),
-                "notes": self.notes if notes is None else dict(notes),
-            }
-        )
-
-    def publish_notes(self, notes: Mapping[str, Any]) -> None:
-        """Record progress that changed no row."""
-        self._commit({**self._record, "notes": dict(notes)})
+        content = {
+            "folder": draft.folder,
+            "schema": catalog.schema_of(draft.rows.drop(*private)),
+            "private": catalog.schema_of(draft.rows.select(*private)),
+        }
+        self._commit(content, notes)
 
     def replace(
-        self, rows: DataFrame, key: str | None = None, notes: Mapping[str, Any] | None = None
+        self, rows: DataFrame, key: str | None = None, notes: Notes | None = None
     ) -> DataFrame:
         """Write, check `key` as primary key if one is given, publish, and read back."""
         draft = self.write_draft(rows)
@@ -136,76 +143,59 @@ class PublishedTable(_Versioned):
         self.publish(draft, notes)
         return self.read()
 
-    def _require_replaceable(self) -> None:
-        if self._record.get("folder") or not self.spark.catalog.tableExists(self.name):
-            return
-        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise ValueError(f"{self.name} is a view or a managed table; publish under a new name")
 
-    def _expose(self) -> None:
-        if "folder" not in self._record:
-            return
-        folder, schema = self._record["folder"], self._record["schema"]
-        if self.spark.catalog.tableExists(self.name):
-            if catalog.schema_of(self.read()) == schema:
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(folder)}")
-                return
-            self.spark.sql(f"DROP TABLE {self.name}")
-        catalog.create_table(self.spark, self.name, schema, folder)
-
-
-class PeriodTable(_Versioned):
+class PeriodTable(VersionedTable):
     """A table stored by period, in which any set of periods is replaced all or nothing.
 
-    Rows name their period in the non-null text column `period`. Readers get a view that takes each
-    period from the draft that last wrote it, so the files of other periods stay as they are.
+    Rows give their period's first day, or null, in the column `period`. Readers get a view that
+    takes each period from the draft that last wrote it, so the files of the others stay as they are.
     """
 
-    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
-        """The current rows of the given periods, or of all."""
+    def read_periods(self, periods: Collection[Period] | None = None) -> DataFrame:
+        """The current rows of the given periods, or of all, straight from their files."""
         reader = self.spark.read.schema(self._record["schema"])
-        parts = [reader.parquet(folder).where(kept) for folder, kept in self._parts(periods)]
+        parts = [reader.parquet(folder).where(kept) for folder, kept in _parts(self._record, periods)]
         return reduce(DataFrame.unionByName, parts)
 
     def write_draft(self, rows: DataFrame) -> Draft:
         """Write the whole next content of some periods."""
-        folder = self._draft_folder()
-        rows.write.partitionBy("period").parquet(folder)
-        return Draft(folder, self.spark.read.schema(rows.schema).parquet(folder))
+        return self._write(rows, {}, "period")
 
     def publish(
-        self,
-        draft: Draft,
-        replaces: Iterable[str] | None = None,
-        notes: Mapping[str, Any] | None = None,
+        self, draft: Draft, replaces: Collection[Period] | None = None, notes: Notes | None = None
     ) -> None:
         """Put the draft in place of the given periods, or of all. Those it lacks become empty."""
-        current = self._record.get("periods", {})
-        replaced = set(current if replaces is None else replaces)
-        periods = {period: folder for period, folder in current.items() if period not in replaced}
+        periods = {
+            name: folder
+            for name, folder in self._record.get("periods", {}).items()
+            if replaces is not None and _period(name) not in replaces
+        }
         for entry in files.list_names(self.spark, draft.folder):
             if entry.startswith("period="):
                 periods[entry.removeprefix("period=")] = draft.folder
         schema = catalog.schema_of(draft.rows)
-        record = {"folder": draft.folder, "periods": periods, "schema": schema}
-        self._commit({**record, "notes": dict(notes or {})})
-
-    def _parts(self, periods: Iterable[str] | None) -> list[tuple[str, str]]:
-        """Each folder to read, with the condition that keeps its current periods."""
-        current = self._record["periods"]
-        by_folder: dict[str, list[str]] = {}
-        for period in sorted(current if periods is None else current.keys() & set(periods)):
-            by_folder.setdefault(current[period], []).append(period)
-        by_folder = by_folder or {self._record["folder"]: []}
-        return [(folder, one_of("period", kept)) for folder, kept in by_folder.items()]
+        self._commit({"folder": draft.folder, "periods": periods, "schema": schema}, notes)
 
-    def _expose(self) -> None:
-        if self._record["periods"]:
-            query = " UNION ALL ".join(
-                "SELECT * FROM (SELECT * EXCEPT (period), CAST(period AS string) AS period "
-                f"FROM parquet.{quoted(folder)}) WHERE {kept}"
-                for folder, kept in self._parts(None)
-            )
-        else:
-            query = f"SELECT inline(CAST(array() AS array<struct<{self._record['schema']}>>))"
-        catalog.create_view(self.spark, self.name, query)
+
+def _period(name: str) -> Period:
+    return None if name == _NULL_PERIOD else date.fromisoformat(name)
+
+
+def _parts(record: Mapping[str, Any], wanted: Collection[Period] | None) -> list[tuple[str, str]]:
+    """Each folder to read, with the condition that keeps the periods it is current for."""
+    by_folder: dict[str, list[Period]] = {}
+    for name, folder in record["periods"].items():
+        if wanted is None or _period(name) in wanted:
+            by_folder.setdefault(folder, []).append(_period(name))
+    by_folder = by_folder or {record["folder"]: []}
+    return [(folder, one_of("CAST(period AS date)", kept)) for folder, kept in by_folder.items()]
+
+
+def _view_of_periods(record: Mapping[str, Any]) -> str:
+    if not record["periods"]:
+        return f"SELECT inline(CAST(array() AS array<struct<{record['schema']}>>))"
+    return " UNION ALL ".join(
+        "SELECT * EXCEPT (period), CAST(period AS date) AS period "
+        f"FROM parquet.{quoted(folder)} WHERE {kept}"
+        for folder, kept in _parts(record, None)
+    )

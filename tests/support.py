@@ -113,3 +113,18 @@ def data_files(folder: str | Path) -> dict[str, int]:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def forget_tables(spark: SparkSession, namespace: str) -> None:
+    """Drop a namespace's catalog entries but not their files, as the end of a session would."""
+    for table in spark.catalog.listTables(namespace):
+        kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {namespace}.{table.name}")
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process in the middle of a job."""
+
+
+def stop(*_args, **_options):
+    raise Stopped
