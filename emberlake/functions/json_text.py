@@ -4,20 +4,19 @@ Left to itself, `from_json` accepts single quotes and NaN, wraps a lone object i
 ignores whatever follows the first value. A feed that did any of these is damaged.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from emberlake.functions.sql import literal, quoted
-from emberlake.schema import COLUMNS
+from emberlake.schema import COLUMN_TYPES, NUMBER
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_BARE_FRACTION = r"\s*+:\s*+(-?(?:0|[1-9]\d*+)\.\d++)(?![eE])"
+_AMOUNTS = [name for name, kind in COLUMN_TYPES.items() if kind == NUMBER]
+_BARE_FRACTION = r"\s*+:\s*+(-?(?:0|[1-9]\d*+)\.\d+?)0*+(?![\deE])"
 
 
 def _keeping_digits(text: str) -> str:
-    # Spark passes bare fractions through a double. Quoted, an amount keeps all its digits.
-    field = f'"({"|".join(COLUMNS)})"{_BARE_FRACTION}'
-    requoted = f"""regexp_replace({text}, r'{field}', '"$1":"$2"')"""
-    return f"""if({text} RLIKE r'"{_BARE_FRACTION}', {requoted}, {text})"""
+    """The text with bare fractional amounts quoted. Spark would pass them through a double."""
+    return f"""regexp_replace({text}, r'"({"|".join(_AMOUNTS)})"{_BARE_FRACTION}', '"$1":"$2"')"""
 
 
 def _whole_value(text: str, kind: str) -> str:
@@ -30,14 +29,20 @@ def _whole_value(text: str, kind: str) -> str:
     )
 
 
-def object_fields(text: str, names: Iterable[str]) -> str:
+def object_fields(text: str, names: Sequence[str]) -> str:
     """A generator of one struct per row: the named fields as text, or null for no JSON object.
 
     Strings give their content and other values their compact JSON. Of a repeated key the last
     value counts.
     """
-    fields = ", ".join(f"{quoted(name)}: string" for name in names)
-    return f"explode({_whole_value(_keeping_digits(text), f'struct<{fields}>')})"
+    kind = f"struct<{', '.join(f'{quoted(name)}: string' for name in names)}>"
+    parsed = _whole_value(text, kind)
+    if amounts := ", ".join(f"record.{name}" for name in names if name in _AMOUNTS):
+        # Few records hold a fraction, so only those pay for a second, exact reading.
+        exact = f"{_whole_value(_keeping_digits(text), kind)}[0]"
+        has_fraction = f"contains(concat_ws('', {amounts}), '.')"
+        parsed = f"transform({parsed}, record -> if({has_fraction}, {exact}, record))"
+    return f"explode({parsed})"
 
 
 def object_entries(text: str) -> str:
@@ -52,4 +57,5 @@ def array_objects(text: str) -> str:
     """The JSON text of each element, or null unless the text is an array of objects only."""
     outline = _whole_value(text, "array<struct<id: string>>")
     only_objects = f"exists({outline}, page -> forall(page, item -> item IS NOT NULL))"
-    return f"if({only_objects}, from_json({_keeping_digits(text)}, 'array<string>'), NULL)"
+    exact = f"""if({text} RLIKE r'"{_BARE_FRACTION}', {_keeping_digits(text)}, {text})"""
+    return f"if({only_objects}, from_json({exact}, 'array<string>'), NULL)"

@@ -33,10 +33,10 @@ def one_of(expression: str, values: Collection[str | date | None]) -> str:
     return f"({test} OR {expression} IS NULL)" if None in values else test
 
 
-def computed_once(expressions: Iterable[str]) -> str:
-    """Aliased expressions as a generator that adds them to each row as columns.
+def computed_once(expression: str) -> str:
+    """The same value, in a form that Catalyst evaluates once per row, where it stands.
 
     Catalyst copies a projected expression into every filter that uses it, which repeats costly
-    parsing. It never looks through a generator, so each of these is evaluated once per row.
+    parsing dozens of times. It moves no filter past a projection that it takes for random.
     """
-    return f"inline(array(struct({', '.join(expressions)})))"
+    return f"if(spark_partition_id() >= 0, {expression}, NULL)"

@@ -40,7 +40,7 @@ def score_loss_risk(incidents: DataFrame, score_from: date) -> DataFrame:
         training = scratch.save(kinds)
         size, losses = training.selectExpr("sum(weight)", "sum(label * weight)").first()
         if not size:
-            return scored.limit(0).selectExpr(KEY, "had_loss", "0D AS loss_probability")
+            return scored.where("false").selectExpr(KEY, "had_loss", "0D AS loss_probability")
         if losses in (0, size):
             return scored.selectExpr(KEY, "had_loss", f"{losses / size}D AS loss_probability")
         encoder = fit_encoder(training)

@@ -11,6 +11,7 @@ from emberlake.functions.places import leading_code
 from emberlake.models.features import fit_encoder, traits
 from emberlake.reports.operations import with_response
 from emberlake.schema import KEY
+from emberlake.storage.scratch import Scratch
 
 LONGEST_SECONDS = 3_600
 # A level's effect is halved if only this many training rows have it.
@@ -38,14 +39,19 @@ def score_response_times(incidents: DataFrame, score_from: date) -> DataFrame:
     usable = with_response(incidents).where(f"response_seconds BETWEEN 1 AND {LONGEST_SECONDS}")
     rows = usable.select(KEY, "alarm_dttm", "response_seconds", traits(features))
     is_scored = F.col("alarm_dttm") >= time_literal(score_from)
-    training = rows.where(~is_scored).selectExpr("traits", "ln(response_seconds) AS label")
-
-    size = training.count()
-    if not size:
-        return rows.limit(0).selectExpr(KEY, "response_seconds", "0D AS predicted_seconds")
-    encoder = fit_encoder(training)
-    regression = LinearRegression(solver="normal", regParam=_PRIOR_ROWS / size, standardization=False)
-    model = regression.fit(encoder.transform(training))
+    kinds = rows.where(~is_scored).groupBy("traits")
+    kinds = kinds.agg(F.expr("avg(ln(response_seconds)) AS label"), F.expr("count(*) AS weight"))
+
+    with Scratch(incidents.sparkSession) as scratch:
+        training = scratch.save(kinds)
+        (size,) = training.selectExpr("sum(weight)").first()
+        if not size:
+            return rows.where("false").selectExpr(KEY, "response_seconds", "0D AS predicted_seconds")
+        encoder = fit_encoder(training)
+        regression = LinearRegression(
+            solver="normal", weightCol="weight", regParam=_PRIOR_ROWS / size, standardization=False
+        )
+        model = regression.fit(encoder.transform(training))
     seconds = f"least(greatest(exp(prediction), 1), {LONGEST_SECONDS}) AS predicted_seconds"
     scored = model.transform(encoder.transform(rows.where(is_scored)))
     return scored.selectExpr(KEY, "response_seconds", seconds)

@@ -32,29 +32,27 @@ def clear_null_tokens(
 def conform_types(
     rows: DataFrame,
     column_types: Mapping[str, str] = COLUMN_TYPES,
+    null_tokens: Sequence[str] = (),
     extra_time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Give each text column its declared type, and name the cells that can't take it.
 
     Such a cell becomes null, and its column is listed in `bad_columns`: ascending, joined by
-    commas, empty if there is none. Undeclared columns pass through, and absent ones stay absent.
+    commas, empty if there is none. Null tokens become null without being listed. Undeclared
+    columns pass through, and absent ones stay absent.
     """
-    names = rows.columns
-    converted = sorted(name for name in names if column_types.get(name, TEXT) != TEXT)
-    slots = {name: f"_typed_{index}" for index, name in enumerate(converted)}
-    values = [
-        f"{cells.typed(quoted(name), column_types[name], extra_time_formats)} AS {slot}"
-        for name, slot in slots.items()
-    ]
-    failures = "".join(
-        f", if({quoted(name)} IS NOT NULL AND {slot} IS NULL, {literal(name)}, NULL)"
-        for name, slot in slots.items()
-    )
-    with_values = rows.selectExpr("*", computed_once(values)) if values else rows
-    return with_values.selectExpr(
-        *(f"{slots[name]} AS {quoted(name)}" if name in slots else quoted(name) for name in names),
-        f"concat_ws(','{failures}) AS bad_columns",
-    )
+    values, results, failures = [], [], {}
+    for place, name in enumerate(rows.columns):
+        column, kind, value = quoted(name), column_types.get(name), f"_typed_{place}"
+        text = cells.without_null_tokens(column, null_tokens) if kind and null_tokens else column
+        if kind in (None, TEXT):
+            results.append(f"{text} AS {column}")
+        else:
+            values.append(f"{cells.typed(column, kind, extra_time_formats)} AS {value}")
+            results.append(f"{value} AS {column}")
+            failures[name] = f", if({value} IS NULL AND {text} IS NOT NULL, {literal(name)}, NULL)"
+    bad_columns = computed_once(f"concat_ws(','{''.join(map(failures.get, sorted(failures)))})")
+    return rows.selectExpr("*", *values).selectExpr(*results, f"{bad_columns} AS bad_columns")
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.operators.columns import clear_null_tokens, conform_types
+from emberlake.functions.cells import NULL_TOKENS
+from emberlake.operators.columns import conform_types
 from emberlake.operators.groups import last_per_key, with_group_totals
 from emberlake.schema import COLUMNS, KEY
 
@@ -16,7 +17,7 @@ def type_export(cells: DataFrame) -> DataFrame:
     A record that the reader marked as `overlong` can't be trusted in any column, so it counts as
     holding a bad value too.
     """
-    typed = conform_types(clear_null_tokens(cells))
+    typed = conform_types(cells, null_tokens=NULL_TOKENS)
     if "overlong" not in cells.columns:
         return typed
     faults = f"concat_ws(',', if(overlong, '{EXTRA_CELLS}', NULL), nullif(bad_columns, ''))"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.sql import one_of, quoted
 from emberlake.operators.groups import BROADCAST_BYTES, fits_broadcast, last_per_key
+from emberlake.operators.records import KEYS_OF_SHAPE
 from emberlake.schema import ARRIVAL, KEY
 
 Arrange = Callable[[DataFrame], DataFrame]
@@ -36,8 +37,8 @@ def upsert(
     """Write a batch, which holds each key once, over the target.
 
     New keys are inserted. For the others the batch's columns replace the stored values, nulls
-    included, and columns that the batch lacks stay. `arrange` restores the table's layout on the
-    rows that had to be shuffled.
+    included, and columns that the batch lacks stay. A small batch leaves the target's other rows
+    in place; after a large one, `arrange` restores the table's layout.
     """
     unknown = sorted(set(batch.columns) - set(target.columns))
     if unknown:
@@ -50,8 +51,8 @@ def upsert(
 
 def batch_columns(due: DataFrame) -> dict[date, set[str]]:
     """The columns that each batch speaks for. At most 66 names per day leave the cluster."""
-    shapes = due.select("logical_date", "keys").distinct()
-    names = shapes.selectExpr("logical_date", "explode(keys) AS name")
+    shapes = due.select("logical_date", "shape").distinct()
+    names = shapes.selectExpr("logical_date", f"explode({KEYS_OF_SHAPE}) AS name")
     batches = names.groupBy("logical_date").agg(F.collect_set("name")).collect()
     return {logical_date: set(spoken) for logical_date, spoken in batches}
 
@@ -152,12 +153,15 @@ def _patches(
     due: DataFrame, columns: Sequence[str], spoken: BatchColumns | None
 ) -> tuple[DataFrame, dict[str, str]]:
     """One row per id with one struct per column group, and the struct that holds each column."""
-    groups = _column_groups(columns, batch_columns(due) if spoken is None else spoken)
-    patch_of, aggregates = {}, []
-    for index, (days, names) in enumerate(groups.items()):
-        aggregates.append(F.expr(f"{_last_values(names, days)} AS _patch_{index}"))
-        patch_of.update(dict.fromkeys(names, f"_patch_{index}"))
-    return due.groupBy(KEY).agg(*aggregates), patch_of
+    spoken = batch_columns(due) if spoken is None else spoken
+    patch_of, aggregates, results = {}, [], []
+    for index, (days, names) in enumerate(_column_groups(columns, spoken).items()):
+        patch = f"_patch_{index}"
+        patch_of.update(dict.fromkeys(names, patch))
+        aggregates.append(F.expr(f"{_last_values(names, days)} AS {patch}"))
+        # Rebuilt, a patch is known never to be null, so its columns aren't read from the target.
+        results.append(f"struct({patch}.*) AS {patch}" if len(days) == len(spoken) else patch)
+    return due.groupBy(KEY).agg(*aggregates).selectExpr(KEY, *results), patch_of
 
 
 def _patched(columns: Sequence[str], patch_of: Mapping[str, str]) -> list[str]:
@@ -179,13 +183,9 @@ def _apply(
     broadcast_bytes: int,
 ) -> DataFrame:
     """Join the patches to the target, shuffling only the rows they touch if their keys are few."""
-    keys, columns = patched_keys.columns, target.columns
-
-    def merged(rows: DataFrame) -> DataFrame:
-        return arrange(rows.join(patches, keys, "full").selectExpr(*_patched(columns, patch_of)))
-
+    keys, values = patched_keys.columns, _patched(target.columns, patch_of)
     if not fits_broadcast(patched_keys, broadcast_bytes):
-        return merged(target)
+        return arrange(target.join(patches, keys, "full").selectExpr(*values))
     few_keys = F.broadcast(patched_keys)
-    untouched = target.join(few_keys, keys, "left_anti")
-    return merged(target.join(few_keys, keys, "left_semi")).unionByName(untouched)
+    changed = patches.join(target.join(few_keys, keys, "left_semi"), keys, "left")
+    return changed.selectExpr(*values).unionByName(target.join(few_keys, keys, "left_anti"))

@@ -10,6 +10,7 @@ from emberlake.functions import dates
 from emberlake.functions.dates import LOOKBACK_DAYS
 from emberlake.functions.sql import quoted
 from emberlake.operators.merge import narrowed_to
+from emberlake.operators.records import KEYS_OF_SHAPE
 from emberlake.schema import KEY
 
 PAGE_SIZE = 1_000
@@ -41,7 +42,7 @@ def extract_profile(
 ) -> DataFrame:
     """Describe each day's extract: its records changed since the cutoff, faulty ones included.
 
-    `records` has `logical_date`, `keys`, `id`, `incident_number` and a typed `data_as_of`.
+    `records` has `logical_date`, `shape`, `id`, `incident_number` and a typed `data_as_of`.
     `batch_count` is the number of requests that sequential paging needs, the closing short one
     included. `missing_id_count` is null if no record has an id key at all.
     """
@@ -50,13 +51,13 @@ def extract_profile(
     incidents = marked.groupBy("logical_date").agg(
         F.expr("count(DISTINCT if(extracted, incident_number, NULL)) AS unique_incidents")
     )
-    # Records share few distinct key lists, so these are counted before their keys are unpacked.
-    shapes = marked.groupBy("logical_date", F.expr("if(extracted, keys, NULL) AS keys")).agg(
+    # Records come in few shapes, so these are counted before their keys are unpacked.
+    shapes = marked.groupBy("logical_date", F.expr("if(extracted, shape, NULL) AS shape")).agg(
         F.expr("count_if(extracted) AS records"),
         F.expr("count_if(extracted AND id IS NULL) AS without_id"),
     )
     totals = (
-        shapes.selectExpr("*", "posexplode_outer(keys) AS (place, key)")
+        shapes.selectExpr("*", f"posexplode_outer({KEYS_OF_SHAPE}) AS (place, key)")
         .groupBy("logical_date")
         .agg(
             F.expr("sum(if(place = 0, records, 0)) AS total_records"),

@@ -21,8 +21,8 @@ def split_pages(pages: DataFrame) -> DataFrame:
 
     Both are null for an unreadable page, which alone keeps its `response_text`.
     """
-    payloads = f"{json_text.array_objects('response_text')} AS payloads"
-    return pages.selectExpr("*", computed_once([payloads])).selectExpr(
+    payloads = computed_once(json_text.array_objects("response_text"))
+    return pages.selectExpr("*", f"{payloads} AS payloads").selectExpr(
         *PAGE_COLUMNS,
         "payloads",
         "array_size(payloads) AS record_count",

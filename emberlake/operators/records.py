@@ -18,16 +18,24 @@ from emberlake.operators.columns import conform_types
 from emberlake.schema import COLUMNS
 
 MAX_TABLE_COLUMNS = 5_000
+KEYS_OF_SHAPE = "from_json(shape, 'array<string>')"
 
-UNKNOWN_KEYS = f"filter(keys, key -> NOT {one_of('key', COLUMNS)})"
+_UNKNOWN_KEYS = f"filter(keys, key -> NOT {one_of('key', COLUMNS)})"
+_FAULT = (
+    "CASE WHEN keys IS NULL THEN 'unreadable' WHEN id IS NULL THEN 'missing_id' "
+    f"WHEN size({_UNKNOWN_KEYS}) > 0 THEN 'unknown_field' "
+    "WHEN bad_columns != '' THEN 'bad_value' END"
+)
 
 
 def read_fields(feed: DataFrame, fields: Sequence[str] = COLUMNS) -> DataFrame:
-    """Add the given fields of each `payload` as text columns, and all its top-level `keys`.
+    """Add the given fields of each `payload` as text columns, and all its top-level keys.
 
-    `keys` is null if the payload is no JSON object.
+    The keys come as the array `keys` and as the JSON text `shape`, which is much cheaper to store
+    and to group by. Both are null if the payload is no JSON object.
     """
-    return _with_record(feed, fields).selectExpr(*map(quoted, feed.columns), "keys", "_record.*")
+    kept = (*map(quoted, feed.columns), "keys", "to_json(keys) AS shape")
+    return _with_record(feed, fields).selectExpr(*kept, "_record.*")
 
 
 def _with_record(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -36,13 +44,8 @@ def _with_record(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def check_records(feed: DataFrame) -> DataFrame:
-    """Add each payload's `keys`, its 66 typed columns, `bad_columns` and its `fault`."""
-    fault = (
-        "CASE WHEN keys IS NULL THEN 'unreadable' WHEN id IS NULL THEN 'missing_id' "
-        f"WHEN size({UNKNOWN_KEYS}) > 0 THEN 'unknown_field' "
-        "WHEN bad_columns != '' THEN 'bad_value' END AS fault"
-    )
-    return conform_types(read_fields(feed)).selectExpr("*", fault)
+    """Add each payload's `shape`, its 66 typed columns, `bad_columns` and its `fault`."""
+    return conform_types(read_fields(feed)).selectExpr("* EXCEPT (keys)", f"{_FAULT} AS fault")
 
 
 def check_batches(feed: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -75,14 +78,14 @@ def records_to_table(feed: DataFrame) -> DataFrame:
     Columns of `feed` other than the payload are kept, and `other_keys` lists each record's unknown
     keys. Column names ignore case, so a key whose name is taken gets a numbered suffix.
     """
-    seen = read_fields(feed, ["id"]).selectExpr(f"explode({UNKNOWN_KEYS})").distinct()
+    seen = read_fields(feed, ["id"]).selectExpr(f"explode({_UNKNOWN_KEYS})").distinct()
     unknown = sorted(key for (key,) in seen.take(MAX_TABLE_COLUMNS + 1))
     if len(unknown) > MAX_TABLE_COLUMNS:
         raise ValueError(f"over {MAX_TABLE_COLUMNS} distinct keys are too many for one table")
 
     kept = [name for name in feed.columns if name != "payload"]
     objects = _with_record(feed, [*COLUMNS, *unknown]).where("_record IS NOT NULL")
-    other_keys = f"array_join(array_sort(array_distinct({UNKNOWN_KEYS})), ',') AS other_keys"
+    other_keys = f"array_join(array_sort(array_distinct({_UNKNOWN_KEYS})), ',') AS other_keys"
     table = objects.selectExpr(*map(quoted, kept), other_keys, "_record.*")
     return table.toDF(*_distinct_names([*kept, "other_keys", *COLUMNS, *unknown]))
 

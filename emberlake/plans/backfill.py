@@ -32,7 +32,7 @@ def backfill(spark: SparkSession, pages: DataFrame, table: str) -> DataFrame:
     report = PublishedTable(spark, f"{table}_last_repairs")
     with Scratch(spark) as scratch:
         split = scratch.save(paging.split_pages(pages))
-        checked = check_records(paging.page_records(split)).drop("keys")
+        checked = check_records(paging.page_records(split)).drop("shape")
         records = scratch.save(checked.withColumn("payload", F.expr("nvl2(fault, payload, NULL)")))
         repairs, *_ = run_together(
             spark,

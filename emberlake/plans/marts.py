@@ -25,6 +25,7 @@ from emberlake.schema import COLUMNS, KEY, MART_GROUP
 from emberlake.session import run_together, small_frame, tuned
 from emberlake.storage import catalog
 from emberlake.storage.incidents import IncidentTable
+from emberlake.storage.layout import by_period
 from emberlake.storage.published import Draft, PeriodTable, PublishedTable
 from emberlake.storage.scratch import Scratch
 
@@ -111,7 +112,7 @@ class MaintainedMarts:
 
         def replace(mart: str, counts: DataFrame) -> None:
             table = self._tables[mart]
-            rows = _by_year(on_mart_days(counts, self._calendar, mart))
+            rows = by_period(on_mart_days(counts, self._calendar, mart), "year")
             table.publish(table.write_draft(rows), notes=self._notes(incidents))
 
         self._for_each_mart(replace, incidents.read())
@@ -130,7 +131,7 @@ class MaintainedMarts:
             own_days = on_mart_days(stale, self._calendar, mart, "day")
             years = [year for (year,) in own_days.select(period_start("day", "year")).distinct().collect()]
             kept = table.read_periods(years).drop("period").join(F.broadcast(stale), on_stale_day, "anti")
-            rows = _by_year(kept.unionByName(on_mart_days(counts, self._calendar, mart)))
+            rows = by_period(kept.unionByName(on_mart_days(counts, self._calendar, mart)), "year")
             table.publish(table.write_draft(rows), replaces=years, notes=self._notes(incidents))
 
         self._for_each_mart(replace, incidents.read().join(F.broadcast(stale), on_stale_day, "semi"))
@@ -176,8 +177,3 @@ def load_and_maintain_marts(
         days, _ = run_together(spark, changed_days, lambda: load_batches(incidents, batches))
     marts.redo_days(incidents, days)
     return days
-
-
-def _by_year(counts: DataFrame) -> DataFrame:
-    placed = counts.withColumn("period", period_start("incident_date", "year"))
-    return placed.hint("rebalance", "period")

@@ -65,7 +65,7 @@ def keep_newest(spark: SparkSession, feed: DataFrame, table: str) -> None:
 def store_by_month(spark: SparkSession, incidents: DataFrame, table: str) -> None:
     """Store the incidents with one `period` per month of their date, and one for undated rows."""
     monthly = PeriodTable(spark, table)
-    monthly.publish(monthly.write_draft(_by_month(incidents)))
+    monthly.publish(monthly.write_draft(by_period(incidents, "month")))
 
 
 @tuned
@@ -89,7 +89,7 @@ def merge_into_months(
         months = [row.period for row in touched]
         if months:
             rows = merge_batches(monthly.read_periods(months).drop("period"), batches.due, batches.columns)
-            draft = monthly.write_draft(_by_month(rows))
+            draft = monthly.write_draft(by_period(rows, "month"))
             require_primary_key(draft.rows, [KEY])
             monthly.publish(draft, replaces=months)
 
@@ -104,10 +104,6 @@ def merge_into_months(
     )
 
 
-def _by_month(incidents: DataFrame) -> DataFrame:
-    return by_period(incidents, "month", "incident_date", KEY)
-
-
 def _month_flows(moves: DataFrame) -> DataFrame:
     """One row per touched month: how many ids were inserted into it, moved in and moved out."""
     dated = moves.selectExpr(

@@ -110,7 +110,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the table after all daily merges, each writing only its batch's columns."""
-    due = saved_due(spark, read_feed(spark, data_dir), "keys", *COLUMNS)
+    due = saved_due(spark, read_feed(spark, data_dir), "shape", *COLUMNS)
     return summary(merge_batches(read_table(spark, data_dir, "incidents"), due))
 
 

@@ -53,7 +53,7 @@ def daily_mart_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published daily counts that late reports and corrections changed."""
-    due = saved_due(spark, read_feed(spark, data_dir), "keys", *MART_GROUP)
+    due = saved_due(spark, read_feed(spark, data_dir), "shape", *MART_GROUP)
     return feed.restatements(read_table(spark, data_dir, "incidents"), due)
 
 

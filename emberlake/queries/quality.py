@@ -9,12 +9,11 @@ from emberlake.operators.columns import clear_null_tokens, conform_types, fold_c
 from emberlake.operators.merge import merge_batches
 from emberlake.operators.records import due_records, read_fields
 from emberlake.queries.loads import EXPORT_DATE
-from emberlake.queries.trial import Trial, read_feed, saved_due
+from emberlake.queries.trial import Trial, read_feed, saved, saved_due
 from emberlake.reports import feed, quality
 from emberlake.schema import COLUMNS, KEY, MART_GROUP
 from emberlake.sources.tables import read_for_parsing, read_table
 from emberlake.storage.published import PublishedTable
-from emberlake.storage.scratch import materialize
 
 EXPORT_RULES = (
     checks.unique("id"),
@@ -55,7 +54,7 @@ def check_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness, distinct values, skew and length of all 66 stored columns."""
-    return quality.column_profile(read_for_parsing(spark, data_dir, "incidents"))
+    return saved(spark, quality.column_profile(read_for_parsing(spark, data_dir, "incidents")))
 
 
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +66,10 @@ def snapshot_reconciliation(
     spark: SparkSession, data_dir: str, exported: date = EXPORT_DATE
 ) -> DataFrame:
     """Where the table, loaded daily up to the day of the export, disagrees with that export."""
-    due = saved_due(spark, read_feed(spark, data_dir, last=exported), "keys", *COLUMNS)
+    due = saved_due(spark, read_feed(spark, data_dir, last=exported), "shape", *COLUMNS)
     stored = merge_batches(read_table(spark, data_dir, "incidents"), due)
     typed = exports.type_export(read_for_parsing(spark, data_dir, "incident_export"))
-    return quality.snapshot_differences(stored, exports.loadable_rows(typed))
+    return saved(spark, quality.snapshot_differences(stored, exports.loadable_rows(typed)))
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,7 @@ def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily extract's cutoff, records, incidents, requests, columns and missing ids."""
     fields = (KEY, "incident_number", "data_as_of")
     typed = conform_types(read_fields(read_feed(spark, data_dir), fields))
-    return metrics.extract_profile(materialize(typed.select("logical_date", "keys", *fields)))
+    return metrics.extract_profile(saved(spark, typed.select("logical_date", "shape", *fields)))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,13 +114,13 @@ def feed_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored value that each daily load overwrites or clears, and with what."""
-    due = saved_due(spark, read_feed(spark, data_dir), "keys", *feed.AUDITED_COLUMNS)
-    return feed.field_changes(read_table(spark, data_dir, "incidents"), due)
+    due = saved_due(spark, read_feed(spark, data_dir), "shape", *feed.AUDITED_COLUMNS)
+    return saved(spark, feed.field_changes(read_table(spark, data_dir, "incidents"), due))
 
 
 def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of each id's day and area, from which past marts can be reproduced."""
-    due = saved_due(spark, read_feed(spark, data_dir), "keys", *MART_GROUP)
+    due = saved_due(spark, read_feed(spark, data_dir), "shape", *MART_GROUP)
     history = feed.version_history(read_table(spark, data_dir, "incidents"), due)
     return PublishedTable(spark, Trial(spark, data_dir).table("incident_history")).replace(history)
 

@@ -49,9 +49,14 @@ def read_feed(
 
 
 @tuned
+def saved(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows computed now, under the settings for wide rows rather than those of the caller."""
+    return materialize(rows)
+
+
 def saved_due(spark: SparkSession, raw: DataFrame, *columns: str) -> DataFrame:
     """The due records' ids, places in arrival order and given columns, parsed once and saved."""
-    return materialize(due_records(raw).selectExpr(*dict.fromkeys([KEY, *ARRIVAL, *columns])))
+    return saved(spark, due_records(raw).selectExpr(*dict.fromkeys([KEY, *ARRIVAL, *columns])))
 
 
 class Trial:

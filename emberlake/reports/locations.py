@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.dates import day_of
 from emberlake.functions.places import address_key, coordinates
-from emberlake.functions.sql import computed_once, literals
+from emberlake.functions.sql import literals
 from emberlake.operators.graphs import connected_components
 from emberlake.operators.groups import salt, with_group_totals
 from emberlake.storage.scratch import materialize
@@ -126,7 +126,7 @@ def resolve_addresses(incidents: DataFrame) -> DataFrame:
     """
     written = incidents.where("address IS NOT NULL").groupBy("address")
     written = written.agg(F.expr("count(*) AS incident_count"))
-    resolved = materialize(written.selectExpr("*", computed_once([f"{_place('address')} AS place"])))
+    resolved = materialize(written.selectExpr("*", f"{_place('address')} AS place"))
     totals = {"spellings": (F.sum, F.lit(1)), "place_incidents": (F.sum, "incident_count")}
     return with_group_totals(resolved, ["place"], totals, spread_by="address").selectExpr(
         "address", "nullif(place, '') AS place", "incident_count", "spellings", "place_incidents"

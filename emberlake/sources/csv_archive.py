@@ -16,6 +16,8 @@ from emberlake.sources.text_files import read_documents, write_documents
 
 _KNOWN_HEADERS = f"array({literals(HEADER_COLUMNS)})"
 _COLUMN_OF_HEADER = f"map_from_arrays({_KNOWN_HEADERS}, array({literals(COLUMNS)}))"
+_HEADER_CELLS = f"transform(array({csv_text.first_record('csv_text')}), line -> {csv_text.cells('line')})[0]"
+_HEADER = f"{computed_once(f'coalesce({_HEADER_CELLS}, array())')} AS header"
 
 
 def write_archive(export_files: DataFrame, folder: str) -> int:
@@ -38,19 +40,14 @@ def split_records(archive: DataFrame) -> DataFrame:
     lacks, cells missing from a short record and null tokens are null.
     """
     file = ("file_id", "file_name")
-    header = f"{csv_text.cells(csv_text.first_record('csv_text'))} AS header"
-    places = f"transform({_KNOWN_HEADERS}, name -> int(array_position(header, name)) - 1) AS places"
+    places = f"transform({_KNOWN_HEADERS}, name -> int(array_position(header, name)) - 1)"
+    layouts = archive.selectExpr("*", _HEADER).selectExpr(
+        *file, "csv_text", f"{places} AS places", "size(header) AS width"
+    )
     records = (
-        archive.selectExpr("*", computed_once([header]))
-        .selectExpr(*file, "csv_text", computed_once([places, "array_size(header) AS width"]))
-        .selectExpr(
-            *file,
-            "places",
-            "width",
-            f"posexplode({csv_text.records('csv_text')}) AS (record_no, record)",
-        )
+        layouts.selectExpr("*", f"posexplode({csv_text.records('csv_text')}) AS (record_no, record)")
         .where("record_no > 0")
-        .selectExpr("*", computed_once([f"{csv_text.cells('record')} AS cells"]))
+        .selectExpr("* EXCEPT (csv_text)", f"{computed_once(csv_text.cells('record'))} AS cells")
     )
     bound = [f"get(cells, places[{index}]) AS {column}" for index, column in enumerate(COLUMNS)]
     return clear_null_tokens(
@@ -60,11 +57,10 @@ def split_records(archive: DataFrame) -> DataFrame:
 
 def header_report(archive: DataFrame) -> DataFrame:
     """How each file's headers become columns: `mapped`, `unmapped` (passed through) or `missing`."""
-    header = f"coalesce({csv_text.cells(csv_text.first_record('csv_text'))}, array()) AS headers"
-    listed = archive.selectExpr("file_id", computed_once([header])).selectExpr(
+    listed = archive.selectExpr("file_id", _HEADER).selectExpr(
         "file_id",
-        "size(headers) AS width",
-        f"posexplode(concat(headers, array_except({_KNOWN_HEADERS}, headers))) AS (place, name)",
+        "size(header) AS width",
+        f"posexplode(concat(header, array_except({_KNOWN_HEADERS}, header))) AS (place, name)",
     )
     column = f"try_element_at({_COLUMN_OF_HEADER}, name)"
     return listed.selectExpr(

@@ -23,6 +23,7 @@ _ROW_IDS = {
 }
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 256 * 1024
 
 
@@ -37,14 +38,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw text, spread over the cores if it is too small for the scan to do that.
+    """A table for work that is costly per row, spread over the cores if its scan would not be.
 
-    Raw text compresses tenfold and is costly to parse, so even a single row group is worth
-    sharing out. Larger tables are not shuffled.
+    Raw text compresses tenfold, so a single row group is worth sharing out. A table that is larger,
+    or has enough row groups, is not shuffled.
     """
     rows = read_table(spark, data_dir, name)
     stored_bytes = files.size(spark, table_path(data_dir, name))
     tasks = min(spark.sparkContext.defaultParallelism, stored_bytes // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or stored_bytes > _ROW_GROUP_BYTES:
+    if stored_bytes > _ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(tasks, _ROW_IDS[name])
+    scan_tasks = rows.selectExpr("spark_partition_id()").distinct()
+    busy = scan_tasks.count() if stored_bytes > _SMALLEST_SPLIT_BYTES else 1
+    return rows.repartition(tasks, _ROW_IDS[name]) if 0 < busy <= tasks / 2 else rows

@@ -24,10 +24,10 @@ def bloom_filters(*columns: str) -> dict[str, str]:
     return {**options, "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
-def by_period(rows: DataFrame, unit: str, *order: str) -> DataFrame:
+def by_period(rows: DataFrame, unit: str) -> DataFrame:
     """Rows with the `period` of their incident date, arranged for a partitioned write.
 
-    Ranges rather than hashes keep the files of a period few, and still split a crowded one.
+    Rebalancing gives a thin period one file and splits a crowded one into many.
     """
     placed = rows.withColumn("period", period_start("incident_date", unit))
-    return placed.repartitionByRange("period", *order).sortWithinPartitions("period", *order)
+    return placed.hint("rebalance", "period")

@@ -55,7 +55,7 @@ def count_delivery(spark: SparkSession, delivery: DataFrame, table: str, startin
     places = LogTable(spark, f"{table}_places", [KEY, "as_of"]).create_if_absent(_PLACE_SCHEMA)
     with Scratch(spark) as scratch:
         due = due_records(delivery.where(f"logical_date > {done}"))
-        due = scratch.save(due.select(KEY, "keys", *ARRIVAL, *MART_GROUP))
+        due = scratch.save(due.select(KEY, "shape", *ARRIVAL, *MART_GROUP))
         spoken = batch_columns(due)
         if not spoken:
             return

@@ -37,7 +37,7 @@ def validate_delivery(spark: SparkSession, delivery: DataFrame, table: str) -> N
         "payload": F.expr("if(is_due, NULL, payload)"),
     }
     with Scratch(spark) as scratch:
-        records = scratch.save(check_batches(delivery).withColumns(verdicts).drop("keys"))
+        records = scratch.save(check_batches(delivery).withColumns(verdicts).drop("shape"))
         days = [day for (day,) in records.select("logical_date").distinct().collect()]
         within = one_of("logical_date", days)
         run_together(

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from emberlake import session
 from emberlake.functions import cells
 from emberlake.functions.sql import literal
-from emberlake.operators.columns import clear_null_tokens, conform_types, rename_columns
+from emberlake.operators.columns import conform_types, rename_columns
 from emberlake.schema import COLUMN_TYPES, NUMBER, TIME
 from tests.awkward_data import BAD_NUMBERS, BAD_TIMES
 from tests.support import frame, rows_of
@@ -74,7 +74,7 @@ def test_an_extra_format_ignores_clock_changes(spark):
 def test_conforming_names_bad_cells_and_adds_no_absent_column(spark):
     rows = [("1", "x", "soon", "N/A"), ("2", "NaN", "2024-01-05", " N/A")]
     text = frame(spark, rows, "id string, ems_units string, alarm_dttm string, city string")
-    typed = conform_types(clear_null_tokens(text))
+    typed = conform_types(text, null_tokens=cells.NULL_TOKENS)
     assert typed.columns == [*text.columns, "bad_columns"]
     assert rows_of(typed) == [
         ("1", None, None, None, "alarm_dttm,ems_units"),
