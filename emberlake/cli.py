@@ -25,6 +25,7 @@ from emberlake.session import build_session
 from emberlake.sources.paged import UrlSource
 from emberlake.sources.pages import read_pages
 from emberlake.storage.incidents import IncidentTable
+from emberlake.storage.published import VersionedTable
 from emberlake.streaming.upsert import start_upsert
 
 Options = argparse.Namespace
@@ -56,7 +57,7 @@ def _build(spark: SparkSession, options: Options) -> Any:
 def _bulk_load(spark: SparkSession, options: Options) -> Any:
     """Replace the incident table by a CSV export."""
     table = _open(spark, options).incidents
-    return asdict(bulk_load(spark, options.csv, table, multi_line=not options.single_line))
+    return asdict(bulk_load(spark, options.csv, table, options.exported, not options.single_line))
 
 
 def _calendar(spark: SparkSession, options: Options) -> Any:
@@ -104,6 +105,12 @@ def _refresh(spark: SparkSession, options: Options) -> Any:
     return dict(read_marts(spark, warehouse.namespace).groupBy("mart").count().collect())
 
 
+def _superseded(spark: SparkSession, options: Options) -> Any:
+    """List the folders of a table's earlier versions, which nothing here ever removes."""
+    table = f"{_open(spark, options).namespace}.{options.table}"
+    return VersionedTable(spark, table).superseded_folders()
+
+
 def _sql(spark: SparkSession, options: Options) -> None:
     """Show the result of a SQL query over the warehouse's tables."""
     _open(spark, options)
@@ -120,7 +127,7 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="emberlake", description="An incident warehouse on Spark.")
+    parser = argparse.ArgumentParser("emberlake", description="An incident warehouse on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--namespace", default="emberlake", help="the warehouse's namespace")
     parser.add_argument("--location", help="its folder, if not in Spark's warehouse folder")
@@ -135,7 +142,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("build", _build, "csv", "feed").add_argument("--exported", required=True, **day)
-    command("bulk-load", _bulk_load, "csv").add_argument(
+    bulk = command("bulk-load", _bulk_load, "csv")
+    bulk.add_argument("--exported", help="feed batches before this day count as loaded", **day)
+    bulk.add_argument(
         "--single-line", action="store_true", help="no cell holds a line break, so split the files"
     )
     calendar = command("calendar", _calendar)
@@ -157,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("backfill", _backfill, "pages")
     command("refresh", _refresh)
+    command("superseded", _superseded).add_argument("table")
 
     sql = command("sql", _sql)
     sql.add_argument("statement")

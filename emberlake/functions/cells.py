@@ -36,8 +36,9 @@ _PLAIN_NUMBER = rf"^ *{_DIGITS} *\z"
 _SCIENTIFIC_NUMBER = rf"^ *{_DIGITS}[eE][+-]?\d++ *\z"
 
 _YEAR = r"(?!0000)\d{4}"
-_ISO_TIME = rf"^{_YEAR}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)?\z"
-_SLASHED_TIME = rf"^(?:{_YEAR}/\d\d/\d\d|\d\d/\d\d/{_YEAR})(?: (?:0[1-9]|1[0-2]):\d\d:\d\d [AP]M)?\z"
+_ISO_TIME = rf"^{_YEAR}-\d\d-\d\d(?:[Tt ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)?\z"
+_TWELVE_HOUR_CLOCK = r" (?:0[1-9]|1[0-2]):\d\d:\d\d [AaPp][Mm]"
+_SLASHED_TIME = rf"^(?:{_YEAR}/\d\d/\d\d|\d\d/\d\d/{_YEAR})(?:{_TWELVE_HOUR_CLOCK})?\z"
 
 
 def without_null_tokens(cell: str, tokens: Sequence[str] = NULL_TOKENS) -> str:
@@ -63,19 +64,20 @@ def to_time(cell: str, extra_formats: Sequence[str] = ()) -> str:
     rearranged for Spark's fast ISO cast, because trying patterns in turn throws one exception per
     miss. `extra_formats` are further Spark datetime patterns, tried last.
     """
-    text = f"upper(trim({cell}))"
+    text = f"trim({cell})"
+    iso = f"try_cast(replace({text}, 't', 'T') AS {TIME})"
     year_first = (
         f"if(substr({text}, 5, 1) = '/', substr({text}, 1, 19), "
         f"concat(substr({text}, 7, 4), '/', substr({text}, 1, 5), substr({text}, 11, 9)))"
     )
     as_written = f"try_cast(replace({year_first}, '/', '-') AS {TIME})"
-    hours = f"if(endswith({text}, 'PM'), 12, 0) - if(contains({text}, ' 12:'), 12, 0)"
+    afternoon = f"contains({text}, 'P') OR contains({text}, 'p')"
+    hours = f"if({afternoon}, 12, 0) - if(contains({text}, ' 12:'), 12, 0)"
     known = (
-        f"CASE WHEN NOT contains({text}, '/') "
-        f"THEN if({text} RLIKE r'{_ISO_TIME}', try_cast({text} AS {TIME}), NULL) "
+        f"CASE WHEN NOT contains({text}, '/') THEN if({text} RLIKE r'{_ISO_TIME}', {iso}, NULL) "
         f"WHEN {text} RLIKE r'{_SLASHED_TIME}' THEN {as_written} + ({hours}) * INTERVAL 1 HOUR END"
     )
-    others = "".join(f", {_by_pattern(f'trim({cell})', form)}" for form in extra_formats)
+    others = "".join(f", {_by_pattern(text, pattern)}" for pattern in extra_formats)
     return f"coalesce({known}{others})" if others else known
 
 

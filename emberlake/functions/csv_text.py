@@ -12,9 +12,10 @@ _LEAD_IN = r"\G(?:\A\x{FEFF})?+(?:\r?\n)*+"
 _CELL = rf"\G((?:{_QUOTED})?+[^,]*+),"
 
 
-def first_record(text: str) -> str:
-    """The first non-empty record of a file, without its line end; null if there is none."""
-    return f"nullif(regexp_extract({text}, r'{_LEAD_IN}{_RECORD}'), '')"
+def header(text: str) -> str:
+    """The cells of a file's first non-empty record; none if it has no record."""
+    first = f"array(regexp_extract({text}, r'{_LEAD_IN}{_RECORD}'))"
+    return f"transform({first}, line -> if(line = '', array(), {cells('line')}))[0]"
 
 
 def records(text: str) -> str:

@@ -1,22 +1,36 @@
-"""Categorical features for linear models."""
+"""Linear models over categorical features."""
 
 from collections.abc import Mapping
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the size of a model, and keeps the one-pass least-squares solver fast.
+# Bounds the size of a model, and keeps the least-squares solvers fast.
 MAX_LEVELS = 1_000
+# Below this many decimals a prediction only shows the order in which tasks finished.
+_DECIMALS = 6
 
 
 def traits(features: Mapping[str, Column]) -> Column:
     """One "name=value" text per feature, in the column `traits`. Null is a level like any other."""
-    levels = (F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in features.items())
-    return F.array(*levels).alias("traits")
+    texts = {name: value.cast("string") for name, value in features.items()}
+    return F.array(*(F.concat_ws("=", F.lit(name), texts[name]) for name in texts)).alias("traits")
 
 
-def fit_encoder(training: DataFrame) -> CountVectorizerModel:
-    """Learn an indicator in `features` for each common trait. Rare and unseen ones add nothing."""
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_LEVELS)
-    return encoder.fit(training)
+def pooled(rows: DataFrame, label: str) -> DataFrame:
+    """One row per distinct `traits`, with the mean `label` and the number of rows as `weight`.
+
+    A linear model learns the same from these as from the rows themselves, and their number depends
+    on the levels of the features rather than on the size of the table.
+    """
+    means = (F.expr(f"avg({label}) AS label"), F.expr("count(*) AS weight"))
+    return rows.groupBy("traits").agg(*means)
+
+
+def fit_and_predict(regression: Estimator, training: DataFrame, scored: DataFrame) -> DataFrame:
+    """Fit on one indicator per common trait and add a `prediction`. Unseen traits add nothing."""
+    indicators = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_LEVELS)
+    model = Pipeline(stages=[indicators, regression]).fit(training)
+    return model.transform(scored).withColumn("prediction", F.bround("prediction", _DECIMALS))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.dates import is_holiday
 from emberlake.functions.sql import literal
-from emberlake.models.features import fit_encoder, traits
+from emberlake.models.features import fit_and_predict, traits
 from emberlake.operators.calendar import date_spine, join_calendar
 from emberlake.operators.marts import count_by_day
 from emberlake.storage.scratch import materialize
@@ -43,7 +43,9 @@ def forecast_daily_counts(incidents: DataFrame, first_day: date, last_day: date)
         city = history.groupBy(F.col("incident_date").alias("date"))
         city = city.agg(F.expr("double(sum(incident_count)) AS label"))
         training = date_spine(spark, earliest, eve).join(city, "date", "left").fillna(0.0)
-        rates = _city_rates(materialize(_described(training, eve)), _described(future, eve))
+        training = materialize(_described(training, eve))
+        regression = GeneralizedLinearRegression(family="poisson", regParam=0.05, tol=1e-3)
+        rates = fit_and_predict(regression, training, _described(future, eve))
     else:
         rates = future.selectExpr("date", "0D AS prediction")
 
@@ -51,7 +53,7 @@ def forecast_daily_counts(incidents: DataFrame, first_day: date, last_day: date)
     shares = shares.agg(F.expr(f"try_divide(sum(incident_count), {last_year}) AS share"))
     days = f"explode(sequence({start}, {literal(last_day)})) AS incident_date"
     return (
-        join_calendar(shares.selectExpr("*", days), rates)
+        join_calendar(shares.selectExpr("*", days), rates.select("date", "prediction"))
         .join(counts, ["battalion", "incident_date"], "left")
         .selectExpr(
             "battalion",
@@ -72,10 +74,3 @@ def _described(days: DataFrame, eve: date) -> DataFrame:
         "holiday": F.when(is_holiday("date"), F.date_format("date", "MM-dd")),
     }
     return days.select("*", traits(features))
-
-
-def _city_rates(training: DataFrame, future: DataFrame) -> DataFrame:
-    encoder = fit_encoder(training)
-    regression = GeneralizedLinearRegression(family="poisson", regParam=0.05, tol=1e-3)
-    model = regression.fit(encoder.transform(training))
-    return model.transform(encoder.transform(future)).select("date", "prediction")

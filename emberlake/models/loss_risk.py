@@ -1,14 +1,14 @@
-"""Whether an incident will cause a loss, judged from what is known at dispatch."""
+"""Whether an incident will cause a loss, going by what is known at dispatch."""
 
 from datetime import date
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.dates import time_literal
 from emberlake.functions.places import leading_code
-from emberlake.models.features import fit_encoder, traits
+from emberlake.models.features import fit_and_predict, pooled, traits
 from emberlake.schema import KEY
 from emberlake.storage.scratch import Scratch
 
@@ -19,34 +19,35 @@ _MANY_UNITS = 6
 def score_loss_risk(incidents: DataFrame, score_from: date) -> DataFrame:
     """Learn from the alarms before `score_from`, and give later ones their `loss_probability`.
 
-    A logistic regression. Training rows with equal traits are merged into one weighted row, so its
-    iterations read a table whose size depends on the number of levels, not of incidents.
+    A logistic regression on the units sent, the property, the area and the time of day.
     """
     features = {
-        "suppression": F.expr(f"floor(if(suppression_units > {_MANY_UNITS}, {_MANY_UNITS}, suppression_units))"),
-        "ems": F.expr(f"floor(if(ems_units > {_MANY_UNITS}, {_MANY_UNITS}, ems_units))"),
+        "suppression": _units("suppression_units"),
+        "ems": _units("ems_units"),
         "property": leading_code("property_use"),
-        "battalion": F.upper("battalion"),
+        "battalion": F.col("battalion"),
         "neighborhood": F.trim("neighborhood_district"),
         "watch": F.expr("hour(alarm_dttm) DIV 6"),
     }
     rows = incidents.select(KEY, "alarm_dttm", F.expr(f"{_HAD_LOSS} AS had_loss"), traits(features))
     is_scored = F.col("alarm_dttm") >= time_literal(score_from)
     scored = rows.where(is_scored)
-    kinds = rows.where(~is_scored).groupBy("traits")
-    kinds = kinds.agg(F.expr("avg(int(had_loss)) AS label"), F.expr("count(*) AS weight"))
 
     with Scratch(incidents.sparkSession) as scratch:
-        training = scratch.save(kinds)
-        size, losses = training.selectExpr("sum(weight)", "sum(label * weight)").first()
-        if not size:
-            return scored.where("false").selectExpr(KEY, "had_loss", "0D AS loss_probability")
-        if losses in (0, size):
-            return scored.selectExpr(KEY, "had_loss", f"{losses / size}D AS loss_probability")
-        encoder = fit_encoder(training)
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=0.01, tol=1e-3
-        )
-        model = regression.fit(encoder.transform(training))
-    predicted = model.transform(encoder.transform(scored))
+        training = scratch.save(pooled(rows.where(~is_scored), "int(had_loss)"))
+        (loss_share,) = training.selectExpr("sum(label * weight) / sum(weight)").first()
+        if loss_share is None:
+            predicted = scored.where("false").selectExpr("*", "0D AS prediction")
+        elif loss_share in (0, 1):
+            predicted = scored.withColumn("prediction", F.lit(loss_share))
+        else:
+            regression = GeneralizedLinearRegression(
+                family="binomial", weightCol="weight", regParam=0.01, tol=1e-3
+            )
+            predicted = fit_and_predict(regression, training, scored)
     return predicted.selectExpr(KEY, "had_loss", "prediction AS loss_probability")
+
+
+def _units(column: str) -> Column:
+    """The number of units sent, with all large responses as one level."""
+    return F.expr(f"floor(if({column} > {_MANY_UNITS}, {_MANY_UNITS}, {column}))")

@@ -1,8 +1,7 @@
-"""Models of the neighborhoods: where each one lies, and what kind it is."""
+"""Which neighborhood a pair of coordinates lies in."""
 
 from datetime import date
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,17 +9,16 @@ from emberlake.functions.dates import time_literal
 from emberlake.functions.places import coordinates
 from emberlake.operators.groups import broadcast_if_small
 from emberlake.schema import KEY
-from emberlake.storage.scratch import materialize
+from emberlake.storage.scratch import Scratch, materialize
 
 # Coordinates are snapped to spots of 0.0001 degrees, about ten metres.
 _SPOTS_PER_DEGREE = 10_000
-# Cell widths in spots, from one building to a district.
-_CELL_WIDTHS = (1, 12, 24, 48, 96, 384)
-_SHIFTS = 3
-
-_DIGITS = range(10)
-_SEED_PROFILES = 5_000
-_SEED_TRIALS = 20
+# Cell widths in spots, from a block to a district.
+_WIDTHS = (12, 24, 48, 96, 384)
+# Each grid's cell width and shift: the spots themselves, and three staggered grids per width.
+_GRIDS = [(1, 0), *((width, width * third // 3) for width in _WIDTHS for third in range(3))]
+_SPOT = ["x", "y"]
+_CELL = ["grid", "column", "row"]
 
 
 def impute_neighborhoods(incidents: DataFrame, train_before: date) -> DataFrame:
@@ -30,29 +28,34 @@ def impute_neighborhoods(incidents: DataFrame, train_before: date) -> DataFrame:
     several sizes, and each cell votes for the commonest name among its training spots, small
     cells counting most. A row far from all of them gets the most widespread name.
     """
-    spot = [f"bigint(floor(double({axis}) * {_SPOTS_PER_DEGREE})) AS {axis}" for axis in "xy"]
+    located = materialize(_snapped(incidents, train_before))
+    scored = located.where("NOT is_training")
+    with Scratch(incidents.sparkSession) as scratch:
+        # A spot counts once, so that one busy address can't outvote a street.
+        names = located.where("is_training").selectExpr(*_SPOT, "neighborhood_district AS name")
+        known = scratch.save(_commonest(names.groupBy(*_SPOT, "name").count(), _SPOT))
+        most_widespread = _commonest(known.groupBy("name").count(), []).first().name
+
+        in_cells = known.select("name", _cells()).groupBy(*_CELL, "name").count()
+        votes = broadcast_if_small(scratch.save(_commonest(in_cells, _CELL)))
+        ballots = scored.select(*_SPOT).distinct().select(*_SPOT, _cells()).join(votes, _CELL)
+        tally = F.expr("sum(bigint(weight * share)) AS count")
+        winners = materialize(_commonest(ballots.groupBy(*_SPOT, "name").agg(tally), _SPOT))
+
+    predicted = F.coalesce("name", F.lit(most_widespread)).alias("predicted_neighborhood")
+    answered = scored.join(broadcast_if_small(winners), _SPOT, "left")
+    return answered.select(KEY, "neighborhood_district", predicted)
+
+
+def _snapped(incidents: DataFrame, train_before: date) -> DataFrame:
     is_old = F.col("incident_date") < time_literal(train_before)
     is_training = F.coalesce(F.isnotnull("neighborhood_district") & is_old, F.lit(False))
-    located = incidents.select(KEY, "neighborhood_district", is_training.alias("known"), coordinates())
-    located = materialize(located.selectExpr(KEY, "neighborhood_district", "known", *spot))
-
-    # A spot counts once under its commonest name, so that one busy address can't outvote a street.
-    names = located.where("known").groupBy("x", "y", F.expr("neighborhood_district AS name")).count()
-    known = materialize(_commonest(names, "x", "y"))
-    fallback = _commonest(known.groupBy("name").count()).first().name
-    cell = ("grid", "column", "row")
-    votes = known.select("name", _cells()).groupBy(*cell, "name").count()
-    votes = broadcast_if_small(materialize(_commonest(votes, *cell)))
+    kept = (KEY, "neighborhood_district", is_training.alias("is_training"))
+    spot = {axis: F.expr(f"floor(double({axis}) * {_SPOTS_PER_DEGREE})") for axis in _SPOT}
+    return incidents.select(*kept, coordinates()).withColumns(spot)
 
-    scored = located.where("NOT known")
-    ballots = scored.select("x", "y").distinct().select("x", "y", _cells()).join(votes, list(cell))
-    tallies = ballots.groupBy("x", "y", "name").agg(F.expr("sum(bigint(weight * share)) AS count"))
-    predictions = broadcast_if_small(materialize(_commonest(tallies, "x", "y")))
-    predicted = F.coalesce("name", F.lit(fallback)).alias("predicted_neighborhood")
-    return scored.join(predictions, ["x", "y"], "left").select(KEY, "neighborhood_district", predicted)
 
-
-def _commonest(counts: DataFrame, *keys: str) -> DataFrame:
+def _commonest(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Each key's `name` with the highest `count`, ties going by name, and its `share`."""
     return counts.groupBy(*keys).agg(
         F.expr("min_by(name, struct(-count, name)) AS name"),
@@ -62,72 +65,9 @@ def _commonest(counts: DataFrame, *keys: str) -> DataFrame:
 
 def _cells() -> Column:
     """A generator of the cell that holds a spot in each grid, with that grid's voting weight."""
-    offsets = sorted({(width, width * shift // _SHIFTS) for width in _CELL_WIDTHS for shift in range(_SHIFTS)})
     cells = ", ".join(
-        f"struct({grid} AS grid, floor((x + {offset}) / {width}) AS column, "
-        f"floor((y + {offset}) / {width}) AS row, {10**12 // width**2}L AS weight)"
-        for grid, (width, offset) in enumerate(offsets)
+        f"struct({grid} AS grid, floor((x + {shift}) / {width}) AS column, "
+        f"floor((y + {shift}) / {width}) AS row, {10**12 // width**2}L AS weight)"
+        for grid, (width, shift) in enumerate(_GRIDS)
     )
     return F.expr(f"inline(array({cells}))")
-
-
-def cluster_neighborhoods(incidents: DataFrame, kinds: int = 4, min_rows: int = 10) -> DataFrame:
-    """Group neighborhoods by their mix of situations, taken as the shares of each first digit.
-
-    K-means: assignments and means are recomputed over all profiles until nothing moves. Groups
-    are numbered from 1 by their first name.
-    """
-    coded = incidents.where("neighborhood_district IS NOT NULL AND primary_situation RLIKE '^[0-9]'")
-    shares = ", ".join(f"avg(int(primary_situation LIKE '{digit}%'))" for digit in _DIGITS)
-    profiles = coded.groupBy("neighborhood_district").agg(
-        F.expr("count(*) AS incident_count"), F.expr(f"array({shares}) AS profile")
-    )
-    profiles = materialize(profiles.where(f"incident_count >= {min_rows:d}"))
-
-    distinct = profiles.select("profile").distinct()
-    sample = distinct.orderBy(F.xxhash64("profile"), "profile").take(_SEED_PROFILES)
-    if not sample:
-        return profiles.selectExpr("neighborhood_district", "incident_count", "1 AS cluster_no")
-    centres = _seed_centres(np.array([profile for (profile,) in sample]), kinds)
-
-    mean = F.expr(f"array({', '.join(f'avg(profile[{digit}])' for digit in _DIGITS)}) AS mean")
-    while True:
-        assigned = _nearest(profiles, centres)
-        first_name = F.min("neighborhood_district").alias("first_name")
-        groups = sorted(assigned.groupBy("group").agg(mean, first_name).collect())
-        means = [group.mean for group in groups]
-        if len(means) < len(centres):
-            # A group ran empty: it starts anew at the profile that is worst served by the others.
-            while len(means) < len(centres):
-                means.append(_nearest(profiles, means).orderBy(F.desc("distance")).first().profile)
-        elif np.allclose(means, centres, rtol=0, atol=1e-9):
-            break
-        centres = means
-
-    by_name = ", ".join(str(group.group) for group in sorted(groups, key=lambda row: row.first_name))
-    number = f"int(array_position(array({by_name}), group)) AS cluster_no"
-    return assigned.selectExpr("neighborhood_district", "incident_count", number)
-
-
-def _nearest(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Add each profile's nearest centre as `group`, with the squared `distance` to it."""
-    choices = []
-    for group, centre in enumerate(centres):
-        distance = " + ".join(f"pow(profile[{digit}] - {centre[digit]!r}D, 2)" for digit in _DIGITS)
-        choices.append(f"struct({distance} AS distance, {group} AS group)")
-    return profiles.selectExpr("*", f"inline(array(array_min(array({', '.join(choices)}))))")
-
-
-def _seed_centres(sample: np.ndarray, kinds: int) -> list[list[float]]:
-    """The means around the best of several k-means++ draws from a bounded sample of profiles."""
-    random = np.random.default_rng(0)
-    trials = []
-    for _ in range(_SEED_TRIALS):
-        distances = [((sample - random.choice(sample)) ** 2).sum(axis=1)]
-        while len(distances) < min(kinds, len(sample)):
-            gaps = np.min(distances, axis=0)
-            distances.append(((sample - random.choice(sample, p=gaps / gaps.sum())) ** 2).sum(axis=1))
-        labels = np.argmin(distances, axis=0)
-        means = np.array([sample[labels == group].mean(axis=0) for group in range(len(distances))])
-        trials.append((((sample - means[labels]) ** 2).sum(), means.tolist()))
-    return min(trials)[1]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.dates import time_literal
 from emberlake.functions.places import leading_code
-from emberlake.models.features import fit_encoder, traits
+from emberlake.models.features import fit_and_predict, pooled, traits
 from emberlake.reports.operations import with_response
 from emberlake.schema import KEY
 from emberlake.storage.scratch import Scratch
@@ -28,7 +28,7 @@ def score_response_times(incidents: DataFrame, score_from: date) -> DataFrame:
     time. Responses of zero or over an hour are recording errors and are left out.
     """
     features = {
-        "battalion": F.upper("battalion"),
+        "battalion": F.col("battalion"),
         "station": F.col("station_area"),
         "neighborhood": F.trim("neighborhood_district"),
         "square": F.expr(_MAP_SQUARE),
@@ -39,19 +39,16 @@ def score_response_times(incidents: DataFrame, score_from: date) -> DataFrame:
     usable = with_response(incidents).where(f"response_seconds BETWEEN 1 AND {LONGEST_SECONDS}")
     rows = usable.select(KEY, "alarm_dttm", "response_seconds", traits(features))
     is_scored = F.col("alarm_dttm") >= time_literal(score_from)
-    kinds = rows.where(~is_scored).groupBy("traits")
-    kinds = kinds.agg(F.expr("avg(ln(response_seconds)) AS label"), F.expr("count(*) AS weight"))
+    scored = rows.where(is_scored)
 
     with Scratch(incidents.sparkSession) as scratch:
-        training = scratch.save(kinds)
+        training = scratch.save(pooled(rows.where(~is_scored), "ln(response_seconds)"))
         (size,) = training.selectExpr("sum(weight)").first()
         if not size:
-            return rows.where("false").selectExpr(KEY, "response_seconds", "0D AS predicted_seconds")
-        encoder = fit_encoder(training)
-        regression = LinearRegression(
-            solver="normal", weightCol="weight", regParam=_PRIOR_ROWS / size, standardization=False
-        )
-        model = regression.fit(encoder.transform(training))
+            predicted = scored.where("false").selectExpr("*", "0D AS prediction")
+        else:
+            ridge = {"regParam": _PRIOR_ROWS / size, "standardization": False}
+            regression = LinearRegression(solver="normal", weightCol="weight", **ridge)
+            predicted = fit_and_predict(regression, training, scored)
     seconds = f"least(greatest(exp(prediction), 1), {LONGEST_SECONDS}) AS predicted_seconds"
-    scored = model.transform(encoder.transform(rows.where(is_scored)))
-    return scored.selectExpr(KEY, "response_seconds", seconds)
+    return predicted.selectExpr(KEY, "response_seconds", seconds)

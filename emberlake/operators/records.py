@@ -49,7 +49,7 @@ def check_records(feed: DataFrame) -> DataFrame:
 
 
 def check_batches(feed: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """`check_records` for daily batches, with `is_due` judged by each one's `logical_date`."""
+    """`check_records` for daily batches, with `is_due` going by each one's `logical_date`."""
     recent = F.col("data_as_of") >= dates.lookback_cutoff("logical_date", lookback_days)
     is_due = F.expr("fault IS NULL AND data_as_of IS NOT NULL") & recent
     return check_records(feed).withColumn("is_due", is_due)

@@ -42,7 +42,8 @@ def backfill(spark: SparkSession, pages: DataFrame, table: str) -> DataFrame:
         )
         summary = report.write_draft(repairs.select(*_REPORTED))
         if not repairs.isEmpty():
-            repaired = upsert(incidents.read(), repairs.selectExpr(*COLUMNS), arrange=clustered)
+            target = incidents.read_for_rewrite()
+            repaired = upsert(target, repairs.selectExpr(*COLUMNS), arrange=clustered)
             incidents.publish_checked(incidents.write_checked(repaired))
     report.publish(summary)
     return report.read()

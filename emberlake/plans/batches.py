@@ -56,7 +56,7 @@ class Batches:
 
 
 def check_feed(feed: DataFrame, scratch: Scratch, lookback_days: int = LOOKBACK_DAYS) -> Batches:
-    """Parse, type and judge every record. Only the faulty ones keep their raw payload."""
+    """Parse, type and check every record. Only the faulty ones keep their raw payload."""
     checked = check_batches(feed, lookback_days)
     records = scratch.save(checked.withColumn("payload", F.expr("nvl2(fault, payload, NULL)")))
     counts = records.groupBy("logical_date").agg(F.count_if("is_due"), F.count("fault"))

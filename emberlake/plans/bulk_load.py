@@ -1,6 +1,7 @@
 """Loading a full export in place of the incident table."""
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from emberlake.operators import exports
 from emberlake.operators.checks import CheckFailed, primary_key_violations
 from emberlake.operators.columns import union_batches
-from emberlake.operators.groups import broadcast_if_small, fits_broadcast
+from emberlake.operators.groups import broadcast_if_small
 from emberlake.schema import COLUMNS, KEY
 from emberlake.session import run_together, tuned
 from emberlake.sources.csv_export import read_export
@@ -38,25 +39,32 @@ class Verdict:
 
 
 @tuned
-def bulk_load(spark: SparkSession, csv_path: str, table: str, multi_line: bool = True) -> BulkLoad:
+def bulk_load(
+    spark: SparkSession,
+    csv_path: str,
+    table: str,
+    export_date: date | None = None,
+    multi_line: bool = True,
+) -> BulkLoad:
     """Replace `table`, all or nothing, by the typed rows of the CSV export at `csv_path`.
 
     Rows without an id or with a bad value, and all but the last row of each id, go to
-    `<table>_export_quarantine`. The feed starts over: no batch counts as loaded afterwards.
+    `<table>_export_quarantine`. Given the `export_date`, the feed batches before it count as
+    loaded afterwards and those from it on as pending; otherwise the feed's progress stays.
     """
     incidents = IncidentTable(spark, table)
     quarantine = _quarantine_of(spark, table)
     cells = read_export(spark, csv_path, multi_line)
     with Scratch(spark) as scratch:
         typed = scratch.save(exports.type_export(cells))
-        rejected = scratch.save(exports.rejections(typed))
         # While rejections are few, whole rows are shuffled only once, into their stored order.
-        mark = F.broadcast if fits_broadcast(rejected) else lambda rows: rows
-        loaded = typed.join(mark(rejected.select("row_id")), "row_id", "left_anti")
+        rejected = scratch.save(exports.rejections(typed))
+        joinable = broadcast_if_small(rejected)
+        loaded = typed.join(joinable, "row_id", "left_anti")
         draft, quarantined, export_rows, rejected_rows = run_together(
             spark,
             lambda: incidents.write_checked(clustered(loaded.selectExpr(*COLUMNS))),
-            lambda: quarantine.write_draft(exports.with_original_cells(mark(rejected), cells)),
+            lambda: quarantine.write_draft(exports.with_original_cells(joinable, cells)),
             typed.count,
             rejected.count,
         )
@@ -66,7 +74,8 @@ def bulk_load(spark: SparkSession, csv_path: str, table: str, multi_line: bool =
             f"don't add up to the {export_rows} of the export; is row_id unique?"
         )
     quarantine.publish(quarantined)
-    incidents.publish_checked(draft, notes={})
+    notes = {"loaded_through": str(export_date - timedelta(days=1))} if export_date else None
+    incidents.publish_checked(draft, notes)
     return BulkLoad(draft.row_count, rejected_rows)
 
 
@@ -104,7 +113,7 @@ def reload_strictly(spark: SparkSession, offer: DataFrame, table: str) -> Verdic
         PublishedTable(spark, f"{table}_export_violations").replace(violations)
     else:
         draft = incidents.write_checked(clustered(offer.selectExpr(*COLUMNS)))
-        incidents.publish_checked(draft, notes={})
+        incidents.publish_checked(draft)
     return Verdict(offered, *findings, published=not any(findings))
 
 

@@ -43,18 +43,16 @@ def load_pending(
     spark: SparkSession,
     feed_folder: str,
     table: str,
-    since: date = date.min,
     through: date = date.max,
     lookback_days: int = LOOKBACK_DAYS,
     publish: bool = True,
 ) -> list[dict]:
     """Merge the landed batches that are newer than the last one loaded, and return their ledger.
 
-    However many there are, the table is rewritten once. `since` and `through` narrow the choice.
+    However many there are, the table is rewritten once. Batches after `through` stay pending.
     """
-    done = loaded_through(IncidentTable(spark, table))
-    landed = landed_dates(spark, feed_folder)
-    pending = [day for day in landed if day > done and since <= day <= through]
+    done = IncidentTable(spark, table).loaded_through
+    pending = [day for day in landed_dates(spark, feed_folder) if done < day <= through]
     feed = read_batches(spark, feed_folder, pending)
     return load_feed(spark, feed, table, lookback_days, publish)
 
@@ -127,11 +125,6 @@ def load_strictly(
     return small_frame(spark, outcomes, _OUTCOME_SCHEMA)
 
 
-def loaded_through(incidents: IncidentTable) -> date:
-    """The newest batch that the published table holds; `date.min` if it holds none."""
-    return date.fromisoformat(incidents.notes.get("loaded_through", date.min.isoformat()))
-
-
 def ledger_of(spark: SparkSession, table: str) -> LogTable:
     """The ledger of a table's loads. A batch that is loaded again keeps its first row."""
     ledger = LogTable(spark, f"{table}_ledger", ["logical_date"])
@@ -149,7 +142,7 @@ def _write_merged(
     draft, rows_before, inserted = run_together(
         incidents.spark,
         lambda: incidents.write_checked(
-            merge_batches(target, batches.due, batches.columns, arrange=clustered)
+            merge_batches(incidents.read_for_rewrite(), batches.due, batches.columns, clustered)
         ),
         target.count,
         lambda: metrics.inserts_per_batch(target, batches.due),
@@ -161,7 +154,7 @@ def _write_merged(
 
 
 def _publish(incidents: IncidentTable, draft: CheckedDraft | None, ledger: list[dict]) -> None:
-    newest = max(loaded_through(incidents).isoformat(), ledger[-1]["logical_date"])
+    newest = max(incidents.loaded_through.isoformat(), ledger[-1]["logical_date"])
     notes = {"loaded_through": newest, "ledger": ledger}
     if draft is None:
         incidents.publish_notes(notes)

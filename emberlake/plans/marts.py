@@ -1,33 +1,22 @@
-"""Keeping the three count tables current, by full rebuild or by redoing the days that changed."""
+"""Rebuilding the three count tables in full."""
 
-from collections.abc import Collection
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from emberlake.functions.dates import LOOKBACK_DAYS, period_start
-from emberlake.operators import checks
+from emberlake.operators.checks import CheckFailed, null_rows, repeated_values
 from emberlake.operators.marts import (
     MART_FLAGS,
     build_mart,
     count_by_day,
-    count_changes,
     on_mart_days,
     stack_marts,
 )
-from emberlake.operators.merge import row_moves
-from emberlake.plans.batches import check_feed
-from emberlake.plans.daily_load import load_batches
 from emberlake.plans.history import Run, history_of
 from emberlake.schema import COLUMNS, KEY, MART_GROUP
-from emberlake.session import run_together, small_frame, tuned
+from emberlake.session import run_together, tuned
 from emberlake.storage import catalog
-from emberlake.storage.incidents import IncidentTable
-from emberlake.storage.layout import by_period
-from emberlake.storage.published import Draft, PeriodTable, PublishedTable
-from emberlake.storage.scratch import Scratch
+from emberlake.storage.published import Draft, PublishedTable
 
 
 def mart_table(namespace: str, mart: str) -> str:
@@ -42,12 +31,19 @@ def read_marts(spark: SparkSession, namespace: str) -> DataFrame:
     return stack_marts(stored).select("mart", *MART_GROUP, "incident_count")
 
 
+def stage_incidents(spark: SparkSession, incident_table: str, namespace: str) -> str:
+    """Expose all 66 columns as the view that the marts are built on, and return its name."""
+    view = f"{namespace}.staged_incidents"
+    catalog.create_view(spark, view, f"SELECT {', '.join(COLUMNS)} FROM {incident_table}")
+    return view
+
+
 def rebuild_mart(
     spark: SparkSession, incidents: DataFrame, calendar: DataFrame, namespace: str, mart: str
 ) -> DataFrame:
     """Rebuild one stored mart in full and return it as read back."""
     stored = PublishedTable(spark, mart_table(namespace, mart))
-    return stored.replace(build_mart(incidents, calendar, mart))
+    return stored.replace(build_mart(incidents, calendar, mart), notes={})
 
 
 @tuned
@@ -60,120 +56,31 @@ def refresh_marts(
     once: the weekend and holiday marts are cut from the daily one. None is published until all
     three are written.
     """
-    staging = f"{namespace}.staged_incidents"
     calendar = spark.table(calendar_table)
     tables = {mart: PublishedTable(spark, mart_table(namespace, mart)) for mart in MART_FLAGS}
+    run = Run(history_of(spark, namespace), "refresh")
 
-    with Run(history_of(spark, namespace), "refresh") as run:
+    def write(mart: str, daily: DataFrame) -> Draft:
+        with run.model(f"count_by_{mart}") as result:
+            draft = tables[mart].write_draft(on_mart_days(daily, calendar, mart))
+            result["row_count"] = draft.rows.count()
+        return draft
 
-        def write(mart: str, daily: DataFrame) -> Draft:
-            with run.model(tables[mart].name) as result:
-                draft = tables[mart].write_draft(on_mart_days(daily, calendar, mart))
-                result["row_count"] = draft.rows.count()
-            return draft
-
-        with run.model(staging):
-            catalog.create_view(spark, staging, f"SELECT {', '.join(COLUMNS)} FROM {incident_table}")
-        staged = spark.table(staging)
+    with run:
+        with run.model("staged_incidents"):
+            staged = spark.table(stage_incidents(spark, incident_table, namespace))
         passed = run_together(
             spark,
-            lambda: run.test(f"{staging}.id_unique", checks.repeated_values(staged, KEY)),
-            lambda: run.test(f"{staging}.id_not_null", checks.null_rows(staged, KEY)),
+            lambda: run.test("id_unique", repeated_values(staged, KEY)),
+            lambda: run.test("id_not_null", null_rows(staged, KEY)),
         )
         if not all(passed):
-            for table in tables.values():
-                run.skip(table.name)
-            raise checks.CheckFailed(f"id is not a key of {staging}; the marts were left as they are")
+            for mart in tables:
+                run.skip(f"count_by_{mart}")
+            raise CheckFailed(f"id is not a key of {incident_table}; the marts stay as they were")
 
         daily = write("time", count_by_day(staged))
         cuts = [mart for mart in tables if mart != "time"]
         drafts = run_together(spark, *(partial(write, mart, daily.rows) for mart in cuts))
         for mart, draft in zip(["time", *cuts], [daily, *drafts]):
-            tables[mart].publish(draft)
-
-
-class MaintainedMarts:
-    """The three marts stored by year, so that a few days can be redone without the rest.
-
-    Each notes the version of the incident table that it counts.
-    """
-
-    def __init__(self, spark: SparkSession, calendar: DataFrame, namespace: str):
-        self._spark = spark
-        self._calendar = calendar
-        self._tables = {mart: PeriodTable(spark, mart_table(namespace, mart)) for mart in MART_FLAGS}
-
-    def are_current(self, incidents: IncidentTable) -> bool:
-        """Whether all three count the incident table's current version."""
-        return all(table.notes == self._notes(incidents) for table in self._tables.values())
-
-    def rebuild(self, incidents: IncidentTable) -> None:
-        """Count all days afresh."""
-
-        def replace(mart: str, counts: DataFrame) -> None:
-            table = self._tables[mart]
-            rows = by_period(on_mart_days(counts, self._calendar, mart), "year")
-            table.publish(table.write_draft(rows), notes=self._notes(incidents))
-
-        self._for_each_mart(replace, incidents.read())
-
-    def redo_days(self, incidents: IncidentTable, days: Collection[date | None]) -> None:
-        """Recount the given days, None being the undated one, and rewrite only their years.
-
-        Groups left empty vanish. Counts are taken from the table rather than adjusted, so doing
-        this twice changes nothing.
-        """
-        stale = small_frame(self._spark, ({"day": day} for day in days), "day date")
-        on_stale_day = F.expr("CAST(incident_date AS date) <=> day")
-
-        def replace(mart: str, counts: DataFrame) -> None:
-            table = self._tables[mart]
-            own_days = on_mart_days(stale, self._calendar, mart, "day")
-            years = [year for (year,) in own_days.select(period_start("day", "year")).distinct().collect()]
-            kept = table.read_periods(years).drop("period").join(F.broadcast(stale), on_stale_day, "anti")
-            rows = by_period(kept.unionByName(on_mart_days(counts, self._calendar, mart)), "year")
-            table.publish(table.write_draft(rows), replaces=years, notes=self._notes(incidents))
-
-        self._for_each_mart(replace, incidents.read().join(F.broadcast(stale), on_stale_day, "semi"))
-
-    def _for_each_mart(self, replace, incidents: DataFrame) -> None:
-        with Scratch(self._spark) as scratch:
-            counts = scratch.save(count_by_day(incidents))
-            run_together(self._spark, *(partial(replace, mart, counts) for mart in self._tables))
-
-    @staticmethod
-    def _notes(incidents: IncidentTable) -> dict:
-        return {"source": incidents.name, "source_version": incidents.version}
-
-
-@tuned
-def load_and_maintain_marts(
-    spark: SparkSession,
-    feed: DataFrame,
-    incident_table: str,
-    calendar: DataFrame,
-    namespace: str,
-    lookback_days: int = LOOKBACK_DAYS,
-) -> list[date | None]:
-    """Run the daily load, then redo the marts for the days that rows entered or left.
-
-    Marts that are absent, or behind because an earlier run stopped, are rebuilt first. Returns
-    the days that were redone.
-    """
-    incidents = IncidentTable(spark, incident_table)
-    marts = MaintainedMarts(spark, calendar, namespace)
-    with Scratch(spark) as scratch:
-        batches, _ = run_together(
-            spark,
-            lambda: check_feed(feed, scratch, lookback_days),
-            lambda: marts.are_current(incidents) or marts.rebuild(incidents),
-        )
-        placed = incidents.read().select(KEY, *MART_GROUP)
-
-        def changed_days() -> list[date | None]:
-            changes = count_changes(row_moves(placed, batches.due, batches.columns))
-            return [day for (day,) in changes.select("incident_date").distinct().collect()]
-
-        days, _ = run_together(spark, changed_days, lambda: load_batches(incidents, batches))
-    marts.redo_days(incidents, days)
-    return days
+            tables[mart].publish(draft, notes={})

@@ -29,7 +29,7 @@ def replace_rows(
     with Scratch(spark) as scratch:
         batches = check_feed(feed, scratch, lookback_days)
         every_column = dict.fromkeys(batches.dates, COLUMNS)
-        merged = merge_batches(incidents.read(), batches.due, every_column, arrange=clustered)
+        merged = merge_batches(incidents.read_for_rewrite(), batches.due, every_column, clustered)
         draft, _ = run_together(
             spark,
             lambda: incidents.write_checked(merged),
@@ -46,8 +46,9 @@ def keep_newest(spark: SparkSession, feed: DataFrame, table: str) -> None:
     order batches are loaded. A batch that brings nothing newer leaves the table unwritten.
     """
     incidents = IncidentTable(spark, table)
-    stored = incidents.read_stored()
-    target = stored.selectExpr(*COLUMNS, "arrival" if "arrival" in stored.columns else _NO_ARRIVAL)
+    target = incidents.read_stored().drop("incident_day")
+    if "arrival" not in target.columns:
+        target = incidents.read_for_rewrite().selectExpr("*", _NO_ARRIVAL)
     with Scratch(spark) as scratch:
         batches = check_feed(feed, scratch)
         good = batches.records.where("fault IS NULL")
@@ -88,7 +89,8 @@ def merge_into_months(
         )
         months = [row.period for row in touched]
         if months:
-            rows = merge_batches(monthly.read_periods(months).drop("period"), batches.due, batches.columns)
+            stored = monthly.read_periods(months).drop("period")
+            rows = merge_batches(stored, batches.due, batches.columns)
             draft = monthly.write_draft(by_period(rows, "month"))
             require_primary_key(draft.rows, [KEY])
             monthly.publish(draft, replaces=months)

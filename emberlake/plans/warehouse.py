@@ -11,7 +11,7 @@ from emberlake.plans.bulk_load import bulk_load
 from emberlake.plans.calendar import store_calendar
 from emberlake.plans.daily_load import load_pending
 from emberlake.plans.history import Run, history_of
-from emberlake.plans.marts import refresh_marts
+from emberlake.plans.marts import refresh_marts, stage_incidents
 from emberlake.session import tuned
 from emberlake.storage.recovery import restore_namespace
 
@@ -37,7 +37,10 @@ def open_warehouse(spark: SparkSession, namespace: str, location: str | None = N
     """Create a warehouse, or make the stored tables of one known to this session's catalog."""
     restore_namespace(spark, namespace, location)
     history_of(spark, namespace)
-    return Warehouse(namespace)
+    warehouse = Warehouse(namespace)
+    if spark.catalog.tableExists(warehouse.incidents):
+        stage_incidents(spark, warehouse.incidents, namespace)
+    return warehouse
 
 
 @tuned
@@ -59,11 +62,11 @@ def build_warehouse(
     incidents, calendar = warehouse.incidents, warehouse.calendar
 
     def daily_loads() -> int:
-        ledger = load_pending(spark, feed_folder, incidents, since=export_date)
+        ledger = load_pending(spark, feed_folder, incidents)
         return sum(entry["records_processed"] for entry in ledger)
 
     stages: dict[str, Callable[[], int | None]] = {
-        "bulk_load": lambda: bulk_load(spark, csv_path, incidents).loaded_rows,
+        "bulk_load": lambda: bulk_load(spark, csv_path, incidents, export_date).loaded_rows,
         "calendar": lambda: store_calendar(spark, calendar).count(),
         "daily_loads": daily_loads,
         "marts": lambda: refresh_marts(spark, incidents, calendar, namespace),

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.models import forecast, loss_risk, neighborhoods, response_time
+from emberlake.models import forecast, loss_risk, neighborhood_kinds, neighborhoods, response_time
 from emberlake.operators.membership import BloomTable
 from emberlake.operators.records import check_records
 from emberlake.queries.trial import Trial, read_feed
-from emberlake.reports import estimates, locations, operations
+from emberlake.reports import addresses, estimates, locations, operations
 from emberlake.schema import KEY
 from emberlake.sources.tables import read_table
 from emberlake.storage.published import PublishedTable
@@ -54,7 +54,7 @@ def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every written address with the building it stands for, and the counts of both."""
-    return locations.resolve_addresses(_incidents(spark, data_dir))
+    return addresses.resolve_addresses(_incidents(spark, data_dir))
 
 
 def approx_distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_known_id_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which feed ids are certainly new, judged only from a stored Bloom filter of the stored ids."""
+    """Which feed ids are certainly new, going only by a stored Bloom filter of the known ids."""
     table = PublishedTable(spark, Trial(spark, data_dir).table("known_ids"))
     built = BloomTable.build(_incidents(spark, data_dir), KEY)
     table.replace(built.shards, notes={"shard_count": built.shard_count})
@@ -112,7 +112,7 @@ def neighborhood_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighborhood_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighborhoods in four kinds, by their mix of incident situations."""
-    return neighborhoods.cluster_neighborhoods(_incidents(spark, data_dir))
+    return neighborhood_kinds.cluster_neighborhoods(_incidents(spark, data_dir))
 
 
 def _incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,14 @@ from emberlake.operators.merge import merge_batches
 from emberlake.plans import bulk_load as bulk
 from emberlake.plans import daily_load, upserts
 from emberlake.plans.backfill import backfill
+from emberlake.plans.extract import deliver_batch, extract_pages
 from emberlake.plans.marts import read_marts
 from emberlake.plans.warehouse import build_warehouse
 from emberlake.queries.trial import Trial, read_feed, saved_due, summary
 from emberlake.schema import COLUMNS
 from emberlake.session import run_together, small_frame, tuned
 from emberlake.sources.feed import landed_dates
+from emberlake.sources.paged import TableSource
 from emberlake.sources.tables import read_for_parsing, read_table
 from emberlake.storage.scratch import Scratch
 
@@ -49,8 +51,9 @@ def bulk_reload_strict(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return {"attempt": name, **asdict(verdict), **visible.first().asDict()}
 
+    cells = read_for_parsing(spark, data_dir, "incident_export")
     with Scratch(spark) as scratch:
-        raw = scratch.save(exports.type_export(read_for_parsing(spark, data_dir, "incident_export")))
+        raw = scratch.save(exports.type_export(cells))
         first, repaired = run_together(
             spark, lambda: attempt("raw", raw), lambda: scratch.save(exports.loadable_rows(raw))
         )
@@ -72,6 +75,25 @@ def incremental_load(spark: SparkSession, data_dir: str, day: date = FIRST_LOAD)
     return summary(spark.table(table))
 
 
+@tuned
+def extract_and_load(
+    spark: SparkSession, data_dir: str, day: date = EXPORT_DATE, lookback_days: int = 8
+) -> DataFrame:
+    """The incident table after a whole daily run: paged extract, delivery and merge.
+
+    The export's loadable rows stand in for the source, and the lookback reaches back to the day of
+    the stored table.
+    """
+    trial = Trial(spark, data_dir)
+    table, feed_folder = trial.adopt_incidents(), f"{trial.folder}/feed"
+    typed = exports.type_export(read_for_parsing(spark, data_dir, "incident_export"))
+    source = TableSource(exports.loadable_rows(typed).selectExpr(*COLUMNS))
+    pull = extract_pages(spark, source, f"{trial.folder}/pages", day, lookback_days)
+    deliver_batch(spark, pull, feed_folder, day)
+    daily_load.load_day(spark, feed_folder, table, day, lookback_days)
+    return summary(spark.table(table))
+
+
 def incremental_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident table after all pending batches, loaded with a stop before one publication.
 

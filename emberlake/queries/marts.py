@@ -1,5 +1,7 @@
 """The count tables and the reports that roll them up."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlake.operators import marts
@@ -7,10 +9,14 @@ from emberlake.operators.calendar import build_calendar
 from emberlake.operators.sequences import numbered
 from emberlake.plans import marts as mart_jobs
 from emberlake.plans.calendar import store_calendar
+from emberlake.plans.mart_upkeep import load_and_maintain_marts
+from emberlake.queries.loads import EXPORT_DATE
+from emberlake.queries.quality import incident_version_history
 from emberlake.queries.trial import Trial, read_feed, saved_due
 from emberlake.reports import feed, trends
 from emberlake.schema import MART_GROUP
 from emberlake.sources.tables import read_table
+from emberlake.storage.scratch import materialize
 
 
 def count_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +53,7 @@ def daily_mart_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three marts after all daily loads, with only the changed days redone."""
     trial = Trial(spark, data_dir)
     raw, calendar = read_feed(spark, data_dir), build_calendar(spark)
-    mart_jobs.load_and_maintain_marts(spark, raw, trial.adopt_incidents(), calendar, trial.namespace)
+    load_and_maintain_marts(spark, raw, trial.adopt_incidents(), calendar, trial.namespace)
     return mart_jobs.read_marts(spark, trial.namespace)
 
 
@@ -57,6 +63,14 @@ def mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.restatements(read_table(spark, data_dir, "incidents"), due)
 
 
+def marts_as_of(spark: SparkSession, data_dir: str, day: date = EXPORT_DATE) -> DataFrame:
+    """The three marts as they stood after the load of `day`, from the stored version history."""
+    rows = feed.versions_as_of(incident_version_history(spark, data_dir), day)
+    daily, calendar = materialize(marts.count_by_day(rows)), build_calendar(spark)
+    cuts = {mart: marts.on_mart_days(daily, calendar, mart) for mart in marts.MART_FLAGS}
+    return marts.stack_marts(cuts)
+
+
 def count_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per battalion and month, quarter, semester and year, beside the year before."""
     return trends.counts_by_period(read_table(spark, data_dir, "incidents"), build_calendar(spark))

@@ -103,5 +103,6 @@ class Trial:
             for day in days[begin:end]:
                 source, target = (feed.batch_folder(folder, day) for folder in (waiting, watched))
                 files.rename(self.spark, source, target)
-            start(self.spark, watched, table, f"{self.folder}/progress", **options).awaitTermination()
+            stream = start(self.spark, watched, table, f"{self.folder}/progress", **options)
+            stream.awaitTermination()
         return self.spark.table(table)

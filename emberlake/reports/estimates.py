@@ -1,4 +1,4 @@
-"""Estimates from small mergeable summaries, for questions whose exact answer needs a big shuffle."""
+"""Estimates from small mergeable summaries, where the exact answer needs a big shuffle."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

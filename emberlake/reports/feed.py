@@ -5,13 +5,14 @@ still has at most one row per day there. Where `due` is read twice it should be
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions import json_text
 from emberlake.functions.cells import as_text
-from emberlake.functions.sql import literals, one_of
+from emberlake.functions.sql import literal, literals, one_of
 from emberlake.operators import marts
 from emberlake.operators.columns import union_batches
 from emberlake.operators.merge import narrowed_to, row_moves, row_states
@@ -130,11 +131,7 @@ def field_changes(
 def version_history(
     incidents: DataFrame, due: DataFrame, tracked: Sequence[str] = MART_GROUP
 ) -> DataFrame:
-    """Each id's successive values of the tracked columns, with the batches they were valid between.
-
-    The marts as they stood after the load of day d count the rows with `valid_from` null or at
-    most d, and `valid_to` null or after d.
-    """
+    """Each id's successive values of the tracked columns, with the batches they held for."""
     states = row_states(incidents.select(KEY, *tracked), due)
     changed = states.selectExpr("*", f"lag(state) {_ALONG_ID} AS earlier")
     return changed.where("NOT earlier <=> state").selectExpr(
@@ -146,6 +143,12 @@ def version_history(
     )
 
 
+def versions_as_of(history: DataFrame, day: date) -> DataFrame:
+    """From a `version_history`, the version of each id that stood after the load of `day`."""
+    begun = history.where(f"valid_from IS NULL OR valid_from <= {literal(day)}")
+    return begun.where(f"valid_to IS NULL OR valid_to > {literal(day)}")
+
+
 def restatements(incidents: DataFrame, due: DataFrame) -> DataFrame:
     """The daily counts that merging the due records changes, before and after."""
     moves = row_moves(incidents.select(KEY, *MART_GROUP), due)

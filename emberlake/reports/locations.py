@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.dates import day_of
 from emberlake.functions.places import address_key, coordinates
-from emberlake.functions.sql import literals
 from emberlake.operators.graphs import connected_components
 from emberlake.operators.groups import salt, with_group_totals
 from emberlake.storage.scratch import materialize
@@ -16,27 +15,6 @@ CELL_THOUSANDTHS = 5
 # Cells are numbered column by column. The offsets keep the numbers of all neighbors positive.
 _COLUMN_OFFSET, _ROW_OFFSET, _ROWS = 200_000, 100_000, 200_000
 
-# Street types with their usual abbreviations.
-STREET_TYPES = {
-    "ALLEY": ("ALY",),
-    "AVENUE": ("AV", "AVE"),
-    "BOULEVARD": ("BL", "BLVD"),
-    "CIRCLE": ("CIR",),
-    "CONCOURSE": ("CONC",),
-    "COURT": ("CT",),
-    "DRIVE": ("DR",),
-    "HIGHWAY": ("HWY",),
-    "LANE": ("LN",),
-    "PLACE": ("PL",),
-    "PLAZA": ("PLZ",),
-    "ROAD": ("RD",),
-    "SQUARE": ("SQ",),
-    "STREET": ("ST", "STR"),
-    "TERRACE": ("TER", "TERR"),
-    "WAY": ("WY",),
-}
-COMPASS_POINTS = {"N": "NORTH", "E": "EAST", "S": "SOUTH", "W": "WEST"}
-
 
 def repeat_episodes(incidents: DataFrame) -> DataFrame:
     """Bursts of call-outs to one address with no gap over 24 hours and at least two incidents.
@@ -111,51 +89,3 @@ def hotspots(incidents: DataFrame, density: Decimal = Decimal("1.5")) -> DataFra
         f"int(hotspot % {_ROWS} - {_ROW_OFFSET}) AS hotspot_y",
         "hotspot_incidents",
     )
-
-
-def resolve_addresses(incidents: DataFrame) -> DataFrame:
-    """Resolve each written address to its building, and count the incidents of both.
-
-    Case, accents, punctuation and spacing are ignored, and street types and compass points are
-    spelled out. What follows the street, such as a flat or a gate, is a note on the same building.
-    The streets of a crossing match in either order. Similar names are never merged: house numbers
-    and street names that differ by one character are usually different places.
-
-    Returns one row per written `address` with its `place` (null if it names none) and
-    `incident_count`, and the place's `spellings` and `place_incidents`.
-    """
-    written = incidents.where("address IS NOT NULL").groupBy("address")
-    written = written.agg(F.expr("count(*) AS incident_count"))
-    resolved = materialize(written.selectExpr("*", f"{_place('address')} AS place"))
-    totals = {"spellings": (F.sum, F.lit(1)), "place_incidents": (F.sum, "incident_count")}
-    return with_group_totals(resolved, ["place"], totals, spread_by="address").selectExpr(
-        "address", "nullif(place, '') AS place", "incident_count", "spellings", "place_incidents"
-    )
-
-
-def _place(address: str) -> str:
-    """SQL for the canonical name of the building or crossing at an address; empty if none."""
-    accented, plain = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜ", "AAAAAACEEEEIIIINOOOOOUUUU"
-    text = rf"""regexp_replace(translate(upper({address}), '{accented}', '{plain}'), r"[\p{{M}}'’]", '')"""
-    without_note = rf"""regexp_extract({text}, r'([\p{{L}}\d][^,;(#"\\\r\n]*+)')"""
-    streets = rf"split({without_note}, r'(?<!\d)/|/(?!\d)|&|@')"
-    word_lists = rf"transform({streets}, street -> regexp_extract_all(street, r'([\p{{L}}\d]++)'))"
-
-    short_forms = {form: name for name, forms in STREET_TYPES.items() for form in (name, *forms)}
-    street_type = _lookup(short_forms, "word")
-    # A type needs a name before it: "1 St Mary St" lies on St Mary Street.
-    after_name = r"place > if(words[0] RLIKE r'^\d+[A-Z]?$' AND size(words) > 2, 1, 0)"
-    marked = (
-        f"transform(words, (word, place) -> coalesce(if({after_name}, {street_type}, NULL) || '|', "
-        f"{_lookup(COMPASS_POINTS, 'word')}, word))"
-    )
-    # The street ends with its first run of types, as in "Park Plaza Drive", and a compass point.
-    ending = rf"(?:\|(?: \w+\|)*(?: (?:{'|'.join(COMPASS_POINTS.values())})$)?)?"
-    street = f"replace(regexp_extract(array_join({marked}, ' '), r'^([^|]*+{ending})'), '|', '')"
-    named = f"array_remove(transform({word_lists}, words -> {street}), '')"
-    return f"array_join(array_sort({named}), ' & ')"
-
-
-def _lookup(mapping: dict[str, str], key: str) -> str:
-    table = f"map_from_arrays(array({literals(mapping)}), array({literals(mapping.values())}))"
-    return f"try_element_at({table}, {key})"

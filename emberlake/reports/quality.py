@@ -78,7 +78,9 @@ def snapshot_differences(stored: DataFrame, exported: DataFrame) -> DataFrame:
     pairs = stored.selectExpr(KEY, f"{values} AS stored").join(
         exported.selectExpr(KEY, f"{values} AS exported"), KEY, "full"
     )
-    differing = ", ".join(f"if(stored.{name} <=> exported.{name}, NULL, '{name}')" for name in compared)
+    differing = ", ".join(
+        f"if(stored.{name} <=> exported.{name}, NULL, '{name}')" for name in compared
+    )
     return pairs.where("NOT stored <=> exported").selectExpr(
         KEY,
         "CASE WHEN exported IS NULL THEN 'only_stored' WHEN stored IS NULL THEN 'only_export' "

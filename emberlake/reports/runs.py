@@ -64,7 +64,8 @@ def failure_streaks(results: DataFrame) -> DataFrame:
     before them.
     """
     tests = results.where("kind = 'test' AND status != 'skipped'")
-    tests = tests.selectExpr("node_name", *_RUN_ORDER, "failures", f"if({_FAILED}, 0L, 1L) AS passed")
+    passed = f"if({_FAILED}, 0L, 1L) AS passed"
+    tests = tests.selectExpr("node_name", *_RUN_ORDER, "failures", passed)
     counted = with_running(tests.distinct(), ["node_name"], _RUN_ORDER, F.sum, "passed", "passes")
     return (
         counted.groupBy("node_name", F.expr("coalesce(passes, 0) AS stretch"))
@@ -102,10 +103,13 @@ def skipped_root_causes(results: DataFrame, edges: DataFrame) -> DataFrame:
     blockers = results.where(f"status = 'skipped' OR {_FAILED}")
     blockers = blockers.selectExpr("run_id", "node_name AS depends_on", f"{_FAILED} AS failed")
     with Scratch(results.sparkSession) as scratch:
-        lineage = broadcast_if_small(scratch.save(edges.select("node_name", "depends_on").distinct()))
-        blocked = skipped.join(lineage, "node_name").join(blockers.distinct(), ["run_id", "depends_on"])
-        steps = blocked.selectExpr("run_id", "depends_on AS source", "node_name AS target", "failed")
-        steps = scratch.save(steps)
-        paths = fewest_hops(steps.where("failed").drop("failed"), steps.where("NOT failed").drop("failed"))
+        lineage = scratch.save(edges.select("node_name", "depends_on").distinct())
+        steps = scratch.save(
+            skipped.join(broadcast_if_small(lineage), "node_name")
+            .join(blockers.distinct(), ["run_id", "depends_on"])
+            .selectExpr("run_id", "depends_on AS source", "node_name AS target", "failed")
+        )
+        from_failed, from_skipped = steps.where("failed"), steps.where("NOT failed")
+        paths = fewest_hops(from_failed.drop("failed"), from_skipped.drop("failed"))
     causes = paths.selectExpr("run_id", "target AS node_name", "source AS root_cause", "hops")
     return skipped.join(causes, ["run_id", "node_name"], "left")

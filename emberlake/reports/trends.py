@@ -56,8 +56,12 @@ def rolling_counts(incidents: DataFrame, calendar: DataFrame) -> DataFrame:
             "battalion", "incident_date", "if(incident_date = day, count, 0) AS incident_count"
         )
     )
-    total = "sum(incident_count) OVER (PARTITION BY battalion ORDER BY incident_date ROWS {} PRECEDING)"
-    return series.selectExpr("*", *(f"{total.format(days - 1)} AS count_{days}d" for days in (7, 28)))
+    in_order = "PARTITION BY battalion ORDER BY incident_date"
+    return series.selectExpr(
+        "*",
+        f"sum(incident_count) OVER ({in_order} ROWS 6 PRECEDING) AS count_7d",
+        f"sum(incident_count) OVER ({in_order} ROWS 27 PRECEDING) AS count_28d",
+    )
 
 
 def day_type_rates(incidents: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -110,10 +114,11 @@ def count_spikes(
         f"RANGE BETWEEN {7 * weeks:d} PRECEDING AND 7 PRECEDING"
     )
     baseline = f"coalesce(sum(incident_count) OVER ({earlier_weeks}), 0) / {weeks:d} AS baseline"
-    judged = _battalion_days(incidents.where("battalion IS NOT NULL")).selectExpr(
-        "battalion", "incident_date", "incident_count", baseline
+    spikes = (
+        _battalion_days(incidents.where("battalion IS NOT NULL"))
+        .selectExpr("battalion", "incident_date", "incident_count", baseline)
+        .where(f"incident_count >= {at_least:d} AND incident_count > {factor} * baseline")
     )
-    spikes = judged.where(f"incident_count >= {at_least:d} AND incident_count > {factor} * baseline")
     return with_day_flags(spikes, calendar, "is_holiday")
 
 

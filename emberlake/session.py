@@ -26,6 +26,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         builder = builder.master(master)
     defaults = {
         **WIDE_ROW_SETTINGS,
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

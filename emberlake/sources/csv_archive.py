@@ -16,8 +16,7 @@ from emberlake.sources.text_files import read_documents, write_documents
 
 _KNOWN_HEADERS = f"array({literals(HEADER_COLUMNS)})"
 _COLUMN_OF_HEADER = f"map_from_arrays({_KNOWN_HEADERS}, array({literals(COLUMNS)}))"
-_HEADER_CELLS = f"transform(array({csv_text.first_record('csv_text')}), line -> {csv_text.cells('line')})[0]"
-_HEADER = f"{computed_once(f'coalesce({_HEADER_CELLS}, array())')} AS header"
+_HEADER = f"{computed_once(csv_text.header('csv_text'))} AS header"
 
 
 def write_archive(export_files: DataFrame, folder: str) -> int:
@@ -44,8 +43,9 @@ def split_records(archive: DataFrame) -> DataFrame:
     layouts = archive.selectExpr("*", _HEADER).selectExpr(
         *file, "csv_text", f"{places} AS places", "size(header) AS width"
     )
+    numbered = f"posexplode({csv_text.records('csv_text')}) AS (record_no, record)"
     records = (
-        layouts.selectExpr("*", f"posexplode({csv_text.records('csv_text')}) AS (record_no, record)")
+        layouts.selectExpr("*", numbered)
         .where("record_no > 0")
         .selectExpr("* EXCEPT (csv_text)", f"{computed_once(csv_text.cells('record'))} AS cells")
     )
@@ -56,7 +56,7 @@ def split_records(archive: DataFrame) -> DataFrame:
 
 
 def header_report(archive: DataFrame) -> DataFrame:
-    """How each file's headers become columns: `mapped`, `unmapped` (passed through) or `missing`."""
+    """Each file's `mapped` and `unmapped` (passed through) headers, and its `missing` columns."""
     listed = archive.selectExpr("file_id", _HEADER).selectExpr(
         "file_id",
         "size(header) AS width",

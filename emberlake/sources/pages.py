@@ -6,7 +6,12 @@ from emberlake.sources.text_files import document_names, read_documents, write_d
 
 _NAME_FORMAT = "pull_%d_offset_%d_limit_%d_page_%d.json"
 _NAME_PATTERN = r"^pull_(-?\d+)_offset_(-?\d+)_limit_(-?\d+)_page_(-?\d+)\.json$"
-_NAME_PARTS = {"pull_id": "bigint", "page_offset": "bigint", "page_limit": "int", "page_id": "bigint"}
+_NAME_PARTS = {
+    "pull_id": "bigint",
+    "page_offset": "bigint",
+    "page_limit": "int",
+    "page_id": "bigint",
+}
 
 
 def write_pages(pages: DataFrame, folder: str) -> int:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlake import schema
-from emberlake.storage import files
+from emberlake.storage.layout import spread
 
 TABLE_SCHEMAS = {
     "incidents": schema.INCIDENT_SCHEMA,
@@ -22,10 +22,6 @@ _ROW_IDS = {
     "backfill_pages": "page_id",
 }
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_BYTES_WORTH_A_TASK = 256 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table of the data folder lies, as one file or as a folder of files."""
@@ -38,16 +34,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for work that is costly per row, spread over the cores if its scan would not be.
-
-    Raw text compresses tenfold, so a single row group is worth sharing out. A table that is larger,
-    or has enough row groups, is not shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    stored_bytes = files.size(spark, table_path(data_dir, name))
-    tasks = min(spark.sparkContext.defaultParallelism, stored_bytes // _BYTES_WORTH_A_TASK)
-    if stored_bytes > _ROW_GROUP_BYTES:
-        return rows
-    scan_tasks = rows.selectExpr("spark_partition_id()").distinct()
-    busy = scan_tasks.count() if stored_bytes > _SMALLEST_SPLIT_BYTES else 1
-    return rows.repartition(tasks, _ROW_IDS[name]) if 0 < busy <= tasks / 2 else rows
+    """A table for work that is costly per row, spread over the cores if its scan would not be."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name), _ROW_IDS[name])

@@ -11,7 +11,7 @@ from emberlake.functions.dates import day_of
 from emberlake.functions.sql import literal
 from emberlake.operators.checks import require_primary_key
 from emberlake.schema import COLUMNS, INCIDENT_SCHEMA, KEY
-from emberlake.storage.layout import bloom_filters
+from emberlake.storage.layout import bloom_filters, spread
 from emberlake.storage.published import Draft, PublishedTable
 
 
@@ -33,6 +33,15 @@ class IncidentTable(PublishedTable):
         super().__init__(spark, name)
         self.create_if_absent(INCIDENT_SCHEMA)
 
+    @property
+    def loaded_through(self) -> date:
+        """The newest feed batch that the published rows reflect; `date.min` if there is none."""
+        return date.fromisoformat(self.notes.get("loaded_through", date.min.isoformat()))
+
+    def read_for_rewrite(self) -> DataFrame:
+        """The current rows for a job that writes them all again, shared out among the cores."""
+        return spread(self.read(), self.folder, KEY) if self.folder else self.read()
+
     def write_checked(self, rows: DataFrame) -> CheckedDraft:
         """Write the next content as it is arranged. Raises `CheckFailed` if its key is broken."""
         dated = rows.withColumn("incident_day", day_of("incident_date"))

@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 
 from emberlake.functions.dates import period_start
 from emberlake.schema import KEY
+from emberlake.storage import files
+
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 256 * 1024
 
 
 def clustered(rows: DataFrame, column: str = "incident_date", key: str = KEY) -> DataFrame:
@@ -31,3 +36,21 @@ def by_period(rows: DataFrame, unit: str) -> DataFrame:
     """
     placed = rows.withColumn("period", period_start("incident_date", unit))
     return placed.hint("rebalance", "period")
+
+
+def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Share out rows read from `path`, by a unique key, if their scan would leave most cores idle.
+
+    One row group is read by one task, though it can hold minutes of work. A table that is larger
+    than that, or has enough row groups, is not shuffled.
+    """
+    spark = rows.sparkSession
+    stored_bytes = files.size(spark, path)
+    if stored_bytes > _ROW_GROUP_BYTES:
+        return rows
+    tasks = min(spark.sparkContext.defaultParallelism, stored_bytes // _BYTES_WORTH_A_TASK)
+    if stored_bytes > _SMALLEST_SPLIT_BYTES:
+        busy = rows.selectExpr("spark_partition_id()").distinct().count()
+    else:
+        busy = len(rows.inputFiles())
+    return rows.repartition(tasks, key) if 0 < busy <= tasks / 3 else rows

@@ -10,6 +10,7 @@ A table has one writer at a time. A writer that finds its version number taken i
 """
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from emberlake.storage import catalog, files
 Notes = Mapping[str, Any]
 Period = date | None
 
+_DRAFT_NAME = re.compile(r"v(\d{8})-[0-9a-f]{12}")
 # What Spark calls the folder of a null partition value.
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
@@ -58,6 +60,18 @@ class VersionedTable:
         """What the publishing job noted about the current version."""
         return self._record.get("notes", {})
 
+    @property
+    def folder(self) -> str | None:
+        """Where the last published rows lie; None if there are none yet."""
+        return self._record.get("folder")
+
+    def superseded_folders(self) -> list[str]:
+        """Earlier versions and abandoned drafts, for a retention job to expire when it sees fit."""
+        in_use = {self.folder, *self._record.get("periods", {}).values()}
+        drafts = map(_DRAFT_NAME.fullmatch, files.list_names(self.spark, self.home))
+        earlier = (draft[0] for draft in drafts if draft and int(draft[1]) <= self.version)
+        return sorted({f"{self.home}/{name}" for name in earlier} - in_use)
+
     def read(self) -> DataFrame:
         """The rows that a reader of the table sees now."""
         return self.spark.table(self.name)
@@ -124,7 +138,9 @@ class PublishedTable(VersionedTable):
         """Write the table's next content, with the given Parquet options."""
         return self._write(rows, options or {})
 
-    def publish(self, draft: Draft, notes: Notes | None = None, private: Sequence[str] = ()) -> None:
+    def publish(
+        self, draft: Draft, notes: Notes | None = None, private: Sequence[str] = ()
+    ) -> None:
         """Switch readers to the draft. Without new `notes`, the current ones stay."""
         content = {
             "folder": draft.folder,
@@ -148,14 +164,14 @@ class PeriodTable(VersionedTable):
     """A table stored by period, in which any set of periods is replaced all or nothing.
 
     Rows give their period's first day, or null, in the column `period`. Readers get a view that
-    takes each period from the draft that last wrote it, so the files of the others stay as they are.
+    takes each period from the draft that last wrote it, so the files of the others stay untouched.
     """
 
     def read_periods(self, periods: Collection[Period] | None = None) -> DataFrame:
         """The current rows of the given periods, or of all, straight from their files."""
         reader = self.spark.read.schema(self._record["schema"])
-        parts = [reader.parquet(folder).where(kept) for folder, kept in _parts(self._record, periods)]
-        return reduce(DataFrame.unionByName, parts)
+        parts = _parts(self._record, periods)
+        return reduce(DataFrame.unionByName, (reader.parquet(at).where(kept) for at, kept in parts))
 
     def write_draft(self, rows: DataFrame) -> Draft:
         """Write the whole next content of some periods."""

@@ -27,7 +27,11 @@ _HOURLY_SCHEMA = (
 
 
 def start_hourly_changes(
-    spark: SparkSession, feed_folder: str, table: str, progress_folder: str, every: str | None = None
+    spark: SparkSession,
+    feed_folder: str,
+    table: str,
+    progress_folder: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep in `table` the records, distinct ids and late records of each hour of `data_as_of`."""
     PublishedTable(spark, table).create_if_absent(_HOURLY_SCHEMA)
@@ -48,7 +52,8 @@ def count_hours(spark: SparkSession, delivery: DataFrame, table: str) -> None:
     )
     with Scratch(spark) as scratch:
         changes = scratch.save(changes)
-        first_day, batches = changes.selectExpr("min(change_day)", "collect_set(logical_date)").first()
+        reach = changes.selectExpr("min(change_day)", "collect_set(logical_date)")
+        first_day, batches = reach.first()
         if not batches:
             return
         log.append(changes, within=one_of("logical_date", batches))

@@ -48,7 +48,9 @@ def start_mart_counts(
     return on_each_delivery(spark, feed_folder, progress_folder, handle, [table], every)
 
 
-def count_delivery(spark: SparkSession, delivery: DataFrame, table: str, starting_table: str) -> None:
+def count_delivery(
+    spark: SparkSession, delivery: DataFrame, table: str, starting_table: str
+) -> None:
     """Move the counts of the ids that the delivery inserts or moves."""
     counts = PublishedTable(spark, table)
     done = literal(date.fromisoformat(counts.notes["counted_through"]))

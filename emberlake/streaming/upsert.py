@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.functions.sql import literal
-from emberlake.plans.daily_load import load_feed, loaded_through
+from emberlake.plans.daily_load import load_feed
 from emberlake.storage.incidents import IncidentTable
 from emberlake.streaming.deliveries import on_each_delivery
 
 
 def start_upsert(
-    spark: SparkSession, feed_folder: str, table: str, progress_folder: str, every: str | None = None
+    spark: SparkSession,
+    feed_folder: str,
+    table: str,
+    progress_folder: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Run the daily load on each delivery, publishing it all or nothing."""
     changed = [table + suffix for suffix in ("", "_feed_quarantine", "_extracts", "_ledger")]
@@ -22,5 +26,5 @@ def start_upsert(
 
 def merge_delivery(spark: SparkSession, delivery: DataFrame, table: str) -> None:
     """Merge the delivery's batches, except those that the table holds already."""
-    done = loaded_through(IncidentTable(spark, table))
+    done = IncidentTable(spark, table).loaded_through
     load_feed(spark, delivery.where(f"logical_date > {literal(done)}"), table)

@@ -18,7 +18,11 @@ _ENVELOPE = "record_id bigint, logical_date date, page_no int, fetched_at timest
 
 
 def start_validation(
-    spark: SparkSession, feed_folder: str, table: str, progress_folder: str, every: str | None = None
+    spark: SparkSession,
+    feed_folder: str,
+    table: str,
+    progress_folder: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append due records, typed, to `table`, and all others with a reason to `<table>_quarantine`.
 

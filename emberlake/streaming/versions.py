@@ -26,7 +26,11 @@ _CHANGE_DAY = "CAST(data_as_of AS date) AS change_day"
 
 
 def start_change_log(
-    spark: SparkSession, feed_folder: str, table: str, progress_folder: str, every: str | None = None
+    spark: SparkSession,
+    feed_folder: str,
+    table: str,
+    progress_folder: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append to `table` the first due record of every version, with its payload."""
     _change_log(spark, table)
@@ -78,8 +82,8 @@ def raise_stale_alerts(
         stored = spark.table(starting_table).selectExpr(*_VERSION, _CHANGE_DAY)
         known = narrowed_to(union_batches(stored, seen.read()).where(recent), due.select(KEY))
         timeline = union_batches(known, due.selectExpr("*", "true AS is_new"))
-        judged = with_running(timeline, [KEY], ARRIVAL, F.max, "data_as_of", "newest_seen", scratch)
-        alerts.append(judged.where("is_new AND data_as_of < newest_seen"), within=recent)
+        ranked = with_running(timeline, [KEY], ARRIVAL, F.max, "data_as_of", "newest_seen", scratch)
+        alerts.append(ranked.where("is_new AND data_as_of < newest_seen"), within=recent)
 
         newest = F.expr(f"max(struct(data_as_of, {', '.join(ARRIVAL)}, change_day)) AS newest")
         seen.append(due.groupBy(KEY).agg(newest).select(KEY, "newest.*"), within=recent)
@@ -98,5 +102,7 @@ def _change_log(spark: SparkSession, table: str) -> LogTable:
 
 def _alert_logs(spark: SparkSession, table: str) -> tuple[LogTable, LogTable]:
     record = f"record_id bigint, logical_date date, page_no int, {_VERSION_SCHEMA}"
-    alerts = LogTable(spark, table, ARRIVAL).create_if_absent(f"{record}, newest_seen timestamp_ntz")
-    return alerts, LogTable(spark, f"{table}_seen", _VERSION).create_if_absent(record)
+    return (
+        LogTable(spark, table, ARRIVAL).create_if_absent(f"{record}, newest_seen timestamp_ntz"),
+        LogTable(spark, f"{table}_seen", _VERSION).create_if_absent(record),
+    )

@@ -91,11 +91,13 @@ CHOICES = {
         *(f"POINT ({x * 0.005:.3f} {y * 0.005:.3f})" for x in range(-3, 4) for y in range(-3, 4)),
         *['{"type":"Point","coordinates":[-0.0049,0.005]}', "POINT (-0.0050000001 0.01)"] * 12,
         *["POINT (180 -90)", "POINT (-180 -90)", "POINT (0.145 0.29)", "POINT (0 0.001)"] * 8,
-        *["POINT (0 0)", "POINT (-0.0 0.00)", "POINT (180.1 3)", "POINT (1e1 3)", "POINT (1,3)"] * 3,
-        "POINT (99999 3)",
+        *["POINT (0 0)", "POINT (-0.0 0.00)", "POINT (180.1 3)"] * 3,
+        *["POINT (1e1 3)", "POINT (1,3)", "POINT (99999 3)"] * 3,
     ],
 }
-NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', '[{"id":"007"}]', '{"id":"007"', "{'id':'007'}"]
+NOT_OBJECTS = [
+    None, "", " ", "null", "7", '"text"', '[{"id":"007"}]', '{"id":"007"', "{'id':'007'}"
+]
 NOT_OBJECTS += ['{"id":"007"} x', '{"id":"007"},{"id":"008"}', '{"id":"007"},{"id":"008"}]']
 NOT_PAGES = [None, "", '{"error":true}', '[{"id":"007"}', '[{"id":"007"},null]', '[{"id":"007"},1]']
 NOT_PAGES += ['["{}"]', "[[]]", '[{"id":"007"}] x', "null"]
@@ -121,7 +123,9 @@ def _some_id(random: Random) -> str:
 
 
 def _moment(random: Random) -> datetime:
-    return datetime.combine(random.choice(DAYS) + timedelta(random.randrange(3)), random.choice(CLOCKS))
+    return datetime.combine(
+        random.choice(DAYS) + timedelta(random.randrange(3)), random.choice(CLOCKS)
+    )
 
 
 def _text(random: Random, column: str) -> str:
@@ -141,7 +145,9 @@ def _incident(random: Random, key: str) -> dict:
         row["incident_date"] = row["alarm_dttm"]
     row["arrival_dttm"] = row["alarm_dttm"] + timedelta(seconds=random.choice(WAITS))
     row["close_dttm"] = row["alarm_dttm"] + timedelta(seconds=random.choice(WAITS))
-    row["data_as_of"] = random.choice([_moment(random), _change_time(random, random.choice(BATCH_DAYS))])
+    row["data_as_of"] = random.choice(
+        [_moment(random), _change_time(random, random.choice(BATCH_DAYS))]
+    )
     row["data_loaded_at"] = row["data_as_of"] + timedelta(days=random.randrange(-1, 9))
     return {**{column: value for column, value in row.items() if random.random() < 0.9}, "id": key}
 
@@ -164,30 +170,37 @@ def _export_row(random: Random, row_id: int) -> dict:
 
 def _export_file(random: Random, file_id: int) -> dict:
     headers = random.sample(list(HEADER_COLUMNS), random.choice([1, 3, 20, 66]))
-    headers += random.sample([headers[0], "id", "ID", " City", "Notes, more", ""], random.randrange(4))
+    headers += random.sample(
+        [headers[0], "id", "ID", " City", "Notes, more", ""], random.randrange(4)
+    )
     lines = [headers]
     for _ in range(random.choice([0, 1, 8])):
         record = [_cell(random, HEADER_COLUMNS.get(header, "city"), 0.1) for header in headers]
-        lines.append(random.choice([record] * 4 + [record[:1], record[:-1], record + [""], record * 2]))
+        lines.append(
+            random.choice([record] * 4 + [record[:1], record[:-1], record + [""], record * 2])
+        )
         lines += random.choice([[], [], [[]], lines[-1:]])
-    text = random.choice(["", "", "﻿", "\n", "﻿\r\n\n"])
+    text = random.choice(["", "", "\ufeff", "\n", "\ufeff\r\n\n"])
     for line in lines:
         buffer = io.StringIO()
         csv.writer(buffer, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(line)
         ending = random.choice(["\n", "\r\n"])
         text += buffer.getvalue().removesuffix("\r\n") + ending
-    text = random.choice([text] * 8 + [text.removesuffix(ending)] * 4 + ["", "﻿", "\r\n\n"])
+    text = random.choice([text] * 8 + [text.removesuffix(ending)] * 4 + ["", "\ufeff", "\r\n\n"])
     return {"file_id": file_id, "file_name": random.choice(["a.csv", "../_b"]), "csv_text": text}
 
 
 def _change_time(random: Random, day: date) -> datetime:
-    return datetime.combine(day + timedelta(random.choice([-3, -2, -1, 0, 5])), random.choice(CLOCKS))
+    return datetime.combine(
+        day + timedelta(random.choice([-3, -2, -1, 0, 5])), random.choice(CLOCKS)
+    )
 
 
 def _payload(random: Random, day: date, columns: list[str], faulty: bool) -> str:
     fields = [("id", _some_id(random)), ("data_as_of", _change_time(random, day).isoformat())]
     for column in columns:
-        bare = {NUMBER: random.choice([3, -2.5, 12345678.5]), TIME: None, TEXT: 12}[COLUMN_TYPES[column]]
+        amount = random.choice([3, -2.5, 12345678.5])
+        bare = {NUMBER: amount, TIME: None, TEXT: 12}[COLUMN_TYPES[column]]
         if column == "point":
             bare = {"type": "Point", "coordinates": [-1.25, 3]}
         if random.random() < 0.8:
@@ -209,7 +222,8 @@ def _feed(random: Random) -> list[dict]:
         columns, has_faults = random.sample(optional, 44), index in (1, 3, 5)
         changed = day - timedelta(30) if day == BATCH_DAYS[-1] else day
         payloads = [
-            _payload(random, changed, columns, has_faults and random.random() < 0.3) for _ in range(50)
+            _payload(random, changed, columns, has_faults and random.random() < 0.3)
+            for _ in range(50)
         ]
         payloads += [*NOT_OBJECTS, "{}"] if has_faults else ['{"id":"290"}', '{"id":"new"}']
         for payload in payloads:
@@ -222,7 +236,9 @@ def _feed(random: Random) -> list[dict]:
 def _page(random: Random, page_id: int) -> dict:
     columns = ["incident_date", "battalion", "point", "ems_units"]
     records = [
-        random.choice(["{}"] + [_payload(random, BATCH_DAYS[-1], columns, random.random() < 0.2)] * 9)
+        random.choice(
+            ["{}"] + [_payload(random, BATCH_DAYS[-1], columns, random.random() < 0.2)] * 9
+        )
         for _ in range(random.choice([0, 2, 4] + [3] * 20))
     ]
     return {
@@ -249,7 +265,9 @@ def _run_results(random: Random) -> list[dict]:
             status = random.choice(statuses[kind] + ["skipped"] * (60 if run % 8 == 0 else 0))
             result = {"run_id": f"run{run}", "node_name": f"n{node}", "kind": kind}
             result.update(status="error" if node == run == 0 else status, run_started_at=started)
-            result.update(duration_seconds=random.choice(durations), failures=random.choice([None, 0, 5]))
+            result.update(
+                duration_seconds=random.choice(durations), failures=random.choice([None, 0, 5])
+            )
             rows += [result] * random.choice([0] + [1] * 20 + [2] * 4)
     return random.sample(rows, len(rows))
 

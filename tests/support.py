@@ -49,7 +49,9 @@ def feed_rows(batches: dict[date, list]) -> list[dict]:
             if isinstance(record, dict):
                 record = json.dumps({"data_as_of": day.isoformat(), **record})
             envelope = {"record_id": len(rows), "logical_date": day, "page_no": 0}
-            rows.append({**envelope, "fetched_at": datetime.combine(day, time()), "payload": record})
+            rows.append(
+                {**envelope, "fetched_at": datetime.combine(day, time()), "payload": record}
+            )
     return rows
 
 

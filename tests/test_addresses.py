@@ -4,7 +4,7 @@ import re
 from collections import Counter
 
 from emberlake.queries.incidents import address_matching
-from emberlake.reports.locations import resolve_addresses
+from emberlake.reports.addresses import resolve_addresses
 from tests.support import frame, read_rows, rows_of
 
 SPELLINGS = {
@@ -35,7 +35,8 @@ SPELLINGS = {
 
 def test_spellings_of_one_building_meet_and_other_buildings_stay_apart(spark):
     written = [(address,) for spellings in SPELLINGS.values() for address in spellings]
-    assert rows_of(resolve_addresses(frame(spark, [*written * 2, (None,)], "address string"))) == sorted(
+    incidents = frame(spark, [*written * 2, (None,)], "address string")
+    assert rows_of(resolve_addresses(incidents)) == sorted(
         (address, place, 2, len(spellings), 2 * len(spellings))
         for place, spellings in SPELLINGS.items()
         for address in spellings
@@ -50,5 +51,7 @@ def test_sample_addresses_resolve_to_their_number_name_and_street_type(spark, sa
     addresses = [row["address"] for row in read_rows(sample_dir, "incidents") if row["address"]]
     totals = Counter(map(building, addresses))
     result = rows_of(address_matching(spark, sample_dir), "address", "place", "place_incidents")
-    assert result == sorted((name, building(name), totals[building(name)]) for name in set(addresses))
+    assert result == sorted(
+        (name, building(name), totals[building(name)]) for name in set(addresses)
+    )
     assert len(totals) < len(result)

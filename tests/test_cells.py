@@ -1,7 +1,6 @@
 """Typing text cells."""
 
 from datetime import datetime
-from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings

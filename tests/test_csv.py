@@ -34,7 +34,7 @@ def test_archive_scan_matches_a_plain_csv_reader(spark, request, data):
             values = {
                 HEADER_COLUMNS[name]: cell
                 for place, (name, cell) in enumerate(zip(header, record))
-                if name in HEADER_COLUMNS and header.index(name) == place and cell not in NULL_TOKENS
+                if name in HEADER_COLUMNS and name not in header[:place] and cell not in NULL_TOKENS
             }
             others = "|".join(f"{name}={values[name]}" for name in sorted(set(values) - set(shown)))
             expected.append((file_id, *map(values.get, shown), others))

@@ -28,7 +28,9 @@ def test_distinct_estimates(spark, data_dir, stored):
     groups = defaultdict(list)
     for row in stored:
         if day := row["incident_date"]:
-            periods = {"month": date(day.year, day.month, 1), "year": date(day.year, 1, 1), "all": None}
+            periods = {
+                "month": date(day.year, day.month, 1), "year": date(day.year, 1, 1), "all": None
+            }
             for period in periods.items():
                 groups[*period, row["battalion"]].append(row)
     result = rows_of(incidents.approx_distinct_incidents(spark, data_dir))
@@ -74,7 +76,10 @@ def test_frequent_addresses(spark, data_dir, stored):
 
 @pytest.mark.parametrize("tasks", [1, 300])
 def test_frequent_addresses_among_more_than_the_sketch_holds(spark, tasks):
-    kind = "CASE WHEN id % 200 = 0 THEN 'spread' WHEN id < 1100 THEN 'first' WHEN id > 199220 THEN 'rare' END"
+    kind = (
+        "CASE WHEN id % 200 = 0 THEN 'spread' WHEN id < 1100 THEN 'first' "
+        "WHEN id > 199220 THEN 'rare' END"
+    )
     rows = spark.range(0, 200_000, 1, tasks).selectExpr(f"coalesce({kind}, string(id)) AS address")
     assert_frequent(frequent_addresses(rows), Counter(rows.toArrow()["address"].to_pylist()))
 

@@ -34,7 +34,9 @@ MONDAY, TUESDAY, WEDNESDAY = (date(2025, 6, day) for day in (2, 3, 4))
 def table(spark, namespace):
     """An incident table that holds the one id `a`."""
     stored = IncidentTable(spark, f"{namespace}.incidents")
-    stored.replace(incidents_of(spark, {"id": "a", "city": "Old", "data_as_of": datetime(2025, 6, 2)}))
+    stored.replace(
+        incidents_of(spark, {"id": "a", "city": "Old", "data_as_of": datetime(2025, 6, 2)})
+    )
     return stored.name
 
 
@@ -44,7 +46,9 @@ def cities(spark, table):
 
 def test_bulk_load_replaces_the_table_and_accounts_for_every_row(spark, table, tmp_path):
     export = tmp_path / "export.csv"
-    export.write_text("ID,City,EMS Units\n01,First,1\n01,Last,2\nN/A,Lost,3\n02,Bad,two\n03,Too,4,long\n")
+    export.write_text(
+        "ID,City,EMS Units\n01,First,1\n01,Last,2\nN/A,Lost,3\n02,Bad,two\n03,Too,4,long\n"
+    )
     for _ in range(2):
         assert bulk_load(spark, str(export), table) == BulkLoad(loaded_rows=1, rejected_rows=4)
         assert cities(spark, table) == [("01", "Last")]
@@ -96,7 +100,7 @@ def test_the_lookback_decides_what_is_due_and_nothing_due_writes_nothing(spark,
     before = data_files(IncidentTable(spark, table).home)
     daily_load.load_feed(spark, feed, table)
     assert data_files(IncidentTable(spark, table).home) == before
-    assert daily_load.loaded_through(IncidentTable(spark, table)) == MONDAY
+    assert IncidentTable(spark, table).loaded_through == MONDAY
     daily_load.load_feed(spark, feed, table, lookback_days=3)
     assert cities(spark, table) == [("a", "New")]
 
@@ -125,7 +129,9 @@ def test_a_load_resumes_from_either_side_of_publishing(
 
 
 def test_a_strict_load_hides_a_refused_batch_and_stores_why(spark, table):
-    batches = {MONDAY: [{"id": "a", "city": "Refused"}, {"id": "c", "?": 1}], TUESDAY: [{"id": "b"}]}
+    batches = {
+        MONDAY: [{"id": "a", "city": "Refused"}, {"id": "c", "?": 1}], TUESDAY: [{"id": "b"}]
+    }
     outcomes = daily_load.load_strictly(spark, feed_of(spark, batches), table)
     assert rows_of(outcomes) == [(MONDAY, "refused", 1, 1, 1), (TUESDAY, "published", 0, 2, 2)]
     assert cities(spark, table) == [("a", "Old"), ("b", None)]
@@ -161,7 +167,9 @@ def test_a_moved_row_empties_its_month_and_leaves_other_months_alone(spark, name
         (date(2024, 1, 1), 1, 0, 0, 0, 1, False),
         (date(2024, 2, 1), 1, 0, 0, 1, 0, True),
     ]
-    assert rows_of(spark.table(table), "id", "period") == [("moves", None), ("stays", date(2024, 1, 1))]
+    assert rows_of(spark.table(table), "id", "period") == [
+        ("moves", None), ("stays", date(2024, 1, 1))
+    ]
     assert locations()["stays"] == before["stays"]
 
 
@@ -171,7 +179,9 @@ def test_backfill_repairs_once_and_quarantines_once(spark, table):
         {"id": "b", "city": "Missed", "data_as_of": "2025-06-01"},
         {"id": "c", "ems_units": "?", "data_as_of": "2025-06-01"},
     ]
-    pages = frame(spark, [(1, 1, 0, 3, None, json.dumps(pulled)), (2, 1, 3, 3, None, "[{")], PAGE_SCHEMA)
+    pages = frame(
+        spark, [(1, 1, 0, 3, None, json.dumps(pulled)), (2, 1, 3, 3, None, "[{")], PAGE_SCHEMA
+    )
     for repairs in ([("b", "inserted")], []):
         assert rows_of(backfill(spark, pages, table), "id", "action") == repairs
         assert cities(spark, table) == [("a", "Old"), ("b", "Missed")]

@@ -10,7 +10,8 @@ from emberlake.operators.checks import CheckFailed
 from emberlake.plans import warehouse
 from emberlake.plans.calendar import report_coverage, store_calendar
 from emberlake.plans.history import history_of, upload_results
-from emberlake.plans.marts import MaintainedMarts, load_and_maintain_marts, read_marts, refresh_marts
+from emberlake.plans.mart_upkeep import MaintainedMarts, load_and_maintain_marts
+from emberlake.plans.marts import read_marts, refresh_marts
 from emberlake.queries.marts import count_by_day, count_by_holiday, count_by_weekend
 from emberlake.schema import KEY, MART_GROUP
 from emberlake.sources.feed import write_feed
@@ -76,7 +77,9 @@ def test_the_calendar_flags_actual_and_observed_holidays(spark):
     flags = ("true", "is_weekend", "is_holiday", "is_weekend AND is_holiday")
     totals = calendar.selectExpr(*(f"count_if({flag})" for flag in flags)).first()
     assert totals == (10_227, 2_922, 322, 35)
-    holidays = [f"{day:%m-%d}" for (day,) in rows_of(calendar.where("is_holiday AND year = 2021"), "date")]
+    holidays = [
+        f"{day:%m-%d}" for (day,) in rows_of(calendar.where("is_holiday AND year = 2021"), "date")
+    ]
     assert " ".join(holidays) == (
         "01-01 01-18 02-15 05-31 06-18 06-19 07-04 07-05 09-06 10-11 11-11 11-25 12-24 12-25 12-31"
     )
@@ -104,7 +107,9 @@ def test_a_failed_test_keeps_the_old_marts_and_is_recorded(spark, namespace):
     assert spark.table(f"{namespace}.staged_incidents").count() == 2
 
     history = history_of(spark, namespace).read().orderBy("run_started_at", "node_name")
-    steps = history.selectExpr("substring_index(node_name, '.', -1)", "status", "nvl(row_count, failures)")
+    steps = history.selectExpr(
+        "substring_index(node_name, '.', -1)", "status", "nvl(row_count, failures)"
+    )
     assert steps.collect() == [
         ("count_by_holiday", "success", 4),
         ("count_by_time", "success", 8),
@@ -141,7 +146,9 @@ def test_maintenance_redoes_only_the_days_that_rows_entered_or_left(spark, names
         return load_and_maintain_marts(spark, feed, table, calendar, namespace)
 
     def rebuilt():
-        each = {mart: marts.build_mart(spark.table(table), calendar, mart) for mart in marts.MART_FLAGS}
+        each = {
+            mart: marts.build_mart(spark.table(table), calendar, mart) for mart in marts.MART_FLAGS
+        }
         return rows_of(marts.stack_marts(each))
 
     unmoved = {"id": "0070", "incident_date": "1999-12-25"}
@@ -149,9 +156,10 @@ def test_maintenance_redoes_only_the_days_that_rows_entered_or_left(spark, names
     assert sorted(days) == [date(2021, 7, 4), date(2021, 7, 10)]
     assert rows_of(read_marts(spark, namespace)) == rebuilt()
     stored = spark.table(f"{namespace}.count_by_time").selectExpr("period", "input_file_name()")
-    assert {year for year, file in stored.collect() if "/v00000001-" in file} == {date(1999, 1, 1), None}
+    never_rewritten = {year for year, file in stored.collect() if "/v00000001-" in file}
+    assert never_rewritten == {date(1999, 1, 1), None}
 
-    MaintainedMarts(spark, calendar, namespace).redo_days(IncidentTable(spark, table), days)
+    MaintainedMarts(IncidentTable(spark, table), calendar, namespace).redo_days(days)
     assert rows_of(read_marts(spark, namespace)) == rebuilt()
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -166,14 +174,18 @@ def test_a_full_refresh_and_maintenance_can_take_turns(spark, namespace):
     IncidentTable(spark, table).replace(incidents_of(spark, *INCIDENTS))
     days = store_calendar(spark, calendar)
     refresh_marts(spark, table, calendar, namespace)
-    load_and_maintain_marts(spark, feed_of(spark, {date(2025, 6, 1): [{"id": "new"}]}), table, days, namespace)
-    maintained = rows_of(read_marts(spark, namespace))
-    refresh_marts(spark, table, calendar, namespace)
-    assert rows_of(read_marts(spark, namespace)) == maintained
-    assert sum(row[-1] for row in maintained if row[0] == "time") == len(INCIDENTS) + 1
-
-
-def test_a_stopped_build_goes_on_without_redoing_finished_stages(spark, namespace, tmp_path, monkeypatch):
+    for added in (1, 2):
+        feed = feed_of(spark, {date(2025, 6, added): [{"id": f"new {added}"}]})
+        load_and_maintain_marts(spark, feed, table, days, namespace)
+        maintained = rows_of(read_marts(spark, namespace))
+        refresh_marts(spark, table, calendar, namespace)
+        assert rows_of(read_marts(spark, namespace)) == maintained
+        assert sum(row[-1] for row in maintained if row[0] == "time") == len(INCIDENTS) + added
+
+
+def test_a_stopped_build_goes_on_without_redoing_finished_stages(
+    spark, namespace, tmp_path, monkeypatch
+):
     (tmp_path / "export.csv").write_text("ID,Incident Date\na,2021/07/06\n")
     batches = {date(2025, 6, 7): [{"id": "before the export"}], date(2025, 6, 8): [{"id": "b"}]}
     write_feed(feed_of(spark, batches), f"{tmp_path}/feed")

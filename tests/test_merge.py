@@ -17,7 +17,9 @@ ROUTES = pytest.mark.parametrize("limit", [10**6, 0], ids=["broadcast", "shuffle
 
 @pytest.fixture
 def target(spark):
-    rows = [("a", "B01", "Old", "00001"), ("b", "B02", "Old", "00002"), ("c", "B03", "Old", "00003")]
+    rows = [
+        ("a", "B01", "Old", "00001"), ("b", "B02", "Old", "00002"), ("c", "B03", "Old", "00003")
+    ]
     return frame(spark, rows, "id string, battalion string, city string, zipcode string")
 
 
@@ -44,7 +46,8 @@ def test_a_batch_writes_only_its_own_columns_and_replays_without_effect(spark, t
 @ROUTES
 def test_upsert_writes_nulls_and_keeps_absent_columns(spark, target, limit):
     batch = frame(spark, [("a", None), ("d", "New")], "id string, city string")
-    assert rows_of(merge.upsert(target, batch, broadcast_bytes=limit), "id", "battalion", "city") == [
+    merged = merge.upsert(target, batch, broadcast_bytes=limit)
+    assert rows_of(merged, "id", "battalion", "city") == [
         ("a", "B01", None),
         ("b", "B02", "Old"),
         ("c", "B03", "Old"),
@@ -77,8 +80,8 @@ def test_merging_at_once_equals_merging_day_by_day(spark, awkward_dir):
 def test_a_bare_amount_keeps_all_its_digits(spark):
     amount = "12345678901234567890.123456789"
     feed = feed_of(spark, {DAY: [f'{{"id": 7, "estimated_property_loss": {amount}}}']})
-    checked = records.check_records(feed)
-    assert rows_of(checked, "id", "estimated_property_loss", "fault") == [("7", Decimal(amount), None)]
+    checked = records.check_records(feed).select("id", "estimated_property_loss", "fault")
+    assert rows_of(checked) == [("7", Decimal(amount), None)]
 
 
 def test_every_key_gets_a_column_even_if_names_clash(spark):

@@ -11,7 +11,8 @@ import pytest
 
 from emberlake.models.forecast import forecast_daily_counts
 from emberlake.models.loss_risk import score_loss_risk
-from emberlake.models.neighborhoods import cluster_neighborhoods, impute_neighborhoods
+from emberlake.models.neighborhood_kinds import cluster_neighborhoods
+from emberlake.models.neighborhoods import impute_neighborhoods
 from emberlake.models.response_time import score_response_times
 from emberlake.queries import incidents
 from emberlake.sources.tables import read_table
@@ -19,7 +20,6 @@ from tests.support import incidents_of, read_rows, rows_of
 
 HOLDOUT = datetime(2024, 1, 1)
 SAMPLES = pytest.mark.parametrize("data", ["sample_dir", "large_sample_dir"])
-ODD = pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
 
 
 @pytest.fixture
@@ -29,7 +29,9 @@ def data_dir(request, data):
 
 @pytest.mark.parametrize("data, bound", [("sample_dir", 1.1), ("large_sample_dir", 0.97)])
 def test_the_forecast_beats_last_years_mean(spark, data_dir, bound):
-    rows = [row for row in read_rows(data_dir, "incidents") if row["incident_date"] and row["battalion"]]
+    rows = [
+        row for row in read_rows(data_dir, "incidents") if row["incident_date"] and row["battalion"]
+    ]
     actual = Counter((row["battalion"], row["incident_date"].date()) for row in rows)
     last_year = Counter(row["battalion"] for row in rows if row["incident_date"].year == 2024)
     result = rows_of(incidents.daily_count_forecast(spark, data_dir))
@@ -44,8 +46,9 @@ def test_the_forecast_beats_last_years_mean(spark, data_dir, bound):
 
 def test_the_forecast_never_sees_the_days_it_forecasts(spark, awkward_dir):
     stored = read_table(spark, awkward_dir, "incidents")
+    horizon = (date(2025, 1, 1), date(2025, 1, 9))
     with_future, without = (
-        [row[-1] for row in rows_of(forecast_daily_counts(rows, date(2025, 1, 1), date(2025, 1, 9)))]
+        [row[-1] for row in rows_of(forecast_daily_counts(rows, *horizon))]
         for rows in (stored, stored.where("year(incident_date) < 2025"))
     )
     assert with_future == pytest.approx(without)
@@ -82,13 +85,16 @@ def test_loss_risk_ranks_losses_first_and_is_calibrated(spark, data_dir):
 @SAMPLES
 def test_neighborhoods_are_recovered_from_coordinates(spark, data_dir):
     result = rows_of(incidents.neighborhood_imputation(spark, data_dir))
-    assert mean(stored == predicted for _, stored, predicted in result if stored is not None) >= 0.85
+    hits = [stored == predicted for _, stored, predicted in result if stored is not None]
+    assert mean(hits) >= 0.85
     points = {row["id"]: row["point"] for row in read_rows(data_dir, "incidents")}
     answers = {(points[key], predicted) for key, _, predicted in result}
     assert len(answers) == len(dict(answers)) and None not in dict(answers).values()
 
 
-@pytest.mark.parametrize("data, bound", [("sample_dir", 0.4), ("large_sample_dir", 0.4), ("awkward_dir", 1)])
+@pytest.mark.parametrize(
+    "data, bound", [("sample_dir", 0.4), ("large_sample_dir", 0.4), ("awkward_dir", 1)]
+)
 def test_neighborhood_clusters_are_tight_and_stable(spark, data_dir, bound):
     digits = defaultdict(lambda: np.zeros(10))
     for row in read_rows(data_dir, "incidents"):
@@ -96,10 +102,13 @@ def test_neighborhood_clusters_are_tight_and_stable(spark, data_dir, bound):
         if row["neighborhood_district"] is not None and first in "0123456789":
             digits[row["neighborhood_district"]][int(first)] += 1
     names, counts, groups = zip(*rows_of(incidents.neighborhood_clusters(spark, data_dir)))
-    assert dict(zip(names, counts)) == {name: mix.sum() for name, mix in digits.items() if mix.sum() >= 10}
+    assert dict(zip(names, counts)) == {
+        name: mix.sum() for name, mix in digits.items() if mix.sum() >= 10
+    }
     assert list(dict.fromkeys(groups)) == [1, 2, 3, 4]
 
-    profiles, own = np.array([digits[name] / digits[name].sum() for name in names]), np.array(groups) - 1
+    profiles = np.array([digits[name] / digits[name].sum() for name in names])
+    own = np.array(groups) - 1
     centres = np.array([profiles[own == group].mean(axis=0) for group in range(4)])
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
     to_own = distances[np.arange(len(names)), own]
@@ -131,7 +140,9 @@ def test_without_training_rows_nothing_is_predicted(spark):
 
 
 def test_one_training_row_is_enough(spark):
-    old = call_out("old", 2023, point="POINT (-50 -5)", neighborhood_district="Far", battalion="B01")
+    old = call_out(
+        "old", 2023, point="POINT (-50 -5)", neighborhood_district="Far", battalion="B01"
+    )
     rows = incidents_of(spark, old, call_out("new", 2024, point="POINT (1 2)"))
     assert rows_of(score_response_times(rows, HOLDOUT)) == [("new", 300, pytest.approx(300))]
     assert rows_of(score_loss_risk(rows, HOLDOUT)) == [("new", False, 0.0)]
@@ -142,6 +153,8 @@ def test_one_training_row_is_enough(spark):
 
 def test_equal_profiles_share_a_cluster(spark):
     mixes = {"A": "1", "B": "2", "C": "1"}
-    rows = ({"neighborhood_district": name, "primary_situation": code} for name, code in mixes.items())
+    rows = (
+        {"neighborhood_district": name, "primary_situation": code} for name, code in mixes.items()
+    )
     clusters = cluster_neighborhoods(incidents_of(spark, *rows), min_rows=1)
     assert rows_of(clusters) == [("A", 1, 1), ("B", 1, 2), ("C", 1, 1)]

@@ -46,7 +46,8 @@ def test_previous_values_carry_across_slices_of_any_size(spark, series, length):
     rows = frame(spark, series, SERIES_SCHEMA)
     result = sequences.with_previous(rows, ["key"], ["step"], "value", 5, "recent")
     assert rows_of(result, "step", "recent") == [
-        (step, (earlier_values(series, key, step)[::-1] + [None] * 5)[:5]) for key, step, _ in series
+        (step, (earlier_values(series, key, step)[::-1] + [None] * 5)[:5])
+        for key, step, _ in series
     ]
 
 

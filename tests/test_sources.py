@@ -59,7 +59,8 @@ def test_a_stopped_extract_fetches_only_the_missing_pages(spark, served, tmp_pat
         extract_pages(spark, source, f"{tmp_path}/pages", DAY, page_size=2)
     landed = len(list(tmp_path.glob("pages/*/pull_*.json")))
     (folder / "2-from-4").write_text('[{"id": "e"}]')
-    assert extract_pages(spark, source, f"{tmp_path}/pages", DAY, page_size=2).fetched_pages == 3 - landed
+    resumed = extract_pages(spark, source, f"{tmp_path}/pages", DAY, page_size=2)
+    assert resumed.fetched_pages == 3 - landed
 
     next(tmp_path.glob("pages/*/pull_*_offset_2_*.json")).unlink()
     pull = extract_pages(spark, source, f"{tmp_path}/pages", DAY, page_size=2)
@@ -87,7 +88,9 @@ def database(spark):
 
 
 def test_a_database_table_is_replaced_with_its_schema(spark, database):
-    jdbc.replace_table(spark, frame(spark, [("old", 1)], "id string, size int"), database, "w.things")
+    jdbc.replace_table(
+        spark, frame(spark, [("old", 1)], "id string, size int"), database, "w.things"
+    )
     rows = frame(spark, [("01", ""), ("02", None), ("03", "北門 ")], "id string, note string")
     for _ in range(2):
         jdbc.replace_table(spark, rows, database, "w.things")
@@ -100,10 +103,25 @@ def test_a_value_that_the_database_would_change_fails_the_write(spark, database)
     schema = "id string, amount decimal(38,9)"
     jdbc.replace_table(spark, frame(spark, [("a", Decimal("1e-9"))], schema), database, "w.amounts")
     with pytest.raises(CheckFailed):
-        jdbc.replace_table(spark, frame(spark, [("a", Decimal("1e25"))], schema), database, "w.amounts")
+        jdbc.replace_table(
+            spark, frame(spark, [("a", Decimal("1e25"))], schema), database, "w.amounts"
+        )
     assert rows_of(jdbc.read_table(spark, database, "w.amounts")) == [("a", Decimal("1e-9"))]
 
 
+def test_times_survive_in_a_process_whose_zone_has_clock_changes(spark, database):
+    hours = [datetime(2024, *day, hour, 30) for day in ((3, 10), (11, 3)) for hour in range(24)]
+    rows = frame(spark, [(str(hour), hour) for hour in hours], "id string, at timestamp_ntz")
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Los_Angeles"))
+    try:
+        jdbc.replace_table(spark, rows, database, "w.times")
+        assert rows_of(jdbc.read_table(spark, database, "w.times", rows.schema)) == rows_of(rows)
+    finally:
+        zones.setDefault(original)
+
+
 def test_rows_committed_twice_are_written_afresh(spark, database, monkeypatch):
     rows = frame(spark, [("a",), ("b",)], "id string")
     write, calls = type(rows.write).jdbc, []

@@ -46,6 +46,15 @@ def test_a_reader_under_way_keeps_its_version_and_a_view_follows(spark, namespac
     assert rows_of(spark.table(f"{namespace}.seen")) == [("b",)]
 
 
+def test_only_folders_that_nothing_needs_count_as_superseded(spark, namespace):
+    table = PublishedTable(spark, f"{namespace}.things")
+    table.replace(ids(spark, "old"))
+    old, abandoned = table.folder, table.write_draft(ids(spark, "abandoned")).folder
+    table.replace(ids(spark, "current"))
+    table.write_draft(ids(spark, "still being checked"))
+    assert table.superseded_folders() == [old, abandoned]
+
+
 def test_the_slower_of_two_writers_is_refused(spark, namespace):
     first, second = (PublishedTable(spark, f"{namespace}.things") for _ in range(2))
     first.replace(ids(spark, "first"))

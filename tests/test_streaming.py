@@ -55,11 +55,14 @@ def test_a_running_stream_shows_each_delivery_to_readers(spark, namespace, tmp_p
         stream.stop()
 
 
-def test_counts_survive_a_stop_between_logging_and_publishing(spark, namespace, tmp_path, monkeypatch):
+def test_counts_survive_a_stop_between_logging_and_publishing(
+    spark, namespace, tmp_path, monkeypatch
+):
     start, counts = f"{namespace}.incidents", f"{namespace}.counts"
     IncidentTable(spark, start).replace(incidents_of(spark, {"id": "a", "battalion": "B01"}))
     (tmp_path / "feed").mkdir()
-    start_mart_counts(spark, f"{tmp_path}/feed", counts, f"{tmp_path}/progress", start).awaitTermination()
+    stream = start_mart_counts(spark, f"{tmp_path}/feed", counts, f"{tmp_path}/progress", start)
+    stream.awaitTermination()
 
     delivery = feed_of(spark, {date(2025, 6, 1): [{"id": "a", "battalion": "B02"}]})
     with monkeypatch.context() as patch, pytest.raises(Stopped):
