@@ -57,7 +57,7 @@ def _build(spark: SparkSession, options: Options) -> Any:
 def _bulk_load(spark: SparkSession, options: Options) -> Any:
     """Replace the incident table by a CSV export."""
     table = _open(spark, options).incidents
-    return asdict(bulk_load(spark, options.csv, table, options.exported, not options.single_line))
+    return asdict(bulk_load(spark, options.csv, table, options.exported))
 
 
 def _calendar(spark: SparkSession, options: Options) -> Any:
@@ -144,9 +144,6 @@ def _parser() -> argparse.ArgumentParser:
     command("build", _build, "csv", "feed").add_argument("--exported", required=True, **day)
     bulk = command("bulk-load", _bulk_load, "csv")
     bulk.add_argument("--exported", help="feed batches before this day count as loaded", **day)
-    bulk.add_argument(
-        "--single-line", action="store_true", help="no cell holds a line break, so split the files"
-    )
     calendar = command("calendar", _calendar)
     calendar.add_argument("--start", default=FIRST_DAY, **day)
     calendar.add_argument("--end", default=LAST_DAY, **day)

@@ -13,6 +13,19 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(wanted: Iterable[str]) -> list[str]:
+    """Usable column names. One that is empty or taken, whatever its case, gets a number added."""
+    names, taken = [], {""}
+    for base in wanted:
+        name, copy = base, 1
+        while name.lower() in taken:
+            copy += 1
+            name = f"{base}_{copy}"
+        names.append(name)
+        taken.add(name.lower())
+    return names
+
+
 def literal(value: str | date) -> str:
     """A text or a date as a SQL literal."""
     if isinstance(value, date):

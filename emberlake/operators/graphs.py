@@ -14,6 +14,22 @@ from pyspark.sql import functions as F
 from emberlake.operators.groups import with_group_totals
 from emberlake.storage.scratch import Scratch
 
+_LINKS_PER_TASK = 1_000_000
+
+
+class _Passes:
+    """Saves the result of each pass, and removes that of the pass before."""
+
+    def __init__(self) -> None:
+        self._scratch: Scratch | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        earlier, self._scratch = self._scratch, Scratch(rows.sparkSession)
+        saved = self._scratch.save(rows)
+        if earlier:
+            earlier.close()
+        return saved
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node that a chain of undirected edges leads to.
@@ -25,15 +41,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). In place of their
     small-star step, each task contracts whatever is connected within its own share of the edges.
     """
-    spark = edges.sparkSession
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     links = edges.toDF("a", "b").where("a != b")
     links = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    scratch = Scratch(spark)
-    links = scratch.save(_contracted(links))
-    while not _only_stars(links):
-        with scratch:
-            scratch = Scratch(spark)
-            links = scratch.save(_contracted(_large_star(links)))
+    passes = _Passes()
+    # Rebalancing splits a hub's links, and contracting leaves it at most one parent per task.
+    links = passes.advance(_contracted(links.hint("rebalance", "node")))
+    while link_count := _unfinished_links(links):
+        # From here on all of a node's parents must meet in one task, or they might never merge.
+        tasks = max(cores, link_count // _LINKS_PER_TASK)
+        links = passes.advance(_contracted(_large_star(links).repartition(tasks, "node")))
     centres = links.select("parent").distinct().selectExpr("parent AS node", "parent")
     return links.union(centres).toDF("node", "component")
 
@@ -42,10 +59,11 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, parent, parent, node) AS (node, neighbor)")
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """True once no node that has a parent has any other link."""
-    tangled = F.expr("count(*) > 1 AND bool_or(neighbor < node) AS tangled")
-    return _both_ways(links).groupBy("node").agg(tangled).where("tangled").isEmpty()
+def _unfinished_links(links: DataFrame) -> int:
+    """The number of links, or 0 once they form stars: no node with a parent has another link."""
+    nodes = _both_ways(links).groupBy("node")
+    degrees = nodes.agg(F.expr("count(*) AS links"), F.expr("count_if(neighbor < node) AS parents"))
+    return degrees.selectExpr("if(any(parents > 0 AND links > 1), sum(parents), 0)").first()[0]
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -76,8 +94,7 @@ def _contracted(links: DataFrame) -> DataFrame:
         moved = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(moved), nodes.take(root[moved])], ["node", "parent"])
 
-    # Rebalancing splits any partition beyond the advisory size, which bounds a task's memory.
-    return links.hint("rebalance", "node").mapInArrow(contract, links.schema)
+    return links.mapInArrow(contract, links.schema)
 
 
 def fewest_hops(first_steps: DataFrame, onward_steps: DataFrame) -> DataFrame:
@@ -89,7 +106,6 @@ def fewest_hops(first_steps: DataFrame, onward_steps: DataFrame) -> DataFrame:
     Beside the paths of up to k hops, each pass keeps the onward jumps of exactly k hops. Following
     both by one jump doubles k. Cycles end the search by themselves, as they add no shorter path.
     """
-    spark = first_steps.sparkSession
     scope = [name for name in first_steps.columns if name not in ("source", "target")]
 
     def shortest(walks: DataFrame) -> DataFrame:
@@ -99,16 +115,14 @@ def fewest_hops(first_steps: DataFrame, onward_steps: DataFrame) -> DataFrame:
 
     paths = first_steps.selectExpr("*", "false AS is_jump", "1 AS hops")
     jumps = onward_steps.selectExpr("*", "true AS is_jump", "1 AS hops")
-    scratch = Scratch(spark)
-    walks = scratch.save(shortest(paths.unionByName(jumps)))
+    passes = _Passes()
+    walks = passes.advance(shortest(paths.unionByName(jumps)))
     reach = 1
     while not walks.where(f"NOT is_jump AND hops = {reach}").isEmpty():
         jumps = walks.where("is_jump").selectExpr(*scope, "source AS target", "target AS beyond")
         longer = walks.join(jumps, [*scope, "target"]).selectExpr(
             *scope, "source", "beyond AS target", "is_jump", f"hops + {reach} AS hops"
         )
-        with scratch:
-            scratch = Scratch(spark)
-            walks = scratch.save(shortest(walks.where("NOT is_jump").unionByName(longer)))
+        walks = passes.advance(shortest(walks.where("NOT is_jump").unionByName(longer)))
         reach *= 2
     return walks.where("NOT is_jump").drop("is_jump")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions import dates, json_text
 from emberlake.functions.dates import LOOKBACK_DAYS
-from emberlake.functions.sql import one_of, quoted
+from emberlake.functions.sql import distinct_names, one_of, quoted
 from emberlake.operators.columns import conform_types
 from emberlake.schema import COLUMNS
 
@@ -87,16 +87,4 @@ def records_to_table(feed: DataFrame) -> DataFrame:
     objects = _with_record(feed, [*COLUMNS, *unknown]).where("_record IS NOT NULL")
     other_keys = f"array_join(array_sort(array_distinct({_UNKNOWN_KEYS})), ',') AS other_keys"
     table = objects.selectExpr(*map(quoted, kept), other_keys, "_record.*")
-    return table.toDF(*_distinct_names([*kept, "other_keys", *COLUMNS, *unknown]))
-
-
-def _distinct_names(wanted: Sequence[str]) -> list[str]:
-    names, taken = [], {""}
-    for base in wanted:
-        name, copy = base, 1
-        while name.lower() in taken:
-            copy += 1
-            name = f"{base}_{copy}"
-        names.append(name)
-        taken.add(name.lower())
-    return names
+    return table.toDF(*distinct_names([*kept, "other_keys", *COLUMNS, *unknown]))

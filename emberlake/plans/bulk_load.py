@@ -40,11 +40,7 @@ class Verdict:
 
 @tuned
 def bulk_load(
-    spark: SparkSession,
-    csv_path: str,
-    table: str,
-    export_date: date | None = None,
-    multi_line: bool = True,
+    spark: SparkSession, csv_path: str, table: str, export_date: date | None = None
 ) -> BulkLoad:
     """Replace `table`, all or nothing, by the typed rows of the CSV export at `csv_path`.
 
@@ -54,8 +50,8 @@ def bulk_load(
     """
     incidents = IncidentTable(spark, table)
     quarantine = _quarantine_of(spark, table)
-    cells = read_export(spark, csv_path, multi_line)
     with Scratch(spark) as scratch:
+        cells = read_export(spark, csv_path, scratch)
         typed = scratch.save(exports.type_export(cells))
         # While rejections are few, whole rows are shuffled only once, into their stored order.
         rejected = scratch.save(exports.rejections(typed))

@@ -1,14 +1,20 @@
-"""The publisher's full CSV export: files of any size, under display headers."""
+"""The publisher's full CSV export: files of any number and size, under display headers."""
 
 import csv
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions import csv_text
+from emberlake.functions.sql import computed_once, distinct_names, literal, quoted
 from emberlake.operators.columns import rename_columns, union_batches
-from emberlake.schema import COLUMNS, HEADER_COLUMNS
+from emberlake.operators.sequences import with_running
+from emberlake.schema import HEADER_COLUMNS
+from emberlake.storage.scratch import Scratch
+
+LARGEST_UNSPLIT_BYTES = 1024 * 1024 * 1024
 
 _DIALECT = {
     "header": True,
@@ -18,58 +24,127 @@ _DIALECT = {
 }
 
 
-def read_export(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+@dataclass(frozen=True)
+class _Layout:
+    """Files that share a header line."""
+
+    paths: list[str]
+    header_line: str
+    largest_bytes: int
+
+    @property
+    def headers(self) -> list[str]:
+        return next(csv.reader([self.header_line]))
+
+
+def read_export(
+    spark: SparkSession,
+    path: str,
+    scratch: Scratch | None = None,
+    largest_unsplit_bytes: int = LARGEST_UNSPLIT_BYTES,
+) -> DataFrame:
     """An export's records as `row_id`, the 66 text columns and the flag `overlong`.
 
     Cells bind by header name. Spark alone would bind every file by position, so files are grouped
-    by their header line and each group is read under its own. Unknown headers are ignored and
-    absent columns are null. Without a `row_id` header, rows are numbered in reading order.
-
-    A file that may hold quoted line breaks must be read by one task. If it holds none, pass
-    `multi_line=False` to have large files split.
+    by their header line and each group is read under its own. Unknown headers are ignored, and
+    empty cells and absent columns are null. Without a `row_id` header, rows get ids that rise
+    through each file.
     """
-    layouts = [_read_layout(spark, paths, multi_line) for paths in _files_by_header(spark, path)]
-    rows = union_batches(*layouts or [_read_layout(spark, [path], multi_line)])
-    return rows.withColumn("row_id", F.expr("coalesce(row_id, monotonically_increasing_id())"))
+    layouts, parts = _layouts(spark, path), []
+    for index, layout in enumerate(layouts):
+        if layout.largest_bytes <= largest_unsplit_bytes:
+            records = _read_whole_files(spark, layout)
+        else:
+            records = _read_in_slices(spark, layout, scratch)
+        parts.append(_bind(records, layout.headers, first_id=2**62 // len(layouts) * index))
+    return union_batches(*parts)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The export's file names, in one list per distinct header line."""
+def write_export(cells: DataFrame, path: str) -> None:
+    """Write text cells as a new export in the publisher's format, one file per task."""
+    headers = {column: header for header, column in HEADER_COLUMNS.items()}
+    rename_columns(cells, headers).write.options(**_DIALECT).csv(path, quoteAll=True)
+
+
+def _layouts(spark: SparkSession, path: str) -> list[_Layout]:
+    """Find every file's first line in parallel, and group the file names by it."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
     lines = lines.selectExpr(
-        "_metadata.file_path AS file",
+        "_metadata.file_path",
+        "_metadata.file_size",
         "xxhash64(value) AS line",
         "monotonically_increasing_id() AS place",
     )
-    headers = lines.groupBy("file").agg(F.expr("min_by(line, place)")).collect()
-    groups: dict[int, list[str]] = {}
-    for file, header in sorted(headers):
-        groups.setdefault(header, []).append(unquote(file))
-    return [[path]] if len(groups) == 1 else list(groups.values())
-
-
-def _read_layout(spark: SparkSession, paths: list[str], multi_line: bool) -> DataFrame:
-    first_line = spark.read.text(paths[0]).where("value != ''").first()
-    headers = next(csv.reader([first_line.value])) if first_line else ["row_id"]
-    place_of: dict[str, int] = {}
-    for place, header in enumerate(headers):
-        place_of.setdefault(HEADER_COLUMNS.get(header, header), place)
-
-    def cell(column: str) -> str:
-        return f"_{place_of[column]}" if column in place_of else "CAST(NULL AS string)"
-
-    schema = ", ".join(f"_{place} string" for place in range(len(headers)))
-    reader = spark.read.schema(f"{schema}, _ragged string").options(**_DIALECT)
-    reader = reader.options(columnNameOfCorruptRecord="_ragged", columnPruning=False)
-    ragged_cells = f"array_size({csv_text.cells('_ragged')})"
-    return reader.csv(paths, multiLine=multi_line).selectExpr(
-        f"try_cast({cell('row_id')} AS bigint) AS row_id",
-        *(f"{cell(column)} AS {column}" for column in COLUMNS),
-        f"coalesce({ragged_cells} > {len(headers)}, false) AS overlong",
+    first_lines = lines.groupBy("file_path", "file_size").agg(F.expr("min_by(line, place)"))
+    groups: dict[int, dict[str, int]] = {}
+    for file, size, first_line in sorted(first_lines.collect()):
+        groups.setdefault(first_line, {})[unquote(file)] = size
+    if not groups:
+        raise ValueError(f"no file at {path} has a header line")
+
+    layouts = []
+    for sizes in groups.values():
+        header_line = spark.read.text(min(sizes)).where("value != ''").first().value
+        paths = [path] if len(groups) == 1 else list(sizes)
+        layouts.append(_Layout(paths, header_line, max(sizes.values())))
+    return layouts
+
+
+def _read_whole_files(spark: SparkSession, layout: _Layout) -> DataFrame:
+    """Spark's CSV reader. Quoted cells may hold line breaks, so each file is one task."""
+    ragged, *columns = map(quoted, distinct_names(["_ragged", *layout.headers]))
+    reader = spark.read.schema(", ".join(f"{column} string" for column in [*columns, ragged]))
+    reader = reader.options(**_DIALECT, columnNameOfCorruptRecord="_ragged", columnPruning=False)
+    return reader.csv(layout.paths, multiLine=True).selectExpr(
+        "monotonically_increasing_id() AS place",
+        f"coalesce(array_size({csv_text.cells(ragged)}) > {len(columns)}, false) AS overlong",
+        *(f"{column} AS cell_{place}" for place, column in enumerate(columns)),
     )
 
 
-def write_export(cells: DataFrame, path: str) -> None:
-    """Write text cells as a new export in the publisher's format, one file per task."""
-    headers = {column: header for header, column in HEADER_COLUMNS.items()}
-    rename_columns(cells, headers).write.options(**_DIALECT).csv(path, quoteAll=True)
+def _read_in_slices(spark: SparkSession, layout: _Layout, scratch: Scratch | None) -> DataFrame:
+    """Read files too large for one task line by line, and put quoted line breaks back together.
+
+    A line starts inside a quoted cell if an odd number of quotes come before it in its file. That
+    holds as long as quotes occur in quoted cells only, as any CSV writer has it.
+    """
+    lines = spark.read.text(layout.paths, lineSep="\n").selectExpr(
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "value AS record",
+        """bigint(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
+    )
+    lines = with_running(lines, ["file"], ["block", "place"], F.sum, "flips", "before", scratch)
+    lines = lines.fillna(0, ["before"])
+    is_whole = "flips = 0 AND before % 2 = 0"
+    in_order = "sort_array(collect_list(struct(block, place, record))).record"
+    rejoined = (
+        lines.where(f"NOT ({is_whole})")
+        .groupBy("file", F.expr("before DIV 2"))
+        .agg(F.expr("min(place) AS place"), F.expr(rf"array_join({in_order}, '\n') AS record"))
+    )
+    records = union_batches(lines.where(is_whole), rejoined).selectExpr(
+        "place", r"if(endswith(record, '\r'), left(record, length(record) - 1), record) AS record"
+    )
+    records = records.where(f"record NOT IN ('', {literal(layout.header_line)})")
+    split = records.selectExpr("place", f"{computed_once(csv_text.cells('record'))} AS cells")
+    width = len(layout.headers)
+    return split.selectExpr(
+        "place",
+        f"size(cells) > {width} AS overlong",
+        *(f"nullif(get(cells, {place}), '') AS cell_{place}" for place in range(width)),
+    )
+
+
+def _bind(records: DataFrame, headers: list[str], first_id: int) -> DataFrame:
+    """Name the numbered cells after their headers. Of a repeated header the first counts."""
+
+    def cell(header: str) -> str:
+        return f"cell_{headers.index(header)}" if header in headers else "CAST(NULL AS string)"
+
+    return records.selectExpr(
+        f"coalesce(try_cast({cell('row_id')} AS bigint), {first_id}L + place) AS row_id",
+        *(f"{cell(header)} AS {column}" for header, column in HEADER_COLUMNS.items()),
+        "overlong",
+    )

@@ -9,8 +9,10 @@ import pytest
 from emberlake.functions.cells import NULL_TOKENS
 from emberlake.queries import inputs
 from emberlake.schema import COLUMNS, HEADER_COLUMNS
+from emberlake.session import settings
 from emberlake.sources import csv_archive
-from emberlake.sources.csv_export import read_export
+from emberlake.sources.csv_export import read_export, write_export
+from emberlake.sources.tables import read_table
 from tests.support import assert_same_rows, read_rows, rows_of
 
 FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
@@ -65,14 +67,15 @@ def test_archive_marks_overlong_records_and_reads_very_long_cells(spark, tmp_pat
     ]
 
 
-def test_export_files_bind_by_their_own_headers(spark, tmp_path):
+@pytest.mark.parametrize("unsplit", [10**6, 0], ids=["whole files", "slices"])
+def test_export_files_bind_by_their_own_headers(spark, tmp_path, unsplit):
     folder = tmp_path / "an export"
     folder.mkdir()
     (folder / "a.csv").write_text('ID,City,Notes\n001,"Port, ""Old""\ntown",x\n002\n003,c,x,\n')
     (folder / "b 2.csv").write_text("\r\nCity,ID,ID\r\nEast\\,004,no\r\n", "utf-8-sig", newline="")
     (folder / "c.csv.gz").write_bytes(gzip.compress("ID,zipcode\n005,007\n".encode("utf-8-sig")))
     (folder / "d.csv").write_text("ID,City\n")
-    rows = read_export(spark, str(folder))
+    rows = read_export(spark, str(folder), largest_unsplit_bytes=unsplit)
     assert rows.columns == ["row_id", *COLUMNS, "overlong"]
     assert rows_of(rows, "id", "city", "zipcode", "overlong") == [
         ("001", 'Port, "Old"\ntown', None, False),
@@ -82,3 +85,18 @@ def test_export_files_bind_by_their_own_headers(spark, tmp_path):
         ("005", None, "007", False),
     ]
     assert [key for _, key in rows_of(rows, "row_id", "id")] == ["001", "002", "003", "004", "005"]
+
+
+def test_one_large_file_is_split_even_inside_quoted_cells(spark, awkward_dir, tmp_path):
+    cells = read_table(spark, awkward_dir, "incident_export")
+    write_export(cells.coalesce(1), f"{tmp_path}/export")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
+        assert spark.read.text(f"{tmp_path}/export").rdd.getNumPartitions() > 20
+        rows = read_export(spark, f"{tmp_path}/export", largest_unsplit_bytes=0)
+    assert rows_of(rows) == rows_of(cells.replace("", None).selectExpr("*", "false"))
+
+
+def test_an_export_without_a_header_is_refused(spark, tmp_path):
+    (tmp_path / "failed-download.csv").touch()
+    with pytest.raises(ValueError, match="header"):
+        read_export(spark, str(tmp_path))

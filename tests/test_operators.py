@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberlake.operators import checks, graphs, groups, metrics, sequences
+from emberlake.session import settings
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 SERIES_SCHEMA = "key string, step int, value int"
@@ -71,13 +72,22 @@ def test_broadcasts_are_decided_by_measured_bytes(spark):
     assert not groups.fits_broadcast(few_but_long, limit=3000)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
+@pytest.mark.parametrize(
+    "conf",
+    [
+        {"spark.sql.adaptive.enabled": "false"},
+        {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100"},
+    ],
+    ids=["not adaptive", "every partition split"],
+)
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, conf):
     names = [f"n{number}" for number in range(700)] + ["é", "🚒", "ｚ", ""]
     Random(2).shuffle(names)
     chain, hub, ring = names[:400], names[400:690], names[690:]
     edges = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub)]
     edges += [*zip(ring, ring[1:] + ring[:1]), ("alone", "alone"), ("alone", None), *edges[:9]]
-    result = graphs.connected_components(frame(spark, edges, "a string, b string"))
+    with settings(spark, conf):
+        result = graphs.connected_components(frame(spark, edges, "a string, b string"))
     expected = [(node, min(group)) for group in (chain, hub, ring) for node in group]
     assert_same_rows(rows_of(result), expected)
 

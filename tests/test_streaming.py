@@ -11,9 +11,19 @@ from emberlake.queries import expected, streams, trial
 from emberlake.sources.feed import batch_folder, write_feed
 from emberlake.storage.incidents import IncidentTable
 from emberlake.storage.published import PublishedTable
+from emberlake.streaming.deliveries import on_each_delivery
 from emberlake.streaming.mart_counts import count_delivery, start_mart_counts
 from emberlake.streaming.upsert import start_upsert
-from tests.support import Stopped, assert_same_rows, feed_of, incidents_of, rows_of, run_sql, stop
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    feed_of,
+    incidents_of,
+    plan_of,
+    rows_of,
+    run_sql,
+    stop,
+)
 
 STREAMS = [name for name in expected.names() if name.startswith("stream_")]
 
@@ -55,6 +65,18 @@ def test_a_running_stream_shows_each_delivery_to_readers(spark, namespace, tmp_p
         stream.stop()
 
 
+def test_deliveries_are_handled_with_adaptive_execution(spark, tmp_path):
+    write_feed(feed_of(spark, {date(2025, 6, 1): [{"id": "a"}]}), f"{tmp_path}/feed")
+    plans = []
+
+    def handle(_session, delivery):
+        plans.append(plan_of(delivery.groupBy("page_no").count()))
+
+    stream = on_each_delivery(spark, f"{tmp_path}/feed", f"{tmp_path}/progress", handle, [])
+    stream.awaitTermination()
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_counts_survive_a_stop_between_logging_and_publishing(
     spark, namespace, tmp_path, monkeypatch
 ):
