@@ -1,4 +1,4 @@
-"""Graph searches whose number of passes grows with the logarithm of the longest chain.
+"""Graph searches that take long chains in few passes and give no hub a task to itself.
 
 Every pass is saved in the shared checkpoint folder and replaces the one before it.
 """
@@ -15,6 +15,8 @@ from emberlake.operators.groups import with_group_totals
 from emberlake.storage.scratch import Scratch
 
 _LINKS_PER_TASK = 1_000_000
+# Longer jumps may be this many times as numerous as the edges.
+_JUMP_GROWTH = 4
 
 
 class _Passes:
@@ -103,26 +105,46 @@ def fewest_hops(first_steps: DataFrame, onward_steps: DataFrame) -> DataFrame:
     Both have `source`, `target` and the same further columns; a path stays within one value of
     those. Returns these columns and `hops` for every pair of different nodes that a path connects.
 
-    Beside the paths of up to k hops, each pass keeps the onward jumps of exactly k hops. Following
-    both by one jump doubles k. Cycles end the search by themselves, as they add no shorter path.
+    A breadth-first search with a growing stride. Beside the paths, each pass keeps the onward jumps
+    of exactly one stride, and extends the newest paths by those. Two jumps in a row double the
+    stride, which takes a long chain in few passes. Where a hub would make them multiply, the stride
+    stays as it is. Cycles end the search by themselves, as they add no shorter path.
     """
     scope = [name for name in first_steps.columns if name not in ("source", "target")]
-
-    def shortest(walks: DataFrame) -> DataFrame:
-        distinct_ends = walks.where("source != target")
-        pairs = distinct_ends.groupBy(*scope, "source", "target", "is_jump")
-        return pairs.agg(F.expr("min(hops) AS hops"))
-
     paths = first_steps.selectExpr("*", "false AS is_jump", "1 AS hops")
     jumps = onward_steps.selectExpr("*", "true AS is_jump", "1 AS hops")
     passes = _Passes()
-    walks = passes.advance(shortest(paths.unionByName(jumps)))
-    reach = 1
+    walks = passes.advance(_shortest(paths.unionByName(jumps), scope))
+    reach, stride, jump_budget = 1, 1, None
+
     while not walks.where(f"NOT is_jump AND hops = {reach}").isEmpty():
-        jumps = walks.where("is_jump").selectExpr(*scope, "source AS target", "target AS beyond")
-        longer = walks.join(jumps, [*scope, "target"]).selectExpr(
-            *scope, "source", "beyond AS target", "is_jump", f"hops + {reach} AS hops"
+        jumps = walks.where("is_jump")
+        single, double = _count_jumps(jumps, scope)
+        jump_budget = jump_budget or _JUMP_GROWTH * single
+        doubling = double <= jump_budget
+        extended = walks.where(f"if(is_jump, {doubling}, hops > {reach - stride})").join(
+            jumps.selectExpr(*scope, "source AS target", "target AS beyond"), [*scope, "target"]
+        )
+        longer = extended.selectExpr(
+            *scope, "source", "beyond AS target", "is_jump", f"hops + {stride} AS hops"
         )
-        walks = passes.advance(shortest(walks.where("NOT is_jump").unionByName(longer)))
-        reach *= 2
+        kept = walks.where("NOT is_jump") if doubling else walks
+        walks = passes.advance(_shortest(kept.unionByName(longer), scope))
+        reach += stride
+        stride *= 2 if doubling else 1
     return walks.where("NOT is_jump").drop("is_jump")
+
+
+def _shortest(walks: DataFrame, scope: list[str]) -> DataFrame:
+    pairs = walks.where("source != target").groupBy(*scope, "source", "target", "is_jump")
+    return pairs.agg(F.expr("min(hops) AS hops"))
+
+
+def _count_jumps(jumps: DataFrame, scope: list[str]) -> tuple[float, float]:
+    """How many jumps there are, and how many ways to take two in a row, from the degrees alone."""
+    ends = jumps.selectExpr(*scope, "stack(2, source, true, target, false) AS (node, leaves)")
+    degrees = ends.groupBy(*scope, "node").agg(
+        F.expr("double(count_if(leaves)) AS outgoing"), F.expr("count_if(NOT leaves) AS incoming")
+    )
+    single, double = degrees.selectExpr("sum(outgoing)", "sum(incoming * outgoing)").first()
+    return single or 0, double or 0

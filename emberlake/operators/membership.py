@@ -6,6 +6,7 @@ shard number. With 12 bits per key, about 0.3% of unknown keys are taken for kno
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ class BloomTable:
     shard_count: int
 
     @classmethod
-    def build(cls, rows: DataFrame, key: str) -> "BloomTable":
+    def build(cls, rows: DataFrame, key: str) -> Self:
         """Summarize a key column."""
         shard_count = max(1, math.ceil(rows.count() * BITS_PER_KEY / _SHARD_BITS))
         hashes = rows.selectExpr(*_placement(key, shard_count))

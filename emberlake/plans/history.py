@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,7 +69,7 @@ class Run:
             this_run = f"run_day = {literal(self._started_at.date())} AND run_id = "
             self._history.append(rows, within=this_run + literal(self.run_id))
 
-    def __enter__(self) -> "Run":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:

@@ -28,10 +28,10 @@ def csv_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Records with more cells than headers go to a quarantine with their file.
     """
-    trial = Trial(spark, data_dir)
-    folder = f"{trial.folder}/archive"
-    csv_archive.write_archive(read_table(spark, data_dir, "export_files"), folder)
-    rows = materialize(csv_archive.split_records(csv_archive.read_archive(spark, folder)))
+    with Trial(spark, data_dir) as trial:
+        folder = trial.landing.path
+        csv_archive.write_archive(read_table(spark, data_dir, "export_files"), folder)
+        rows = materialize(csv_archive.split_records(csv_archive.read_archive(spark, folder)))
     overlong = rows.where("overlong").select("file_id", "file_name", "record_no", "record")
     PublishedTable(spark, trial.table("archive_quarantine")).replace(overlong)
     shown = (
@@ -78,10 +78,9 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paged_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the landed backfill pages, with retries honoured and each pull ended."""
-    trial = Trial(spark, data_dir)
-    folder = f"{trial.folder}/pages"
-    write_pages(read_table(spark, data_dir, "backfill_pages"), folder)
-    split = materialize(paging.split_pages(read_pages(spark, folder)))
+    with Trial(spark, data_dir) as trial:
+        write_pages(read_table(spark, data_dir, "backfill_pages"), trial.landing.path)
+        split = materialize(paging.split_pages(read_pages(spark, trial.landing.path)))
     quarantine_pages(spark, split, trial.table("incidents"))
     fields = (KEY, "data_as_of", "point")
     return records.read_fields(paging.taken_records(split), fields).selectExpr(

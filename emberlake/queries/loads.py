@@ -34,8 +34,8 @@ _ATTEMPT_SCHEMA = (
 @tuned
 def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident table as loaded from the export's CSV files: typed, and one row per id."""
-    trial = Trial(spark, data_dir)
-    bulk.bulk_load(spark, trial.land_export(), trial.table("incidents"))
+    with Trial(spark, data_dir) as trial:
+        bulk.bulk_load(spark, trial.land_export(), trial.table("incidents"))
     return summary(spark.table(trial.table("incidents")))
 
 
@@ -69,9 +69,9 @@ def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, data_dir: str, day: date = FIRST_LOAD) -> DataFrame:
     """The incident table after one daily load from landed JSON files."""
-    trial = Trial(spark, data_dir)
-    table = trial.adopt_incidents()
-    daily_load.load_day(spark, trial.land_feed(day, day), table, day)
+    with Trial(spark, data_dir) as trial:
+        table = trial.adopt_incidents()
+        daily_load.load_day(spark, trial.land_feed(day, day), table, day)
     return summary(spark.table(table))
 
 
@@ -84,13 +84,13 @@ def extract_and_load(
     The export's loadable rows stand in for the source, and the lookback reaches back to the day of
     the stored table.
     """
-    trial = Trial(spark, data_dir)
-    table, feed_folder = trial.adopt_incidents(), f"{trial.folder}/feed"
     typed = exports.type_export(read_for_parsing(spark, data_dir, "incident_export"))
     source = TableSource(exports.loadable_rows(typed).selectExpr(*COLUMNS))
-    pull = extract_pages(spark, source, f"{trial.folder}/pages", day, lookback_days)
-    deliver_batch(spark, pull, feed_folder, day)
-    daily_load.load_day(spark, feed_folder, table, day, lookback_days)
+    with Trial(spark, data_dir) as trial:
+        table, feed_folder = trial.adopt_incidents(), f"{trial.landing.path}/feed"
+        pull = extract_pages(spark, source, f"{trial.landing.path}/pages", day, lookback_days)
+        deliver_batch(spark, pull, feed_folder, day)
+        daily_load.load_day(spark, feed_folder, table, day, lookback_days)
     return summary(spark.table(table))
 
 
@@ -100,13 +100,13 @@ def incremental_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     The first half of the batches is published. The rest is written but not published, and then
     picked up by a new start that has only the stored state to go by.
     """
-    trial = Trial(spark, data_dir)
-    table, feed_folder = trial.adopt_incidents(), trial.land_feed()
-    days = landed_dates(spark, feed_folder)
-    halfway = max(days[: len(days) // 2], default=date.min)
-    daily_load.load_pending(spark, feed_folder, table, through=halfway)
-    daily_load.load_pending(spark, feed_folder, table, publish=False)
-    daily_load.load_pending(spark, feed_folder, table)
+    with Trial(spark, data_dir) as trial:
+        table, feed_folder = trial.adopt_incidents(), trial.land_feed()
+        days = landed_dates(spark, feed_folder)
+        halfway = max(days[: len(days) // 2], default=date.min)
+        daily_load.load_pending(spark, feed_folder, table, through=halfway)
+        daily_load.load_pending(spark, feed_folder, table, publish=False)
+        daily_load.load_pending(spark, feed_folder, table)
     return summary(spark.table(table))
 
 
@@ -160,8 +160,8 @@ def outage_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 @tuned
 def warehouse_build(spark: SparkSession, data_dir: str, exported: date = EXPORT_DATE) -> DataFrame:
     """The three marts of a warehouse built from landed files, stopped and resumed halfway."""
-    trial = Trial(spark, data_dir)
-    landed = run_together(spark, trial.land_export, lambda: trial.land_feed(first=exported))
-    build_warehouse(spark, *landed, trial.namespace, exported, last_stage="calendar")
-    build_warehouse(spark, *landed, trial.namespace, exported)
+    with Trial(spark, data_dir) as trial:
+        landed = run_together(spark, trial.land_export, lambda: trial.land_feed(first=exported))
+        build_warehouse(spark, *landed, trial.namespace, exported, last_stage="calendar")
+        build_warehouse(spark, *landed, trial.namespace, exported)
     return read_marts(spark, trial.namespace)

@@ -12,40 +12,41 @@ from emberlake.streaming.versions import start_change_log, start_stale_alerts
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident table, kept current as the batches land."""
-    trial = Trial(spark, data_dir)
-    return summary(trial.stream(start_upsert, trial.adopt_incidents()))
+    with Trial(spark, data_dir) as trial:
+        return summary(trial.stream(start_upsert, trial.adopt_incidents()))
 
 
 def stream_mart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live daily counts, with a count taken back whenever a correction moves its incident."""
-    trial = Trial(spark, data_dir)
-    incidents = trial.adopt_incidents()
-    return trial.stream(start_mart_counts, trial.table("live_counts"), starting_table=incidents)
+    with Trial(spark, data_dir) as trial:
+        incidents = trial.adopt_incidents()
+        return trial.stream(start_mart_counts, trial.table("live_counts"), starting_table=incidents)
 
 
 def stream_distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log, which holds each version of a report once."""
-    trial = Trial(spark, data_dir)
-    return trial.stream(start_change_log, trial.table("change_log")).drop("change_day", "payload")
+    with Trial(spark, data_dir) as trial:
+        log = trial.stream(start_change_log, trial.table("change_log"))
+    return log.drop("change_day", "payload")
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that validation held back, with their reasons."""
-    trial = Trial(spark, data_dir)
-    trial.stream(start_validation, trial.table("accepted"))
+    with Trial(spark, data_dir) as trial:
+        trial.stream(start_validation, trial.table("accepted"))
     quarantine = spark.table(trial.table("accepted_quarantine"))
     return quarantine.select("record_id", "logical_date", "reason", "payload")
 
 
 def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's changes per hour, and how many reached the warehouse over a day late."""
-    trial = Trial(spark, data_dir)
-    return trial.stream(start_hourly_changes, trial.table("hourly_changes"))
+    with Trial(spark, data_dir) as trial:
+        return trial.stream(start_hourly_changes, trial.table("hourly_changes"))
 
 
 def stream_stale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per record that is older than a version seen before it."""
-    trial = Trial(spark, data_dir)
-    incidents = trial.adopt_incidents()
-    alerts = trial.stream(start_stale_alerts, trial.table("stale_alerts"), starting_table=incidents)
+    with Trial(spark, data_dir) as trial:
+        incidents = trial.adopt_incidents()
+        alerts = trial.stream(start_stale_alerts, trial.table("alerts"), starting_table=incidents)
     return alerts.drop("page_no", "change_day")

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -60,15 +61,25 @@ def saved_due(spark: SparkSession, raw: DataFrame, *columns: str) -> DataFrame:
 
 
 class Trial:
-    """A new namespace, and a landing area in which the data folder's deliveries are replayed."""
+    """A new namespace, and a landing area in which the data folder's deliveries are replayed.
+
+    Used as a context manager, it removes the landed files at the end. The tables stay.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
         self.folder = new_folder(spark, "trial").path
         self.namespace = f"trial_{uuid.uuid4().hex[:16]}"
+        self.landing = files.OwnFolder(spark, self.folder, "landing")
         catalog.create_namespace(spark, self.namespace, f"{self.folder}/warehouse")
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.landing.remove()
+
     def table(self, name: str) -> str:
         """The full name of a table in the trial's namespace."""
         return f"{self.namespace}.{name}"
@@ -80,13 +91,13 @@ class Trial:
 
     def land_export(self) -> str:
         """Land the export as CSV files under its display headers, and return their folder."""
-        folder = f"{self.folder}/export"
+        folder = f"{self.landing.path}/export"
         write_export(read_for_parsing(self.spark, self.data_dir, "incident_export"), folder)
         return folder
 
     def land_feed(self, first: date = date.min, last: date = date.max) -> str:
         """Land the feed's batches as JSON files, and return their folder."""
-        folder = f"{self.folder}/feed"
+        folder = f"{self.landing.path}/feed"
         feed.write_feed(read_feed(self.spark, self.data_dir, first, last), folder)
         return folder
 
@@ -95,7 +106,7 @@ class Trial:
 
         The stream stops after each delivery and restarts from its saved progress for the next.
         """
-        waiting, watched = self.land_feed(), f"{self.folder}/delivered"
+        waiting, watched = self.land_feed(), f"{self.landing.path}/delivered"
         files.make_folder(self.spark, watched)
         days = feed.landed_dates(self.spark, waiting)
         cuts = sorted({len(days) * part // DELIVERIES for part in range(1, DELIVERIES + 1)})

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,7 @@ class LogTable:
         self.keys = list(keys)
         self.partition_by = partition_by
 
-    def create_if_absent(self, schema: str) -> "LogTable":
+    def create_if_absent(self, schema: str) -> Self:
         """Declare the table, over whatever an earlier session left in its folder."""
         if not self.spark.catalog.tableExists(self.name):
             home = catalog.table_home(self.spark, self.name)

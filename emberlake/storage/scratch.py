@@ -6,6 +6,7 @@ any executor, and lets each later reader prune columns and see the true size.
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +46,7 @@ class Scratch:
         """Remove the saved tables. DataFrames that read them stop working."""
         self._folder.remove()
 
-    def __enter__(self) -> "Scratch":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:

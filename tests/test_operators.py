@@ -92,10 +92,12 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, conf):
     assert_same_rows(rows_of(result), expected)
 
 
-def test_fewest_hops_equal_a_breadth_first_search(spark):
+@pytest.mark.parametrize("chain, shortcuts, spokes", [(200, 0, 0), (70, 20, 0), (8, 3, 40)])
+def test_fewest_hops_equal_a_breadth_first_search(spark, chain, shortcuts, spokes):
     random = Random(3)
-    edges = [(node, node + 1) for node in range(70)]
-    edges += [(random.randrange(30), random.randrange(30)) for _ in range(20)]
+    edges = [(node, node + 1) for node in range(chain)]
+    edges += [(random.randrange(30), random.randrange(30)) for _ in range(shortcuts)]
+    edges += [edge for spoke in range(20, 20 + spokes) for edge in ((1, spoke), (spoke, 1))]
     onward = defaultdict(set)
     for source, target in edges:
         onward[source].add(target)
