@@ -38,7 +38,7 @@ def upsert(
 
     New keys are inserted. For the others the batch's columns replace the stored values, nulls
     included, and columns that the batch lacks stay. A small batch leaves the target's other rows
-    in place; after a large one, `arrange` restores the table's layout.
+    in place; a large one shuffles them by key, after which `arrange` is applied.
     """
     unknown = sorted(set(batch.columns) - set(target.columns))
     if unknown:

@@ -11,7 +11,7 @@ from emberlake.plans.extract import quarantine_pages
 from emberlake.schema import COLUMNS, KEY
 from emberlake.session import run_together, tuned
 from emberlake.storage.incidents import IncidentTable
-from emberlake.storage.layout import clustered
+from emberlake.storage.layout import sorted_within_files
 from emberlake.storage.logs import LogTable
 from emberlake.storage.published import PublishedTable
 from emberlake.storage.scratch import Scratch
@@ -43,7 +43,7 @@ def backfill(spark: SparkSession, pages: DataFrame, table: str) -> DataFrame:
         summary = report.write_draft(repairs.select(*_REPORTED))
         if not repairs.isEmpty():
             target = incidents.read_for_rewrite()
-            repaired = upsert(target, repairs.selectExpr(*COLUMNS), arrange=clustered)
+            repaired = upsert(target, repairs.selectExpr(*COLUMNS), arrange=sorted_within_files)
             incidents.publish_checked(incidents.write_checked(repaired))
     report.publish(summary)
     return report.read()

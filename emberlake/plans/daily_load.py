@@ -18,7 +18,7 @@ from emberlake.plans.batches import Batches, check_feed, quarantine_faults
 from emberlake.session import run_together, small_frame, tuned
 from emberlake.sources.feed import landed_dates, read_batches
 from emberlake.storage.incidents import CheckedDraft, IncidentTable
-from emberlake.storage.layout import clustered
+from emberlake.storage.layout import sorted_within_files
 from emberlake.storage.logs import LogTable
 from emberlake.storage.scratch import Scratch
 
@@ -118,7 +118,7 @@ def load_strictly(
                 ledger += entries
                 _publish(incidents, draft, ledger)
             if outcome == "published" or seen is None:
-                seen = _visible_counts(incidents.read(), batches.dates, lookback_days)
+                seen = _visible_counts(spark.table(table), batches.dates, lookback_days)
             report = {"logical_date": day, "outcome": outcome, "faulty_records": faults}
             outcomes.append({**report, **seen[day]})
     _record_ledger(incidents)
@@ -139,13 +139,14 @@ def _write_merged(
     if not any(batches.due_counts.values()):
         rows = target.count() if batches.dates else 0
         return None, list(metrics.ledger_rows(rows, batches.due_counts, {}))
+
+    def write() -> CheckedDraft:
+        stored = incidents.read_for_rewrite()
+        merged = merge_batches(stored, batches.due, batches.columns, sorted_within_files)
+        return incidents.write_checked(merged)
+
     draft, rows_before, inserted = run_together(
-        incidents.spark,
-        lambda: incidents.write_checked(
-            merge_batches(incidents.read_for_rewrite(), batches.due, batches.columns, clustered)
-        ),
-        target.count,
-        lambda: metrics.inserts_per_batch(target, batches.due),
+        incidents.spark, write, target.count, lambda: metrics.inserts_per_batch(target, batches.due)
     )
     ledger = list(metrics.ledger_rows(rows_before, batches.due_counts, inserted))
     if draft.row_count != ledger[-1]["post_count"]:

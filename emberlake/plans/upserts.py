@@ -12,7 +12,7 @@ from emberlake.schema import COLUMNS, KEY
 from emberlake.session import run_together, small_frame, tuned
 from emberlake.storage import catalog
 from emberlake.storage.incidents import IncidentTable
-from emberlake.storage.layout import by_period, clustered
+from emberlake.storage.layout import by_period, sorted_within_files
 from emberlake.storage.published import PeriodTable
 from emberlake.storage.scratch import Scratch
 
@@ -29,7 +29,8 @@ def replace_rows(
     with Scratch(spark) as scratch:
         batches = check_feed(feed, scratch, lookback_days)
         every_column = dict.fromkeys(batches.dates, COLUMNS)
-        merged = merge_batches(incidents.read_for_rewrite(), batches.due, every_column, clustered)
+        stored = incidents.read_for_rewrite()
+        merged = merge_batches(stored, batches.due, every_column, sorted_within_files)
         draft, _ = run_together(
             spark,
             lambda: incidents.write_checked(merged),
@@ -58,7 +59,7 @@ def keep_newest(spark: SparkSession, feed: DataFrame, table: str) -> None:
             lambda: quarantine_faults(spark, batches, table),
         )
         if not winners.isEmpty():
-            merged = upsert(target, winners, arrange=clustered)
+            merged = upsert(target, winners, arrange=sorted_within_files)
             incidents.publish_checked(incidents.write_checked(merged))
 
 

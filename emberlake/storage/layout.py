@@ -23,6 +23,15 @@ def clustered(rows: DataFrame, column: str = "incident_date", key: str = KEY) ->
     return rows.repartitionByRange(column, key).sortWithinPartitions(column, key)
 
 
+def sorted_within_files(rows: DataFrame) -> DataFrame:
+    """Rows sorted by date where they are, for a table that a merge has just shuffled by id.
+
+    A date range then opens every file but skips most of its pages, and the load is spared a second
+    shuffle of the whole table.
+    """
+    return rows.sortWithinPartitions("incident_date", KEY)
+
+
 def bloom_filters(*columns: str) -> dict[str, str]:
     """Parquet write options for a Bloom filter on each column, sized to its row group."""
     options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in columns}

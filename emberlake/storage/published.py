@@ -114,6 +114,12 @@ class PublishedTable(VersionedTable):
     by `read_stored`, but readers of the table don't see them.
     """
 
+    def read(self) -> DataFrame:
+        """The rows of `version`, whatever another session does to the catalog meanwhile."""
+        if not self.folder:
+            return super().read()
+        return self.spark.read.schema(self._record["schema"]).parquet(self.folder)
+
     def read_stored(self) -> DataFrame:
         """The current rows with their private columns."""
         if not self._record.get("private"):

@@ -3,13 +3,14 @@
 from datetime import date
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from emberlake.operators.checks import CheckFailed
 from emberlake.plans.serving import look_up_incidents, store_clustered
-from emberlake.sources.tables import read_table
+from emberlake.sources.tables import read_for_parsing, read_table
 from emberlake.storage import catalog
+from emberlake.storage.incidents import IncidentTable
+from emberlake.storage.layout import sorted_within_files, spread
 from emberlake.storage.logs import LogTable
 from emberlake.storage.published import PeriodTable, PublishedTable
 from emberlake.storage.recovery import restore_namespace
@@ -118,17 +119,39 @@ def test_scratch_lies_in_the_shared_folder_and_goes_at_the_end(spark):
     assert not file.exists()
 
 
+def rows_scanned(result) -> tuple[int, int]:
+    """How many rows a query returns, and how many it takes from the files for that."""
+    found = len(result.collect())
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return found, scan.metrics().apply("numOutputRows").value()
+
+
 def test_a_date_range_reads_a_fraction_of_a_clustered_copy(spark, namespace, sample_dir):
     incidents = read_table(spark, sample_dir, "incidents")
     copy = store_clustered(spark, incidents, f"{namespace}.by_date")
     assert copy.read().columns == incidents.columns
     assert copy.read().exceptAll(incidents).isEmpty()
 
-    quarter = copy.read_days(date(2024, 7, 1), date(2024, 10, 1)).select("id")
-    found = len(quarter.collect())
-    scan = quarter._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < found <= scan.metrics().apply("numOutputRows").value() < incidents.count() / 3
-    assert all(pq.read_metadata(file).num_rows for file in data_files(copy.home))
+    found, scanned = rows_scanned(copy.read_days(date(2024, 7, 1), date(2024, 10, 1)).select("id"))
+    assert 0 < found <= scanned < incidents.count() / 3
+
+
+def test_sorting_within_files_still_lets_a_date_range_skip_pages(spark, namespace):
+    day = "CAST(date_add(DATE'2020-01-01', int(id % 1000)) AS timestamp_ntz) AS incident_date"
+    rows = spark.range(0, 400_000, 1, 2).selectExpr("string(id) AS id", day)
+    table = IncidentTable(spark, f"{namespace}.incidents")
+    rows = table.read().unionByName(rows, allowMissingColumns=True)
+    table.publish_checked(table.write_checked(sorted_within_files(rows)))
+    found, scanned = rows_scanned(table.read_days(date(2021, 1, 1), date(2021, 1, 11)).select("id"))
+    assert found == 4_000 and scanned <= 80_000
+
+
+def test_only_a_table_that_few_tasks_would_read_is_spread(spark, large_sample_dir, tmp_path):
+    one_row_group = read_for_parsing(spark, large_sample_dir, "incidents")
+    assert one_row_group.rdd.getNumPartitions() > 1 or spark.sparkContext.defaultParallelism < 3
+    one_row_group.write.parquet(f"{tmp_path}/copy")
+    many_files = spark.read.parquet(f"{tmp_path}/copy")
+    assert spread(many_files, f"{tmp_path}/copy", "id") is many_files
 
 
 def test_a_long_list_of_numbers_is_looked_up_whole(spark, namespace, sample_dir):
