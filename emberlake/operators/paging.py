@@ -17,17 +17,19 @@ PAGE_COLUMNS = ("page_id", "pull_id", "page_offset", "page_limit")
 
 
 def split_pages(pages: DataFrame) -> DataFrame:
-    """Cut each response into its records' `payloads`, and count them in `record_count`.
+    """One row per record of a response, with its `pos`, `payload` and page's `record_count`.
 
-    Both are null for an unreadable page, which alone keeps its `response_text`.
+    A page without records keeps one row, with a null `pos`. If it is unreadable, its count is null
+    and its `response_text` is kept.
     """
     payloads = computed_once(json_text.array_objects("response_text"))
-    return pages.selectExpr("*", f"{payloads} AS payloads").selectExpr(
+    counted = pages.selectExpr("*", f"{payloads} AS payloads").selectExpr(
         *PAGE_COLUMNS,
         "payloads",
         "array_size(payloads) AS record_count",
         "if(payloads IS NULL, response_text, NULL) AS response_text",
     )
+    return counted.selectExpr("* EXCEPT (payloads)", "posexplode_outer(payloads) AS (pos, payload)")
 
 
 def unreadable_pages(split: DataFrame) -> DataFrame:
@@ -36,13 +38,17 @@ def unreadable_pages(split: DataFrame) -> DataFrame:
 
 
 def page_records(split: DataFrame) -> DataFrame:
-    """One row per record of the readable pages, with its `pos` in the page and its `payload`."""
-    return split.selectExpr(*PAGE_COLUMNS, "posexplode(payloads) AS (pos, payload)")
+    """The records of all readable pages."""
+    return split.where("pos IS NOT NULL").select(*PAGE_COLUMNS, "pos", "payload")
+
+
+def _page_index(split: DataFrame) -> DataFrame:
+    return split.where("pos IS NULL OR pos = 0").select(*PAGE_COLUMNS, "record_count")
 
 
 def taken_pages(split: DataFrame) -> DataFrame:
     """The pages that their pulls take, without their content."""
-    readable = split.where("record_count IS NOT NULL").select(*PAGE_COLUMNS, "record_count")
+    readable = _page_index(split).where("record_count IS NOT NULL")
     latest = last_per_key(readable, ["pull_id", "page_offset"], ["page_id"])
     end = {"end_offset": (F.min, F.expr("if(record_count < page_limit, page_offset, NULL)"))}
     bounded = with_group_totals(latest, ["pull_id"], end, spread_by="page_offset")
@@ -62,7 +68,7 @@ def audit_pulls(split: DataFrame) -> DataFrame:
     """
     taken = taken_pages(split).selectExpr("*", "bigint(page_offset) + page_limit AS page_end")
     taken = with_previous(taken, ["pull_id"], ["page_offset"], "page_end", 1, "previous_end")
-    requests = split.groupBy("pull_id").agg(
+    requests = _page_index(split).groupBy("pull_id").agg(
         F.expr("count(*) AS requests"), F.expr("count_if(record_count IS NULL) AS unreadable")
     )
     coverage = taken.groupBy("pull_id").agg(

@@ -77,11 +77,12 @@ def deliver_batch(spark: SparkSession, pull: Pull, feed_folder: str, logical_dat
     if logical_date in landed_dates(spark, feed_folder):
         return False
     with Scratch(spark) as scratch:
-        split = scratch.save(paging.split_pages(read_pages(spark, pull.folder)))
-        (received,) = split.selectExpr("coalesce(sum(record_count), 0)").first()
+        split = paging.split_pages(read_pages(spark, pull.folder))
+        pulled = scratch.save(paging.page_records(split))
+        received = pulled.count()
         if received != pull.total_records:
             raise CheckFailed(f"{pull.folder} holds {received} of {pull.total_records} records")
-        records = paging.page_records(split).selectExpr(
+        records = pulled.selectExpr(
             "page_offset + pos AS record_id",
             f"{literal(logical_date)} AS logical_date",
             "int(page_id) AS page_no",
