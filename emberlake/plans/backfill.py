@@ -7,7 +7,7 @@ from emberlake.operators import paging
 from emberlake.operators.groups import last_per_key
 from emberlake.operators.merge import narrowed_to, upsert
 from emberlake.operators.records import check_records
-from emberlake.plans.extract import quarantine_pages
+from emberlake.plans.scans import quarantine_pages
 from emberlake.schema import COLUMNS, KEY
 from emberlake.session import run_together, tuned
 from emberlake.storage.incidents import IncidentTable

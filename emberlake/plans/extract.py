@@ -1,9 +1,9 @@
-"""Extracting changes from a paged source, and reading the landed pages back."""
+"""Extracting changes from a paged source, and handing them to the daily load."""
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from emberlake.functions import json_text
 from emberlake.functions.dates import LOOKBACK_DAYS, cutoff_of
@@ -16,7 +16,6 @@ from emberlake.sources.feed import batch_folder, landed_dates, write_feed
 from emberlake.sources.paged import PagedSource
 from emberlake.sources.pages import landed_requests, read_pages, write_pages
 from emberlake.storage import files
-from emberlake.storage.logs import LogTable
 from emberlake.storage.scratch import Scratch
 
 
@@ -98,9 +97,3 @@ def deliver_batch(spark: SparkSession, pull: Pull, feed_folder: str, logical_dat
         finally:
             incoming.remove()
     return True
-
-
-def quarantine_pages(spark: SparkSession, split: DataFrame, table: str) -> None:
-    """Put each unreadable page into `<table>_page_quarantine` exactly once."""
-    quarantine = LogTable(spark, f"{table}_page_quarantine", ["pull_id", "page_id"])
-    quarantine.append(paging.unreadable_pages(split).hint("rebalance"))

@@ -1,16 +1,20 @@
-"""Copies of the incident table laid out for one kind of read, and the reads they serve."""
+"""Copies and summaries of the incident table made for one kind of read, and those reads."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberlake.functions.sql import one_of
 from emberlake.operators.checks import CheckFailed
 from emberlake.operators.columns import union_batches
 from emberlake.operators.groups import broadcast_if_small
+from emberlake.operators.membership import BloomTable
+from emberlake.schema import KEY
 from emberlake.session import run_together, tuned
 from emberlake.storage.incidents import IncidentTable
 from emberlake.storage.layout import clustered
+from emberlake.storage.published import PublishedTable
 from emberlake.storage.scratch import materialize
 
 _MAX_PUSHED_NUMBERS = 1_000
@@ -50,3 +54,19 @@ def look_up_incidents(
         found = stored.join(broadcast_if_small(wanted), "incident_number", "left_semi")
     known = found.select("incident_number").distinct()
     return union_batches(found, wanted.join(known, "incident_number", "left_anti"))
+
+
+def store_id_summary(spark: SparkSession, incidents: DataFrame, table: str) -> None:
+    """Replace `table` by a Bloom filter of the incidents' ids, at a byte and a half per id."""
+    bloom = BloomTable.build(incidents, KEY)
+    PublishedTable(spark, table).replace(bloom.shards, notes={"shard_count": bloom.shard_count})
+
+
+def screen_ids(spark: SparkSession, records: DataFrame, table: str) -> DataFrame:
+    """Each id among the records, with its `record_count` and whether it is `maybe_stored`.
+
+    Only the stored summary is read. An id that it doesn't know is certainly an insert.
+    """
+    summary = PublishedTable(spark, table)
+    ids = records.groupBy(KEY).agg(F.expr("count(*) AS record_count"))
+    return BloomTable(summary.read(), summary.notes["shard_count"]).probe(ids, KEY, "maybe_stored")

@@ -3,14 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emberlake.models import forecast, loss_risk, neighborhood_kinds, neighborhoods, response_time
-from emberlake.operators.membership import BloomTable
 from emberlake.operators.records import check_records
+from emberlake.plans.serving import screen_ids, store_id_summary
 from emberlake.queries.trial import Trial, read_feed
 from emberlake.reports import addresses, estimates, locations, operations
-from emberlake.schema import KEY
 from emberlake.sources.tables import read_table
 from emberlake.storage.published import PublishedTable
 
@@ -76,13 +74,10 @@ def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_known_id_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feed ids are certainly new, going only by a stored Bloom filter of the known ids."""
-    table = PublishedTable(spark, Trial(spark, data_dir).table("known_ids"))
-    built = BloomTable.build(_incidents(spark, data_dir), KEY)
-    table.replace(built.shards, notes={"shard_count": built.shard_count})
-    known = BloomTable(table.read(), table.notes["shard_count"])
+    table = Trial(spark, data_dir).table("known_ids")
+    store_id_summary(spark, _incidents(spark, data_dir), table)
     good = check_records(read_feed(spark, data_dir)).where("fault IS NULL")
-    ids = good.groupBy(KEY).agg(F.expr("count(*) AS record_count"))
-    return known.probe(ids, KEY, "maybe_stored")
+    return screen_ids(spark, good, table)
 
 
 def daily_count_forecast(

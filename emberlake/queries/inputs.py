@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from emberlake.functions import dates
 from emberlake.operators import columns, exports, paging, records
 from emberlake.operators.columns import fold_columns
-from emberlake.plans.extract import extract_pages, quarantine_pages
+from emberlake.plans.extract import extract_pages
+from emberlake.plans.scans import scan_archive, scan_pages
 from emberlake.queries.loads import FIRST_LOAD
 from emberlake.queries.trial import Trial, read_feed, summary
 from emberlake.schema import KEY
@@ -22,7 +23,6 @@ from emberlake.storage.scratch import materialize
 CATCH_UP_DAYS = 730
 
 
-@tuned
 def csv_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of a folder of CSV files with differing headers, as one text table.
 
@@ -31,14 +31,12 @@ def csv_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     with Trial(spark, data_dir) as trial:
         folder = trial.landing.path
         csv_archive.write_archive(read_table(spark, data_dir, "export_files"), folder)
-        rows = materialize(csv_archive.split_records(csv_archive.read_archive(spark, folder)))
-    overlong = rows.where("overlong").select("file_id", "file_name", "record_no", "record")
-    PublishedTable(spark, trial.table("archive_quarantine")).replace(overlong)
+        rows = scan_archive(spark, folder, trial.table("incidents"))
     shown = (
         "file_id id address incident_date zipcode battalion estimated_property_loss "
         "supervisor_district neighborhood_district data_as_of"
     )
-    return fold_columns(rows.where("NOT overlong"), shown.split())
+    return fold_columns(rows, shown.split())
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +78,9 @@ def paged_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the landed backfill pages, with retries honoured and each pull ended."""
     with Trial(spark, data_dir) as trial:
         write_pages(read_table(spark, data_dir, "backfill_pages"), trial.landing.path)
-        split = materialize(paging.split_pages(read_pages(spark, trial.landing.path)))
-    quarantine_pages(spark, split, trial.table("incidents"))
+        taken = scan_pages(spark, trial.landing.path, trial.table("incidents"))
     fields = (KEY, "data_as_of", "point")
-    return records.read_fields(paging.taken_records(split), fields).selectExpr(
+    return records.read_fields(taken, fields).selectExpr(
         "pull_id",
         "int(page_offset) AS page_offset",
         "pos",

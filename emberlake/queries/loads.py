@@ -41,7 +41,7 @@ def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @tuned
 def bulk_reload_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the export to a strict reload as it is, then repaired, and show what readers see."""
+    """What readers see when a strict reload is offered the export as it is, then repaired."""
     table = Trial(spark, data_dir).adopt_incidents()
 
     def attempt(name: str, offer: DataFrame) -> dict:

@@ -10,6 +10,7 @@ A table has one writer at a time. A writer that finds its version number taken i
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -24,6 +25,8 @@ from emberlake.functions.sql import one_of, quoted
 from emberlake.operators.checks import require_primary_key
 from emberlake.storage import catalog, files
 
+_log = logging.getLogger(__name__)
+
 Notes = Mapping[str, Any]
 Period = date | None
 
@@ -93,6 +96,7 @@ class VersionedTable:
         self.version += 1
         self._record = record
         self._expose()
+        _log.info("published version %d of %s", self.version, self.name)
 
     def _record_path(self, version: int) -> str:
         return f"{self.home}/_published/{version:08d}.json"

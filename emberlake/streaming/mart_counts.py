@@ -1,8 +1,8 @@
 """Live daily counts, kept without rewriting the incident table.
 
 A correction has to take a count back from where its incident was. `<table>_places` therefore logs
-the day and area of each id that the feed inserted or moved; all others are where the starting
-incidents have them.
+the day and area of each id that the feed inserted or moved; all others are where `<table>_start`,
+a narrow copy of the incidents taken at the first start, has them.
 """
 
 from datetime import date
@@ -36,21 +36,18 @@ def start_mart_counts(
     starting_table: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep in `table` the counts per day and area of `starting_table` with the feed merged in.
-
-    `starting_table` must not change while the counts are in use.
-    """
+    """Keep in `table` the counts per day and area of `starting_table` with the feed merged in."""
     counts = PublishedTable(spark, table)
     if not counts.version:
-        opening = _flagged(marts.count_by_day(spark.table(starting_table)))
+        incidents = spark.table(starting_table).select(KEY, *MART_GROUP)
+        start = PublishedTable(spark, f"{table}_start").replace(incidents)
+        opening = _flagged(marts.count_by_day(start))
         counts.replace(opening, notes={"counted_through": date.min.isoformat()})
-    handle = partial(count_delivery, table=table, starting_table=starting_table)
+    handle = partial(count_delivery, table=table)
     return on_each_delivery(spark, feed_folder, progress_folder, handle, [table], every)
 
 
-def count_delivery(
-    spark: SparkSession, delivery: DataFrame, table: str, starting_table: str
-) -> None:
+def count_delivery(spark: SparkSession, delivery: DataFrame, table: str) -> None:
     """Move the counts of the ids that the delivery inserts or moves."""
     counts = PublishedTable(spark, table)
     done = literal(date.fromisoformat(counts.notes["counted_through"]))
@@ -64,10 +61,8 @@ def count_delivery(
         newest = literal(max(spoken))
 
         # Places logged by a delivery whose counts were never published don't count.
-        known = union_batches(
-            spark.table(starting_table).select(KEY, *MART_GROUP),
-            places.read().where(f"as_of <= {done}"),
-        )
+        start = PublishedTable(spark, f"{table}_start").read()
+        known = union_batches(start, places.read().where(f"as_of <= {done}"))
         current = last_per_key(narrowed_to(known, due.select(KEY)), [KEY], ["as_of"]).drop("as_of")
         moves = scratch.save(row_moves(current, due, spoken).where("NOT before <=> after"))
 

@@ -17,6 +17,7 @@ from emberlake.operators.records import due_records
 from emberlake.operators.sequences import with_running
 from emberlake.schema import ARRIVAL, KEY
 from emberlake.storage.logs import LogTable
+from emberlake.storage.published import PublishedTable
 from emberlake.storage.scratch import Scratch
 from emberlake.streaming.deliveries import on_each_delivery
 
@@ -59,17 +60,19 @@ def start_stale_alerts(
 ) -> StreamingQuery:
     """Append to `table` every due record that is older than a version seen before it.
 
-    Loading such a record would undo a correction. Seen are the id's row in `starting_table`, which
-    must not change meanwhile, and its earlier due records, kept in `<table>_seen`.
+    Loading such a record would undo a correction. Seen are the id's row in `starting_table`, as
+    copied to `<table>_start` at the first start, and its earlier due records, in `<table>_seen`.
     """
     _alert_logs(spark, table)
-    handle = partial(raise_stale_alerts, table=table, starting_table=starting_table)
+    start = PublishedTable(spark, f"{table}_start")
+    if not start.version:
+        versions = spark.table(starting_table).selectExpr(*_VERSION, _CHANGE_DAY)
+        start.replace(versions.sortWithinPartitions("change_day"))
+    handle = partial(raise_stale_alerts, table=table)
     return on_each_delivery(spark, feed_folder, progress_folder, handle, [table], every)
 
 
-def raise_stale_alerts(
-    spark: SparkSession, delivery: DataFrame, table: str, starting_table: str
-) -> None:
+def raise_stale_alerts(spark: SparkSession, delivery: DataFrame, table: str) -> None:
     """Compare each due record with the newest change before it, then remember the delivery."""
     alerts, seen = _alert_logs(spark, table)
     with Scratch(spark) as scratch:
@@ -79,7 +82,7 @@ def raise_stale_alerts(
             return
         # Remembered records keep their place in arrival order, so that in a replay they can't
         # make the records before them look stale. Stored rows have none and come first.
-        stored = spark.table(starting_table).selectExpr(*_VERSION, _CHANGE_DAY)
+        stored = PublishedTable(spark, f"{table}_start").read()
         known = narrowed_to(union_batches(stored, seen.read()).where(recent), due.select(KEY))
         timeline = union_batches(known, due.selectExpr("*", "true AS is_new"))
         ranked = with_running(timeline, [KEY], ARRIVAL, F.max, "data_as_of", "newest_seen", scratch)

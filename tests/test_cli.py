@@ -1,9 +1,12 @@
 """The command line, from an export to the marts."""
 
 import json
+import re
 from datetime import date
+from pathlib import Path
 
 from emberlake.cli import main
+from emberlake.queries.registry import all_queries
 from emberlake.sources.feed import write_feed
 from tests.support import feed_of, forget_tables
 
@@ -32,3 +35,8 @@ def test_a_failed_check_ends_with_an_error_code(spark, namespace, tmp_path, caps
 def test_a_query_stores_its_whole_result(spark, sample_dir, tmp_path):
     assert main(["query", "date_spine", sample_dir, "--output", f"{tmp_path}/result"]) == 0
     assert spark.read.parquet(f"{tmp_path}/result").count() == 10_227
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == all_queries().keys()

@@ -7,6 +7,7 @@ import io
 import pytest
 
 from emberlake.functions.cells import NULL_TOKENS
+from emberlake.plans.scans import scan_archive
 from emberlake.queries import inputs
 from emberlake.schema import COLUMNS, HEADER_COLUMNS
 from emberlake.session import settings
@@ -100,3 +101,12 @@ def test_an_export_without_a_header_is_refused(spark, tmp_path):
     (tmp_path / "failed-download.csv").touch()
     with pytest.raises(ValueError, match="header"):
         read_export(spark, str(tmp_path))
+
+
+def test_overlong_archive_records_are_quarantined_with_their_file(spark, namespace, tmp_path):
+    (tmp_path / "archive").mkdir()
+    (tmp_path / "archive" / "old-7.csv").write_text("ID\nkept\ntoo,long\n")
+    rows = scan_archive(spark, f"{tmp_path}/archive", f"{namespace}.old")
+    assert rows_of(rows, "id") == [("kept",)]
+    quarantine = spark.table(f"{namespace}.old_archive_quarantine")
+    assert rows_of(quarantine) == [(7, "old-7.csv", 2, "too,long")]

@@ -85,11 +85,12 @@ def test_counts_survive_a_stop_between_logging_and_publishing(
     (tmp_path / "feed").mkdir()
     stream = start_mart_counts(spark, f"{tmp_path}/feed", counts, f"{tmp_path}/progress", start)
     stream.awaitTermination()
+    IncidentTable(spark, start).replace(incidents_of(spark, {"id": "a", "battalion": "changed"}))
 
     delivery = feed_of(spark, {date(2025, 6, 1): [{"id": "a", "battalion": "B02"}]})
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(PublishedTable, "publish", stop)
-        count_delivery(spark, delivery, counts, start)
+        count_delivery(spark, delivery, counts)
     assert rows_of(spark.table(counts), "battalion", "incident_count") == [("B01", 1)]
-    count_delivery(spark, delivery, counts, start)
+    count_delivery(spark, delivery, counts)
     assert rows_of(spark.table(counts), "battalion", "incident_count") == [("B02", 1)]
