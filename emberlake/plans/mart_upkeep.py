@@ -98,7 +98,7 @@ class MaintainedMarts:
             years = [year for (year,) in own_years.collect()]
             stored = table.read_periods(years).drop("period")
             rows = rows.unionByName(_join_days(stored, days, "left_anti"))
-        table.publish(table.write_draft(by_period(rows, "year")), years, self._notes)
+        table.publish(table.write_draft(by_period(rows, "year", *MART_GROUP)), years, self._notes)
 
 
 def _join_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:

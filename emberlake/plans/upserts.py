@@ -67,7 +67,7 @@ def keep_newest(spark: SparkSession, feed: DataFrame, table: str) -> None:
 def store_by_month(spark: SparkSession, incidents: DataFrame, table: str) -> None:
     """Store the incidents with one `period` per month of their date, and one for undated rows."""
     monthly = PeriodTable(spark, table)
-    monthly.publish(monthly.write_draft(by_period(incidents, "month")))
+    monthly.publish(monthly.write_draft(by_period(incidents, "month", "incident_date", KEY)))
 
 
 @tuned
@@ -92,7 +92,7 @@ def merge_into_months(
         if months:
             stored = monthly.read_periods(months).drop("period")
             rows = merge_batches(stored, batches.due, batches.columns)
-            draft = monthly.write_draft(by_period(rows, "month"))
+            draft = monthly.write_draft(by_period(rows, "month", "incident_date", KEY))
             require_primary_key(draft.rows, [KEY])
             monthly.publish(draft, replaces=months)
 

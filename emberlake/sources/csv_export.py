@@ -19,6 +19,8 @@ LARGEST_UNSPLIT_BYTES = 1024 * 1024 * 1024
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset this is the NUL character, which the reader would then drop from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

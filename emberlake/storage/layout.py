@@ -5,6 +5,7 @@ Parquet Bloom filters let lookups skip them by a column that they are not sorted
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberlake.functions.dates import period_start
 from emberlake.schema import KEY
@@ -38,13 +39,14 @@ def bloom_filters(*columns: str) -> dict[str, str]:
     return {**options, "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
-def by_period(rows: DataFrame, unit: str) -> DataFrame:
+def by_period(rows: DataFrame, unit: str, *order: str) -> DataFrame:
     """Rows with the `period` of their incident date, arranged for a partitioned write.
 
-    Rebalancing gives a thin period one file and splits a crowded one into many.
+    Ranges give a thin period one file, and split a crowded one along `order`. The periods are taken
+    in hashed order, so that no task has to write a whole run of thin ones.
     """
     placed = rows.withColumn("period", period_start("incident_date", unit))
-    return placed.hint("rebalance", "period")
+    return placed.repartitionByRange(F.xxhash64("period"), *order)
 
 
 def spread(rows: DataFrame, path: str, key: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the streaming jobs share: handling the feed one delivery at a time.
 
 A delivery is one micro-batch: all files that landed since the last. Jobs that depend on arrival
-order need each daily batch to land whole, and batches to land in date order.
+order need daily batches to land whole and in date order, and fail if one doesn't.
 
 No job uses a watermark, since corrections arrive for reports of any age. Their state is kept in
 ordinary tables instead. After a failure Spark hands the last delivery over again, so every handler
@@ -9,12 +9,15 @@ is written to take a delivery twice without effect.
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from emberlake.operators.checks import CheckFailed
 from emberlake.session import tuned
 from emberlake.sources.feed import stream_feed
+from emberlake.storage import files
 
 
 @tuned
@@ -25,6 +28,7 @@ def on_each_delivery(
     handle: Callable[[SparkSession, DataFrame], None],
     changed_tables: list[str],
     every: str | None = None,
+    in_order: bool = True,
 ) -> StreamingQuery:
     """Start a stream that calls `handle` with each delivery and the session it belongs to.
 
@@ -32,7 +36,9 @@ def on_each_delivery(
     once it has drained the folder. Either way it resumes from `progress_folder`.
     """
 
-    def handle_delivery(delivery: DataFrame, _number: int) -> None:
+    def handle_delivery(delivery: DataFrame, number: int) -> None:
+        if in_order:
+            _require_order(delivery, number, f"{progress_folder}/newest_batch")
         handle(delivery.sparkSession, delivery)
         # The stream works in a copy of the session, so the original still lists the old files.
         for table in changed_tables:
@@ -42,3 +48,18 @@ def on_each_delivery(
     writer = stream_feed(spark, feed_folder).writeStream.foreachBatch(handle_delivery)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+
+
+def _require_order(delivery: DataFrame, number: int, marks: str) -> None:
+    """Refuse a delivery that reaches back to a batch already handled; it would pass for a replay.
+
+    Each delivery leaves the date of its newest batch in a file named after its number.
+    """
+    spark, handled = delivery.sparkSession, date.min
+    if number:
+        handled = date.fromisoformat(files.read_text(spark, f"{marks}/{number - 1}"))
+    oldest, newest = delivery.selectExpr("min(logical_date)", "max(logical_date)").first()
+    if oldest and oldest <= handled:
+        raise CheckFailed(f"records of {oldest} landed after the batch of {handled} was handled")
+    if not files.exists(spark, f"{marks}/{number}"):
+        files.create_text(spark, f"{marks}/{number}", (newest or handled).isoformat())

@@ -36,7 +36,9 @@ def start_hourly_changes(
     """Keep in `table` the records, distinct ids and late records of each hour of `data_as_of`."""
     PublishedTable(spark, table).create_if_absent(_HOURLY_SCHEMA)
     handle = partial(count_hours, table=table)
-    return on_each_delivery(spark, feed_folder, progress_folder, handle, [table], every)
+    return on_each_delivery(
+        spark, feed_folder, progress_folder, handle, [table], every, in_order=False
+    )
 
 
 def count_hours(spark: SparkSession, delivery: DataFrame, table: str) -> None:

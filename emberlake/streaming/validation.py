@@ -30,7 +30,9 @@ def start_validation(
     """
     changed = [log.name for log in _outputs(spark, table)]
     handle = partial(validate_delivery, table=table)
-    return on_each_delivery(spark, feed_folder, progress_folder, handle, changed, every)
+    return on_each_delivery(
+        spark, feed_folder, progress_folder, handle, changed, every, in_order=False
+    )
 
 
 def validate_delivery(spark: SparkSession, delivery: DataFrame, table: str) -> None:

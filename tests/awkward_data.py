@@ -36,6 +36,10 @@ TEXTS = [
     "café 北門 🚒",
     "x=1|y=2",
     "#hash",
+    "nul\0",
+    '\0"',
+    "﻿mark",
+    "\t\x01\x85 ￿",
     "long " * 1000,
 ]
 NUMBER_TEXTS = ["0", "7", " 7 ", "+7", "-2.5", ".5", "5.", "1e3", "1.5E-2", "0.0000000005", "1e-40"]

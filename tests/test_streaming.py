@@ -5,8 +5,10 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from emberlake.plans.daily_load import load_day
 from emberlake.queries import expected, streams, trial
 from emberlake.sources.feed import batch_folder, write_feed
 from emberlake.storage.incidents import IncidentTable
@@ -65,6 +67,19 @@ def test_a_running_stream_shows_each_delivery_to_readers(spark, namespace, tmp_p
         stream.stop()
 
 
+def test_the_late_part_of_a_batch_stops_the_stream_instead_of_vanishing(spark, namespace, tmp_path):
+    day, folder, table = date(2025, 6, 1), f"{tmp_path}/feed", f"{namespace}.incidents"
+    write_feed(feed_of(spark, {day: [{"id": "a"}]}), folder)
+    start_upsert(spark, folder, table, f"{tmp_path}/progress").awaitTermination()
+    write_feed(feed_of(spark, {day: [{"id": "late"}]}), folder)
+    with pytest.raises(StreamingQueryException, match="landed after"):
+        start_upsert(spark, folder, table, f"{tmp_path}/progress").awaitTermination()
+
+    load_day(spark, folder, table, day)
+    start_upsert(spark, folder, table, f"{tmp_path}/new-progress").awaitTermination()
+    assert rows_of(spark.table(table), "id") == [("a",), ("late",)]
+
+
 def test_deliveries_are_handled_with_adaptive_execution(spark, tmp_path):
     write_feed(feed_of(spark, {date(2025, 6, 1): [{"id": "a"}]}), f"{tmp_path}/feed")
     plans = []
