@@ -49,9 +49,9 @@ def without_null_tokens(cell: str, tokens: Sequence[str] = NULL_TOKENS) -> str:
 def to_number(cell: str) -> str:
     """Decimal digits with optional sign, point and exponent; null if malformed or too large."""
     cast = f"try_cast({cell} AS {NUMBER})"
-    # The decimal cast rejects 0e99 and takes minutes over 1e-99999999, though both are zero.
+    # Most cells are a plain 0. Other zeros, such as 0e99, are more than the decimal cast accepts.
     return (
-        f"CASE WHEN {cell} RLIKE r'{_PLAIN_NUMBER}' THEN {cast} "
+        f"CASE WHEN {cell} = '0' THEN 0 WHEN {cell} RLIKE r'{_PLAIN_NUMBER}' THEN {cast} "
         f"WHEN {cell} RLIKE r'{_SCIENTIFIC_NUMBER}' "
         f"THEN if(abs(try_cast({cell} AS double)) < 1e-12, 0, {cast}) END"
     )

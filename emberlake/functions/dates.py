@@ -13,6 +13,7 @@ from emberlake.functions.cells import as_text
 from emberlake.functions.sql import quoted
 from emberlake.schema import TIME
 
+# How far before its logical date a daily load starts looking for changes.
 LOOKBACK_DAYS = 2
 
 MONDAY, THURSDAY, FRIDAY, SATURDAY = 0, 3, 4, 5

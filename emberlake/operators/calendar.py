@@ -10,6 +10,7 @@ from emberlake.functions.sql import literal, quoted
 from emberlake.operators import checks
 from emberlake.schema import ddl
 
+# The days that the calendar covers unless it is given others.
 FIRST_DAY = date(2000, 1, 1)
 LAST_DAY = date(2027, 12, 31)
 

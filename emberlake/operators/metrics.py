@@ -13,6 +13,7 @@ from emberlake.operators.merge import narrowed_to
 from emberlake.operators.records import KEYS_OF_SHAPE
 from emberlake.schema import KEY
 
+# How many records the source is asked for at a time.
 PAGE_SIZE = 1_000
 
 LEDGER_SCHEMA = (

@@ -51,8 +51,10 @@ def check_records(feed: DataFrame) -> DataFrame:
 def check_batches(feed: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """`check_records` for daily batches, with `is_due` going by each one's `logical_date`."""
     recent = F.col("data_as_of") >= dates.lookback_cutoff("logical_date", lookback_days)
-    is_due = F.expr("fault IS NULL AND data_as_of IS NOT NULL") & recent
-    return check_records(feed).withColumn("is_due", is_due)
+    is_due = F.expr(f"{_FAULT} IS NULL AND data_as_of IS NOT NULL") & recent
+    # Added in one step, because every step copies the whole row.
+    verdicts = {"fault": F.expr(_FAULT), "is_due": is_due}
+    return conform_types(read_fields(feed)).withColumns(verdicts).drop("keys")
 
 
 def due_records(feed: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

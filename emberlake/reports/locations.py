@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from emberlake.functions.dates import day_of
 from emberlake.functions.places import address_key, coordinates
 from emberlake.operators.graphs import connected_components
-from emberlake.operators.groups import salt, with_group_totals
+from emberlake.operators.groups import with_group_totals
 from emberlake.storage.scratch import materialize
 
+_PARTS_PER_DAY = 32
+
 CELL_THOUSANDTHS = 5
 # Cells are numbered column by column. The offsets keep the numbers of all neighbors positive.
 _COLUMN_OFFSET, _ROW_OFFSET, _ROWS = 200_000, 100_000, 200_000
@@ -20,7 +22,8 @@ def repeat_episodes(incidents: DataFrame) -> DataFrame:
     """Bursts of call-outs to one address with no gap over 24 hours and at least two incidents.
 
     Alarms of one day are never more than 24 hours apart, so episodes are found among each
-    address's days. Even the busiest address has only one such row per day.
+    address's days. Even the busiest address has only one such row per day. Calls then learn their
+    episode by a join on address, day and a salt, which splits even one flooded day.
     """
     calls = incidents.select(
         address_key().alias("address_key"),
@@ -28,7 +31,8 @@ def repeat_episodes(incidents: DataFrame) -> DataFrame:
         "alarm_dttm",
         "incident_number",
     ).where("alarm_dttm IS NOT NULL AND address_key != ''")
-    calls = calls.withColumn("part", salt(calls, "incident_number", "alarm_dttm"))
+    part = f"pmod(xxhash64(incident_number, alarm_dttm), {_PARTS_PER_DAY}) AS part"
+    calls = calls.selectExpr("*", part)
 
     days = calls.groupBy("address_key", "day").agg(
         F.expr("min(alarm_dttm) AS first_alarm"),
@@ -64,9 +68,9 @@ def hotspots(incidents: DataFrame, density: Decimal = Decimal("1.5")) -> DataFra
     A cell is dense if it holds at least `density` times the mean of the occupied cells. A hotspot
     is named after its westernmost, then southernmost, cell.
     """
-    step = CELL_THOUSANDTHS
     cell = [
-        F.expr(f"int(floor(floor({axis}, 3) * 1000 / {step})) AS cell_{axis}") for axis in "xy"
+        F.expr(f"int(floor(floor({axis}, 3) * 1000 / {CELL_THOUSANDTHS})) AS cell_{axis}")
+        for axis in "xy"
     ]
     counted = incidents.select(coordinates()).groupBy(*cell)
     cells = materialize(counted.agg(F.expr("count(*) AS incident_count")))

@@ -1,7 +1,7 @@
 """Incident counts over time.
 
-Every report first counts per day or hour, with partial aggregation before the shuffle. The
-windows and calendar joins that follow see at most one row per battalion and day.
+Every report first counts per area and hour, day or month, with partial aggregation before the
+shuffle. The windows and calendar joins that follow see only those counts.
 """
 
 from pyspark.sql import DataFrame, Window
