@@ -92,4 +92,7 @@ def _before(window):
 def _own_rows(sliced: DataFrame, carried: DataFrame, name: str, result: Column) -> DataFrame:
     """Evaluate a window over each slice with the rows carried into it, then drop those."""
     together = sliced.unionByName(carried, allowMissingColumns=True)
+    # Each slice is one file and gets one task. Hashing would pile several into the same.
+    tasks = max(len(sliced.inputFiles()), sliced.sparkSession.sparkContext.defaultParallelism)
+    together = together.repartitionById(tasks, "_slice")
     return together.withColumn(name, result).where("_own").drop("_slice", "_own")

@@ -14,8 +14,7 @@ from emberlake.operators.sequences import with_running
 from emberlake.schema import HEADER_COLUMNS
 from emberlake.storage.scratch import Scratch
 
-LARGEST_UNSPLIT_BYTES = 1024 * 1024 * 1024
-
+_ONE_TASK_BYTES = 128 * 1024 * 1024
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -32,7 +31,7 @@ class _Layout:
 
     paths: list[str]
     header_line: str
-    largest_bytes: int
+    file_sizes: list[int]
 
     @property
     def headers(self) -> list[str]:
@@ -43,7 +42,7 @@ def read_export(
     spark: SparkSession,
     path: str,
     scratch: Scratch | None = None,
-    largest_unsplit_bytes: int = LARGEST_UNSPLIT_BYTES,
+    largest_unsplit_bytes: int | None = None,
 ) -> DataFrame:
     """An export's records as `row_id`, the 66 text columns and the flag `overlong`.
 
@@ -51,10 +50,17 @@ def read_export(
     by their header line and each group is read under its own. Unknown headers are ignored, and
     empty cells and absent columns are null. Without a `row_id` header, rows get ids that rise
     through each file.
+
+    Files are split across tasks, which takes a shuffle, only if one exceeds the given size. By
+    default that is the size at which it would keep the other cores waiting.
     """
     layouts, parts = _layouts(spark, path), []
+    if largest_unsplit_bytes is None:
+        total_bytes = sum(sum(layout.file_sizes) for layout in layouts)
+        fair_share = total_bytes // spark.sparkContext.defaultParallelism
+        largest_unsplit_bytes = max(_ONE_TASK_BYTES, 3 * fair_share)
     for index, layout in enumerate(layouts):
-        if layout.largest_bytes <= largest_unsplit_bytes:
+        if max(layout.file_sizes) <= largest_unsplit_bytes:
             records = _read_whole_files(spark, layout)
         else:
             records = _read_in_slices(spark, layout, scratch)
@@ -88,7 +94,7 @@ def _layouts(spark: SparkSession, path: str) -> list[_Layout]:
     for sizes in groups.values():
         header_line = spark.read.text(min(sizes)).where("value != ''").first().value
         paths = [path] if len(groups) == 1 else list(sizes)
-        layouts.append(_Layout(paths, header_line, max(sizes.values())))
+        layouts.append(_Layout(paths, header_line, list(sizes.values())))
     return layouts
 
 

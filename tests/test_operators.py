@@ -1,6 +1,6 @@
 """The building blocks, against plain Python, on data in which one key dominates."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from emberlake.operators import checks, graphs, groups, metrics, sequences
 from emberlake.session import settings
+from emberlake.storage.layout import by_period
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 SERIES_SCHEMA = "key string, step int, value int"
@@ -61,6 +62,18 @@ def test_group_totals_reach_every_row(spark, series):
     assert rows_of(result, "step", "size", "last") == expected
 
 
+def test_a_single_key_is_still_shared_among_tasks(spark):
+    rows = spark.range(4_000).selectExpr("id", "'hot' AS key", "DATE'2024-07-04' AS incident_date")
+    for result in (
+        groups.with_group_totals(rows, ["key"], {"last": (F.max, "id")}, spread_by="id"),
+        sequences.with_running(rows, ["key"], ["id"], F.sum, "id", "before"),
+        sequences.with_previous(rows, ["key"], ["id"], "incident_date", 2, "recent"),
+        by_period(rows, "month", "id"),
+    ):
+        tasks = Counter(row[-1] for row in result.selectExpr("*", "spark_partition_id()").collect())
+        assert max(tasks.values()) < 1_500, tasks
+
+
 def test_last_per_key_keeps_whole_rows(spark, series):
     result = groups.last_per_key(frame(spark, series, SERIES_SCHEMA), ["key"], ["step"])
     assert_same_rows(rows_of(result), {row[0]: row for row in series}.values())
