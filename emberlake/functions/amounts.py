@@ -11,10 +11,11 @@ def exact_total(*columns: str, empty: int | None = None) -> Column:
     """An aggregate: the sum of all non-null values in the columns, or `empty` if there are none.
 
     Spark makes room for a carry by dropping a decimal place from each sum of two 38-digit numbers.
-    The column sums give up one leading digit per addition instead.
+    So the column sums are added as whole billionths, which they become by losing their point.
     """
-    digits = 39 - len(columns)
-    sums = [f"sum({quoted(name)})" for name in columns]
-    total = " + ".join(f"CAST(coalesce({part}, 0) AS decimal({digits}, 9))" for part in sums)
+    sums = [f"sum(CAST({quoted(name)} AS {NUMBER}))" for name in columns]
+    billionths = (f"CAST(replace(try_cast({part} AS string), '.') AS decimal(38))" for part in sums)
+    total = " + ".join(f"coalesce({part}, 0)" for part in billionths)
     nothing = " AND ".join(f"{part} IS NULL" for part in sums)
-    return F.expr(f"CAST(if({nothing}, {'NULL' if empty is None else empty}, {total}) AS {NUMBER})")
+    text = f"if({nothing}, string({'NULL' if empty is None else empty}), concat({total}, 'e-9'))"
+    return F.expr(f"CAST({text} AS {NUMBER})")

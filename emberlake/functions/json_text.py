@@ -1,61 +1,92 @@
-"""SQL fragments that read JSON text strictly.
+"""SQL fragments that read JSON text strictly and exactly.
 
 Left to itself, `from_json` accepts single quotes and NaN, wraps a lone object in an array and
-ignores whatever follows the first value. A feed that did any of these is damaged.
+ignores whatever follows the first value. A feed that did any of these is damaged. It also passes
+bare fractions through a double, which changes their spelling and may change their digits.
+
+Both are prevented with a *seal*: a hash of the text, which the text therefore can't contain. A
+sealed last element proves that the parser got to the end, and fractions travel as sealed strings.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
 from emberlake.functions.sql import literal, quoted
-from emberlake.schema import COLUMN_TYPES, NUMBER
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_AMOUNTS = [name for name, kind in COLUMN_TYPES.items() if kind == NUMBER]
-_BARE_FRACTION = r"\s*+:\s*+(-?(?:0|[1-9]\d*+)\.\d+?)0*+(?![\deE])"
-
-
-def _keeping_digits(text: str) -> str:
-    """The text with bare fractional amounts quoted. Spark would pass them through a double."""
-    return f"""regexp_replace({text}, r'"({"|".join(_AMOUNTS)})"{_BARE_FRACTION}', '"$1":"$2"')"""
-
-
-def _whole_value(text: str, kind: str) -> str:
-    """An array of one element: the text parsed as `kind`, or null if it is anything else."""
-    # The parser only gets to the closing null if the text is exactly one well-formed value.
-    framed = f"from_json(concat('[', {text}, ',null]'), {literal(f'array<{kind}>')}, {_STRICT})"
-    return (
-        f"transform(array({framed}), "
-        "items -> if(size(items) = 2 AND get(items, 1) IS NULL, get(items, 0), NULL))"
-    )
+# From the end of the last match, over whole strings and integers, up to any other bare number.
+_NEXT_FRACTION = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
 
 
 def object_fields(text: str, names: Sequence[str]) -> str:
     """A generator of one struct per row: the named fields as text, or null for no JSON object.
 
-    Strings give their content and other values their compact JSON. Of a repeated key the last
-    value counts.
+    Strings give their content and other values their compact JSON, with numbers as they were
+    written. Of a repeated key the last value counts.
     """
+    # Numbered, since keys that differ only in case can't be told apart by name.
+    numbered = f"struct<{', '.join(f'f{place}: string' for place in range(len(names)))}>"
+    fields = ", ".join(
+        f"{literal(name)}, {_unsealed(f'record.f{place}')}" for place, name in enumerate(names)
+    )
+
+    def finish(value: str) -> str:
+        rebuilt = f"record -> if(record IS NULL, NULL, named_struct({fields}))"
+        return f"transform(array(CAST({value} AS {numbered})), {rebuilt})[0]"
+
     kind = f"struct<{', '.join(f'{quoted(name)}: string' for name in names)}>"
-    parsed = _whole_value(text, kind)
-    if amounts := ", ".join(f"record.{name}" for name in names if name in _AMOUNTS):
-        # Few records hold a fraction, so only those pay for a second, exact reading.
-        exact = f"{_whole_value(_keeping_digits(text), kind)}[0]"
-        has_fraction = f"contains(concat_ws('', {amounts}), '.')"
-        parsed = f"transform({parsed}, record -> if({has_fraction}, {exact}, record))"
-    return f"explode({parsed})"
+    last = f'{{{json.dumps(names[0])}:"', '"}'
+    return f"explode({_whole_value(text, _with_sealed_fractions(text), kind, last, finish)})"
 
 
 def object_entries(text: str) -> str:
-    """A generator of one map per row: every key and text value, or null for no JSON object.
+    """A generator of one map per row: every key, with null only for JSON null; null for no object.
 
     A repeated key appears in the map as often as in the text.
     """
-    return f"explode({_whole_value(text, 'map<string, string>')})"
+    return f"""explode({_whole_value(text, text, "map<string, string>", ('{"":"', '"}'))})"""
+
+
+def array_length(text: str) -> str:
+    """The number of elements, or null unless the text is an array of objects only."""
+    outline = _whole_value(text, text, "array<struct<id: string>>", ('[{"id":"', '"}]'))
+    only_objects = "page -> if(forall(page, item -> item IS NOT NULL), size(page), NULL)"
+    return f"transform({outline}, {only_objects})[0]"
 
 
 def array_objects(text: str) -> str:
-    """The JSON text of each element, or null unless the text is an array of objects only."""
-    outline = _whole_value(text, "array<struct<id: string>>")
-    only_objects = f"exists({outline}, page -> forall(page, item -> item IS NOT NULL))"
-    exact = f"""if({text} RLIKE r'"{_BARE_FRACTION}', {_keeping_digits(text)}, {text})"""
-    return f"if({only_objects}, from_json({exact}, 'array<string>'), NULL)"
+    """The compact JSON of each element, or null unless the text is an array of objects only."""
+    elements = f"from_json({_with_sealed_fractions(text)}, 'array<string>')"
+    exact = _sealing(text, f"transform({elements}, item -> {_unsealed('item')})")
+    return f"if({array_length(text)} IS NULL, NULL, {exact}[0])"
+
+
+def _sealing(text: str, expression: str) -> str:
+    """An array of one element: the expression, in which `seal` stands for the text's seal."""
+    return f"transform(array(concat('#', xxhash64({text}), '#')), seal -> {expression})"
+
+
+def _with_sealed_fractions(text: str) -> str:
+    return f"""regexp_replace({text}, r'{_NEXT_FRACTION}', concat('$1"', seal, '$2', seal, '"'))"""
+
+
+def _unsealed(value: str) -> str:
+    bare = f"""replace(replace(replace({value}, concat('"', seal)), concat(seal, '"')), seal)"""
+    return f"if(contains({value}, seal), {bare}, {value})"
+
+
+def _whole_value(
+    text: str, prepared: str, kind: str, last: tuple[str, str], finish: Callable[[str], str] = str
+) -> str:
+    """An array of one element: the prepared text parsed as `kind`, or null if it is anything else.
+
+    `last` is a value of that kind, cut where the seal goes.
+    """
+    framed = f"concat('[', {prepared}, {literal(',' + last[0])}, seal, {literal(last[1] + ']')})"
+    items = f"from_json({framed}, {literal(f'array<{kind}>')}, {_STRICT})"
+    is_whole = "size(items) = 2 AND contains(string(get(items, 1)), seal)"
+    first = finish(f"if({is_whole}, get(items, 0), NULL)")
+    return _sealing(text, f"transform(array({items}), items -> {first})[0]")
