@@ -4,11 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the size of a model, and keeps the least-squares solvers fast.
-MAX_LEVELS = 1_000
+_EVERY_LEVEL = 2**31 - 1
 # Below this many decimals a prediction only shows the order in which tasks finished.
 _DECIMALS = 6
 
@@ -30,7 +30,12 @@ def pooled(rows: DataFrame, label: str) -> DataFrame:
 
 
 def fit_and_predict(regression: Estimator, training: DataFrame, scored: DataFrame) -> DataFrame:
-    """Fit on one indicator per common trait and add a `prediction`. Unseen traits add nothing."""
-    indicators = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_LEVELS)
-    model = Pipeline(stages=[indicators, regression]).fit(training)
-    return model.transform(scored).withColumn("prediction", F.bround("prediction", _DECIMALS))
+    """Fit on one indicator per trait, however rare, and add a `prediction`.
+
+    Unseen traits add nothing. A classifier predicts the probability of the label 1.
+    """
+    indicators = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_EVERY_LEVEL)
+    predicted = Pipeline(stages=[indicators, regression]).fit(training).transform(scored)
+    is_classifier = "probability" in predicted.columns
+    prediction = vector_to_array(F.col("probability"))[1] if is_classifier else "prediction"
+    return predicted.withColumn("prediction", F.bround(prediction, _DECIMALS))

@@ -13,23 +13,18 @@ from emberlake.operators.calendar import date_spine, join_calendar
 from emberlake.operators.marts import count_by_day
 from emberlake.storage.scratch import materialize
 
-HISTORY_YEARS = 6
-
 
 def forecast_daily_counts(incidents: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Forecast the given days from the rows before them, beside what actually happened.
 
     A Poisson regression of the city's daily count learns the effects of weekday, month and each
-    holiday, and a level for each of the last years. The newest level is carried forward, and
-    shared among the battalions as the last twelve months were. Pooling the city keeps the effects
-    steady where a single battalion has only a few incidents a day.
+    holiday from all history, each year at its own level, so that thin years count for little. The
+    newest level is carried forward, and shared among the battalions as the last twelve months were.
+    Pooling the city keeps the effects steady where a battalion has only a few incidents a day.
     """
     spark = incidents.sparkSession
     start, eve = literal(first_day), first_day - timedelta(days=1)
-    in_reach = (
-        f"CAST(incident_date AS date) BETWEEN add_months({start}, {-12 * HISTORY_YEARS}) "
-        f"AND {literal(last_day)} AND battalion IS NOT NULL"
-    )
+    in_reach = f"CAST(incident_date AS date) <= {literal(last_day)} AND battalion IS NOT NULL"
     counts = count_by_day(incidents.where(in_reach), areas=["battalion"], key="battalion")
     counts = materialize(counts)
     history = counts.where(f"incident_date < {start}")
@@ -43,9 +38,16 @@ def forecast_daily_counts(incidents: DataFrame, first_day: date, last_day: date)
         city = history.groupBy(F.col("incident_date").alias("date"))
         city = city.agg(F.expr("double(sum(incident_count)) AS label"))
         training = date_spine(spark, earliest, eve).join(city, "date", "left").fillna(0.0)
-        training = materialize(_described(training, eve))
-        regression = GeneralizedLinearRegression(family="poisson", regParam=0.05, tol=1e-3)
-        rates = fit_and_predict(regression, training, _described(future, eve))
+        training = _described(training, eve)
+        # One row per year. A year without incidents has no level, and says nothing of the effects.
+        levels = training.groupBy("years_back").agg(F.expr("ln(avg(label)) AS level")).dropna()
+        levels = F.broadcast(materialize(levels))
+        training = materialize(training.join(levels, "years_back"))
+        regression = GeneralizedLinearRegression(
+            family="poisson", offsetCol="level", regParam=0.05, tol=1e-3
+        )
+        future = _described(future, eve).join(levels, "years_back")
+        rates = fit_and_predict(regression, training, future)
     else:
         rates = future.selectExpr("date", "0D AS prediction")
 
@@ -65,12 +67,11 @@ def forecast_daily_counts(incidents: DataFrame, first_day: date, last_day: date)
 
 
 def _described(days: DataFrame, eve: date) -> DataFrame:
-    """Add each day's traits. Days after `eve` count as part of the year that ends on it."""
-    years_back = f"floor(months_between({literal(eve)}, date) / 12)"
+    """Add each day's year and traits. Days after `eve` count as part of the year that ends on it."""
+    years_back = f"greatest(floor(months_between({literal(eve)}, date) / 12), 0) AS years_back"
     features = {
-        "years_back": F.expr(f"greatest({years_back}, 0)"),
         "weekday": F.weekday("date"),
         "month": F.month("date"),
         "holiday": F.when(is_holiday("date"), F.date_format("date", "MM-dd")),
     }
-    return days.select("*", traits(features))
+    return days.select("*", F.expr(years_back), traits(features))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,8 @@ from emberlake.storage.scratch import Scratch
 
 _HAD_LOSS = "coalesce(estimated_property_loss > 0 OR estimated_contents_loss > 0, false)"
 _MANY_UNITS = 6
+# How strongly the effect of a level is held towards none, in training rows.
+_PRIOR_ROWS = 3
 
 
 def score_loss_risk(incidents: DataFrame, score_from: date) -> DataFrame:
@@ -35,16 +37,18 @@ def score_loss_risk(incidents: DataFrame, score_from: date) -> DataFrame:
 
     with Scratch(incidents.sparkSession) as scratch:
         training = scratch.save(pooled(rows.where(~is_scored), "int(had_loss)"))
-        (loss_share,) = training.selectExpr("sum(label * weight) / sum(weight)").first()
+        totals = training.selectExpr("sum(weight)", "sum(label * weight) / sum(weight)")
+        size, loss_share = totals.first()
         if loss_share is None:
             predicted = scored.where("false").selectExpr("*", "0D AS prediction")
         elif loss_share in (0, 1):
             predicted = scored.withColumn("prediction", F.lit(loss_share))
         else:
-            regression = GeneralizedLinearRegression(
-                family="binomial", weightCol="weight", regParam=0.01, tol=1e-3
-            )
-            predicted = fit_and_predict(regression, training, scored)
+            outcomes = "stack(2, 1D, label * weight, 0D, (1 - label) * weight) AS (label, weight)"
+            examples = training.selectExpr("traits", outcomes).where("weight > 0")
+            ridge = {"regParam": _PRIOR_ROWS / size, "standardization": False}
+            regression = LogisticRegression(weightCol="weight", tol=1e-5, **ridge)
+            predicted = fit_and_predict(regression, examples, scored)
     return predicted.selectExpr(KEY, "had_loss", "prediction AS loss_probability")
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from emberlake.storage.scratch import materialize
 
 _DIGITS = range(10)
-_SEED_PROFILES = 5_000
+_MOST_PASSES = 1_000
 _SEED_TRIALS = 20
+_MEAN = f"array({', '.join(f'avg(profile[{digit}])' for digit in _DIGITS)}) AS mean"
 
 Centres = list[list[float]]
 
@@ -25,18 +26,19 @@ def cluster_neighborhoods(incidents: DataFrame, kinds: int = 4, min_rows: int =
     if not centres:
         return profiles.selectExpr("neighborhood_district", "incident_count", "1 AS cluster_no")
 
-    mean = F.expr(f"array({', '.join(f'avg(profile[{digit}])' for digit in _DIGITS)}) AS mean")
     first_name = F.expr("min(neighborhood_district) AS first_name")
-    while True:
-        assigned = _nearest(profiles, centres)
-        groups = sorted(assigned.groupBy("group").agg(mean, first_name).collect())
+    for _ in range(_MOST_PASSES):
+        assigned = _nearest(profiles, [centres])
+        groups = sorted(assigned.groupBy("group").agg(F.expr(_MEAN), first_name).collect())
         means = [group.mean for group in groups]
         if len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=1e-9):
             break
         while len(means) < len(centres):
             # A group ran empty: it starts anew at the profile that the others serve worst.
-            means.append(_nearest(profiles, means).orderBy(F.desc("distance")).first().profile)
+            means.append(_nearest(profiles, [means]).orderBy(F.desc("distance")).first().profile)
         centres = means
+    else:
+        raise RuntimeError(f"the groups were still moving after {_MOST_PASSES} passes")
 
     by_name = (str(row.group) for row in sorted(groups, key=lambda row: row.first_name))
     number = f"int(array_position(array({', '.join(by_name)}), group)) AS cluster_no"
@@ -52,30 +54,42 @@ def _profiles(incidents: DataFrame) -> DataFrame:
     )
 
 
-def _nearest(profiles: DataFrame, centres: Centres) -> DataFrame:
-    """Add each profile's nearest centre as `group`, with the squared `distance` to it."""
-    choices = []
-    for group, centre in enumerate(centres):
-        distance = " + ".join(f"pow(profile[{digit}] - {centre[digit]!r}D, 2)" for digit in _DIGITS)
-        choices.append(f"struct({distance} AS distance, {group} AS group)")
-    return profiles.selectExpr("*", f"inline(array(array_min(array({', '.join(choices)}))))")
+def _nearest(profiles: DataFrame, trials: list[Centres]) -> DataFrame:
+    """Each profile once per `trial`, with its nearest centre as `group` and the squared `distance`."""
+
+    def array(values: list) -> str:
+        return f"array({', '.join(array(v) if isinstance(v, list) else f'{v!r}D' for v in values)})"
+
+    squares = "zip_with(profile, centre, (own, its) -> (own - its) * (own - its))"
+    distance = f"aggregate({squares}, 0D, (total, square) -> total + square)"
+    choices = f"transform(centres, (centre, at) -> struct({distance} AS distance, at AS group))"
+    tried = profiles.selectExpr("*", f"posexplode({array(trials)}) AS (trial, centres)")
+    return tried.selectExpr("* EXCEPT (centres)", f"inline(array(array_min({choices})))")
 
 
 def _seed_centres(profiles: DataFrame, kinds: int) -> Centres:
-    """The means around the best of several k-means++ draws from a bounded sample of profiles."""
-    shuffled = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"), "profile")
-    sample = np.array([profile for (profile,) in shuffled.take(_SEED_PROFILES)])
-    if not len(sample):
-        return []
-    random = np.random.default_rng(0)
-    trials = []
-    for _ in range(_SEED_TRIALS):
-        distances, gaps = [], np.ones(len(sample))
-        for _ in range(min(kinds, len(sample))):
-            drawn = random.choice(sample, p=gaps / gaps.sum())
-            distances.append(((sample - drawn) ** 2).sum(axis=1))
-            gaps = np.min(distances, axis=0)
-        labels = np.argmin(distances, axis=0)
-        means = np.array([sample[labels == group].mean(axis=0) for group in range(len(distances))])
-        trials.append((((sample - means[labels]) ** 2).sum(), means.tolist()))
-    return min(trials)[1]
+    """The means around the best of several k-means++ draws from all profiles.
+
+    All trials draw their next centre in one aggregation: the profile that wins a race in which
+    each runs as fast as it is far from the trial's centres so far.
+    """
+    luck = "-ln((pmod(xxhash64(neighborhood_district, trial, {}), 1000003) + 0.5) / 1000003)"
+    trial_numbers = f"explode(sequence(0, {_SEED_TRIALS - 1})) AS trial"
+    runners = profiles.selectExpr("*", trial_numbers, "1D AS distance")
+    trials: list[Centres] = [[] for _ in range(_SEED_TRIALS)]
+    for drawn in range(kinds):
+        winner = F.expr(f"min_by(profile, struct({luck.format(drawn)} / distance, profile))")
+        for trial, profile in runners.where("distance > 0").groupBy("trial").agg(winner).collect():
+            trials[trial].append(profile)
+        if not trials[0]:
+            return []
+        runners = _nearest(profiles, trials)
+
+    variance = " + ".join(f"var_pop(profile[{digit}])" for digit in _DIGITS)
+    groups = runners.groupBy("trial", "group").agg(
+        F.expr(_MEAN), F.expr(f"count(*) * ({variance}) AS spread")
+    )
+    outcomes = groups.groupBy("trial").agg(
+        F.expr("round(sum(spread), 9) AS spread"), F.expr("sort_array(collect_list(mean)) AS means")
+    )
+    return outcomes.orderBy("spread", "trial").first().means

@@ -24,8 +24,8 @@ def score_response_times(incidents: DataFrame, score_from: date) -> DataFrame:
     """Learn from the alarms before `score_from`, and give later ones their `predicted_seconds`.
 
     Place, hour, situation and property each scale the response by a factor. A ridge regression on
-    its logarithm finds the factors in one pass, and predicts the typical rather than the mean
-    time. Responses of zero or over an hour are recording errors and are left out.
+    its logarithm finds the factors, and predicts the typical rather than the mean time.
+    Responses of zero or over an hour are recording errors and are left out.
     """
     features = {
         "battalion": F.col("battalion"),
@@ -48,7 +48,7 @@ def score_response_times(incidents: DataFrame, score_from: date) -> DataFrame:
             predicted = scored.where("false").selectExpr("*", "0D AS prediction")
         else:
             ridge = {"regParam": _PRIOR_ROWS / size, "standardization": False}
-            regression = LinearRegression(solver="normal", weightCol="weight", **ridge)
+            regression = LinearRegression(solver="l-bfgs", weightCol="weight", tol=1e-5, **ridge)
             predicted = fit_and_predict(regression, training, scored)
     seconds = f"least(greatest(exp(prediction), 1), {LONGEST_SECONDS}) AS predicted_seconds"
     return predicted.selectExpr(KEY, "response_seconds", seconds)

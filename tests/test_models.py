@@ -158,3 +158,38 @@ def test_equal_profiles_share_a_cluster(spark):
     )
     clusters = cluster_neighborhoods(incidents_of(spark, *rows), min_rows=1)
     assert rows_of(clusters) == [("A", 1, 1), ("B", 1, 2), ("C", 1, 1)]
+
+
+def test_each_of_thousands_of_levels_is_learnt(spark):
+    """Places with odd numbers are slow and have losses. Each has six earlier rows and a later one."""
+    rows = spark.range(5_000 * 7).selectExpr(
+        "string(id) AS id",
+        "string(id % 5000) AS neighborhood_district",
+        "make_timestamp_ntz(if(id < 5000, 2024, 2023), 5, 1, 0, 0, 0) AS alarm_dttm",
+        "alarm_dttm + make_dt_interval(0, 0, 2 + 6 * (id % 2)) AS arrival_dttm",
+        "id % 2 AS estimated_property_loss",
+    )
+    rows = incidents_of(spark).unionByName(rows, allowMissingColumns=True)
+    for score in (score_response_times, score_loss_risk):
+        predicted = {int(key): value for key, _, value in score(rows, HOLDOUT).collect()}
+        even, odd = ([predicted[key] for key in range(first, 5_000, 2)] for first in (0, 1))
+        assert max(even) < min(odd)
+
+
+def test_the_forecast_learns_from_years_long_past(spark):
+    recent = [datetime(2024, 1, 1) + timedelta(days) for days in range(366)]
+    mondays = [datetime(2001, 1, 1) + timedelta(weeks=weeks) for weeks in range(52)] * 20
+    rows = incidents_of(spark, *({"incident_date": day, "battalion": "B01"} for day in recent + mondays))
+    sunday, monday = rows_of(forecast_daily_counts(rows, date(2025, 1, 5), date(2025, 1, 6)))
+    assert monday[-1] > 3 * sunday[-1]
+
+
+def test_three_lone_kinds_are_found_among_many_thousand_profiles(spark):
+    """Every neighborhood but three has a slightly different mix around the digit 1."""
+    extras = "flatten(transform(sequence(0, 6), d -> array_repeat(d, int(id >> 2 * d & 3))))"
+    digits = f"if(id < 3, array_repeat(int(7 + id), 10), concat(array_repeat(1, 400), {extras}))"
+    rows = spark.range(6_000).selectExpr(
+        "string(id) AS neighborhood_district", f"explode({digits}) AS digit"
+    )
+    clusters = cluster_neighborhoods(rows.selectExpr("*", "string(digit) AS primary_situation"))
+    assert rows_of(clusters.groupBy("cluster_no").count(), "count") == [(1,), (1,), (1,), (5_997,)]
