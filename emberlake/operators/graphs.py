@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.operators.groups import with_group_totals
+from emberlake.operators.groups import grid_join, with_group_totals
 from emberlake.storage.scratch import Scratch
 
 _LINKS_PER_TASK = 1_000_000
@@ -75,14 +75,21 @@ def _large_star(links: DataFrame) -> DataFrame:
     return around.where("neighbor > node").selectExpr("neighbor AS node", "smallest AS parent")
 
 
-def _contracted(links: DataFrame) -> DataFrame:
-    """Replace each task's links by stars that connect the same nodes."""
+def _contracted(links: DataFrame, most_links: int = 4 * _LINKS_PER_TASK) -> DataFrame:
+    """Replace each task's links, so many at a time, by stars that connect the same nodes."""
 
-    # Nested, so that it travels with the job and executors need not import this package.
+    # Nested, so that they travel with the job and executors need not import this package.
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= most_links:
+                yield stars(held)
+                held = []
+        if held:
+            yield stars(held)
+
+    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = pa.chunked_array([batch.column(side) for side in (0, 1) for batch in batches])
         nodes = pc.unique(ends).sort()
         left, right = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
@@ -94,7 +101,7 @@ def _contracted(links: DataFrame) -> DataFrame:
             apart = root[left] != root[right]
             left, right = root[left][apart], root[right][apart]
         moved = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch([nodes.take(moved), nodes.take(root[moved])], ["node", "parent"])
+        return pa.record_batch([nodes.take(moved), nodes.take(root[moved])], ["node", "parent"])
 
     return links.mapInArrow(contract, links.schema)
 
@@ -108,7 +115,8 @@ def fewest_hops(first_steps: DataFrame, onward_steps: DataFrame) -> DataFrame:
     A breadth-first search with a growing stride. Beside the paths, each pass keeps the onward jumps
     of exactly one stride, and extends the newest paths by those. Two jumps in a row double the
     stride, which takes a long chain in few passes. Where a hub would make them multiply, the stride
-    stays as it is. Cycles end the search by themselves, as they add no shorter path.
+    stays as it is, and the paths through it are made by many tasks. Cycles end the search by
+    themselves, as they add no shorter path.
     """
     scope = [name for name in first_steps.columns if name not in ("source", "target")]
     paths = first_steps.selectExpr("*", "false AS is_jump", "1 AS hops")
@@ -122,14 +130,14 @@ def fewest_hops(first_steps: DataFrame, onward_steps: DataFrame) -> DataFrame:
         single, double = _count_jumps(jumps, scope)
         jump_budget = jump_budget or _JUMP_GROWTH * single
         doubling = double <= jump_budget
-        extended = walks.where(f"if(is_jump, {doubling}, hops > {reach - stride})").join(
-            jumps.selectExpr(*scope, "source AS target", "target AS beyond"), [*scope, "target"]
-        )
-        longer = extended.selectExpr(
-            *scope, "source", "beyond AS target", "is_jump", f"hops + {stride} AS hops"
-        )
+        newest = walks.where(f"if(is_jump, {doubling}, hops > {reach - stride})")
+        onward = jumps.selectExpr(*scope, "source AS target", "target AS beyond")
         kept = walks.where("NOT is_jump") if doubling else walks
-        walks = passes.advance(_shortest(kept.unionByName(longer), scope))
+        with Scratch(walks.sparkSession) as scratch:
+            longer = grid_join(newest, onward, [*scope, "target"], scratch).selectExpr(
+                *scope, "source", "beyond AS target", "is_jump", f"hops + {stride} AS hops"
+            )
+            walks = passes.advance(_shortest(kept.unionByName(longer), scope))
         reach += stride
         stride *= 2 if doubling else 1
     return walks.where("NOT is_jump").drop("is_jump")
@@ -148,3 +156,36 @@ def _count_jumps(jumps: DataFrame, scope: list[str]) -> tuple[float, float]:
     )
     single, double = degrees.selectExpr("sum(outgoing)", "sum(incoming * outgoing)").first()
     return single or 0, double or 0
+
+
+def longest_paths(steps: DataFrame) -> DataFrame:
+    """The greatest `length` of a path to each `target`, in a graph without cycles.
+
+    `steps` has `source`, `target`, `length` and any further columns; a path stays within one value
+    of those. Paths begin with a step whose source is null, and every node needs one.
+
+    Each pass bypasses the nodes that have at most one parent, so the steps never multiply, and
+    chains, trees and nested diamonds take a logarithmic number of passes.
+    """
+    scope = [name for name in steps.columns if name not in ("source", "target", "length")]
+
+    def longest(ways: DataFrame) -> DataFrame:
+        return ways.groupBy(*scope, "source", "target").agg(F.expr("max(length) AS length"))
+
+    passes = _Passes()
+    steps = passes.advance(longest(steps))
+    while not (onward := steps.where("source IS NOT NULL")).isEmpty():
+        nodes = steps.groupBy(*scope, "target").agg(
+            F.expr("count(source) AS parents"),
+            F.expr("max(if(source IS NULL, length, NULL)) AS from_start"),
+            F.expr("max(struct(source, length)) AS parent"),
+        )
+        bypass = """inline(if(parents > 1, array(struct(source, length)), array(
+            struct(NULL AS source, from_start + length AS length),
+            struct(parent.source AS source, parent.length + length AS length))))"""
+        with Scratch(steps.sparkSession) as scratch:
+            nodes = scratch.save(nodes.withColumnRenamed("target", "source"))
+            moved = grid_join(onward, nodes, [*scope, "source"], scratch)
+            moved = moved.selectExpr(*scope, "target", bypass)
+            steps = passes.advance(longest(steps.where("source IS NULL").unionByName(moved)))
+    return steps.drop("source")

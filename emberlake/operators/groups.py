@@ -6,19 +6,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.sql import quoted
+from emberlake.storage.scratch import Scratch
 
 # An aggregate that can be applied again to its own partial results: min, max or sum.
 Mergeable = Callable[[Column | str], Column]
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
+_GRID_BLOCK_ROWS = 64
+_JOINED_ROWS_PER_TASK = 2_000_000
 
 
-def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Measure whether the rows take at most `limit` bytes. Runs one aggregation over them."""
+def measured_bytes(rows: DataFrame) -> int:
+    """About how much memory the rows take when broadcast. Runs one aggregation over them."""
     text = ", ".join(f"CAST({quoted(name)} AS string)" for name in rows.columns)
     size = rows.selectExpr(f"sum(octet_length(concat_ws(',', {text})) + {_ROW_OVERHEAD_BYTES})")
-    return (size.first()[0] or 0) <= limit
+    return size.first()[0] or 0
+
+
+def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Measure whether the rows take at most `limit` bytes."""
+    return measured_bytes(rows) <= limit
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -61,3 +69,39 @@ def with_group_totals(
     group = Window.partitionBy(*keys)
     whole = {name: merge(name).over(group) for name, (merge, _) in totals.items()}
     return salted.join(parts.withColumns(whole), [*keys, "_salt"]).drop("_salt")
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
+    """An inner join that shares out what it makes, though a key may have many rows on both sides.
+
+    Spark's own skew handling goes by the bytes that a task reads, not by the rows that it makes.
+    Here the two sides of a crowded key are cut into blocks, and each pair of blocks is joined by
+    itself. Both sides are read twice, and may have only the keys in common.
+    """
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    counts = sides.groupBy(*keys).agg(
+        F.expr("double(count_if(is_left)) AS lefts"), F.expr("count_if(NOT is_left) AS rights")
+    )
+    counts = scratch.save(counts)
+    is_crowded = f"greatest(lefts, rights) > {_GRID_BLOCK_ROWS}"
+    rows, crowded = counts.selectExpr("sum((lefts + 1) * (rights + 1))", f"any({is_crowded})").first()
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, int(rows or 0) // _JOINED_ROWS_PER_TASK)
+    if not crowded:
+        return left.join(right, list(keys))
+
+    blocks = (
+        f"least(ceil({side}s / {_GRID_BLOCK_ROWS}), {4 * tasks}) AS _{side}"
+        for side in ("left", "right")
+    )
+    grids = broadcast_if_small(counts.where(is_crowded).selectExpr(*keys, *blocks))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = side.join(grids, list(keys), "left").fillna(1, [own, other]).where(f"{other} > 0")
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*map(quoted, side.columns)), own))
+        copied = placed.withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+        return copied.repartition(tasks, *keys, "_left", "_right")
+
+    tiles = [*keys, "_left", "_right"]
+    joined = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), tiles)
+    return joined.drop("_left", "_right")

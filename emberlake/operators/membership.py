@@ -8,7 +8,7 @@ import math
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.sql import quoted
@@ -16,6 +16,8 @@ from emberlake.functions.sql import quoted
 BITS_PER_KEY = 12
 _SHARD_BITS = 32_768
 _PROBES = 8
+# A broadcast filter has at most this many cells of 64 bits, whatever it summarizes.
+_BROADCAST_CELLS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -60,3 +62,21 @@ def _placement(key: str, shard_count: int) -> list[str]:
 
 def _positions() -> list[str]:
     return [f"pmod(xxhash64(key_hash, {probe}), {_SHARD_BITS})" for probe in range(_PROBES)]
+
+
+def maybe_among(rows: DataFrame, wanted: DataFrame, hashed: Column) -> DataFrame:
+    """The rows whose 64-bit hash may occur in `wanted`. No match is lost, and no row is shuffled.
+
+    A filter of fixed size is broadcast. It lets about 1% of the other rows pass at ten million
+    wanted hashes, and more beyond that.
+    """
+    first, second, third = (F.expr(f"shiftleft(1L, int(_hash >> {at} & 63))") for at in (40, 46, 52))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+
+    def placed(frame: DataFrame) -> DataFrame:
+        cell = F.pmod("_hash", F.lit(_BROADCAST_CELLS))
+        return frame.withColumn("_hash", hashed).withColumn("_cell", cell)
+
+    cells = placed(wanted).groupBy("_cell").agg(F.bit_or(bits).alias("_bits"))
+    probed = placed(rows).join(F.broadcast(cells), "_cell")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_hash", "_cell", "_bits")

@@ -39,3 +39,9 @@ def skipped_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each skipped model or test, the failures that blocked it in that run."""
     results = read_table(spark, data_dir, "run_results")
     return runs.skipped_root_causes(results, read_table(spark, data_dir, "model_edges"))
+
+
+def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest chain of dependent steps up to and through each result, and in its whole run."""
+    results = read_table(spark, data_dir, "run_results")
+    return runs.critical_paths(results, read_table(spark, data_dir, "model_edges"))

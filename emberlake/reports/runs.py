@@ -7,10 +7,10 @@ of their run, then by its id.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.operators.graphs import fewest_hops
-from emberlake.operators.groups import broadcast_if_small
+from emberlake.operators.graphs import fewest_hops, longest_paths
+from emberlake.operators.groups import grid_join, with_group_totals
 from emberlake.operators.sequences import with_previous, with_running
-from emberlake.storage.scratch import Scratch
+from emberlake.storage.scratch import Scratch, materialize
 
 _FAILED = "status IN ('error', 'fail')"
 # Spark orders NaN above infinity, so this rules out both.
@@ -103,13 +103,49 @@ def skipped_root_causes(results: DataFrame, edges: DataFrame) -> DataFrame:
     blockers = results.where(f"status = 'skipped' OR {_FAILED}")
     blockers = blockers.selectExpr("run_id", "node_name AS depends_on", f"{_FAILED} AS failed")
     with Scratch(results.sparkSession) as scratch:
-        lineage = scratch.save(edges.select("node_name", "depends_on").distinct())
+        steps = _with_parents(skipped, blockers.distinct(), edges, scratch)
         steps = scratch.save(
-            skipped.join(broadcast_if_small(lineage), "node_name")
-            .join(blockers.distinct(), ["run_id", "depends_on"])
-            .selectExpr("run_id", "depends_on AS source", "node_name AS target", "failed")
+            steps.selectExpr("run_id", "depends_on AS source", "node_name AS target", "failed")
         )
         from_failed, from_skipped = steps.where("failed"), steps.where("NOT failed")
         paths = fewest_hops(from_failed.drop("failed"), from_skipped.drop("failed"))
     causes = paths.selectExpr("run_id", "target AS node_name", "source AS root_cause", "hops")
     return skipped.join(causes, ["run_id", "node_name"], "left")
+
+
+def critical_paths(results: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each timed result, the longest chain of dependent results up to it, through it and in all.
+
+    A result follows those of its run that it depends on and that started strictly earlier, so
+    cycles in the lineage do no harm. Only where `through_seconds` equals `critical_seconds` would a
+    speed-up shorten the run.
+    """
+    timed = results.where(f"started_at IS NOT NULL AND {_TIMED}")
+    timed = timed.selectExpr("run_id", "node_name", "started_at", "duration_seconds AS seconds")
+    with Scratch(results.sparkSession) as scratch:
+        timed = scratch.save(timed.distinct())
+        parents = timed.toDF("run_id", "depends_on", "parent_started_at", "parent_seconds")
+        follows = _with_parents(timed, parents, edges, scratch).where("parent_started_at < started_at")
+        # One search does both: the time up to and including a result, and the time after it.
+        columns = "AS (upstream, source, target, length)"
+        starts = f"stack(2, true, NULL, node_name, seconds, false, NULL, node_name, 0D) {columns}"
+        onward = (
+            "stack(2, true, depends_on, node_name, seconds, false, node_name, depends_on, seconds)"
+        )
+        steps = follows.selectExpr("run_id", f"{onward} {columns}")
+        lengths = longest_paths(steps.union(timed.selectExpr("run_id", starts)))
+    chains = lengths.groupBy("run_id", F.expr("target AS node_name")).agg(
+        F.expr("max(if(upstream, length, NULL)) AS upstream_seconds"),
+        F.expr("sum(length) AS through_seconds"),
+    )
+    longest = {"critical_seconds": (F.max, "through_seconds")}
+    return with_group_totals(materialize(chains), ["run_id"], longest, spread_by="node_name")
+
+
+def _with_parents(
+    results: DataFrame, parents: DataFrame, edges: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Pair results, by `node_name`, with the parents of the same run that they `depends_on`."""
+    lineage = scratch.save(edges.select("node_name", "depends_on").distinct())
+    wanted = scratch.save(grid_join(results, lineage, ["node_name"], scratch))
+    return grid_join(wanted, parents, ["run_id", "depends_on"], scratch)

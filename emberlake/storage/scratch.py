@@ -4,7 +4,6 @@ A result that is used more than once is written there as Parquet. That cuts its
 any executor, and lets each later reader prune columns and see the true size.
 """
 
-import tempfile
 import uuid
 from typing import Self
 
@@ -14,15 +13,12 @@ from emberlake.storage.files import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="emberlake-"))
-    return context.getCheckpointDir()
+    """The folder named by `spark.checkpoint.dir` or, if that is unset, one in the warehouse.
+
+    All executors must reach the warehouse folder anyway, so neither is local to a machine.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/emberlake-checkpoints"
 
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
