@@ -55,6 +55,12 @@ def address_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.resolve_addresses(_incidents(spark, data_dir))
 
 
+def callout_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The building of each hand-logged call-out, despite typing errors, with its incidents."""
+    callouts = read_table(spark, data_dir, "callout_log")
+    return addresses.match_callouts(callouts, _incidents(spark, data_dir))
+
+
 def approx_distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct incidents and addresses at three grains, from stored monthly sketches."""
     table = PublishedTable(spark, Trial(spark, data_dir).table("monthly_sketches"))

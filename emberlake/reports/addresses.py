@@ -1,91 +1,104 @@
 """Resolving differently written addresses to one building.
 
-Case, accents, punctuation and spacing are ignored, and street types and compass points are spelled
-out. What follows the street, such as a flat or a gate, is a note on the same building. The streets
-of a crossing match in either order. Merely similar names are never merged: house numbers and street
-names that differ by one character are usually different places.
-
-Every address gets its canonical name by itself, so no pairs of addresses are ever compared.
+Every address gets its canonical name by itself, and misspelt street names meet the right ones by
+equal keys, so no pairs of addresses are ever compared.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.functions.addresses import COMPASS_POINTS, STREET_TYPES, place
 from emberlake.functions.sql import literals
-from emberlake.operators.groups import with_group_totals
-from emberlake.storage.scratch import materialize
-
-# Street types with their usual abbreviations.
-STREET_TYPES = {
-    "ALLEY": ("ALY",),
-    "AVENUE": ("AV", "AVE"),
-    "BOULEVARD": ("BL", "BLVD"),
-    "CIRCLE": ("CIR",),
-    "CONCOURSE": ("CONC",),
-    "COURT": ("CT",),
-    "DRIVE": ("DR",),
-    "HIGHWAY": ("HWY",),
-    "LANE": ("LN",),
-    "PLACE": ("PL",),
-    "PLAZA": ("PLZ",),
-    "ROAD": ("RD",),
-    "SQUARE": ("SQ",),
-    "STREET": ("ST", "STR"),
-    "TERRACE": ("TER", "TERR"),
-    "WAY": ("WY",),
-}
-COMPASS_POINTS = {"N": "NORTH", "E": "EAST", "S": "SOUTH", "W": "WEST"}
-
-_ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜ"
-_UNACCENTED = "AAAAAACEEEEIIIINOOOOOUUUU"
-# From the first letter or digit up to a comma, bracket, quote or line break that starts a note.
-_BEFORE_NOTE = r'([\p{L}\d][^,;(#"\\\r\n]*+)'
-# A slash between digits is part of a house number, as in "12 1/2".
-_CROSSING = r"(?<!\d)/|/(?!\d)|&|@"
-_WORD = r"([\p{L}\d]++)"
-_HOUSE_NUMBER = r"^\d+[A-Z]?$"
+from emberlake.operators.groups import grid_join, with_group_totals
+from emberlake.storage.scratch import Scratch, materialize
+
+# Shorter names that differ by a letter, such as Elm and Elms, are usually different streets.
+_NAME_WORDS = (
+    r"array_except(regexp_extract_all(place, r'\b([A-Z]{4,40})\b'), "
+    f"array({literals([*STREET_TYPES, *COMPASS_POINTS.values()])}))"
+)
+_SHORTEST_CORRECTED = 5
+# Without its building being known, a name is taken for a slip of one this many times as widespread.
+_WIDER = 3
 
 
 def resolve_addresses(incidents: DataFrame) -> DataFrame:
     """One row per written `address`, with its `place` and the counts of both.
 
     `place` is null for an address that names none. `spellings` and `place_incidents` count the
-    written addresses and the incidents of the whole place.
+    written addresses and the incidents of the whole place. Merely similar names are never merged.
     """
-    written = incidents.where("address IS NOT NULL").groupBy("address")
-    written = written.agg(F.expr("count(*) AS incident_count"))
-    resolved = materialize(written.selectExpr("*", f"{_place('address')} AS place"))
+    resolved = materialize(_written(incidents).withColumnRenamed("rows", "incident_count"))
     totals = {"spellings": (F.sum, F.lit(1)), "place_incidents": (F.sum, "incident_count")}
     return with_group_totals(resolved, ["place"], totals, spread_by="address").selectExpr(
         "address", "nullif(place, '') AS place", "incident_count", "spellings", "place_incidents"
     )
 
 
-def _place(address: str) -> str:
-    """SQL for the canonical name of the building or crossing at an address; empty if none."""
-    folded = f"translate(upper({address}), '{_ACCENTED}', '{_UNACCENTED}')"
-    plain = rf"regexp_replace({folded}, r'[\p{{M}}\x27’]', '')"
-    streets = f"split(regexp_extract({plain}, r'{_BEFORE_NOTE}'), r'{_CROSSING}')"
-    word_lists = f"transform({streets}, street -> regexp_extract_all(street, r'{_WORD}'))"
-    names = f"transform({word_lists}, words -> {_street_name('words')})"
-    return f"array_join(array_sort(array_remove({names}, '')), ' & ')"
-
-
-def _street_name(words: str) -> str:
-    """SQL for a street's words, spelled out, up to where the street's name ends."""
-    types = {form: name for name, forms in STREET_TYPES.items() for form in (name, *forms)}
-    # A type needs a name before it: "1 St Mary St" lies on St Mary Street.
-    name_starts = f"if({words}[0] RLIKE r'{_HOUSE_NUMBER}' AND size({words}) > 2, 1, 0)"
-    marked_type = f"if(place > {name_starts}, {_lookup(types, 'word')} || '|', NULL)"
-    spelled = f"coalesce({marked_type}, {_lookup(COMPASS_POINTS, 'word')}, word)"
-    marked = f"array_join(transform({words}, (word, place) -> {spelled}), ' ')"
-    # The name ends with its first run of types, as in "Park Plaza Drive", or a last compass point.
-    ending = rf"\|(?: \w+\|)*(?: (?:{'|'.join(COMPASS_POINTS.values())})$)?"
-    return f"replace(regexp_extract({marked}, r'^([^|]*+(?:{ending})?)'), '|', '')"
-
-
-def _lookup(mapping: Mapping[str, str], key: str) -> str:
-    table = f"map_from_arrays(array({literals(mapping)}), array({literals(mapping.values())}))"
-    return f"try_element_at({table}, {key})"
+def match_callouts(callouts: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Each hand-logged call-out's `place`, with its `place_callouts` and `place_incidents`.
+
+    A street name with one letter dropped, added, replaced or swapped is `corrected`. The names in
+    the incidents' addresses are trusted as they are, and numbers, street types and directions are
+    never changed. A call-out whose address names no place has nulls.
+    """
+    with Scratch(callouts.sparkSession) as scratch:
+        typed = scratch.save(_written(callouts))
+        both = typed.selectExpr("place", "rows AS callouts", "0L AS incidents").union(
+            _written(incidents).selectExpr("place", "0L", "rows")
+        )
+        places = scratch.save(_summed(both.where("place != ''").groupBy("place")))
+        meant = places.join(_corrections(places, scratch), "place", "left")
+        meant = scratch.save(meant.withColumn("meant", F.coalesce("meant", "place")))
+        totals = _summed(meant.groupBy("meant")).toDF("meant", "place_callouts", "place_incidents")
+        described = scratch.save(meant.select("place", "meant").join(totals, "meant"))
+        by_address = scratch.save(grid_join(typed, described, ["place"], scratch))
+        matched = grid_join(callouts.select("callout_id", "address"), by_address, ["address"], scratch)
+        counts = totals.columns[1:]
+        shown = matched.selectExpr("callout_id", "meant place", "meant != place corrected", *counts)
+        return callouts.select("callout_id").join(materialize(shown), "callout_id", "left")
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    """Each distinct `address` with its number of `rows` and its `place`."""
+    written = rows.where("address IS NOT NULL").groupBy("address").agg(F.expr("count(*) AS rows"))
+    return written.selectExpr("*", f"explode(array({place('address')})) AS place")
+
+
+def _summed(groups) -> DataFrame:
+    return groups.agg(F.expr("sum(callouts) AS callouts"), F.expr("sum(incidents) AS incidents"))
+
+
+def _corrections(places: DataFrame, scratch: Scratch) -> DataFrame:
+    """`place, meant` for each misspelt place: the best attested one that is one slip away."""
+    uses = places.selectExpr("place", "incidents", f"explode({_NAME_WORDS}) AS word")
+    names = uses.groupBy("word").agg(F.expr("count(*) AS spread"), F.expr("any(incidents > 0) known"))
+    slips = scratch.save(_slips(scratch.save(names)))
+    respelt = "trim(replace(' ' || place || ' ', ' ' || word || ' ', ' ' || name || ' '))"
+    in_order = f"array_join(array_sort(split({respelt}, ' & ')), ' & ') AS meant"
+    options = grid_join(uses.drop("incidents"), slips, ["word"], scratch).selectExpr("*", in_order)
+    attested = places.selectExpr("place AS meant", "callouts + incidents AS rows")
+    likely = options.join(attested, "meant", "left").where("rows IS NOT NULL OR is_far_wider")
+    return likely.groupBy("place").agg(F.expr("max(struct(rows, name_spread, meant)).meant meant"))
+
+
+def _slips(names: DataFrame) -> DataFrame:
+    """Each unknown `word` with every better attested `name` that is one slip away.
+
+    Two such words are equal after dropping at most one letter from each. Only a word's length times
+    the alphabet can share such a key, so the join's groups are bounded.
+    """
+    shortened = "at -> concat(left(word, at), substr(word, at + 2))"
+    keys = f"explode(array_distinct(transform(sequence(0, length(word)), {shortened}))) AS key"
+    keyed = names.selectExpr("*", keys)
+    right = keyed.where(f"length(word) >= {_SHORTEST_CORRECTED}")
+    right = right.selectExpr("key", "word AS name", "spread AS name_spread", "known AS name_known")
+    swapped = "at -> overlay(word PLACING reverse(substr(word, at, 2)) FROM at) = name"
+    return (
+        keyed.where("NOT known")
+        .join(right, "key")
+        .where("name_spread + int(name_known) > spread")
+        .where(f"levenshtein(word, name) = 1 OR exists(sequence(1, length(word) - 1), {swapped})")
+        .selectExpr("word", "name", "name_spread", f"name_spread >= {_WIDER} * spread is_far_wider")
+        .distinct()
+    )

@@ -110,3 +110,4 @@ RUN_RESULT_SCHEMA = (
     "row_count bigint, failures bigint, error_text string"
 )
 MODEL_EDGE_SCHEMA = "node_name string, depends_on string, captured_at timestamp_ntz"
+CALLOUT_SCHEMA = "callout_id bigint, alarm_dttm timestamp_ntz, address string, point string"

@@ -13,6 +13,7 @@ TABLE_SCHEMAS = {
     "backfill_pages": schema.PAGE_SCHEMA,
     "run_results": schema.RUN_RESULT_SCHEMA,
     "model_edges": schema.MODEL_EDGE_SCHEMA,
+    "callout_log": schema.CALLOUT_SCHEMA,
 }
 _ROW_IDS = {
     "incidents": "id",

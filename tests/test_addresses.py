@@ -1,10 +1,10 @@
 """Resolving written addresses to buildings. The addresses here are made up for the test."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
-from emberlake.queries.incidents import address_matching
-from emberlake.reports.addresses import resolve_addresses
+from emberlake.queries.incidents import address_matching, callout_buildings
+from emberlake.reports.addresses import match_callouts, resolve_addresses
 from tests.support import frame, read_rows, rows_of
 
 SPELLINGS = {
@@ -12,6 +12,12 @@ SPELLINGS = {
         "12 Elm Street",
         " 12  ELM  st. ",
         "12 Elm St, rear",
+        "Flat 2, 12 Elm Street",
+        "Unit 4 - 12 Elm St north gate",
+        "apt 7 12 Elm St",
+        "rear of 12 Elm Street",
+        "Café Lumo 12 Elm Street, 2nd floor",
+        "down the lane, " * 2000 + "12 Elm Street",
         '12 Elm Street, flat "B",\nupstairs',
         "12 Elm Street\nsecond gate",
         "12 Elm Street \\ dock 2",
@@ -24,12 +30,19 @@ SPELLINGS = {
     "13 ELM STREET": ["13 Elm Street"],
     "12 ELM AVENUE": ["12 Elm Av", "12 elm ave"],
     "12 ELMS STREET": ["12 Elms Street", "12 Elm's St"],
-    "12 ELM STREET NORTH": ["12 Elm St N", "12 Elm Street North"],
+    "12 ELM STREET NORTH": ["12 Elm St N", "12 Elm Street North", "12 Elm St N apt 4"],
     "1 ST MARY STREET": ["1 St. Mary St.", "1 ST MARY STREET"],
     "5 WEST PARK PLAZA DRIVE": ["5 W Park Plaza Dr", "5 West Park Plaza Drive (rear)"],
-    "9 BROADWAY": ["9 Broadway", "9 broadway, side door"],
-    "ELM STREET & OAK AVENUE": ["Elm St/Oak Av", "Oak Avenue & Elm Street"],
-    None: ["", " ", "?"],
+    "9 BROADWAY": ["9 Broadway", "9 broadway, side door", "9 Broadway apt 4"],
+    "99 OAK AVENUE": ["Flat 2, 99 Oak Avenue"],
+    "100 STATE HIGHWAY 1": ["100 State Highway 1"],
+    "100 STATE HIGHWAY 35": ["100 State Highway 35", "100 state hwy. 35 #2"],
+    "7 ROUTE 9 WEST": ["7 Rte 9 W", "7 Route 9 West"],
+    "3 LEWIS AND CLARK DRIVE": ["3 Lewis and Clark Dr"],
+    "8 NORTH GATE ROAD": ["8 North Gate Rd, north gate"],
+    "4 17TH STREET": ["4 17th St"],
+    "ELM STREET & OAK AVENUE": ["Elm St/Oak Av", "Oak Avenue & Elm Street", "corner of Oak Av and Elm St"],
+    None: ["", " ", "?", "unknown"],
 }
 
 
@@ -55,3 +68,38 @@ def test_sample_addresses_resolve_to_their_number_name_and_street_type(spark, sa
         (name, building(name), totals[building(name)]) for name in set(addresses)
     )
     assert len(totals) < len(result)
+
+
+def test_slips_are_corrected_but_known_names_and_numbers_are_not(spark):
+    known = ["1 Maple St", "1 Maple St", "2 Maple St", "3 Maple St", "1 Marle St", "1 Birch Av"]
+    typed = ["1 Mapel St", "1 Mapple Street", "7 Maplw St", "1 Marle St", "11 Maple St"]
+    typed += ["Aple St/Birch Av", "1 Brich Av", "2 Brich Av", "unknown", None]
+    callouts = frame(spark, list(enumerate(typed)), "callout_id bigint, address string")
+    assert rows_of(match_callouts(callouts, frame(spark, list(zip(known)), "address string"))) == [
+        (0, "1 MAPLE STREET", True, 2, 2),
+        (1, "1 MAPLE STREET", True, 2, 2),
+        (2, "7 MAPLE STREET", True, 1, 0),
+        (3, "1 MARLE STREET", False, 1, 1),
+        (4, "11 MAPLE STREET", False, 1, 0),
+        (5, "BIRCH AVENUE & MAPLE STREET", True, 1, 0),
+        (6, "1 BIRCH AVENUE", True, 1, 1),
+        (7, "2 BRICH AVENUE", False, 1, 0),
+        (8, None, None, None, None),
+        (9, None, None, None, None),
+    ]
+
+
+def test_sample_callouts_agree_with_the_spots_that_the_crews_marked(spark, sample_dir):
+    """The matching never sees the marks, a few of which are wrong themselves."""
+    marks = {row["callout_id"]: row["point"] for row in read_rows(sample_dir, "callout_log")}
+    result = rows_of(callout_buildings(spark, sample_dir), "callout_id", "place")
+    assert [key for key, _ in result] == sorted(marks)
+    by_spot, by_place = defaultdict(Counter), defaultdict(Counter)
+    for key, place in result:
+        if place and marks[key]:
+            spot = tuple(map(float, re.findall(r"-?[\d.]+", marks[key])))
+            by_spot[spot][place] += 1
+            by_place[place][spot] += 1
+    for groups in (by_spot.values(), by_place.values()):
+        agreeing = sum(max(group.values()) for group in groups)
+        assert agreeing >= 0.96 * sum(group.total() for group in groups)
