@@ -19,7 +19,9 @@ from emberlake.plans import daily_load, extract
 from emberlake.plans.backfill import backfill
 from emberlake.plans.bulk_load import bulk_load
 from emberlake.plans.calendar import report_coverage, store_calendar
+from emberlake.plans.compaction import compact
 from emberlake.plans.marts import read_marts, refresh_marts
+from emberlake.plans.replay import replay_quarantine
 from emberlake.plans.warehouse import Warehouse, build_warehouse, open_warehouse
 from emberlake.queries.registry import all_queries
 from emberlake.session import build_session
@@ -74,9 +76,8 @@ def _calendar(spark: SparkSession, options: Options) -> Any:
 def _extract(spark: SparkSession, options: Options) -> Any:
     """Fetch one day's changes from a paged web API and land them as a feed batch."""
     source = UrlSource(options.count_url, options.page_url)
-    pull = extract.extract_pages(
-        spark, source, options.pages, options.date, options.lookback_days, options.page_size
-    )
+    request = (options.pages, options.date, options.lookback_days, options.page_size)
+    pull = extract.extract_pages(spark, source, *request, _open(spark, options).incidents)
     delivered = extract.deliver_batch(spark, pull, options.feed, options.date)
     return {**asdict(pull), "delivered": delivered}
 
@@ -101,6 +102,19 @@ def _backfill(spark: SparkSession, options: Options) -> Any:
     return dict(repairs.groupBy("action").count().collect())
 
 
+def _compact(spark: SparkSession, options: Options) -> Any:
+    """Fold the changes of the loads since the last compaction into the incident table's base."""
+    return asdict(compact(spark, _open(spark, options).incidents))
+
+
+def _replay(spark: SparkSession, options: Options) -> Any:
+    """Accept new feed keys as columns, and load the records quarantined because of them."""
+    table = _open(spark, options).incidents
+    accepted = dict(pair.rsplit("=", 1) for pair in options.accept)
+    request = (options.feed, f"{table}_feed_quarantine", accepted, options.lookback_days)
+    return {"released": replay_quarantine(spark, table, *request)}
+
+
 def _refresh(spark: SparkSession, options: Options) -> Any:
     """Test the incidents' key and rebuild the three marts."""
     warehouse = _open(spark, options)
@@ -109,7 +123,7 @@ def _refresh(spark: SparkSession, options: Options) -> Any:
 
 
 def _superseded(spark: SparkSession, options: Options) -> Any:
-    """List the folders of a table's earlier versions, which nothing here ever removes."""
+    """List the folders of a table's earlier versions, for a retention job to expire."""
     table = f"{_open(spark, options).namespace}.{options.table}"
     return VersionedTable(spark, table).superseded_folders()
 
@@ -153,18 +167,21 @@ def _parser() -> argparse.ArgumentParser:
 
     pull = command("extract", _extract, "pages", "feed")
     pull.add_argument("--date", required=True, **day)
-    pull.add_argument("--count-url", required=True, help="may hold {cutoff}")
+    pull.add_argument("--count-url", help="if the API tells a total; may hold {cutoff}")
     pull.add_argument("--page-url", required=True, help="may hold {cutoff}, {limit} and {offset}")
     pull.add_argument("--page-size", type=int, default=PAGE_SIZE)
     load = command("load", _load, "feed")
     load.add_argument("--date", **day)
-    for looking_back in (pull, load):
+    replay = command("replay", _replay, "feed")
+    replay.add_argument("accept", nargs="+", metavar="KEY=COLUMN")
+    for looking_back in (pull, load, replay):
         looking_back.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
 
     command("stream", _stream, "feed", "progress").add_argument(
         "--every", help='keep running and look for batches this often, such as "10 minutes"'
     )
     command("backfill", _backfill, "pages")
+    command("compact", _compact)
     command("refresh", _refresh)
     command("superseded", _superseded).add_argument("table")
 

@@ -1,6 +1,7 @@
 """SQL fragments that cut CSV text into records and cells.
 
 Quoted cells may hold commas, line breaks and doubled quotes; a backslash is an ordinary character.
+A quote opens a cell only at its start, and text after the closing quote belongs to the cell too.
 The patterns are possessive, so they run in linear time on cells of any length.
 """
 
@@ -10,6 +11,9 @@ _RECORD = rf"(?!\r?\n|\z)({_UP_TO_LINE_END}(?:,{_UP_TO_LINE_END})*+)"
 # A byte-order mark, if at the very start, and any empty lines.
 _LEAD_IN = r"\G(?:\A\x{FEFF})?+(?:\r?\n)*+"
 _CELL = rf"\G((?:{_QUOTED})?+[^,]*+),"
+_QUOTED_START = r'^"((?:[^"]++|"")*+)"?'
+# Whole cells, then one whose quote is never closed.
+_LEFT_OPEN = rf'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def header(text: str) -> str:
@@ -23,11 +27,22 @@ def records(text: str) -> str:
     return f"regexp_extract_all({text}, r'{_LEAD_IN}{_RECORD}')"
 
 
+def opens_quote(line: str) -> str:
+    """Whether a line that starts a record ends inside a quoted cell."""
+    return f"""(contains({line}, '"') AND {line} RLIKE r'^{_LEFT_OPEN}')"""
+
+
+def keeps_quote_open(line: str) -> str:
+    """Whether a line that starts inside a quoted cell also ends inside one."""
+    return rf"""({line} RLIKE r'^(?:[^"]++|"")*+(?:\z|"[^,]*+,{_LEFT_OPEN})')"""
+
+
 def cells(record: str) -> str:
-    """The cells of one record, with their quoting removed."""
-    unquoted = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
-    with_quotes = (
-        f"transform(regexp_extract_all(concat({record}, ','), r'{_CELL}'), "
-        f"""cell -> if(cell LIKE '"%"', {unquoted}, cell))"""
-    )
-    return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
+    """The cells of one record, with their quoting removed. The usual shapes take a plain split."""
+    content = f"""replace(regexp_extract(cell, r'{_QUOTED_START}'), '""', '"')"""
+    unquoted = f"concat({content}, regexp_replace(cell, r'{_QUOTED_START}', ''))"
+    return rf"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
+        WHEN {record} RLIKE r'^"[^"]*+"(?:,"[^"]*+")*+\z'
+        THEN split(substr({record}, 2, length({record}) - 2), '","')
+        ELSE transform(regexp_extract_all(concat({record}, ','), r'{_CELL}'),
+            cell -> if(startswith(cell, '"'), {unquoted}, cell)) END"""

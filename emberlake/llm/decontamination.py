@@ -181,18 +181,23 @@ def _prefiltered(training: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def _verified(hits: DataFrame, rule: SeedRule) -> DataFrame:
-    """Set a bit for each agreeing word around a hit, and count the bits of every window."""
-    agreement = " + ".join(
-        f"if(get(context, {place}) = get(item_context, {place}), {1 << place}L, 0L)"
-        for place in range(rule.margin + rule.window)
+    """Set a bit for each agreeing word around a hit, and count the bits of every window.
+
+    Array functions keep this out of the generated loop over all seeds. Written out term by term, it
+    makes that loop too large for the JVM to compile.
+    """
+    agrees = "zip_with(context, item_context, (own, its) -> if(own = its, 1L, 0L))"
+    agreement = f"aggregate(reverse({agrees}), 0L, (bits, bit) -> 2 * bits + bit)"
+    bits = f"(agreement & shiftleft({(1 << rule.window) - 1}L, at))"
+    windows = (
+        f"transform(sequence(0, {rule.margin}), "
+        f"at -> struct(bit_count({bits}) AS words, {bits} AS bits))"
     )
-    windows = (f"(agreement & {((1 << rule.window) - 1) << at}L)" for at in range(rule.margin + 1))
-    ranked = ", ".join(f"struct(bit_count({bits}) AS words, {bits} AS bits)" for bits in windows)
     first_place = "bit_count((best.bits & -best.bits) - 1)"
     last_place = "length(bin(best.bits)) - 1"
     return (
         hits.withColumn("agreement", F.expr(computed_once(agreement)))
-        .withColumn("best", F.expr(computed_once(f"array_max(array({ranked}))")))
+        .withColumn("best", F.expr(computed_once(f"array_max({windows})")))
         .where("best.words >= needed")
         .groupBy("key", "item_id")
         .agg(

@@ -8,20 +8,23 @@ from emberlake.operators.columns import conform_types
 from emberlake.operators.groups import last_per_key, with_group_totals
 from emberlake.schema import COLUMNS, KEY
 
-EXTRA_CELLS = "(extra cells)"
+# The reader's flags, each with how it is listed among a row's bad columns.
+RECORD_FAULTS = {"overlong": "(extra cells)", "unclosed": "(unclosed quote)"}
 
 
 def type_export(cells: DataFrame) -> DataFrame:
     """The export's text cells as typed columns, with `bad_columns`.
 
-    A record that the reader marked as `overlong` can't be trusted in any column, so it counts as
-    holding a bad value too.
+    A record that the reader has flagged can't be trusted in any column, so it counts as holding a
+    bad value too.
     """
     typed = conform_types(cells, null_tokens=NULL_TOKENS)
-    if "overlong" not in cells.columns:
+    flags = [flag for flag in RECORD_FAULTS if flag in cells.columns]
+    if not flags:
         return typed
-    faults = f"concat_ws(',', if(overlong, '{EXTRA_CELLS}', NULL), nullif(bad_columns, ''))"
-    return typed.withColumn("bad_columns", F.expr(faults)).drop("overlong")
+    named = ", ".join(f"if({flag}, '{RECORD_FAULTS[flag]}', NULL)" for flag in flags)
+    faults = F.expr(f"concat_ws(',', {named}, nullif(bad_columns, ''))")
+    return typed.withColumn("bad_columns", faults).drop(*flags)
 
 
 def rejections(typed: DataFrame) -> DataFrame:
@@ -42,10 +45,9 @@ def rejections(typed: DataFrame) -> DataFrame:
     return rejected.selectExpr("row_id", KEY, reason, "bad_columns", "kept_row_id")
 
 
-def with_original_cells(rejected: DataFrame, cells: DataFrame) -> DataFrame:
-    """Attach to each rejection its row as exported, in the struct `cells`."""
-    originals = cells.selectExpr("row_id", f"struct({', '.join(COLUMNS)}) AS cells")
-    return rejected.join(originals, "row_id")
+def with_original_cells(cells: DataFrame) -> DataFrame:
+    """Add each row as it was exported, in the struct `cells`, for a quarantine to keep."""
+    return cells.selectExpr("*", f"struct({', '.join(COLUMNS)}) AS cells")
 
 
 def loadable_rows(typed: DataFrame) -> DataFrame:

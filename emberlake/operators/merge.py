@@ -8,7 +8,7 @@ Any number of batches is merged in one pass: a column's final value comes from t
 among the batches that speak for that column.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,29 +16,24 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.sql import one_of, quoted
 from emberlake.operators.groups import BROADCAST_BYTES, fits_broadcast, last_per_key
+from emberlake.operators.membership import maybe_among
 from emberlake.operators.records import KEYS_OF_SHAPE
 from emberlake.schema import ARRIVAL, KEY
 
-Arrange = Callable[[DataFrame], DataFrame]
 BatchColumns = Mapping[date, Collection[str]]
 
 
-def _as_is(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 def upsert(
     target: DataFrame,
     batch: DataFrame,
     keys: Sequence[str] = (KEY,),
-    arrange: Arrange = _as_is,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Write a batch, which holds each key once, over the target.
 
     New keys are inserted. For the others the batch's columns replace the stored values, nulls
-    included, and columns that the batch lacks stay. A small batch leaves the target's other rows
-    in place; a large one shuffles them by key, after which `arrange` is applied.
+    included, and columns that the batch lacks stay. Only the rows that it names are shuffled,
+    unless its keys are too many to broadcast.
     """
     unknown = sorted(set(batch.columns) - set(target.columns))
     if unknown:
@@ -46,22 +41,23 @@ def upsert(
     written = [name for name in batch.columns if name not in keys]
     patches = batch.selectExpr(*keys, f"struct({', '.join(map(quoted, written))}) AS _patch")
     patch_of = dict.fromkeys(written, "_patch")
-    return _apply(target, patches, patch_of, batch.select(*keys), arrange, broadcast_bytes)
+    return _apply(target, patches, patch_of, batch.select(*keys), broadcast_bytes)
 
 
-def batch_columns(due: DataFrame) -> dict[date, set[str]]:
-    """The columns that each batch speaks for. At most 66 names per day leave the cluster."""
+def batch_columns(
+    due: DataFrame, added_keys: Mapping[str, str] | None = None
+) -> dict[date, set[str]]:
+    """The columns that each batch speaks for. One name per column and day leaves the cluster."""
     shapes = due.select("logical_date", "shape").distinct()
     names = shapes.selectExpr("logical_date", f"explode({KEYS_OF_SHAPE}) AS name")
     batches = names.groupBy("logical_date").agg(F.collect_set("name")).collect()
-    return {logical_date: set(spoken) for logical_date, spoken in batches}
+    return {day: {(added_keys or {}).get(key, key) for key in keys} for day, keys in batches}
 
 
 def merge_batches(
     target: DataFrame,
     due: DataFrame,
     spoken: BatchColumns | None = None,
-    arrange: Arrange = _as_is,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """The target after the daily merge of all batches among the due records, in date order.
@@ -71,7 +67,13 @@ def merge_batches(
     """
     columns = [name for name in target.columns if name != KEY]
     patches, patch_of = _patches(due, columns, spoken)
-    return _apply(target, patches, patch_of, due.select(KEY), arrange, broadcast_bytes)
+    return _apply(target, patches, patch_of, due.select(KEY), broadcast_bytes)
+
+
+def merged_rows(stored: DataFrame, due: DataFrame, spoken: BatchColumns) -> DataFrame:
+    """`merge_batches` for only the ids that have a due record, given their stored rows."""
+    patches, patch_of = _patches(due, [name for name in stored.columns if name != KEY], spoken)
+    return patches.join(stored, KEY, "left").selectExpr(*_patched(stored.columns, patch_of))
 
 
 def row_moves(target: DataFrame, due: DataFrame, spoken: BatchColumns | None = None) -> DataFrame:
@@ -119,17 +121,19 @@ def newest_versions(target: DataFrame, good: DataFrame) -> DataFrame:
     """
     ranked = good.selectExpr("*", f"struct({', '.join(ARRIVAL)}) AS arrival")
     newest = last_per_key(ranked.select(*target.columns), [KEY], ["data_as_of", "arrival"])
-    stored = narrowed_to(target, good.select(KEY))
-    stored = stored.selectExpr(KEY, "struct(data_as_of, arrival) AS _stored")
+    stored = target.selectExpr(KEY, "struct(data_as_of, arrival) AS _stored")
     beats = "_stored IS NULL OR struct(data_as_of, arrival) > _stored"
     return newest.join(stored, KEY, "left").where(beats).drop("_stored")
 
 
-def narrowed_to(target: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a join on `keys`, drop the target's other rows if that takes no shuffle."""
-    if not fits_broadcast(keys):
-        return target
-    return target.join(F.broadcast(keys), keys.columns, "left_semi")
+def narrowed_to(
+    target: DataFrame, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The target's rows with the given keys, found without shuffling the bulk of the others."""
+    if fits_broadcast(keys, broadcast_bytes):
+        return target.join(F.broadcast(keys), keys.columns, "left_semi")
+    likely = maybe_among(target, keys, F.xxhash64(*keys.columns))
+    return likely.join(keys.distinct(), keys.columns, "left_semi")
 
 
 def _column_groups(
@@ -179,13 +183,12 @@ def _apply(
     patches: DataFrame,
     patch_of: Mapping[str, str],
     patched_keys: DataFrame,
-    arrange: Arrange,
     broadcast_bytes: int,
 ) -> DataFrame:
     """Join the patches to the target, shuffling only the rows they touch if their keys are few."""
     keys, values = patched_keys.columns, _patched(target.columns, patch_of)
     if not fits_broadcast(patched_keys, broadcast_bytes):
-        return arrange(target.join(patches, keys, "full").selectExpr(*values))
+        return target.join(patches, keys, "full").selectExpr(*values)
     few_keys = F.broadcast(patched_keys)
     changed = patches.join(target.join(few_keys, keys, "left_semi"), keys, "left")
     return changed.selectExpr(*values).unionByName(target.join(few_keys, keys, "left_anti"))

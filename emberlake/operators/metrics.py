@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from emberlake.functions import dates
 from emberlake.functions.dates import LOOKBACK_DAYS
 from emberlake.functions.sql import quoted
-from emberlake.operators.merge import narrowed_to
 from emberlake.operators.records import KEYS_OF_SHAPE
 from emberlake.schema import KEY
 
@@ -84,7 +83,7 @@ def extract_profile(
 def inserts_per_batch(target: DataFrame, due: DataFrame) -> dict[date, int]:
     """How many ids each batch brings that neither the target nor an earlier batch has."""
     first_seen = due.groupBy(KEY).agg(F.expr("min(logical_date) AS logical_date"))
-    new = first_seen.join(narrowed_to(target.select(KEY), due.select(KEY)), KEY, "left_anti")
+    new = first_seen.join(target.select(KEY), KEY, "left_anti")
     return dict(new.groupBy("logical_date").count().collect())
 
 

@@ -5,7 +5,7 @@ A record's *fault* is the first that applies of `unreadable` (no JSON object), `
 changed at or after its batch's cutoff.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,15 +17,22 @@ from emberlake.functions.sql import distinct_names, one_of, quoted
 from emberlake.operators.columns import conform_types
 from emberlake.schema import COLUMNS
 
-MAX_TABLE_COLUMNS = 5_000
 KEYS_OF_SHAPE = "from_json(shape, 'array<string>')"
 
-_UNKNOWN_KEYS = f"filter(keys, key -> NOT {one_of('key', COLUMNS)})"
-_FAULT = (
-    "CASE WHEN keys IS NULL THEN 'unreadable' WHEN id IS NULL THEN 'missing_id' "
-    f"WHEN size({_UNKNOWN_KEYS}) > 0 THEN 'unknown_field' "
-    "WHEN bad_columns != '' THEN 'bad_value' END"
-)
+# Keys beyond the 66 that are accepted, each with the name of its text column.
+AddedKeys = Mapping[str, str] | None
+
+
+def _unknown_keys(added_keys: AddedKeys = None) -> str:
+    return f"filter(keys, key -> NOT {one_of('key', [*COLUMNS, *(added_keys or ())])})"
+
+
+def _fault(added_keys: AddedKeys) -> str:
+    return (
+        "CASE WHEN keys IS NULL THEN 'unreadable' WHEN id IS NULL THEN 'missing_id' "
+        f"WHEN size({_unknown_keys(added_keys)}) > 0 THEN 'unknown_field' "
+        "WHEN bad_columns != '' THEN 'bad_value' END"
+    )
 
 
 def read_fields(feed: DataFrame, fields: Sequence[str] = COLUMNS) -> DataFrame:
@@ -43,18 +50,29 @@ def _with_record(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
     return parsed.selectExpr("*", "if(_record IS NULL, NULL, json_object_keys(payload)) AS keys")
 
 
-def check_records(feed: DataFrame) -> DataFrame:
-    """Add each payload's `shape`, its 66 typed columns, `bad_columns` and its `fault`."""
-    return conform_types(read_fields(feed)).selectExpr("* EXCEPT (keys)", f"{_FAULT} AS fault")
+def _typed_fields(feed: DataFrame, added_keys: AddedKeys) -> DataFrame:
+    fields = read_fields(feed, [*COLUMNS, *(added_keys or ())])
+    if added_keys:
+        fields = fields.toDF(*fields.columns[: -len(added_keys)], *added_keys.values())
+    return conform_types(fields)
 
 
-def check_batches(feed: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def check_records(feed: DataFrame, added_keys: AddedKeys = None) -> DataFrame:
+    """Add each payload's `shape`, its typed columns, `bad_columns` and its `fault`."""
+    typed = _typed_fields(feed, added_keys)
+    return typed.selectExpr("* EXCEPT (keys)", f"{_fault(added_keys)} AS fault")
+
+
+def check_batches(
+    feed: DataFrame, lookback_days: int = LOOKBACK_DAYS, added_keys: AddedKeys = None
+) -> DataFrame:
     """`check_records` for daily batches, with `is_due` going by each one's `logical_date`."""
     recent = F.col("data_as_of") >= dates.lookback_cutoff("logical_date", lookback_days)
-    is_due = F.expr(f"{_FAULT} IS NULL AND data_as_of IS NOT NULL") & recent
+    fault = _fault(added_keys)
+    is_due = F.expr(f"{fault} IS NULL AND data_as_of IS NOT NULL") & recent
     # Added in one step, because every step copies the whole row.
-    verdicts = {"fault": F.expr(_FAULT), "is_due": is_due}
-    return conform_types(read_fields(feed)).withColumns(verdicts).drop("keys")
+    verdicts = {"fault": F.expr(fault), "is_due": is_due}
+    return _typed_fields(feed, added_keys).withColumns(verdicts).drop("keys")
 
 
 def due_records(feed: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -80,13 +98,10 @@ def records_to_table(feed: DataFrame) -> DataFrame:
     Columns of `feed` other than the payload are kept, and `other_keys` lists each record's unknown
     keys. Column names ignore case, so a key whose name is taken gets a numbered suffix.
     """
-    seen = read_fields(feed, ["id"]).selectExpr(f"explode({_UNKNOWN_KEYS})").distinct()
-    unknown = sorted(key for (key,) in seen.take(MAX_TABLE_COLUMNS + 1))
-    if len(unknown) > MAX_TABLE_COLUMNS:
-        raise ValueError(f"over {MAX_TABLE_COLUMNS} distinct keys are too many for one table")
-
+    seen = read_fields(feed, ["id"]).selectExpr(f"explode({_unknown_keys()})").distinct()
+    unknown = sorted(key for (key,) in seen.collect())
     kept = [name for name in feed.columns if name != "payload"]
     objects = _with_record(feed, [*COLUMNS, *unknown]).where("_record IS NOT NULL")
-    other_keys = f"array_join(array_sort(array_distinct({_UNKNOWN_KEYS})), ',') AS other_keys"
+    other_keys = f"array_join(array_sort(array_distinct({_unknown_keys()})), ',') AS other_keys"
     table = objects.selectExpr(*map(quoted, kept), other_keys, "_record.*")
     return table.toDF(*distinct_names([*kept, "other_keys", *COLUMNS, *unknown]))

@@ -1,17 +1,17 @@
 """Repairing what the daily loads missed during an outage."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.operators import paging
 from emberlake.operators.groups import last_per_key
-from emberlake.operators.merge import narrowed_to, upsert
 from emberlake.operators.records import check_records
 from emberlake.plans.scans import quarantine_pages
-from emberlake.schema import COLUMNS, KEY
+from emberlake.schema import KEY
 from emberlake.session import run_together, tuned
 from emberlake.storage.incidents import IncidentTable
-from emberlake.storage.layout import sorted_within_files
 from emberlake.storage.logs import LogTable
 from emberlake.storage.published import PublishedTable
 from emberlake.storage.scratch import Scratch
@@ -32,30 +32,29 @@ def backfill(spark: SparkSession, pages: DataFrame, table: str) -> DataFrame:
     report = PublishedTable(spark, f"{table}_last_repairs")
     with Scratch(spark) as scratch:
         split = scratch.save(paging.split_pages(pages))
-        checked = check_records(paging.page_records(split)).drop("shape")
+        checked = check_records(paging.page_records(split), incidents.added_keys).drop("shape")
         records = scratch.save(checked.withColumn("payload", F.expr("nvl2(fault, payload, NULL)")))
-        repairs, *_ = run_together(
+        candidates = records.where("fault IS NULL AND data_as_of IS NOT NULL")
+        stored, *_ = run_together(
             spark,
-            lambda: scratch.save(_repairs(incidents.read(), records)),
+            lambda: scratch.save(incidents.rows_of(candidates).select(KEY, "data_as_of", "plain_day")),
             lambda: quarantine_pages(spark, split, table),
             lambda: _quarantine_records(spark, records, table),
         )
+        repairs = scratch.save(_repairs(stored, candidates, incidents.column_types))
         summary = report.write_draft(repairs.select(*_REPORTED))
-        if not repairs.isEmpty():
-            target = incidents.read_for_rewrite()
-            repaired = upsert(target, repairs.selectExpr(*COLUMNS), arrange=sorted_within_files)
-            incidents.publish_checked(incidents.write_checked(repaired))
+        if size := repairs.count():
+            outdated = stored.join(repairs, KEY, "left_semi")
+            incidents.publish_checked(incidents.write_changes(repairs, outdated, size))
     report.publish(summary)
     return report.read()
 
 
-def _repairs(target: DataFrame, records: DataFrame) -> DataFrame:
-    """Each id's newest good record, where the target has no row or only an older one."""
-    candidates = records.where("fault IS NULL AND data_as_of IS NOT NULL")
+def _repairs(stored: DataFrame, candidates: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Each id's newest candidate, where no row is stored or only an older one."""
     newest = last_per_key(
-        candidates.selectExpr(*COLUMNS, "page_id", "pos"), [KEY], ["data_as_of", "page_id", "pos"]
+        candidates.selectExpr(*columns, "page_id", "pos"), [KEY], ["data_as_of", "page_id", "pos"]
     )
-    stored = narrowed_to(target, candidates.select(KEY))
     stored = stored.selectExpr(KEY, "data_as_of AS old_data_as_of", "'updated' AS action")
     compared = newest.join(stored, KEY, "left").fillna("inserted", ["action"])
     return compared.where("old_data_as_of IS NULL OR old_data_as_of < data_as_of")

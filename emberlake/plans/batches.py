@@ -1,5 +1,6 @@
 """What every load of the feed starts with: checking its batches once, and setting faults aside."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.dates import LOOKBACK_DAYS
 from emberlake.functions.sql import one_of
 from emberlake.operators.merge import batch_columns
-from emberlake.operators.records import check_batches
+from emberlake.operators.records import AddedKeys, check_batches
 from emberlake.schema import ARRIVAL
 from emberlake.session import run_together
 from emberlake.storage.logs import LogTable
@@ -44,34 +45,44 @@ class Batches:
         """A SQL condition that picks these batches out of any table with a `logical_date`."""
         return one_of("logical_date", self.dates)
 
-    def only(self, day: date) -> "Batches":
-        """One of the batches by itself."""
+    def only(self, days: Collection[date]) -> "Batches":
+        """Some of the batches by themselves."""
         return Batches(
-            self.records.where(one_of("logical_date", [day])),
+            self.records.where(one_of("logical_date", days)),
             self.lookback_days,
-            {day: self.due_counts[day]},
-            {day: self.fault_counts[day]},
-            {day: self.columns.get(day, set())},
+            {day: self.due_counts[day] for day in days},
+            {day: self.fault_counts[day] for day in days},
+            {day: self.columns[day] for day in days if day in self.columns},
         )
 
 
-def check_feed(feed: DataFrame, scratch: Scratch, lookback_days: int = LOOKBACK_DAYS) -> Batches:
+def check_feed(
+    feed: DataFrame,
+    scratch: Scratch,
+    lookback_days: int = LOOKBACK_DAYS,
+    added_keys: AddedKeys = None,
+) -> Batches:
     """Parse, type and check every record. Only the faulty ones keep their raw payload."""
-    checked = check_batches(feed, lookback_days)
+    checked = check_batches(feed, lookback_days, added_keys)
     records = scratch.save(checked.withColumn("payload", F.expr("nvl2(fault, payload, NULL)")))
     counts = records.groupBy("logical_date").agg(F.count_if("is_due"), F.count("fault"))
+    due = records.where("is_due")
     per_day, columns = run_together(
-        feed.sparkSession, counts.collect, lambda: batch_columns(records.where("is_due"))
+        feed.sparkSession, counts.collect, lambda: batch_columns(due, added_keys)
     )
-    due_counts = {day: due for day, due, _ in per_day}
+    due_counts = {day: count for day, count, _ in per_day}
     fault_counts = {day: faults for day, _, faults in per_day}
     return Batches(records, lookback_days, due_counts, fault_counts, columns)
 
 
+def feed_quarantine(spark: SparkSession, name: str) -> LogTable:
+    """A log of faulty feed records, as they came and with their reasons."""
+    return LogTable(spark, name, ARRIVAL).create_if_absent(_QUARANTINE_SCHEMA)
+
+
 def quarantine_faults(spark: SparkSession, batches: Batches, table: str) -> None:
     """Put each faulty record, with its reason, into `<table>_feed_quarantine` exactly once."""
-    quarantine = LogTable(spark, f"{table}_feed_quarantine", ARRIVAL)
-    quarantine.create_if_absent(_QUARANTINE_SCHEMA)
+    quarantine = feed_quarantine(spark, f"{table}_feed_quarantine")
     if any(batches.fault_counts.values()):
         faulty = batches.records.where("fault IS NOT NULL")
         faulty = faulty.selectExpr(*ARRIVAL, "fault AS reason", "bad_columns", "payload")

@@ -14,7 +14,6 @@ from emberlake.schema import COLUMNS, KEY
 from emberlake.session import run_together, tuned
 from emberlake.sources.csv_export import read_export
 from emberlake.storage.incidents import IncidentTable
-from emberlake.storage.layout import clustered
 from emberlake.storage.published import PublishedTable
 from emberlake.storage.scratch import Scratch
 
@@ -51,7 +50,7 @@ def bulk_load(
     incidents = IncidentTable(spark, table)
     quarantine = _quarantine_of(spark, table)
     with Scratch(spark) as scratch:
-        cells = read_export(spark, csv_path, scratch)
+        cells = exports.with_original_cells(read_export(spark, csv_path, scratch))
         typed = scratch.save(exports.type_export(cells))
         # While rejections are few, whole rows are shuffled only once, into their stored order.
         rejected = scratch.save(exports.rejections(typed))
@@ -59,8 +58,8 @@ def bulk_load(
         loaded = typed.join(joinable, "row_id", "left_anti")
         draft, quarantined, export_rows, rejected_rows = run_together(
             spark,
-            lambda: incidents.write_checked(clustered(loaded.selectExpr(*COLUMNS))),
-            lambda: quarantine.write_draft(exports.with_original_cells(joinable, cells)),
+            lambda: incidents.write_checked(loaded.selectExpr(*COLUMNS)),
+            lambda: quarantine.write_draft(joinable.join(typed.select("row_id", "cells"), "row_id")),
             typed.count,
             rejected.count,
         )
@@ -81,7 +80,8 @@ def quarantine_export(spark: SparkSession, cells: DataFrame, table: str) -> Data
     with Scratch(spark) as scratch:
         checked = scratch.save(exports.type_export(cells).select("row_id", KEY, "bad_columns"))
         rejected = broadcast_if_small(scratch.save(exports.rejections(checked)))
-        return _quarantine_of(spark, table).replace(exports.with_original_cells(rejected, cells))
+        originals = exports.with_original_cells(cells).select("row_id", "cells")
+        return _quarantine_of(spark, table).replace(rejected.join(originals, "row_id"))
 
 
 @tuned
@@ -108,8 +108,7 @@ def reload_strictly(spark: SparkSession, offer: DataFrame, table: str) -> Verdic
         violations = union_batches(primary_key_violations(offer, [KEY]), bad_values)
         PublishedTable(spark, f"{table}_export_violations").replace(violations)
     else:
-        draft = incidents.write_checked(clustered(offer.selectExpr(*COLUMNS)))
-        incidents.publish_checked(draft)
+        incidents.publish_checked(incidents.write_checked(offer.selectExpr(*COLUMNS)))
     return Verdict(offered, *findings, published=not any(findings))
 
 

@@ -1,10 +1,15 @@
 """The daily load: merge the feed's recent changes into the incident table.
 
 Beside the table `t`, a load keeps `t_feed_quarantine` (faulty records), `t_extracts` (one profile
-per batch) and `t_ledger` (rows before and after each batch). The last batch loaded is noted in the
-same step that publishes the rows, so a load may stop anywhere and simply be started again.
+per batch) and `t_ledger` (rows before and after each batch), and it adds its runtime to the run
+history. The batches loaded are noted in the same step that publishes the rows, so a load may stop
+anywhere and simply be started again. It writes only the rows of its due ids.
+
+A batch that comes late is merged together with the loaded batches after it, so that the table ends
+as if all had come in date order.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +18,12 @@ from pyspark.sql import functions as F
 from emberlake.functions.dates import LOOKBACK_DAYS, cutoff_of, time_literal
 from emberlake.operators import metrics
 from emberlake.operators.checks import CheckFailed
-from emberlake.operators.merge import merge_batches
+from emberlake.operators.merge import merged_rows
 from emberlake.plans.batches import Batches, check_feed, quarantine_faults
+from emberlake.plans.history import recorded_step
 from emberlake.session import run_together, small_frame, tuned
 from emberlake.sources.feed import landed_dates, read_batches
 from emberlake.storage.incidents import CheckedDraft, IncidentTable
-from emberlake.storage.layout import sorted_within_files
 from emberlake.storage.logs import LogTable
 from emberlake.storage.scratch import Scratch
 
@@ -36,7 +41,9 @@ def load_day(
     lookback_days: int = LOOKBACK_DAYS,
 ) -> list[dict]:
     """Merge one landed batch, whether or not it was loaded before, and return its ledger rows."""
-    return load_feed(spark, read_batches(spark, feed_folder, [logical_date]), table, lookback_days)
+    landed = landed_dates(spark, feed_folder)
+    days = with_later_batches(IncidentTable(spark, table), {logical_date} & set(landed), landed)
+    return load_feed(spark, read_batches(spark, feed_folder, days), table, lookback_days)
 
 
 def load_pending(
@@ -47,14 +54,26 @@ def load_pending(
     lookback_days: int = LOOKBACK_DAYS,
     publish: bool = True,
 ) -> list[dict]:
-    """Merge the landed batches that are newer than the last one loaded, and return their ledger.
+    """Merge the landed batches that the table doesn't hold yet, and return their ledger.
 
-    However many there are, the table is rewritten once. Batches after `through` stay pending.
+    However many there are, they are published in one step. Batches after `through` stay pending.
     """
-    done = IncidentTable(spark, table).loaded_through
-    pending = [day for day in landed_dates(spark, feed_folder) if done < day <= through]
-    feed = read_batches(spark, feed_folder, pending)
-    return load_feed(spark, feed, table, lookback_days, publish)
+    incidents, landed = IncidentTable(spark, table), landed_dates(spark, feed_folder)
+    pending = {day for day in landed if incidents.covered_through < day <= through}
+    days = with_later_batches(incidents, pending - set(incidents.loaded_batches), landed)
+    feed = read_batches(spark, feed_folder, days)
+    return load_feed(spark, feed, table, lookback_days, publish) if days else _idle(incidents)
+
+
+def with_later_batches(
+    incidents: IncidentTable, days: Collection[date], available: Collection[date]
+) -> list[date]:
+    """The days, and the loaded batches that have to win over them. Fails if one of those is gone."""
+    first = min(days, default=date.max)
+    later = [day for day in incidents.loaded_batches if day > first]
+    if gone := [day for day in later if day not in available]:
+        raise CheckFailed(f"the batch of {first} would undo that of {gone[0]}, which is not at hand")
+    return sorted({*days, *later})
 
 
 @tuned
@@ -67,12 +86,14 @@ def load_feed(
 ) -> list[dict]:
     """Merge whole batches of raw records in date order, and return one ledger row per batch.
 
-    Without due records the table is not rewritten. With `publish=False` the load stops after
+    Without due records no row is written. With `publish=False` the load stops after
     writing and checking the merged rows, which readers then never see.
     """
-    with Scratch(spark) as scratch:
-        batches = check_feed(feed, scratch, lookback_days)
-        return load_batches(IncidentTable(spark, table), batches, publish)
+    incidents = IncidentTable(spark, table)
+    with Scratch(spark) as scratch, recorded_step(spark, table, "daily_load") as result:
+        batches = check_feed(feed, scratch, lookback_days, incidents.added_keys)
+        result["row_count"] = sum(batches.due_counts.values()) if publish else 0
+        return load_batches(incidents, batches, publish)
 
 
 def load_batches(incidents: IncidentTable, batches: Batches, publish: bool = True) -> list[dict]:
@@ -97,12 +118,13 @@ def load_strictly(
     """Publish batch after batch, refusing any that holds even one faulty record.
 
     Refusals are counted by reason in `<table>_refusals`. Returns each batch's outcome with what a
-    reader saw after it: all rows, and those changed since the batch's cutoff.
+    reader saw after it: all rows, and those changed since the batch's cutoff. A rerun passes over
+    the batches that are published, and takes up any refused one that has been repaired.
     """
     incidents = IncidentTable(spark, table)
     outcomes, ledger = [], []
-    with Scratch(spark) as scratch:
-        batches = check_feed(feed, scratch, lookback_days)
+    with Scratch(spark) as scratch, recorded_step(spark, table, "strict_load"):
+        batches = check_feed(feed, scratch, lookback_days, incidents.added_keys)
         run_together(
             spark,
             lambda: quarantine_faults(spark, batches, table),
@@ -113,11 +135,14 @@ def load_strictly(
         for day in batches.dates:
             faults = batches.fault_counts[day]
             outcome = "refused" if faults else "published" if batches.due_counts[day] else "empty"
-            if outcome == "published":
-                draft, entries = _write_merged(incidents, batches.only(day))
-                ledger += entries
+            is_held = day <= incidents.covered_through or day in incidents.loaded_batches
+            if outcome == "published" and not is_held:
+                days = with_later_batches(incidents, [day], batches.dates)
+                draft, entries = _write_merged(incidents, batches.only(days))
+                ledger += entries[:1]
                 _publish(incidents, draft, ledger)
-            if outcome == "published" or seen is None:
+                seen = None
+            if seen is None:
                 seen = _visible_counts(spark.table(table), batches.dates, lookback_days)
             report = {"logical_date": day, "outcome": outcome, "faulty_records": faults}
             outcomes.append({**report, **seen[day]})
@@ -131,32 +156,39 @@ def ledger_of(spark: SparkSession, table: str) -> LogTable:
     return ledger.create_if_absent(metrics.LEDGER_SCHEMA)
 
 
+def _idle(incidents: IncidentTable) -> list[dict]:
+    """Nothing is pending, but the load before may have stopped right after publishing."""
+    _record_ledger(incidents)
+    return []
+
+
 def _write_merged(
     incidents: IncidentTable, batches: Batches
 ) -> tuple[CheckedDraft | None, list[dict]]:
-    """Write the merged table, and reconcile its size with the ledger that the batches imply."""
-    target = incidents.read()
-    if not any(batches.due_counts.values()):
-        rows = target.count() if batches.dates else 0
+    """Write the merged rows, and reconcile the table's size with the ledger of the batches."""
+    size = sum(batches.due_counts.values())
+    if not size:
+        rows = incidents.row_count() if batches.dates else 0
         return None, list(metrics.ledger_rows(rows, batches.due_counts, {}))
 
-    def write() -> CheckedDraft:
-        stored = incidents.read_for_rewrite()
-        merged = merge_batches(stored, batches.due, batches.columns, sorted_within_files)
-        return incidents.write_checked(merged)
-
-    draft, rows_before, inserted = run_together(
-        incidents.spark, write, target.count, lambda: metrics.inserts_per_batch(target, batches.due)
-    )
+    with Scratch(incidents.spark) as scratch:
+        replaced = scratch.save(incidents.rows_of(batches.due))
+        merged = merged_rows(replaced.select(*incidents.column_types), batches.due, batches.columns)
+        draft, rows_before, inserted = run_together(
+            incidents.spark,
+            lambda: incidents.write_changes(merged, replaced, size),
+            incidents.row_count,
+            lambda: metrics.inserts_per_batch(replaced, batches.due),
+        )
     ledger = list(metrics.ledger_rows(rows_before, batches.due_counts, inserted))
     if draft.row_count != ledger[-1]["post_count"]:
-        raise CheckFailed(f"wrote {draft.row_count} rows, expected {ledger[-1]['post_count']}")
+        raise CheckFailed(f"left {draft.row_count} rows, expected {ledger[-1]['post_count']}")
     return draft, ledger
 
 
 def _publish(incidents: IncidentTable, draft: CheckedDraft | None, ledger: list[dict]) -> None:
-    newest = max(incidents.loaded_through.isoformat(), ledger[-1]["logical_date"])
-    notes = {"loaded_through": newest, "ledger": ledger}
+    loaded = {*incidents.notes.get("loaded", []), *(entry["logical_date"] for entry in ledger)}
+    notes = {**incidents.notes, "loaded": sorted(loaded), "ledger": ledger}
     if draft is None:
         incidents.publish_notes(notes)
     else:

@@ -1,31 +1,55 @@
 """Extracting changes from a paged source, and handing them to the daily load."""
 
-from dataclasses import dataclass
+import time
+import uuid
+from contextlib import nullcontext
+from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from emberlake.functions import json_text
 from emberlake.functions.dates import LOOKBACK_DAYS, cutoff_of
-from emberlake.functions.sql import literal
+from emberlake.functions.sql import computed_once, literal
 from emberlake.operators import paging
 from emberlake.operators.checks import CheckFailed
 from emberlake.operators.metrics import PAGE_SIZE
-from emberlake.session import tuned
+from emberlake.operators.records import read_fields
+from emberlake.plans.history import recorded_step
+from emberlake.schema import KEY
+from emberlake.session import small_frame, tuned
 from emberlake.sources.feed import batch_folder, landed_dates, write_feed
-from emberlake.sources.paged import PagedSource
+from emberlake.sources.paged import PagedSource, Selection
 from emberlake.sources.pages import landed_requests, read_pages, write_pages
 from emberlake.storage import files
+from emberlake.storage.logs import LogTable
 from emberlake.storage.scratch import Scratch
 
+_FIRST_WAVE_PAGES = 8
+_PULL_SCHEMA = (
+    "attempt string, logical_date date, folder string, status string, requests bigint, "
+    "fetched_pages bigint, total_records bigint, distinct_ids bigint, missed_records bigint, "
+    "seconds double"
+)
+
 
 @dataclass(frozen=True)
 class Pull:
-    """A completed extract: where its pages lie, their records, and how many this run fetched."""
+    """How an extract went, and where its pages lie.
+
+    `status` is `complete`, `shifted` if the source moved its records between requests, or
+    `unfinished`. `requests` counts the pages up to the first short one, and `fetched_pages` those
+    that this run asked for. `missed_records` is how far the pull falls short of an announced total.
+    """
 
     folder: str
-    total_records: int
+    status: str
+    requests: int
     fetched_pages: int
+    total_records: int
+    distinct_ids: int
+    missed_records: int
+    seconds: float
 
 
 @tuned
@@ -36,48 +60,66 @@ def extract_pages(
     logical_date: date,
     lookback_days: int = LOOKBACK_DAYS,
     page_size: int = PAGE_SIZE,
+    table: str | None = None,
+    stop_at_page: int | None = None,
 ) -> Pull:
-    """Land everything changed since the cutoff, one JSON array per page, fetching in parallel.
+    """Land everything changed since the cutoff, one JSON array per page, up to the first short one.
+
+    Pages are fetched in parallel, in waves that double in size. A total that the source announces
+    only sizes the first wave, so the source may grow meanwhile. Damaged pages don't land and raise
+    `CheckFailed`. After that, a stop, or an end at `stop_at_page`, another call fetches only the
+    pages that are missing.
 
-    Only complete pages land. After a stop or a `CheckFailed`, another call fetches the rest.
-    Offsets mean nothing once the number of matching records has changed, so that number is part
-    of the pull's folder name.
+    Given the `table` that the pull is for, its outcome goes to `<table>_pulls` and its runtime to
+    the run history.
     """
     if page_size < 1:
         raise ValueError("the page size must be at least 1")
-    cutoff = cutoff_of(logical_date, lookback_days)
-    with Scratch(spark) as scratch:
+    started, cutoff = time.monotonic(), cutoff_of(logical_date, lookback_days)
+    folder = f"{pages_folder}/{logical_date}_since_{cutoff.date()}_by_{page_size}"
+    files.make_folder(spark, folder)
+    step = recorded_step(spark, table, "extract") if table else nullcontext({})
+    with step as result, Scratch(spark) as scratch:
         selection = source.select(cutoff, scratch)
-        name = f"{logical_date}_since_{cutoff.date()}_{selection.total}_records_by_{page_size}"
-        folder = f"{pages_folder}/{name}"
-        files.make_folder(spark, folder)
-        offsets = spark.range(0, selection.total, page_size).toDF("page_offset")
-        missing = offsets.join(landed_requests(spark, folder), "page_offset", "left_anti")
-        served = f"array_size({json_text.array_objects('response_text')})"
-        complete = f"{served} = least({page_size:d}, {selection.total:d} - page_offset)"
-        pages = selection.fetch(missing, page_size).where(complete).selectExpr(
-            "*",
-            f"{logical_date:%Y%m%d}L AS pull_id",
-            f"{page_size:d} AS page_limit",
-            f"page_offset DIV {page_size:d} AS page_id",
-        )
-        wanted, fetched = missing.count(), write_pages(pages, folder)
-    if fetched < wanted:
-        raise CheckFailed(f"{wanted - fetched} pages came short or damaged; run the extract again")
-    return Pull(folder, selection.total, fetched)
+        pager = _Pager(spark, selection, folder, int(f"{logical_date:%Y%m%d}"), page_size)
+        announced = _first_announced(spark, f"{folder}.total", selection.total)
+        requests, reached_end = pager.run(stop_at_page)
+        ids = read_fields(pulled_records(spark, folder, requests), [KEY]).groupBy(KEY).count()
+        records, distinct, repeats = ids.selectExpr(
+            "coalesce(sum(count), 0)", "count(id)", "coalesce(sum(nvl2(id, count - 1, 0)), 0)"
+        ).first()
+        result["row_count"] = records
+
+    missed = max(announced - (records - repeats), 0)
+    status = "unfinished" if not reached_end else "shifted" if repeats or missed else "complete"
+    seconds = time.monotonic() - started
+    pull = Pull(folder, status, requests, pager.fetched, records, distinct, missed, seconds)
+    if table:
+        entry = {"attempt": uuid.uuid4().hex, "logical_date": logical_date, **asdict(pull)}
+        pulls = LogTable(spark, f"{table}_pulls", ["attempt"])
+        pulls.append(small_frame(spark, [entry], _PULL_SCHEMA), within="false")
+    return pull
+
+
+def pulled_records(spark: SparkSession, folder: str, requests: int) -> DataFrame:
+    """The records of a pull's first pages, each with its `page_id` from 0, `pos` and `payload`."""
+    pages = read_pages(spark, folder).where(f"page_id < {requests:d}")
+    return paging.page_records(paging.split_pages(pages))
 
 
 @tuned
 def deliver_batch(spark: SparkSession, pull: Pull, feed_folder: str, logical_date: date) -> bool:
     """Hand a pull to the daily load as the batch of `logical_date`; False if that has landed.
 
-    The batch is checked against the source's count, then appears in the feed folder in one step.
+    The batch appears in the feed folder in one step. Ids served twice do a load no harm, but a pull
+    whose distinct ids fall short of the announced total is refused: repeat it into a new folder.
     """
     if logical_date in landed_dates(spark, feed_folder):
         return False
+    if pull.status == "unfinished" or pull.missed_records:
+        raise CheckFailed(f"{pull.folder} is {pull.status} and lacks {pull.missed_records} records")
     with Scratch(spark) as scratch:
-        split = paging.split_pages(read_pages(spark, pull.folder))
-        pulled = scratch.save(paging.page_records(split))
+        pulled = scratch.save(pulled_records(spark, pull.folder, pull.requests))
         received = pulled.count()
         if received != pull.total_records:
             raise CheckFailed(f"{pull.folder} holds {received} of {pull.total_records} records")
@@ -97,3 +139,58 @@ def deliver_batch(spark: SparkSession, pull: Pull, feed_folder: str, logical_dat
         finally:
             incoming.remove()
     return True
+
+
+def _first_announced(spark: SparkSession, path: str, total: int | None) -> int:
+    """The total at the pull's first start, which later growth doesn't raise; 0 if there is none."""
+    if total is None:
+        return 0
+    if not files.exists(spark, path):
+        files.create_text(spark, path, str(total))
+    return min(total, int(files.read_text(spark, path)))
+
+
+@dataclass
+class _Pager:
+    """Lands the pages of one pull, and counts those that it fetched."""
+
+    spark: SparkSession
+    selection: Selection
+    folder: str
+    pull_id: int
+    page_size: int
+    fetched: int = 0
+
+    def run(self, stop_at_page: int | None) -> tuple[int, bool]:
+        """Returns the number of pages that belong to the pull, and whether the last is short."""
+        total, wave = self.selection.total, _FIRST_WAVE_PAGES
+        pages = wave if total is None else total // self.page_size + 1
+        while True:
+            pages = pages if stop_at_page is None else min(pages, stop_at_page)
+            self._land(pages)
+            short = self._first_short_page()
+            pages = pages if short is None else short + 1
+            if lacking := self._missing(pages).count():
+                raise CheckFailed(f"{lacking} pages came short or damaged; run the extract again")
+            if short is not None or pages == stop_at_page:
+                return pages, short is not None
+            wave *= 2
+            pages += wave
+
+    def _missing(self, pages: int) -> DataFrame:
+        offsets = self.spark.range(0, pages * self.page_size, self.page_size).toDF("page_offset")
+        return offsets.join(landed_requests(self.spark, self.folder), "page_offset", "left_anti")
+
+    def _land(self, pages: int) -> None:
+        size, served = self.page_size, json_text.array_length("response_text")
+        # A page with fewer records than the source has announced was cut off, and is not the end.
+        sound = f"{served} >= least({size:d}, {self.selection.total or 0:d} - page_offset)"
+        responses = self.selection.fetch(self._missing(pages), size).where(sound)
+        request = f"{self.pull_id:d}L AS pull_id", f"{size:d} AS page_limit"
+        named = responses.selectExpr("*", *request, f"page_offset DIV {size:d} AS page_id")
+        self.fetched += write_pages(named, self.folder)
+
+    def _first_short_page(self) -> int | None:
+        served = f"{computed_once(json_text.array_length('response_text'))} AS served"
+        sizes = read_pages(self.spark, self.folder).selectExpr("page_id", served)
+        return sizes.selectExpr(f"min(if(served < {self.page_size:d}, page_id, NULL))").first()[0]

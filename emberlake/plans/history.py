@@ -95,5 +95,13 @@ class Run:
             result["duration_seconds"] = time.monotonic() - start
 
 
+@contextmanager
+def recorded_step(spark: SparkSession, table: str, name: str) -> Iterator[dict]:
+    """Record a job on one table, as a run of its own, in the history of the table's warehouse."""
+    run = Run(history_of(spark, catalog.split_name(table)[0]), name)
+    with run, run.model(name) as result:
+        yield result
+
+
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)

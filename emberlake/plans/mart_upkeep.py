@@ -39,7 +39,9 @@ def load_and_maintain_marts(
     marts = MaintainedMarts(incidents, calendar, namespace)
     with Scratch(spark) as scratch:
         batches, _ = run_together(
-            spark, lambda: check_feed(feed, scratch, lookback_days), marts.catch_up
+            spark,
+            lambda: check_feed(feed, scratch, lookback_days, incidents.added_keys),
+            marts.catch_up,
         )
         moves = row_moves(incidents.read().select(KEY, *MART_GROUP), batches.due, batches.columns)
         changed_days = count_changes(moves).select("incident_date").distinct()

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.sql import one_of
-from emberlake.operators.checks import CheckFailed
 from emberlake.operators.columns import union_batches
 from emberlake.operators.groups import broadcast_if_small
 from emberlake.operators.membership import BloomTable
 from emberlake.schema import KEY
-from emberlake.session import run_together, tuned
+from emberlake.session import tuned
 from emberlake.storage.incidents import IncidentTable
-from emberlake.storage.layout import clustered
 from emberlake.storage.published import PublishedTable
 from emberlake.storage.scratch import materialize
 
@@ -26,12 +24,7 @@ def store_clustered(
 ) -> IncidentTable:
     """Replace `table` by a complete copy of the incidents, in files sorted by `column`."""
     copy = IncidentTable(spark, table)
-    draft, expected = run_together(
-        spark, lambda: copy.write_checked(clustered(incidents, column)), incidents.count
-    )
-    if draft.row_count != expected:
-        raise CheckFailed(f"stored {draft.row_count} of {expected} rows")
-    copy.publish_checked(draft)
+    copy.publish_checked(copy.write_checked(incidents, column))
     return copy
 
 

@@ -6,17 +6,16 @@ from pyspark.sql import functions as F
 from emberlake.functions.dates import LOOKBACK_DAYS, period_start
 from emberlake.operators.checks import require_primary_key
 from emberlake.operators.columns import union_batches
-from emberlake.operators.merge import merge_batches, newest_versions, row_moves, upsert
+from emberlake.operators.merge import merge_batches, merged_rows, newest_versions, row_moves
 from emberlake.plans.batches import check_feed, quarantine_faults
-from emberlake.schema import COLUMNS, KEY
+from emberlake.schema import KEY
 from emberlake.session import run_together, small_frame, tuned
 from emberlake.storage import catalog
 from emberlake.storage.incidents import IncidentTable
-from emberlake.storage.layout import by_period, sorted_within_files
+from emberlake.storage.layout import by_period
 from emberlake.storage.published import PeriodTable
 from emberlake.storage.scratch import Scratch
 
-_NO_ARRIVAL = "CAST(NULL AS struct<logical_date: date, page_no: int, record_id: bigint>) AS arrival"
 _MONTH_COUNTS = ("rows_before", "inserted", "moved_in", "moved_out", "rows_after")
 
 
@@ -27,16 +26,16 @@ def replace_rows(
     """Let each id's last due record replace its whole stored row, however stale the record is."""
     incidents = IncidentTable(spark, table)
     with Scratch(spark) as scratch:
-        batches = check_feed(feed, scratch, lookback_days)
-        every_column = dict.fromkeys(batches.dates, COLUMNS)
-        stored = incidents.read_for_rewrite()
-        merged = merge_batches(stored, batches.due, every_column, sorted_within_files)
-        draft, _ = run_together(
+        batches = check_feed(feed, scratch, lookback_days, incidents.added_keys)
+        replaced, _ = run_together(
             spark,
-            lambda: incidents.write_checked(merged),
+            lambda: scratch.save(incidents.rows_of(batches.due)),
             lambda: quarantine_faults(spark, batches, table),
         )
-    incidents.publish_checked(draft)
+        if size := sum(batches.due_counts.values()):
+            every_column = dict.fromkeys(batches.dates, incidents.column_types)
+            rows = merged_rows(replaced.select(*incidents.column_types), batches.due, every_column)
+            incidents.publish_checked(incidents.write_changes(rows, replaced, size))
 
 
 @tuned
@@ -47,20 +46,18 @@ def keep_newest(spark: SparkSession, feed: DataFrame, table: str) -> None:
     order batches are loaded. A batch that brings nothing newer leaves the table unwritten.
     """
     incidents = IncidentTable(spark, table)
-    target = incidents.read_stored().drop("incident_day")
-    if "arrival" not in target.columns:
-        target = incidents.read_for_rewrite().selectExpr("*", _NO_ARRIVAL)
     with Scratch(spark) as scratch:
-        batches = check_feed(feed, scratch)
+        batches = check_feed(feed, scratch, added_keys=incidents.added_keys)
         good = batches.records.where("fault IS NULL")
-        winners, _ = run_together(
+        stored, _ = run_together(
             spark,
-            lambda: scratch.save(newest_versions(target, good)),
+            lambda: scratch.save(incidents.rows_of(good)),
             lambda: quarantine_faults(spark, batches, table),
         )
-        if not winners.isEmpty():
-            merged = upsert(target, winners, arrange=sorted_within_files)
-            incidents.publish_checked(incidents.write_checked(merged))
+        winners = scratch.save(newest_versions(stored.drop("plain_day", "layer"), good))
+        if size := winners.count():
+            beaten = stored.join(winners, KEY, "left_semi")
+            incidents.publish_checked(incidents.write_changes(winners, beaten, size))
 
 
 @tuned

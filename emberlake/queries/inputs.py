@@ -1,20 +1,21 @@
 """Reading raw deliveries: CSV files, JSON records and paged pulls."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberlake.functions import dates
 from emberlake.operators import columns, exports, paging, records
 from emberlake.operators.columns import fold_columns
-from emberlake.plans.extract import extract_pages
+from emberlake.plans.extract import extract_pages, pulled_records
 from emberlake.plans.scans import scan_archive, scan_pages
 from emberlake.queries.loads import FIRST_LOAD
 from emberlake.queries.trial import Trial, read_feed, summary
 from emberlake.schema import KEY
 from emberlake.session import tuned
 from emberlake.sources import csv_archive
-from emberlake.sources.paged import TableSource
+from emberlake.sources.paged import GrowingTableSource, PagedSource, TableSource
 from emberlake.sources.pages import read_pages, write_pages
 from emberlake.sources.tables import read_for_parsing, read_table
 from emberlake.storage.published import PublishedTable
@@ -101,12 +102,31 @@ def paged_source_extract(
 ) -> DataFrame:
     """A long catch-up extract of the incident table, as read back from its landed pages."""
     source = TableSource(read_table(spark, data_dir, "incidents"))
-    folder = f"{Trial(spark, data_dir).folder}/pages"
-    pull = extract_pages(spark, source, folder, day, lookback_days)
-    landed = paging.page_records(paging.split_pages(read_pages(spark, pull.folder)))
+    return _catch_up(Trial(spark, data_dir), source, day, lookback_days)
+
+
+def live_source_extract(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = FIRST_LOAD,
+    lookback_days: int = CATCH_UP_DAYS,
+    grows_at: datetime = datetime(2025, 5, 30),
+) -> DataFrame:
+    """Each id, once, that a source serves while it grows, with how often and where it last came."""
+    source = GrowingTableSource(read_table(spark, data_dir, "incidents"), grows_at)
+    served = _catch_up(Trial(spark, data_dir), source, day, lookback_days).groupBy(KEY)
+    last = F.expr("max(struct(page_no, pos, incident_number, data_as_of)) AS last")
+    return served.agg(last, F.expr("count(*) AS copies")).selectExpr(
+        KEY, "last.page_no", "last.pos", "copies", "last.incident_number", "last.data_as_of"
+    )
+
+
+def _catch_up(trial: Trial, source: PagedSource, day: date, lookback_days: int) -> DataFrame:
+    spark, table = trial.spark, trial.table("incidents")
+    pull = extract_pages(spark, source, f"{trial.folder}/pages", day, lookback_days, table=table)
     fields = (KEY, "incident_number", "data_as_of")
-    typed = columns.conform_types(records.read_fields(landed, fields))
-    return typed.selectExpr("page_id AS page_no", "pos", *fields)
+    landed = records.read_fields(pulled_records(spark, pull.folder, pull.requests), fields)
+    return columns.conform_types(landed).selectExpr("page_id AS page_no", "pos", *fields)
 
 
 def lookback_filter(spark: SparkSession, data_dir: str, day: date = FIRST_LOAD) -> DataFrame:

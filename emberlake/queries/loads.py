@@ -6,24 +6,31 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlake.operators import exports
+from emberlake.operators.columns import fold_columns
+from emberlake.operators.groups import broadcast_if_small
 from emberlake.operators.merge import merge_batches
 from emberlake.plans import bulk_load as bulk
 from emberlake.plans import daily_load, upserts
 from emberlake.plans.backfill import backfill
+from emberlake.plans.compaction import compact
 from emberlake.plans.extract import deliver_batch, extract_pages
 from emberlake.plans.marts import read_marts
+from emberlake.plans.replay import replay_quarantine
 from emberlake.plans.warehouse import build_warehouse
-from emberlake.queries.trial import Trial, read_feed, saved_due, summary
+from emberlake.queries.trial import SUMMARY_COLUMNS, Trial, read_feed, saved_due, summary
 from emberlake.schema import COLUMNS
 from emberlake.session import run_together, small_frame, tuned
 from emberlake.sources.feed import landed_dates
 from emberlake.sources.paged import TableSource
 from emberlake.sources.tables import read_for_parsing, read_table
+from emberlake.storage.incidents import IncidentTable
 from emberlake.storage.scratch import Scratch
 
 FIRST_LOAD = date(2025, 6, 1)
 SECOND_LOAD = date(2025, 6, 2)
 EXPORT_DATE = date(2025, 6, 8)
+# Keys that the source has added to its records, each with the column that it is to get.
+ADDED_KEYS = {":@zone_ref": "zone_ref", "review.state": "review_state"}
 
 _ATTEMPT_SCHEMA = (
     "attempt string, offered_rows bigint, missing_id_rows bigint, repeated_ids bigint, "
@@ -77,18 +84,24 @@ def incremental_load(spark: SparkSession, data_dir: str, day: date = FIRST_LOAD)
 
 @tuned
 def extract_and_load(
-    spark: SparkSession, data_dir: str, day: date = EXPORT_DATE, lookback_days: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    day: date = EXPORT_DATE,
+    lookback_days: int = 8,
+    page_size: int = 250,
 ) -> DataFrame:
     """The incident table after a whole daily run: paged extract, delivery and merge.
 
     The export's loadable rows stand in for the source, and the lookback reaches back to the day of
-    the stored table.
+    the stored table. The extract is stopped after its first page and started again.
     """
     typed = exports.type_export(read_for_parsing(spark, data_dir, "incident_export"))
-    source = TableSource(exports.loadable_rows(typed).selectExpr(*COLUMNS))
-    with Trial(spark, data_dir) as trial:
+    with Trial(spark, data_dir) as trial, Scratch(spark) as scratch:
+        source = TableSource(scratch.save(exports.loadable_rows(typed).selectExpr(*COLUMNS)))
         table, feed_folder = trial.adopt_incidents(), f"{trial.landing.path}/feed"
-        pull = extract_pages(spark, source, f"{trial.landing.path}/pages", day, lookback_days)
+        request = (spark, source, f"{trial.landing.path}/pages", day, lookback_days, page_size, table)
+        extract_pages(*request, stop_at_page=1)
+        pull = extract_pages(*request)
         deliver_batch(spark, pull, feed_folder, day)
         daily_load.load_day(spark, feed_folder, table, day, lookback_days)
     return summary(spark.table(table))
@@ -123,6 +136,31 @@ def checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_load.load_strictly(spark, read_feed(spark, data_dir), table)
 
 
+def table_compaction(spark: SparkSession, data_dir: str, after: date = EXPORT_DATE) -> DataFrame:
+    """The table after all loads and a compaction part-way, with which rows are pending again.
+
+    The compaction is stopped once between writing and publishing, and started again.
+    """
+    with Trial(spark, data_dir) as trial:
+        table, feed_folder = trial.adopt_incidents(), trial.land_feed()
+        daily_load.load_pending(spark, feed_folder, table, through=after)
+        compact(spark, table, publish=False)
+        compact(spark, table, reclaim=True)
+        daily_load.load_pending(spark, feed_folder, table)
+    pending = IncidentTable(spark, table).pending_ids().selectExpr("id", "true AS is_pending")
+    marked = spark.table(table).join(broadcast_if_small(pending), "id", "left")
+    return fold_columns(marked.fillna(False, "is_pending"), SUMMARY_COLUMNS, after=["is_pending"])
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table with two columns added, once the records held back for their keys are loaded."""
+    with Trial(spark, data_dir) as trial:
+        table, feed_folder = trial.adopt_incidents(), trial.land_feed()
+        daily_load.load_pending(spark, feed_folder, table)
+        replay_quarantine(spark, table, feed_folder, f"{table}_feed_quarantine", ADDED_KEYS)
+    return fold_columns(spark.table(table), [*SUMMARY_COLUMNS, *ADDED_KEYS.values()])
+
+
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident table after each id's last due record has replaced its whole row."""
     table = Trial(spark, data_dir).adopt_incidents()

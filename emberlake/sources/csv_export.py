@@ -1,71 +1,75 @@
-"""The publisher's full CSV export: files of any number and size, under display headers."""
+"""The publisher's full CSV export: files of any number and size, under display headers.
 
-import csv
-from dataclasses import dataclass
-from urllib.parse import unquote
+There is one reader, with the grammar of `csv_text`; size only decides the number of tasks. Files
+are read once, as lines, in Spark's ordinary splits. Whether a line ends inside a quoted cell
+depends only on whether it starts inside one, so each line is reduced to that pair of answers. These
+are chained within each split and then across splits, without moving any text. Only the lines of
+records with quoted line breaks are shuffled, to be put together.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions import csv_text
-from emberlake.functions.sql import computed_once, distinct_names, literal, quoted
-from emberlake.operators.columns import rename_columns, union_batches
-from emberlake.operators.sequences import with_running
-from emberlake.schema import HEADER_COLUMNS
+from emberlake.functions.sql import computed_once, literals
+from emberlake.operators.columns import rename_columns
+from emberlake.operators.groups import broadcast_if_small, with_group_totals
+from emberlake.schema import COLUMNS, HEADER_COLUMNS
 from emberlake.storage.scratch import Scratch
 
-_ONE_TASK_BYTES = 128 * 1024 * 1024
+MAX_RECORD_BYTES = 64 * 1024 * 1024
+
 _DIALECT = {
     "header": True,
     "escape": '"',
-    # Left unset this is the NUL character, which the reader would then drop from quoted cells.
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """Files that share a header line."""
-
-    paths: list[str]
-    header_line: str
-    file_sizes: list[int]
-
-    @property
-    def headers(self) -> list[str]:
-        return next(csv.reader([self.header_line]))
+_IN_SPLIT = "OVER (PARTITION BY split ORDER BY place ROWS UNBOUNDED PRECEDING)"
+_IN_FILE = "OVER (PARTITION BY path ORDER BY offset ROWS UNBOUNDED PRECEDING)"
 
 
 def read_export(
     spark: SparkSession,
     path: str,
     scratch: Scratch | None = None,
-    largest_unsplit_bytes: int | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
-    """An export's records as `row_id`, the 66 text columns and the flag `overlong`.
+    """An export's records as `row_id`, the 66 text columns and the flags `overlong` and `unclosed`.
 
-    Cells bind by header name. Spark alone would bind every file by position, so files are grouped
-    by their header line and each group is read under its own. Unknown headers are ignored, and
-    empty cells and absent columns are null. Without a `row_id` header, rows get ids that rise
-    through each file.
+    Cells bind by the header of their own file; of a repeated header the first counts. Unknown
+    headers are ignored, and empty cells and absent columns are null. Without a `row_id` header,
+    rows are numbered by their line, through the files in the order of their names.
 
-    Files are split across tasks, which takes a shuffle, only if one exceeds the given size. By
-    default that is the size at which it would keep the other cores waiting.
+    A quote that is still open at the end of its file, or after `max_record_bytes`, joins nothing:
+    its line is marked `unclosed`, and the lines that it would swallow are read one by one.
     """
-    layouts, parts = _layouts(spark, path), []
-    if largest_unsplit_bytes is None:
-        total_bytes = sum(sum(layout.file_sizes) for layout in layouts)
-        fair_share = total_bytes // spark.sparkContext.defaultParallelism
-        largest_unsplit_bytes = max(_ONE_TASK_BYTES, 3 * fair_share)
-    for index, layout in enumerate(layouts):
-        if max(layout.file_sizes) <= largest_unsplit_bytes:
-            records = _read_whole_files(spark, layout)
-        else:
-            records = _read_in_slices(spark, layout, scratch)
-        parts.append(_bind(records, layout.headers, first_id=2**62 // len(layouts) * index))
-    return union_batches(*parts)
+    scratch = scratch or Scratch(spark)
+    lines = scratch.save(_lines(spark, path))
+    outline = scratch.save(_outline(lines))
+    splits = broadcast_if_small(scratch.save(_splits(outline)))
+    continued = scratch.save(_continued_lines(outline.join(splits, "split"), max_record_bytes))
+    records = _records(lines.join(splits, "split"), broadcast_if_small(continued))
+
+    wanted = f"array({literals(['row_id', *HEADER_COLUMNS])})"
+    layouts = _with_cells(records.where("is_header")).selectExpr(
+        "file",
+        "size(cells) AS width",
+        f"transform({wanted}, name -> int(array_position(cells, name)) - 1) AS places",
+    )
+    layouts = scratch.save(layouts)
+    if layouts.isEmpty():
+        raise ValueError(f"no file at {path} has a header line")
+    cells = (f"nullif(get(cells, places[{at}]), '') AS {name}" for at, name in enumerate(COLUMNS, 1))
+    return _with_cells(
+        records.where("NOT is_header").join(broadcast_if_small(layouts), "file")
+    ).selectExpr(
+        "coalesce(try_cast(get(cells, places[0]) AS bigint), line_no) AS row_id",
+        *cells,
+        "size(cells) > width AS overlong",
+        "unclosed",
+    )
 
 
 def write_export(cells: DataFrame, path: str) -> None:
@@ -74,85 +78,111 @@ def write_export(cells: DataFrame, path: str) -> None:
     rename_columns(cells, headers).write.options(**_DIALECT).csv(path, quoteAll=True)
 
 
-def _layouts(spark: SparkSession, path: str) -> list[_Layout]:
-    """Find every file's first line in parallel, and group the file names by it."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
-    lines = lines.selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_size",
-        "xxhash64(value) AS line",
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its state at the end, 1 being inside quotes, `from_0` and `from_1`."""
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS offset",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
         "monotonically_increasing_id() AS place",
+        "value AS text",
+        "octet_length(value) + 1 AS bytes",
+        r"value IN ('', '\r') AS is_blank",
+        f"int({csv_text.opens_quote('value')}) AS from_0",
+        f"int({csv_text.keeps_quote_open('value')}) AS from_1",
     )
-    first_lines = lines.groupBy("file_path", "file_size").agg(F.expr("min_by(line, place)"))
-    groups: dict[int, dict[str, int]] = {}
-    for file, size, first_line in sorted(first_lines.collect()):
-        groups.setdefault(first_line, {})[unquote(file)] = size
-    if not groups:
-        raise ValueError(f"no file at {path} has a header line")
 
-    layouts = []
-    for sizes in groups.values():
-        header_line = spark.read.text(min(sizes)).where("value != ''").first().value
-        paths = [path] if len(groups) == 1 else list(sizes)
-        layouts.append(_Layout(paths, header_line, list(sizes.values())))
-    return layouts
 
+def _chained(steps: DataFrame, window: str) -> DataFrame:
+    """Add the state after each step, `after_0` and `after_1`, by the state before the first.
 
-def _read_whole_files(spark: SparkSession, layout: _Layout) -> DataFrame:
-    """Spark's CSV reader. Quoted cells may hold line breaks, so each file is one task."""
-    ragged, *columns = map(quoted, distinct_names(["_ragged", *layout.headers]))
-    reader = spark.read.schema(", ".join(f"{column} string" for column in [*columns, ragged]))
-    reader = reader.options(**_DIALECT, columnNameOfCorruptRecord="_ragged", columnPruning=False)
-    return reader.csv(layout.paths, multiLine=True).selectExpr(
-        "monotonically_increasing_id() AS place",
-        f"coalesce(array_size({csv_text.cells(ragged)}) > {len(columns)}, false) AS overlong",
-        *(f"{column} AS cell_{place}" for place, column in enumerate(columns)),
+    A step either sets the state whatever it was, flips it or keeps it. So the state is the one last
+    set, flipped as often as there were flips since.
+    """
+    last_set = "last(if(from_0 = from_1, from_0 + flips, NULL), true)"
+    states = (f"(coalesce(anchor, {start}) + flips) % 2 AS after_{start}" for start in (0, 1))
+    return (
+        steps.selectExpr("*", f"count_if(from_0 > from_1) {window} AS flips")
+        .selectExpr("*", f"{last_set} {window} AS anchor")
+        .selectExpr("* EXCEPT (flips, anchor)", *states)
     )
 
 
-def _read_in_slices(spark: SparkSession, layout: _Layout, scratch: Scratch | None) -> DataFrame:
-    """Read files too large for one task line by line, and put quoted line breaks back together.
+def _outline(lines: DataFrame) -> DataFrame:
+    """For either start of its split: each line's state, and the records `ended` up to it."""
+    ended = (f"count_if(after_{start} = 0) {_IN_SPLIT} AS ended_{start}" for start in (0, 1))
+    before = (
+        f"lag(after_{start}, 1, {start}) OVER (PARTITION BY split ORDER BY place) AS before_{start}"
+        for start in (0, 1)
+    )
+    return _chained(lines.drop("text"), _IN_SPLIT).selectExpr("*", *ended, *before)
+
 
-    A line starts inside a quoted cell if an odd number of quotes come before it in its file. That
-    holds as long as quotes occur in quoted cells only, as any CSV writer has it.
+def _splits(outline: DataFrame) -> DataFrame:
+    """Per split: the state at its `start`, what came before it, and its file's header if it has it.
+
+    The windows here hold one row per split.
     """
-    lines = spark.read.text(layout.paths, lineSep="\n").selectExpr(
-        "xxhash64(_metadata.file_path) AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        "value AS record",
-        """bigint(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
-    )
-    lines = with_running(lines, ["file"], ["block", "place"], F.sum, "flips", "before", scratch)
-    lines = lines.fillna(0, ["before"])
-    is_whole = "flips = 0 AND before % 2 = 0"
-    in_order = "sort_array(collect_list(struct(block, place, record))).record"
-    rejoined = (
-        lines.where(f"NOT ({is_whole})")
-        .groupBy("file", F.expr("before DIV 2"))
-        .agg(F.expr("min(place) AS place"), F.expr(rf"array_join({in_order}, '\n') AS record"))
-    )
-    records = union_batches(lines.where(is_whole), rejoined).selectExpr(
-        "place", r"if(endswith(record, '\r'), left(record, length(record) - 1), record) AS record"
+    summaries = outline.groupBy("split", "path", "offset").agg(
+        *(F.expr(f"max_by(after_{start}, place) AS from_{start}") for start in (0, 1)),
+        *(F.expr(f"max(ended_{start}) AS ended_{start}") for start in (0, 1)),
+        F.expr("count(*) AS lines"),
+        F.expr("max(place) AS last_place"),
+        F.expr("min(if(is_blank, NULL, place)) AS first_filled"),
     )
-    records = records.where(f"record NOT IN ('', {literal(layout.header_line)})")
-    split = records.selectExpr("place", f"{computed_once(csv_text.cells('record'))} AS cells")
-    width = len(layout.headers)
-    return split.selectExpr(
-        "place",
-        f"size(cells) > {width} AS overlong",
-        *(f"nullif(get(cells, {place}), '') AS cell_{place}" for place in range(width)),
+    start = "lag(after_0, 1, 0) OVER (PARTITION BY path ORDER BY offset) AS start"
+    ended = "if(start = 0, ended_0, ended_1)"
+    started = _chained(summaries, _IN_FILE).selectExpr("*", start)
+    return started.selectExpr(
+        "split",
+        "start",
+        "xxhash64(path) AS file",
+        f"sum({ended}) {_IN_FILE} - {ended} AS ended_earlier",
+        f"first(first_filled, true) {_IN_FILE} AS header_place",
+        "sum(lines) OVER (ORDER BY path, offset) - last_place AS line_shift",
     )
 
 
-def _bind(records: DataFrame, headers: list[str], first_id: int) -> DataFrame:
-    """Name the numbered cells after their headers. Of a repeated header the first counts."""
+def _continued_lines(outline: DataFrame, max_record_bytes: int) -> DataFrame:
+    """The `place` and `record_no` of every line of a sound record that has several."""
+    after, before, ended = (f"if(start = 0, {n}_0, {n}_1)" for n in ("after", "before", "ended"))
+    pieces = outline.where(f"{before} = 1 OR {after} = 1").selectExpr(
+        "place",
+        "file",
+        "bytes",
+        f"{after} AS is_open",
+        f"ended_earlier + {ended} + {after} AS record_no",
+    )
+    totals = {"record_bytes": (F.sum, "bytes"), "stays_open": (F.min, "is_open")}
+    measured = with_group_totals(pieces, ["file", "record_no"], totals, spread_by="place")
+    sound = measured.where(f"stays_open = 0 AND record_bytes <= {max_record_bytes:d}")
+    return sound.select("place", "record_no")
+
+
+def _records(lines: DataFrame, continued: DataFrame) -> DataFrame:
+    placed = lines.join(continued, "place", "left").selectExpr(
+        "file",
+        "record_no",
+        "place + line_shift AS line_no",
+        "place <=> header_place AS is_header",
+        "from_0 = 1 AS unclosed",
+        "text",
+    )
+    in_order = "sort_array(collect_list(struct(line_no, text))).text"
+    rejoined = (
+        placed.where("record_no IS NOT NULL")
+        .groupBy("file", "record_no")
+        .agg(
+            F.expr("min(line_no) AS line_no"),
+            F.expr("any(is_header) AS is_header"),
+            F.expr("false AS unclosed"),
+            F.expr(rf"array_join({in_order}, '\n') AS text"),
+        )
+    )
+    return placed.where(r"record_no IS NULL AND text NOT IN ('', '\r')").unionByName(rejoined)
 
-    def cell(header: str) -> str:
-        return f"cell_{headers.index(header)}" if header in headers else "CAST(NULL AS string)"
 
-    return records.selectExpr(
-        f"coalesce(try_cast({cell('row_id')} AS bigint), {first_id}L + place) AS row_id",
-        *(f"{cell(header)} AS {column}" for header, column in HEADER_COLUMNS.items()),
-        "overlong",
-    )
+def _with_cells(records: DataFrame) -> DataFrame:
+    record = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record"
+    trimmed = records.selectExpr("* EXCEPT (text)", record)
+    return trimmed.selectExpr("*", f"{computed_once(csv_text.cells('record'))} AS cells")

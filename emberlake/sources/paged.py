@@ -1,7 +1,8 @@
 """Sources that serve changed records by limit and offset.
 
-A source tells how many records match a cutoff and serves them in a stable order. Every request is
-then known in advance, so executors can fetch pages in parallel rather than one after another.
+A source serves the records that match a cutoff in a stable order, and may tell how many there are.
+Executors fetch pages in parallel. A source that changes meanwhile can therefore slip a record
+between two pages, which the lookback of the next load makes up for.
 """
 
 import json
@@ -29,10 +30,10 @@ class Selection:
     """The records that match one cutoff.
 
     `fetch` takes a DataFrame of `page_offset` values and the page size, and returns each offset
-    with its `response_text`.
+    with its `response_text`. `total` is None if the source doesn't tell.
     """
 
-    total: int
+    total: int | None
     fetch: Callable[[DataFrame, int], DataFrame]
 
 
@@ -66,21 +67,45 @@ class TableSource:
             # A group is one page, so its size is bounded by the page size.
             in_order = "sort_array(collect_list(struct(rank, record))).record"
             page = F.expr(f"concat('[', array_join({in_order}, ','), ']') AS response_text")
-            return wanted.groupBy("page_offset").agg(page)
+            pages = offsets.join(wanted.groupBy("page_offset").agg(page), "page_offset", "left")
+            return pages.fillna("[]", "response_text")
 
         return Selection(ranked.count(), fetch)
 
 
+@dataclass(frozen=True)
+class GrowingTableSource:
+    """Serves a table as its publisher did while it was growing, and tells no total.
+
+    The rows with `data_loaded_at` from `grows_at` on appear after the first page has been served.
+    """
+
+    rows: DataFrame
+    grows_at: datetime
+
+    def select(self, cutoff: datetime, scratch: Scratch) -> Selection:
+        is_late = F.coalesce(F.col("data_loaded_at") >= time_literal(self.grows_at), F.lit(False))
+        before = TableSource(self.rows.where(~is_late)).select(cutoff, scratch)
+        after = TableSource(self.rows).select(cutoff, scratch)
+
+        def fetch(offsets: DataFrame, page_size: int) -> DataFrame:
+            first = before.fetch(offsets.where("page_offset = 0"), page_size)
+            return first.union(after.fetch(offsets.where("page_offset > 0"), page_size))
+
+        return Selection(None, fetch)
+
+
 @dataclass(frozen=True)
 class UrlSource:
     """Serves a web API, with at most `connections` requests at a time.
 
-    `count_url` may hold `{cutoff}`; it must answer with a JSON number, which may be quoted and
-    wrapped, as in `[{"count": "12"}]`. `page_url` may also hold `{limit}` and `{offset}`, and must
-    ask for a stable order. A failed request fails its task, which Spark retries.
+    `count_url`, if the API has one, may hold `{cutoff}`; it must answer with a JSON number, which may
+    be quoted and wrapped, as in `[{"count": "12"}]`. `page_url` may also hold `{limit}` and
+    `{offset}`, and must ask for a stable order. Each connection asks by ascending offset. A failed
+    request fails its task, which Spark retries.
     """
 
-    count_url: str
+    count_url: str | None
     page_url: str
     connections: int = 8
     timeout_seconds: float = 60
@@ -88,10 +113,6 @@ class UrlSource:
     def select(self, cutoff: datetime, scratch: Scratch) -> Selection:
         since = quote(cutoff.isoformat(timespec="microseconds"))
         page_url, timeout = self.page_url, self.timeout_seconds
-        with urlopen(self.count_url.format(cutoff=since), timeout=timeout) as response:
-            total = json.load(response)
-        while isinstance(total, (list, dict)):
-            (total,) = total.values() if isinstance(total, dict) else total
 
         def fetch(offsets: DataFrame, page_size: int) -> DataFrame:
             # Nested, so that it travels with the job and executors need not import this package.
@@ -103,7 +124,14 @@ class UrlSource:
                             text = page.read().decode()
                         yield pa.record_batch({"page_offset": [offset], "response_text": [text]})
 
-            shared_out = offsets.repartition(self.connections)
+            shared_out = offsets.repartition(self.connections).sortWithinPartitions("page_offset")
             return shared_out.mapInArrow(download, "page_offset bigint, response_text string")
 
-        return Selection(int(total), fetch)
+        return Selection(self._total(since) if self.count_url else None, fetch)
+
+    def _total(self, since: str) -> int:
+        with urlopen(self.count_url.format(cutoff=since), timeout=self.timeout_seconds) as response:
+            total = json.load(response)
+        while isinstance(total, (list, dict)):
+            (total,) = total.values() if isinstance(total, dict) else total
+        return int(total)

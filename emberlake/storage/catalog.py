@@ -1,5 +1,6 @@
 """Namespaces, typed tables and views in the session's catalog."""
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,28 +49,21 @@ def create_table(
     )
 
 
-def point_table(spark: SparkSession, table: str, schema: str, location: str) -> None:
-    """Make a name stand for the Parquet files at `location`. No file is removed.
+def describe(spark: SparkSession, table: str) -> dict:
+    """The catalog's entry for a name, with its `type` and any `view_text`; empty if it has none."""
+    if not spark.catalog.tableExists(table):
+        return {}
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
 
-    That is a single catalog update unless the name stood for other columns or for a view.
+
+def create_view(spark: SparkSession, view: str, query: str, comment: str = "") -> None:
+    """Expose a SQL query under a name. The view follows the tables that it reads.
+
+    An existing view is altered in one step, since Spark replaces one by dropping it first.
     """
-    kind = kind_of(spark, table)
-    if kind == "MANAGED":
-        raise ValueError(f"{table} is a managed table, whose files a drop would remove")
-    if kind == "EXTERNAL" and schema_of(spark.table(table)) == schema:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
-        return
-    if kind:
-        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
-    create_table(spark, table, schema, location)
-
-
-def kind_of(spark: SparkSession, table: str) -> str | None:
-    """What the name stands for: EXTERNAL, MANAGED, VIEW or None."""
-    return spark.catalog.getTable(table).tableType if spark.catalog.tableExists(table) else None
-
-
-def create_view(spark: SparkSession, view: str, query: str) -> None:
-    """Expose a SQL query under a name. The view follows the tables that it reads."""
-    create_namespace(spark, split_name(view)[0])
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+    entry = describe(spark, view)
+    if not entry:
+        create_namespace(spark, split_name(view)[0])
+        spark.sql(f"CREATE VIEW {view} COMMENT {literal(comment)} AS {query}")
+    elif entry.get("view_text") != query:
+        spark.sql(f"ALTER VIEW {view} AS {query}")

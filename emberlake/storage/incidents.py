@@ -1,60 +1,223 @@
-"""The stored incident table: keyed by id, and laid out for date ranges and incident numbers."""
+"""The stored incident table: a base sorted by date, the changes of each load since, and one view.
+
+A load never touches earlier files. It writes the new versions of its rows, and a list of the
+versions that they supersede. The view under the table's name is all rows less the superseded ones,
+until a compaction folds everything into a new base.
+
+Spark skips Parquet pages by dates but not by zoneless timestamps. So a row whose `incident_date` is
+a plain midnight, as nearly all are, also stores it as the date `plain_day`, and the view computes
+`incident_date` from that. Catalyst then turns a reader's filter into one on the stored date. The
+few other rows are kept together, and read for any range.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emberlake.functions.dates import time_literal
+from emberlake.functions.sql import quoted
+from emberlake.operators.checks import CheckFailed, require_primary_key
+from emberlake.operators.groups import BROADCAST_BYTES, last_per_key, measured_bytes
+from emberlake.operators.merge import narrowed_to
+from emberlake.schema import COLUMN_TYPES, INCIDENT_SCHEMA, KEY, TEXT, ddl
+from emberlake.session import run_together, small_frame
+from emberlake.storage.layout import bloom_filters, clustered, page_rows
+from emberlake.storage.published import Notes, PublishedTable, files_at
 
-from emberlake.functions.dates import day_of
-from emberlake.functions.sql import literal
-from emberlake.operators.checks import require_primary_key
-from emberlake.schema import COLUMNS, INCIDENT_SCHEMA, KEY
-from emberlake.storage.layout import bloom_filters, spread
-from emberlake.storage.published import Draft, PublishedTable
+# Stored beside the incident columns: `layer` is the version that wrote a change, null in the base,
+# and `arrival` is the feed record that a row came from, where a merge rule needs to know.
+_PRIVATE_TYPES = {
+    "plain_day": "date",
+    "layer": "int",
+    "arrival": "struct<logical_date: date, page_no: int, record_id: bigint>",
+}
+_DAY = "CAST(incident_date AS date)"
+_PLAIN_DAY = f"if(incident_date = CAST({_DAY} AS timestamp_ntz), {_DAY}, NULL)"
+_SUPERSEDES = f"gone.{KEY} = stored.{KEY} AND gone.layer > coalesce(stored.layer, 0)"
 
 
 @dataclass(frozen=True)
-class CheckedDraft(Draft):
-    """A draft whose ids are known to form a primary key."""
+class CheckedDraft:
+    """The table's next version, written and checked but not yet visible."""
 
+    content: Mapping[str, Any]
     row_count: int
 
 
 class IncidentTable(PublishedTable):
-    """A published table of the 66 incident columns. It starts out empty if it is absent.
-
-    Spark skips Parquet row groups by date columns but not by zoneless timestamps, so the day of
-    each incident is also stored in the private column `incident_day`.
-    """
+    """A published table of the 66 incident columns and any added since. It starts out empty."""
 
     def __init__(self, spark: SparkSession, name: str):
         super().__init__(spark, name)
         self.create_if_absent(INCIDENT_SCHEMA)
+        # The feed keys beyond the 66 that the table accepts, each with its text column.
+        self.added_keys: dict[str, str] = dict(self._record.get("added_keys", {}))
+
+    @property
+    def column_types(self) -> dict[str, str]:
+        """The columns that readers see in the next version."""
+        return COLUMN_TYPES | dict.fromkeys(self.added_keys.values(), TEXT)
+
+    @property
+    def loaded_batches(self) -> list[date]:
+        """The feed batches merged since the last bulk load, ascending."""
+        return sorted(map(date.fromisoformat, self.notes.get("loaded", [])))
+
+    @property
+    def covered_through(self) -> date:
+        """The newest batch that the last bulk load made needless; `date.min` if there is none."""
+        return date.fromisoformat(self.notes.get("loaded_through", date.min.isoformat()))
 
     @property
     def loaded_through(self) -> date:
         """The newest feed batch that the published rows reflect; `date.min` if there is none."""
-        return date.fromisoformat(self.notes.get("loaded_through", date.min.isoformat()))
+        return max([self.covered_through, *self.loaded_batches])
 
-    def read_for_rewrite(self) -> DataFrame:
-        """The current rows for a job that writes them all again, shared out among the cores."""
-        return spread(self.read(), self.folder, KEY) if self.folder else self.read()
+    @property
+    def pending_loads(self) -> int:
+        """How many loads have written changes since the base was written."""
+        return len(self._record.get("changes", []))
 
-    def write_checked(self, rows: DataFrame) -> CheckedDraft:
-        """Write the next content as it is arranged. Raises `CheckFailed` if its key is broken."""
-        dated = rows.withColumn("incident_day", day_of("incident_date"))
-        draft = self.write_draft(dated, bloom_filters("incident_number"))
-        return CheckedDraft(draft.folder, draft.rows, require_primary_key(draft.rows, [KEY]))
+    def row_count(self) -> int:
+        """The rows that readers see, as counted when they were published."""
+        return self._record["row_count"] if "row_count" in self._record else self.read().count()
 
-    def publish_checked(self, draft: CheckedDraft, notes: Mapping[str, Any] | None = None) -> None:
-        """Publish a draft, keeping all but the 66 columns private."""
-        self.publish(draft, notes, [name for name in draft.rows.columns if name not in COLUMNS])
+    def read(self) -> DataFrame:
+        """The rows of `version`, whatever another session does to the catalog meanwhile."""
+        return self.spark.sql(self._view(self._record)) if self.folder else super().read()
 
     def read_days(self, first: date, before: date) -> DataFrame:
         """The rows from midnight of one day up to, but excluding, midnight of another."""
-        stored = self.read_stored()
-        day = "incident_day" if "incident_day" in stored.columns else "CAST(incident_date AS date)"
-        in_range = f"{day} >= {literal(first)} AND {day} < {literal(before)}"
-        return stored.where(in_range).selectExpr(*COLUMNS)
+        when = F.col("incident_date")
+        return self.read().where((when >= time_literal(first)) & (when < time_literal(before)))
+
+    def read_stored(self) -> DataFrame:
+        """The current rows with their private columns."""
+        stored, changes = self._all_versions(), self._record.get("changes")
+        if not changes:
+            return stored
+        gone = self.spark.read.parquet(*(f"{change['folder']}/superseded" for change in changes))
+        gone = F.broadcast(gone) if _lists_are_small(changes) else gone
+        return stored.alias("stored").join(gone.alias("gone"), F.expr(_SUPERSEDES), "left_anti")
+
+    def pending_ids(self) -> DataFrame:
+        """The ids whose current row is a change that no compaction has folded into the base."""
+        return self._all_versions().where("layer IS NOT NULL").select(KEY).distinct()
+
+    def rows_of(self, ids: DataFrame) -> DataFrame:
+        """`read_stored` for some saved ids. No other stored row is shuffled on the way."""
+        versions = narrowed_to(self._all_versions(), ids.select(KEY))
+        return last_per_key(versions, [KEY], ["layer"]) if self.pending_loads else versions
+
+    def write_checked(self, rows: DataFrame, sort_by: str = "incident_date") -> CheckedDraft:
+        """Write a new base. Raises `CheckFailed` if its key is broken or a row went missing."""
+        expected = rows.count()
+        folder, width = self._new_folder(), len(self.column_types)
+        stored = require_primary_key(self._write_rows(rows, folder, expected, None, sort_by), [KEY])
+        if stored != expected:
+            raise CheckFailed(f"stored {stored} of {expected} rows")
+        return CheckedDraft({**self._declaration(), "folder": folder, "width": width}, stored)
+
+    def write_changes(self, changed: DataFrame, replaced: DataFrame, size: int) -> CheckedDraft:
+        """Write about `size` new or changed rows over the others, checking only their key.
+
+        `replaced` is the saved result of `rows_of` for the same ids. The draft's count is that of
+        the whole table as it will be read, so a caller can reconcile it with its inserts.
+        """
+        if not self.folder:
+            return self.write_checked(changed)
+        folder, layer = self._new_folder(), self.version + 1
+
+        def write_rows() -> None:
+            require_primary_key(self._write_rows(changed, f"{folder}/rows", size, layer), [KEY])
+
+        def write_superseded() -> int:
+            gone = replaced.select(KEY, "plain_day", F.lit(layer).alias("layer"))
+            writer = clustered(gone, "plain_day").write.options(**page_rows(size))
+            writer.parquet(f"{folder}/superseded")
+            return measured_bytes(gone)
+
+        _, listed_bytes = run_together(self.spark, write_rows, write_superseded)
+        change = {"folder": folder, "width": len(self.column_types), "listed_bytes": listed_bytes}
+        changes = [*self._record.get("changes", []), change]
+        content = {**self._record, **self._declaration(), "changes": changes}
+        return CheckedDraft(content, self.spark.sql(self._view(content)).count())
+
+    def publish_checked(self, draft: CheckedDraft, notes: Notes | None = None) -> None:
+        """Switch readers to the draft. Without new `notes`, the current ones stay."""
+        self._commit({**draft.content, "row_count": draft.row_count}, notes)
+
+    def _declaration(self) -> dict[str, Any]:
+        return {"schema": ddl(self.column_types), "added_keys": self.added_keys}
+
+    def _all_versions(self) -> DataFrame:
+        """Every stored row, superseded or not. Columns that older files lack are null."""
+        schema = ddl(self.column_types | _PRIVATE_TYPES)
+        if not self.folder:
+            return small_frame(self.spark, [], schema)
+        changes = (f"{change['folder']}/rows" for change in self._record.get("changes", []))
+        return self.spark.read.schema(schema).parquet(self.folder, *changes)
+
+    def _write_rows(
+        self, rows: DataFrame, path: str, size: int, layer: int | None, by: str = "incident_date"
+    ) -> DataFrame:
+        """Store rows in the one layout that bases and changes of any size have."""
+        types = self.column_types | _PRIVATE_TYPES
+        values = {name: quoted(name) if name in rows.columns else "NULL" for name in types}
+        values |= {"plain_day": _PLAIN_DAY, "layer": layer or "NULL"}
+        stored = rows.selectExpr(*(f"CAST({values[n]} AS {types[n]}) AS {quoted(n)}" for n in types))
+        order = ("plain_day", by) if by == "incident_date" else (by,)
+        options = bloom_filters("incident_number") | page_rows(size)
+        clustered(stored, *order).write.options(**options).parquet(path)
+        return self.spark.read.schema(stored.schema).parquet(path)
+
+    def _view(self, record: Mapping[str, Any]) -> str:
+        return _layered_view(record) if "added_keys" in record else super()._view(record)
+
+
+def _lists_are_small(changes: list[dict]) -> bool:
+    return sum(change["listed_bytes"] for change in changes) <= BROADCAST_BYTES
+
+
+def _layered_view(record: Mapping[str, Any]) -> str:
+    """SQL for the current rows: those with a plain day, then the others.
+
+    A layer's `width` is the number of columns that the table had when it was written.
+    """
+    names, changes = [*COLUMN_TYPES, *record["added_keys"].values()], record.get("changes", [])
+    base = files_at([record["folder"]])
+    if "width" not in record:
+        # A base that was adopted as it lay has none of the private columns.
+        base = f"(SELECT *, date(NULL) AS plain_day, int(NULL) AS layer FROM {base})"
+    layers = [(base, record.get("width", len(COLUMN_TYPES)))]
+    for width, alike in groupby(changes, lambda change: change["width"]):
+        layers.append((files_at([change["folder"] for change in alike], "/rows"), width))
+
+    def current(day_is: str, incident_date: str, same_day: str) -> str:
+        def columns(width: int) -> str:
+            stored = (incident_date if n == "incident_date" else quoted(n) for n in names[:width])
+            return ", ".join([*stored, *(f"string(NULL) AS {quoted(n)}" for n in names[width:])])
+
+        rows = " UNION ALL ".join(
+            f"SELECT {columns(width)}, plain_day, layer FROM {files} WHERE plain_day IS {day_is}"
+            for files, width in layers
+        )
+        if not changes:
+            return rows
+        lists = files_at([change["folder"] for change in changes], "/superseded")
+        hint = "/*+ BROADCAST(gone) */" if _lists_are_small(changes) else ""
+        return (
+            f"SELECT {hint} stored.* FROM ({rows}) AS stored "
+            f"LEFT ANTI JOIN {lists} AS gone ON {_SUPERSEDES} AND {same_day}"
+        )
+
+    # Matching on the day lets a date range skip the lists of superseded rows too.
+    from_day = "CAST(plain_day AS timestamp_ntz) AS incident_date"
+    plain = current("NOT NULL", from_day, "gone.plain_day = stored.plain_day")
+    others = current("NULL", "incident_date", "gone.plain_day IS NULL")
+    return f"SELECT * EXCEPT (plain_day, layer) FROM ({plain} UNION ALL {others})"

@@ -14,23 +14,23 @@ from emberlake.storage import files
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 256 * 1024
+_FEWEST_PAGES = 100
+_SMALLEST_PAGE_ROWS = 32
+_FULL_PAGE_ROWS = 20_000
 
 
-def clustered(rows: DataFrame, column: str = "incident_date", key: str = KEY) -> DataFrame:
-    """Rows arranged so that each file covers a narrow range of `column`.
+def clustered(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows arranged so that each file covers a narrow range of the columns.
 
-    The key breaks ties, so a very common value, or null, is spread over many files.
+    The id breaks ties, so a very common value, or null, is spread over many files.
     """
-    return rows.repartitionByRange(column, key).sortWithinPartitions(column, key)
+    return rows.repartitionByRange(*columns, KEY).sortWithinPartitions(*columns, KEY)
 
 
-def sorted_within_files(rows: DataFrame) -> DataFrame:
-    """Rows sorted by date where they are, for a table that a merge has just shuffled by id.
-
-    A date range then opens every file but skips most of its pages, and the load is spared a second
-    shuffle of the whole table.
-    """
-    return rows.sortWithinPartitions("incident_date", KEY)
+def page_rows(row_count: int) -> dict[str, str]:
+    """The Parquet write option that gives even a few rows enough pages to skip most of them."""
+    rows = min(max(row_count // _FEWEST_PAGES, _SMALLEST_PAGE_ROWS), _FULL_PAGE_ROWS)
+    return {"parquet.page.row.count.limit": str(rows)}
 
 
 def bloom_filters(*columns: str) -> dict[str, str]:

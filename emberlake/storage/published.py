@@ -1,10 +1,10 @@
 """Tables that change all or nothing: write a draft, check it, then publish it.
 
 A draft goes to a new folder that no reader knows. Publishing writes one small numbered record
-beside the data and points the catalog at the draft. That record is the moment of truth: it also
-holds the job's notes, such as the last batch loaded, so data and progress can't come apart, and
-any session can restore the catalog entry from it. Published files are never changed or removed,
-so a reader that is under way finishes on the version it started with.
+beside the data and points the table's view at the draft, which is one catalog update even if the
+columns change. That record is the moment of truth: it also holds the job's notes, such as the
+batches loaded, so data and progress can't come apart, and any session can restore the view from
+it. Published files are never changed, so a reader that is under way finishes on its version.
 
 A table has one writer at a time. A writer that finds its version number taken is refused.
 """
@@ -12,7 +12,6 @@ A table has one writer at a time. A writer that finds its version number taken i
 import json
 import logging
 import re
-import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -30,7 +29,10 @@ _log = logging.getLogger(__name__)
 Notes = Mapping[str, Any]
 Period = date | None
 
-_DRAFT_NAME = re.compile(r"v(\d{8})-[0-9a-f]{12}")
+_DRAFT_NAME = re.compile(r"v(\d{8})-[0-9a-f]+")
+_VIEW_COMMENT = "The latest version published by Emberlake"
+# The drafts that this process wrote, which are the only ones that it may remove.
+_own_drafts: dict[str, files.OwnFolder] = {}
 # What Spark calls the folder of a null partition value.
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
@@ -71,10 +73,18 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """Earlier versions and abandoned drafts, for a retention job to expire when it sees fit."""
         in_use = {self.folder, *self._record.get("periods", {}).values()}
+        in_use.update(change["folder"] for change in self._record.get("changes", []))
         drafts = map(_DRAFT_NAME.fullmatch, files.list_names(self.spark, self.home))
         earlier = (draft[0] for draft in drafts if draft and int(draft[1]) <= self.version)
         return sorted({f"{self.home}/{name}" for name in earlier} - in_use)
 
+    def reclaim(self) -> list[str]:
+        """Remove the superseded folders that this process wrote, and return them."""
+        own = [folder for folder in self.superseded_folders() if folder in _own_drafts]
+        for folder in own:
+            _own_drafts.pop(folder).remove()
+        return own
+
     def read(self) -> DataFrame:
         """The rows that a reader of the table sees now."""
         return self.spark.table(self.name)
@@ -83,15 +93,29 @@ class VersionedTable:
         """Record progress that changed no row."""
         self._commit(self._record, notes)
 
+    def _new_folder(self) -> str:
+        draft = files.OwnFolder(self.spark, self.home, f"v{self.version + 1:08d}")
+        folder = f"{self.home}/{draft.path.rpartition('/')[2]}"
+        _own_drafts[folder] = draft
+        return folder
+
+    def _require_own_name(self) -> None:
+        entry = catalog.describe(self.spark, self.name)
+        if entry and entry.get("comment") != _VIEW_COMMENT:
+            kind = entry["type"].lower()
+            raise ValueError(f"{self.name} is taken ({kind}); publish under a new name")
+
     def _write(self, rows: DataFrame, options: Mapping[str, str], *partition_by: str) -> Draft:
-        folder = f"{self.home}/v{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder()
         rows.write.options(**options).parquet(folder, partitionBy=partition_by or None)
         return Draft(folder, self.spark.read.schema(rows.schema).parquet(folder))
 
     def _commit(self, content: Mapping[str, Any], notes: Notes | None) -> None:
-        if not self.version and catalog.kind_of(self.spark, self.name) not in (None, "EXTERNAL"):
-            raise ValueError(f"{self.name} is a view or a managed table; publish under a new name")
+        if not self.version:
+            self._require_own_name()
         record = {**content, "notes": self.notes if notes is None else dict(notes)}
+        if "folder" in record:
+            record["view"] = self._view(record)
         files.create_text(self.spark, self._record_path(self.version + 1), json.dumps(record))
         self.version += 1
         self._record = record
@@ -101,22 +125,20 @@ class VersionedTable:
     def _record_path(self, version: int) -> str:
         return f"{self.home}/_published/{version:08d}.json"
 
-    def _expose(self) -> None:
-        record = self._record
+    def _view(self, record: Mapping[str, Any]) -> str:
+        """The SQL that serves a version's rows."""
         if "periods" in record:
-            if catalog.kind_of(self.spark, self.name) == "EXTERNAL":
-                self.spark.sql(f"DROP TABLE {self.name}")
-            catalog.create_view(self.spark, self.name, _view_of_periods(record))
-        elif "folder" in record:
-            catalog.point_table(self.spark, self.name, record["schema"], record["folder"])
+            return _view_of_periods(record)
+        return f"SELECT * FROM {files_at([record['folder']])}"
 
+    def _expose(self) -> None:
+        if self.folder:
+            query = self._record.get("view") or self._view(self._record)
+            catalog.create_view(self.spark, self.name, query, _VIEW_COMMENT)
 
-class PublishedTable(VersionedTable):
-    """A table whose schema and rows are replaced as a whole.
 
-    A job may name `private` columns when it publishes. They are stored with the rows and returned
-    by `read_stored`, but readers of the table don't see them.
-    """
+class PublishedTable(VersionedTable):
+    """A table whose schema and rows are replaced as a whole."""
 
     def read(self) -> DataFrame:
         """The rows of `version`, whatever another session does to the catalog meanwhile."""
@@ -124,18 +146,10 @@ class PublishedTable(VersionedTable):
             return super().read()
         return self.spark.read.schema(self._record["schema"]).parquet(self.folder)
 
-    def read_stored(self) -> DataFrame:
-        """The current rows with their private columns."""
-        if not self._record.get("private"):
-            return self.read()
-        schema = f"{self._record['schema']}, {self._record['private']}"
-        return self.spark.read.schema(schema).parquet(self._record["folder"])
-
     def create_if_absent(self, schema: str) -> Self:
         """Give readers an empty typed table until something is published."""
-        if "folder" not in self._record and not self.spark.catalog.tableExists(self.name):
-            files.make_folder(self.spark, f"{self.home}/empty")
-            catalog.create_table(self.spark, self.name, schema, f"{self.home}/empty")
+        if not self.folder and not self.spark.catalog.tableExists(self.name):
+            catalog.create_view(self.spark, self.name, _no_rows(schema), _VIEW_COMMENT)
         return self
 
     def adopt(self, path: str, schema: str) -> Self:
@@ -148,16 +162,9 @@ class PublishedTable(VersionedTable):
         """Write the table's next content, with the given Parquet options."""
         return self._write(rows, options or {})
 
-    def publish(
-        self, draft: Draft, notes: Notes | None = None, private: Sequence[str] = ()
-    ) -> None:
+    def publish(self, draft: Draft, notes: Notes | None = None) -> None:
         """Switch readers to the draft. Without new `notes`, the current ones stay."""
-        content = {
-            "folder": draft.folder,
-            "schema": catalog.schema_of(draft.rows.drop(*private)),
-            "private": catalog.schema_of(draft.rows.select(*private)),
-        }
-        self._commit(content, notes)
+        self._commit({"folder": draft.folder, "schema": catalog.schema_of(draft.rows)}, notes)
 
     def replace(
         self, rows: DataFrame, key: str | None = None, notes: Notes | None = None
@@ -203,6 +210,17 @@ class PeriodTable(VersionedTable):
         self._commit({"folder": draft.folder, "periods": periods, "schema": schema}, notes)
 
 
+def files_at(folders: Sequence[str], inside: str = "") -> str:
+    """A SQL relation over the Parquet files of sibling folders, or of one subfolder in each."""
+    parent, names = folders[0].rpartition("/")[0], [path.rpartition("/")[2] for path in folders]
+    pattern = folders[0] if len(folders) == 1 else f"{parent}/{{{','.join(names)}}}"
+    return f"parquet.{quoted(pattern + inside)}"
+
+
+def _no_rows(schema: str) -> str:
+    return f"SELECT inline(CAST(array() AS array<struct<{schema}>>))"
+
+
 def _period(name: str) -> Period:
     return None if name == _NULL_PERIOD else date.fromisoformat(name)
 
@@ -219,7 +237,7 @@ def _parts(record: Mapping[str, Any], wanted: Collection[Period] | None) -> list
 
 def _view_of_periods(record: Mapping[str, Any]) -> str:
     if not record["periods"]:
-        return f"SELECT inline(CAST(array() AS array<struct<{record['schema']}>>))"
+        return _no_rows(record["schema"])
     return " UNION ALL ".join(
         "SELECT * EXCEPT (period), CAST(period AS date) AS period "
         f"FROM parquet.{quoted(folder)} WHERE {kept}"

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from emberlake.functions.sql import literal
-from emberlake.plans.daily_load import load_feed
+from emberlake.functions.sql import one_of
+from emberlake.plans.daily_load import load_feed, with_later_batches
 from emberlake.storage.incidents import IncidentTable
 from emberlake.streaming.deliveries import on_each_delivery
 
@@ -26,5 +26,8 @@ def start_upsert(
 
 def merge_delivery(spark: SparkSession, delivery: DataFrame, table: str) -> None:
     """Merge the delivery's batches, except those that the table holds already."""
-    done = IncidentTable(spark, table).loaded_through
-    load_feed(spark, delivery.where(f"logical_date > {literal(done)}"), table)
+    incidents = IncidentTable(spark, table)
+    delivered = {day for (day,) in delivery.select("logical_date").distinct().collect()}
+    new = {day for day in delivered if day > incidents.covered_through}
+    days = with_later_batches(incidents, new - set(incidents.loaded_batches), delivered)
+    load_feed(spark, delivery.where(one_of("logical_date", days)), table)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlake.schema import FEED_SCHEMA, INCIDENT_SCHEMA
+from emberlake.session import settings
 from emberlake.sources.tables import TABLE_SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -117,6 +118,23 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame) -> tuple[int, int]:
+    """How many rows a query returns, and how many all its scans take from the files for that."""
+    plain_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.exchange.reuse": "false"}
+    with settings(result.sparkSession, plain_plan):
+        found = len(result.collect())
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (scans.apply(place).metrics() for place in range(scans.size()))
+    return found, sum(of_scan.apply("numOutputRows").value() for of_scan in metrics)
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the local session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty(30_000)
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def forget_tables(spark: SparkSession, namespace: str) -> None:
     """Drop a namespace's catalog entries but not their files, as the end of a session would."""
     for table in spark.catalog.listTables(namespace):

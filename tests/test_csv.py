@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+from random import Random
 
 import pytest
 
@@ -17,6 +18,12 @@ from emberlake.sources.tables import read_table
 from tests.support import assert_same_rows, read_rows, rows_of
 
 FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
+SPLIT_SIZES = pytest.mark.parametrize("split_bytes", [10**8, 23], ids=["whole files", "slices"])
+
+
+def read_in_splits(spark, folder, split_bytes: int, **options):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        return read_export(spark, str(folder), **options)
 
 
 def parsed_files(data_dir: str):
@@ -68,16 +75,16 @@ def test_archive_marks_overlong_records_and_reads_very_long_cells(spark, tmp_pat
     ]
 
 
-@pytest.mark.parametrize("unsplit", [10**6, 0], ids=["whole files", "slices"])
-def test_export_files_bind_by_their_own_headers(spark, tmp_path, unsplit):
+@SPLIT_SIZES
+def test_export_files_bind_by_their_own_headers(spark, tmp_path, split_bytes):
     folder = tmp_path / "an export"
     folder.mkdir()
     (folder / "a.csv").write_text('ID,City,Notes\n001,"Port, ""Old""\ntown",x\n002\n003,c,x,\n')
     (folder / "b 2.csv").write_text("\r\nCity,ID,ID\r\nEast\\,004,no\r\n", "utf-8-sig", newline="")
     (folder / "c.csv.gz").write_bytes(gzip.compress("ID,zipcode\n005,007\n".encode("utf-8-sig")))
     (folder / "d.csv").write_text("ID,City\n")
-    rows = read_export(spark, str(folder), largest_unsplit_bytes=unsplit)
-    assert rows.columns == ["row_id", *COLUMNS, "overlong"]
+    rows = read_in_splits(spark, folder, split_bytes)
+    assert rows.columns == ["row_id", *COLUMNS, "overlong", "unclosed"]
     assert rows_of(rows, "id", "city", "zipcode", "overlong") == [
         ("001", 'Port, "Old"\ntown', None, False),
         ("002", None, None, False),
@@ -93,8 +100,38 @@ def test_one_large_file_is_split_even_inside_quoted_cells(spark, awkward_dir, tm
     write_export(cells.coalesce(1), f"{tmp_path}/export")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
         assert spark.read.text(f"{tmp_path}/export").rdd.getNumPartitions() > 20
-        rows = read_export(spark, f"{tmp_path}/export", largest_unsplit_bytes=0)
-    assert rows_of(rows) == rows_of(cells.replace("", None).selectExpr("*", "false"))
+        rows = read_export(spark, f"{tmp_path}/export")
+    assert rows_of(rows) == rows_of(cells.replace("", None).selectExpr("*", "false", "false"))
+
+
+@SPLIT_SIZES
+def test_an_export_reads_as_a_plain_csv_reader_has_it(spark, tmp_path, split_bytes):
+    random = Random(0)
+    pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "a", "é", " ", "\\", "\0", '","']
+    bodies = [
+        '1,5" pipe\n2,b\n3,c\n4,6" pipe\n5,e\n',
+        '1,"a\r\nb"\r\n2,"\n\n"\r\n',
+        "ID,Address\n1,a",
+        # The ending closes a quote if one is open, and is plain text otherwise.
+        *("".join(random.choices(pieces, k=150)) + 'x"\n' for _ in range(8)),
+    ]
+    expected = []
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number:02d}.csv").write_text(f"ID,Address\r\n{body}", newline="")
+        for record in filter(None, csv.reader(io.StringIO(body, newline=""))):
+            expected.append((*(cell or None for cell in [*record, ""][:2]), len(record) > 2, False))
+    rows = read_in_splits(spark, tmp_path, split_bytes)
+    found = rows_of(rows, "row_id", "id", "address", "overlong", "unclosed")
+    assert [row[1:] for row in found] == expected
+
+
+def test_a_stray_opening_quote_costs_only_its_own_line(spark, tmp_path):
+    filler = "".join(f"{number},fine\n" for number in range(2, 40))
+    (tmp_path / "export.csv").write_text(f'ID,City\n1,"stray\n{filler}40,5" wide\n41,"cut\n42,last')
+    rows = read_in_splits(spark, tmp_path, 100, max_record_bytes=200)
+    assert rows_of(rows.selectExpr("int(id)", "unclosed")) == [
+        (number, number in (1, 41)) for number in range(1, 43)
+    ]
 
 
 def test_an_export_without_a_header_is_refused(spark, tmp_path):

@@ -55,6 +55,12 @@ def test_upsert_writes_nulls_and_keeps_absent_columns(spark, target, limit):
     ]
 
 
+@ROUTES
+def test_narrowing_keeps_exactly_the_rows_of_the_keys(spark, limit):
+    target, keys = spark.range(20_000), spark.range(-50, 20_000, 50)
+    assert rows_of(merge.narrowed_to(target, keys.union(keys), limit)) == rows_of(keys)[1:]
+
+
 def test_upsert_refuses_an_unknown_column(spark, target):
     with pytest.raises(ValueError, match="colour"):
         merge.upsert(target, frame(spark, [("a", "red")], "id string, colour string"))

@@ -1,6 +1,7 @@
 """Paged extracts and the database copy. Neither test opens a port: pages come from files."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.errors import PythonException
 from emberlake.operators.checks import CheckFailed
 from emberlake.plans.daily_load import load_day
 from emberlake.plans.extract import deliver_batch, extract_pages
+from emberlake.plans.history import history_of
 from emberlake.sources import jdbc
 from emberlake.sources.feed import landed_dates, read_batches
 from emberlake.sources.paged import TableSource, UrlSource
@@ -82,6 +84,43 @@ def test_a_damaged_page_is_not_delivered_and_is_fetched_again(spark, served, tmp
     assert extract_pages(spark, source, f"{tmp_path}/pages", DAY, page_size=2).fetched_pages == 1
 
 
+def test_shifted_pages_that_lost_a_record_are_not_delivered(spark, served, tmp_path):
+    source, folder = served
+    (folder / "2-from-0").write_text('[{"id": "b"}, {"id": "c"}]')
+    (folder / "2-from-4").write_text('[{"id": "e"}]')
+    pull = extract_pages(spark, source, f"{tmp_path}/pages", DAY, page_size=2)
+    assert (pull.status, pull.total_records, pull.distinct_ids) == ("shifted", 5, 4)
+    with pytest.raises(CheckFailed, match="lacks 1"):
+        deliver_batch(spark, pull, f"{tmp_path}/feed", DAY)
+
+
+@pytest.mark.parametrize("tells_total", [True, False])
+def test_a_source_may_grow_between_a_stop_and_the_rest(spark, namespace, served, tmp_path, tells_total):
+    source, folder = served
+    source = source if tells_total else replace(source, count_url=None)
+    request = {"page_size": 2, "table": f"{namespace}.incidents"}
+    stopped = extract_pages(spark, source, f"{tmp_path}/pages", DAY, stop_at_page=1, **request)
+    with pytest.raises(CheckFailed, match="unfinished"):
+        deliver_batch(spark, stopped, f"{tmp_path}/feed", DAY)
+
+    grown = [{"id": key} for key in ["a", "aa", *"bcdefghijklmnopqrs"]]
+    (folder / "count").write_text("8")
+    (folder / "2-from-0").write_text("must not be fetched again")
+    for offset in range(2, 60, 2):
+        (folder / f"2-from-{offset}").write_text(json.dumps(grown[offset : offset + 2]))
+    pull = extract_pages(spark, source, f"{tmp_path}/pages", DAY, **request)
+    assert deliver_batch(spark, pull, f"{tmp_path}/feed", DAY)
+    assert read_batches(spark, f"{tmp_path}/feed", [DAY]).count() == 20
+
+    pulls = spark.table(f"{namespace}.incidents_pulls").where("seconds > 0")
+    assert rows_of(pulls, "status", "requests", "total_records", "distinct_ids") == [
+        ("shifted", 11, 20, 19),
+        ("unfinished", 1, 2, 2),
+    ]
+    steps = history_of(spark, namespace).read().where("duration_seconds > 0")
+    assert rows_of(steps, "node_name", "row_count") == [("model.extract", 2), ("model.extract", 20)]
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     return jdbc.embedded_database(spark)

@@ -1,7 +1,9 @@
 """Publishing, appending, file layout and scratch space."""
 
 from datetime import date
+from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -10,12 +12,20 @@ from emberlake.plans.serving import look_up_incidents, store_clustered
 from emberlake.sources.tables import read_for_parsing, read_table
 from emberlake.storage import catalog
 from emberlake.storage.incidents import IncidentTable
-from emberlake.storage.layout import sorted_within_files, spread
+from emberlake.storage.layout import spread
 from emberlake.storage.logs import LogTable
 from emberlake.storage.published import PeriodTable, PublishedTable
 from emberlake.storage.recovery import restore_namespace
-from emberlake.storage.scratch import Scratch
-from tests.support import data_files, forget_tables, frame, read_rows, rows_of
+from emberlake.storage.scratch import Scratch, shared_folder
+from tests.support import (
+    Stopped,
+    data_files,
+    forget_tables,
+    frame,
+    read_rows,
+    rows_of,
+    rows_scanned,
+)
 
 LONG_AGO, MAY, JUNE = date(987, 1, 1), date(2025, 5, 1), date(2025, 6, 1)
 
@@ -47,6 +57,27 @@ def test_a_reader_under_way_keeps_its_version_and_a_view_follows(spark, namespac
     assert rows_of(spark.table(f"{namespace}.seen")) == [("b",)]
 
 
+def test_a_name_answers_wherever_a_change_of_columns_stops(spark, namespace, monkeypatch):
+    run_statement = spark.sql
+    for allowed in count():
+        table, statements = PublishedTable(spark, f"{namespace}.things_{allowed}"), count()
+        table.replace(ids(spark, "old"))
+
+        def run_until_stopped(statement, statements=statements, allowed=allowed):
+            if next(statements) == allowed:
+                raise Stopped
+            return run_statement(statement)
+
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(spark, "sql", run_until_stopped)
+                table.replace(spark.range(1))
+            break
+        except Stopped:
+            assert rows_of(spark.table(table.name)) == [("old",)]
+    assert allowed > 0 and rows_of(spark.table(table.name)) == [(0,)]
+
+
 def test_only_folders_that_nothing_needs_count_as_superseded(spark, namespace):
     table = PublishedTable(spark, f"{namespace}.things")
     table.replace(ids(spark, "old"))
@@ -119,11 +150,10 @@ def test_scratch_lies_in_the_shared_folder_and_goes_at_the_end(spark):
     assert not file.exists()
 
 
-def rows_scanned(result) -> tuple[int, int]:
-    """How many rows a query returns, and how many it takes from the files for that."""
-    found = len(result.collect())
-    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return found, scan.metrics().apply("numOutputRows").value()
+def test_without_a_checkpoint_folder_scratch_lies_in_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:/tables/"}, sparkContext=context)
+    assert shared_folder(session) == "hdfs:/tables/emberlake-checkpoints"
 
 
 def test_a_date_range_reads_a_fraction_of_a_clustered_copy(spark, namespace, sample_dir):
@@ -136,12 +166,12 @@ def test_a_date_range_reads_a_fraction_of_a_clustered_copy(spark, namespace, sam
     assert 0 < found <= scanned < incidents.count() / 3
 
 
-def test_sorting_within_files_still_lets_a_date_range_skip_pages(spark, namespace):
+def test_a_date_range_skips_the_pages_of_large_files(spark, namespace):
     day = "CAST(date_add(DATE'2020-01-01', int(id % 1000)) AS timestamp_ntz) AS incident_date"
     rows = spark.range(0, 400_000, 1, 2).selectExpr("string(id) AS id", day)
     table = IncidentTable(spark, f"{namespace}.incidents")
     rows = table.read().unionByName(rows, allowMissingColumns=True)
-    table.publish_checked(table.write_checked(sorted_within_files(rows)))
+    table.publish_checked(table.write_checked(rows))
     found, scanned = rows_scanned(table.read_days(date(2021, 1, 1), date(2021, 1, 11)).select("id"))
     assert found == 4_000 and scanned <= 80_000
 
