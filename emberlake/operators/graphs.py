@@ -22,22 +22,23 @@ _JUMP_GROWTH = 4
 class _Passes:
     """Saves the result of each pass, and removes that of the pass before."""
 
-    def __init__(self) -> None:
+    def __init__(self, most_tasks: int | None = None) -> None:
         self._scratch: Scratch | None = None
+        self._most_tasks = most_tasks
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        earlier, self._scratch = self._scratch, Scratch(rows.sparkSession)
+        earlier, self._scratch = self._scratch, Scratch(rows.sparkSession, self._most_tasks)
         saved = self._scratch.save(rows)
         if earlier:
             earlier.close()
         return saved
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, most_tasks: int | None = None) -> DataFrame:
     """Label each node with the smallest node that a chain of undirected edges leads to.
 
     `edges` has two columns of one type. Returns `node, component` for every node that has an edge
-    to another one.
+    to another one. A caller that knows the graph's size can bound the tasks that contract it.
 
     Edges are rewired towards small nodes until every component is a star around its smallest, as
     in Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). In place of their
@@ -46,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     cores = edges.sparkSession.sparkContext.defaultParallelism
     links = edges.toDF("a", "b").where("a != b")
     links = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    passes = _Passes()
+    passes = _Passes(most_tasks)
     # Rebalancing splits a hub's links, and contracting leaves it at most one parent per task.
     links = passes.advance(_contracted(links.hint("rebalance", "node")))
     while link_count := _unfinished_links(links):

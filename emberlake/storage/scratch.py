@@ -27,15 +27,20 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 class Scratch:
-    """The intermediate tables of one job. As a context manager it removes them at the end."""
+    """The intermediate tables of one job. As a context manager it removes them at the end.
 
-    def __init__(self, spark: SparkSession):
+    A job that has measured its data can give `most_tasks`. No table is then written by more tasks
+    than that, however many shuffle partitions the session has.
+    """
+
+    def __init__(self, spark: SparkSession, most_tasks: int | None = None):
         self._folder = new_folder(spark, "scratch")
+        self.most_tasks = most_tasks
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return them as read back."""
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        (rows.coalesce(self.most_tasks) if self.most_tasks else rows).write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def close(self) -> None:
