@@ -6,8 +6,8 @@ loss-weighted, as in Escalera, Pujol and Radeva, "On the Decoding Process in Ter
 Error-Correcting Output Codes" (2010): a bit counts for a language as far as it was right on it.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,9 @@ _EPOCHS = 2
 _LEARNING_RATE = 0.5
 # Each training text also gives excerpts of these many words, so that short texts are learnt too.
 _EXCERPT_WORDS = (2, 8)
+_FITTED_BIT = (
+    "bit long, languages array<string>, codes array<long>, trust array<double>, weights binary"
+)
 _ASCII_LETTERS_ONLY = np.array(
     [byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8
 )
@@ -105,7 +108,7 @@ def fit_language_model(
 
     The languages share that bound equally, and `doc_id` only decides which documents are drawn.
     Rows without a language or without a letter teach nothing, and a repeated row counts once.
-    Executors turn the whole texts into vectors; only those are collected.
+    An executor fits the classifiers on the whole texts; only their weights are collected.
     """
     labelled = docs.where("lang IS NOT NULL").selectExpr("doc_id", "lang AS stratum", "text")
     sample = bounded_sample(labelled, max_examples).where(F.col("text").rlike(r"\p{L}"))
@@ -115,30 +118,20 @@ def fit_language_model(
         for n in _EXCERPT_WORDS
     ]
     views = sample.select("draw", "stratum", F.posexplode(F.array("text", *excerpts)))
-    examples = (
-        views.selectExpr("draw", "pos", "string(stratum)", "make_valid_utf8(col) AS text")
-        .mapInArrow(
-            _vectorised,
-            "draw double, pos int, stratum string, features array<int>, values array<float>",
-        )
-        .toArrow()
-        .sort_by([("draw", "ascending"), ("pos", "ascending")])
-    )
-    if not examples.num_rows:
-        return LanguageModel((), *[np.zeros((0, 0))] * 3)
+    examples = views.selectExpr("draw", "pos", "string(stratum)", "make_valid_utf8(col) AS text")
 
-    languages = tuple(sorted(set(examples["stratum"].to_pylist())))
-    labels = pc.index_in(examples["stratum"], pa.array(languages)).to_numpy()
-    features, lengths = arrays.list_values(examples["features"])
-    values, _ = arrays.list_values(examples["values"])
-    vectors = _Vectors(features.astype(np.intp), values, arrays.bounds_of(lengths))
-    random = np.random.default_rng(seed)
-    codewords = codebook(len(languages), random)
-    classifiers = _fit_bits(vectors, codewords[labels], random)
+    def fit(drawn: pa.Table) -> pa.Table:
+        return _fitted_bits(drawn, np.random.default_rng(seed))
 
-    right = vectors.times(classifiers) * codewords[labels] > 0
-    hits = np.stack([right[labels == label].sum(axis=0) + 1 for label in range(len(languages))])
-    return LanguageModel(languages, codewords, hits / hits.sum(axis=1, keepdims=True), classifiers)
+    bits = sorted(examples.groupBy().applyInArrow(fit, _FITTED_BIT).collect())
+    if not bits:
+        return LanguageModel((), *[np.zeros((0, 0))] * 3)
+    return LanguageModel(
+        tuple(bits[0].languages),
+        np.column_stack([bit.codes for bit in bits]),
+        np.column_stack([bit.trust for bit in bits]),
+        np.stack([np.frombuffer(bit.weights, np.float32) for bit in bits]),
+    )
 
 
 def keep_identified(
@@ -187,28 +180,45 @@ def _gram_vectors(texts: pa.Array) -> _Vectors:
     return _Vectors(features, np.sqrt(counts.astype(np.float32) / totals), bounds)
 
 
-def _vectorised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in arrays.text_slices(batch["text"], _SLICE_BYTES):
-            features, values, bounds = _gram_vectors(batch["text"][part])
-            yield (
-                batch[part]
-                .drop_columns("text")
-                .append_column("features", arrays.as_lists(features.astype(np.int32), bounds))
-                .append_column("values", arrays.as_lists(values, bounds))
-            )
+def _fitted_bits(examples: pa.Table, random: np.random.Generator) -> pa.Table:
+    """A row per bit of the code: its value and trust for each language, and its classifier."""
+    examples = examples.sort_by([("draw", "ascending"), ("pos", "ascending")])
+    texts, languages = arrays.whole(examples["text"]), pc.unique(examples["stratum"]).sort()
+    labels = pc.index_in(examples["stratum"], languages).to_numpy()
+    codewords = codebook(len(languages), random)
+    classifiers = _fit_classifiers(texts, codewords[labels] > 0, random)
 
+    parts = arrays.text_slices(texts, _SLICE_BYTES)
+    margins = np.concatenate([_gram_vectors(texts[part]).times(classifiers) for part in parts])
+    right = margins * codewords[labels] > 0
+    hits = np.stack([right[labels == label].sum(axis=0) + 1 for label in range(len(languages))])
+    return pa.table(
+        {
+            "bit": np.arange(len(classifiers)),
+            "languages": [languages.to_pylist()] * len(classifiers),
+            "codes": codewords.T.tolist(),
+            "trust": (hits / hits.sum(axis=1, keepdims=True)).T.tolist(),
+            "weights": [weights.tobytes() for weights in classifiers],
+        }
+    )
 
-def _fit_bits(vectors: _Vectors, bits: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """One logistic classifier per column of `bits`, all trained together by AdaGrad."""
+
+def _fit_classifiers(texts: pa.Array, bits: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """One logistic classifier per column of `bits`, all trained together by AdaGrad.
+
+    Vectors take several times the memory of their texts, so they are made a slice at a time.
+    """
     weights = np.zeros((1 << _FEATURE_BITS, bits.shape[1]), np.float32)
     squares = np.full_like(weights, 1e-2)
     for _ in range(_EPOCHS):
-        for row in random.permutation(len(bits)):
-            entries = slice(vectors.bounds[row], vectors.bounds[row + 1])
-            features, values = vectors.features[entries], vectors.values[entries]
-            current = weights[features]
-            gradient = np.outer(values, arrays.sigmoid(values @ current) - (bits[row] > 0))
-            squares[features] = seen = squares[features] + gradient**2
-            weights[features] = current - _LEARNING_RATE * gradient / np.sqrt(seen)
+        order = random.permutation(len(bits))
+        shuffled = texts.take(order)
+        for part in arrays.text_slices(shuffled, _SLICE_BYTES):
+            vectors = _gram_vectors(shuffled[part])
+            for (start, end), wanted in zip(pairwise(vectors.bounds), bits[order[part]]):
+                features, values = vectors.features[start:end], vectors.values[start:end]
+                current = weights[features]
+                gradient = np.outer(values, arrays.sigmoid(values @ current) - wanted)
+                squares[features] = seen = squares[features] + gradient**2
+                weights[features] = current - _LEARNING_RATE * gradient / np.sqrt(seen)
     return np.ascontiguousarray(weights.T)
