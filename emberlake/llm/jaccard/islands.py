@@ -86,7 +86,8 @@ def find_islands(
         mark, "doc_id long, size long, private long, marks array<long>"
     )
     marked = scratch.save(marked.where("size(marks) > 0").withColumn("node", F.col("marks")[0]))
-    merged = scratch.save(connected_components(marked.select("node", F.explode("marks"))))
+    ties = marked.select("node", F.explode("marks"))
+    merged = scratch.save(connected_components(ties, scratch.most_tasks))
     return lookup(marked.drop("marks"), merged, "node", "doc_id", "left").select(
         "doc_id", F.coalesce("component", "node").alias("island"), "size", "private"
     )

@@ -27,6 +27,9 @@ from emberlake.storage.scratch import Scratch, materialize
 SHINGLE_WORDS = 5
 # Probes are this many times the share of its shingles that a linked set may have to itself.
 _PROBE_MARGIN = 1.6
+# The narrow rows about one document cost as much as this many shingles.
+_ROW_LOAD = 16
+_AMOUNTS = ("count(*)", "coalesce(sum(n_shingles), 0)")
 
 
 class SimilarPairs(NamedTuple):
@@ -58,8 +61,9 @@ def near_duplicate_groups(
     """The membership of `similar_pairs`, with `component_id`: the smallest id that links reach."""
     with Scratch(docs.sparkSession) as scratch:
         membership, links = _join(docs, rule, width, scratch)
-        components = connected_components(links.select("left_id", "right_id"))
-        components = materialize(components.toDF("representative_id", "component_id"))
+        components = connected_components(links.select("left_id", "right_id"), scratch.most_tasks)
+        components = components.toDF("representative_id", "component_id")
+        components = materialize(components.coalesce(scratch.most_tasks))
     labelled = lookup(membership, components, "representative_id", "doc_id", "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "representative_id"))
 
@@ -82,17 +86,24 @@ def _join(
     )
     documents = _screened(texts, rule, width)
     wanted = documents.where("may_link AND doc_id = representative_id")
-    total, repeats = wanted.selectExpr("coalesce(sum(n_shingles), 0)", "any(rows > 1)").first()
+    count, total, repeats = wanted.selectExpr(*_AMOUNTS, "any(rows > 1)").first()
     keys = broadcast_if_small(wanted.select("doc_id", "text_hash"))
     texts = texts.join(keys, keys.columns, "left_semi")
     if repeats:
         texts = texts.distinct()
     sets = scratch.save(texts.select("doc_id", shingle_set("text", width).alias("shingles")))
+    scratch.most_tasks = _tasks_for(sets, count, total, rule)
     islands = find_islands(sets, total, rule.threshold, scratch)
     membership = documents.select("doc_id", "rows", "n_shingles", "representative_id")
     return membership, join_islands(islands, sets, rule, scratch)
 
 
+def _tasks_for(rows: DataFrame, documents: int, shingles: int, rule: JoinRule) -> int:
+    """A task per core and per task's load, so that the many small tables take few files."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, (_ROW_LOAD * documents + shingles) // rule.task_load)
+
+
 def _screened(texts: DataFrame, rule: JoinRule, width: int) -> DataFrame:
     """A saved row per id, with its representative and whether it `may_link` with another set.
 
@@ -104,7 +115,8 @@ def _screened(texts: DataFrame, rule: JoinRule, width: int) -> DataFrame:
     with Scratch(texts.sparkSession) as scratch:
         summaries = scratch.save(summaries.select("doc_id", "text_hash", "set.*"))
         probes = summaries.selectExpr("doc_id", "probes AS shingles")
-        total = summaries.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
+        count, total = summaries.selectExpr(*_AMOUNTS).first()
+        scratch.most_tasks = _tasks_for(summaries, count, int(share * total), rule)
         facts = summaries.selectExpr("doc_id", "struct(text_hash, n_shingles, digest) AS version")
         facts = facts.unionByName(private_shingles(probes, int(share * total)), True)
         by_id = facts.groupBy("doc_id").agg(
