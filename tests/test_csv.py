@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -12,9 +13,10 @@ from emberlake.plans.scans import scan_archive
 from emberlake.queries import inputs
 from emberlake.schema import COLUMNS, HEADER_COLUMNS
 from emberlake.session import settings
-from emberlake.sources import csv_archive
+from emberlake.sources import csv_archive, csv_export
 from emberlake.sources.csv_export import read_export, write_export
 from emberlake.sources.tables import read_table
+from emberlake.storage.scratch import materialize
 from tests.support import assert_same_rows, read_rows, rows_of
 
 FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
@@ -22,7 +24,14 @@ SPLIT_SIZES = pytest.mark.parametrize("split_bytes", [10**8, 23], ids=["whole fi
 
 
 def read_in_splits(spark, folder, split_bytes: int, **options):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+    """Cut the CSV files into splits of that size, but not the scratch tables made from them."""
+    read_lines = csv_export._lines
+
+    def lines_in_splits(*arguments):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+            return materialize(read_lines(*arguments))
+
+    with patch.object(csv_export, "_lines", lines_in_splits):
         return read_export(spark, str(folder), **options)
 
 
