@@ -117,10 +117,18 @@ class IncidentTable(PublishedTable):
     def write_checked(self, rows: DataFrame, sort_by: str = "incident_date") -> CheckedDraft:
         """Write a new base. Raises `CheckFailed` if its key is broken or a row went missing."""
         expected = rows.count()
+        draft = self.write_base(rows, expected, sort_by)
+        if draft.row_count != expected:
+            raise CheckFailed(f"stored {draft.row_count} of {expected} rows")
+        return draft
+
+    def write_base(self, rows: DataFrame, size: int, sort_by: str = "incident_date") -> CheckedDraft:
+        """Write about `size` rows as a new base, for a caller that reconciles the count itself.
+
+        Raises `CheckFailed` if the key is broken.
+        """
         folder, width = self._new_folder(), len(self.column_types)
-        stored = require_primary_key(self._write_rows(rows, folder, expected, None, sort_by), [KEY])
-        if stored != expected:
-            raise CheckFailed(f"stored {stored} of {expected} rows")
+        stored = require_primary_key(self._write_rows(rows, folder, size, None, sort_by), [KEY])
         return CheckedDraft({**self._declaration(), "folder": folder, "width": width}, stored)
 
     def write_changes(self, changed: DataFrame, replaced: DataFrame, size: int) -> CheckedDraft:
@@ -133,8 +141,8 @@ class IncidentTable(PublishedTable):
             return self.write_checked(changed)
         folder, layer = self._new_folder(), self.version + 1
 
-        def write_rows() -> None:
-            require_primary_key(self._write_rows(changed, f"{folder}/rows", size, layer), [KEY])
+        def write_rows() -> DataFrame:
+            return self._write_rows(changed, f"{folder}/rows", size, layer)
 
         def write_superseded() -> int:
             gone = replaced.select(KEY, "plain_day", F.lit(layer).alias("layer"))
@@ -142,11 +150,16 @@ class IncidentTable(PublishedTable):
             writer.parquet(f"{folder}/superseded")
             return measured_bytes(gone)
 
-        _, listed_bytes = run_together(self.spark, write_rows, write_superseded)
+        written, listed_bytes = run_together(self.spark, write_rows, write_superseded)
         change = {"folder": folder, "width": len(self.column_types), "listed_bytes": listed_bytes}
         changes = [*self._record.get("changes", []), change]
         content = {**self._record, **self._declaration(), "changes": changes}
-        return CheckedDraft(content, self.spark.sql(self._view(content)).count())
+        _, row_count = run_together(
+            self.spark,
+            lambda: require_primary_key(written, [KEY]),
+            lambda: self.spark.sql(self._view(content)).count(),
+        )
+        return CheckedDraft(content, row_count)
 
     def publish_checked(self, draft: CheckedDraft, notes: Notes | None = None) -> None:
         """Switch readers to the draft. Without new `notes`, the current ones stay."""
@@ -187,7 +200,8 @@ def _lists_are_small(changes: list[dict]) -> bool:
 def _layered_view(record: Mapping[str, Any]) -> str:
     """SQL for the current rows: those with a plain day, then the others.
 
-    A layer's `width` is the number of columns that the table had when it was written.
+    A layer's `width` is the number of columns that the table had when it was written. Each folder
+    is named once, because Spark lists it and reads a footer for every mention.
     """
     names, changes = [*COLUMN_TYPES, *record["added_keys"].values()], record.get("changes", [])
     base = files_at([record["folder"]])
@@ -198,26 +212,24 @@ def _layered_view(record: Mapping[str, Any]) -> str:
     for width, alike in groupby(changes, lambda change: change["width"]):
         layers.append((files_at([change["folder"] for change in alike], "/rows"), width))
 
-    def current(day_is: str, incident_date: str, same_day: str) -> str:
-        def columns(width: int) -> str:
-            stored = (incident_date if n == "incident_date" else quoted(n) for n in names[:width])
-            return ", ".join([*stored, *(f"string(NULL) AS {quoted(n)}" for n in names[width:])])
+    def columns(width: int) -> str:
+        absent = (f"string(NULL) AS {quoted(name)}" for name in names[width:])
+        return ", ".join([*map(quoted, names[:width]), *absent, "plain_day", "layer"])
 
-        rows = " UNION ALL ".join(
-            f"SELECT {columns(width)}, plain_day, layer FROM {files} WHERE plain_day IS {day_is}"
-            for files, width in layers
-        )
-        if not changes:
-            return rows
+    stored = " UNION ALL ".join(f"SELECT {columns(width)} FROM {files}" for files, width in layers)
+    tables = f"stored AS ({stored})"
+    if changes:
         lists = files_at([change["folder"] for change in changes], "/superseded")
-        hint = "/*+ BROADCAST(gone) */" if _lists_are_small(changes) else ""
-        return (
-            f"SELECT {hint} stored.* FROM ({rows}) AS stored "
-            f"LEFT ANTI JOIN {lists} AS gone ON {_SUPERSEDES} AND {same_day}"
-        )
+        tables += f", gone AS (SELECT * FROM {lists})"
+
+    def current(day_is: str, incident_date: str, same_day: str) -> str:
+        shown = ", ".join(incident_date if n == "incident_date" else quoted(n) for n in names)
+        hint = "/*+ BROADCAST(gone) */ " if changes and _lists_are_small(changes) else ""
+        less = f" LEFT ANTI JOIN gone ON {_SUPERSEDES} AND {same_day}" if changes else ""
+        return f"SELECT {hint}{shown} FROM stored{less} WHERE plain_day IS {day_is}"
 
     # Matching on the day lets a date range skip the lists of superseded rows too.
     from_day = "CAST(plain_day AS timestamp_ntz) AS incident_date"
     plain = current("NOT NULL", from_day, "gone.plain_day = stored.plain_day")
     others = current("NULL", "incident_date", "gone.plain_day IS NULL")
-    return f"SELECT * EXCEPT (plain_day, layer) FROM ({plain} UNION ALL {others})"
+    return f"WITH {tables} {plain} UNION ALL {others}"
