@@ -27,13 +27,14 @@ def type_export(cells: DataFrame) -> DataFrame:
     return typed.withColumn("bad_columns", faults).drop(*flags)
 
 
-def rejections(typed: DataFrame) -> DataFrame:
+def rejections(typed: DataFrame, *carried: str) -> DataFrame:
     """The rows that a load leaves out: `row_id, id, reason, bad_columns, kept_row_id`.
 
     The reason is the first that applies of `missing_id`, `bad_value` and `duplicate_id`. Of an
-    id's rows without bad values the last is kept. Only these narrow columns are shuffled.
+    id's rows without bad values the last is kept. Only these narrow columns, and any `carried`
+    along after them, are shuffled.
     """
-    rows = typed.select("row_id", KEY, "bad_columns")
+    rows = typed.select("row_id", KEY, "bad_columns", *carried)
     last_clean = {"kept_row_id": (F.max, F.expr("if(bad_columns = '', row_id, NULL)"))}
     keyed = with_group_totals(rows.where("id IS NOT NULL"), [KEY], last_clean, spread_by="row_id")
     unloaded = keyed.where("NOT row_id <=> kept_row_id")
@@ -42,7 +43,7 @@ def rejections(typed: DataFrame) -> DataFrame:
         "ELSE 'duplicate_id' END AS reason"
     )
     rejected = unloaded.unionByName(rows.where("id IS NULL"), allowMissingColumns=True)
-    return rejected.selectExpr("row_id", KEY, reason, "bad_columns", "kept_row_id")
+    return rejected.selectExpr("row_id", KEY, reason, "bad_columns", "kept_row_id", *carried)
 
 
 def with_original_cells(cells: DataFrame) -> DataFrame:

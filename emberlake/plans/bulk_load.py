@@ -12,7 +12,7 @@ from emberlake.operators.columns import union_batches
 from emberlake.operators.groups import broadcast_if_small
 from emberlake.schema import COLUMNS, KEY
 from emberlake.session import run_together, tuned
-from emberlake.sources.csv_export import read_export
+from emberlake.sources.csv_export import bind_cells, read_records, with_exported_cells
 from emberlake.storage.incidents import IncidentTable
 from emberlake.storage.published import PublishedTable
 from emberlake.storage.scratch import Scratch
@@ -50,18 +50,18 @@ def bulk_load(
     incidents = IncidentTable(spark, table)
     quarantine = _quarantine_of(spark, table)
     with Scratch(spark) as scratch:
-        cells = exports.with_original_cells(read_export(spark, csv_path, scratch))
-        typed = scratch.save(exports.type_export(cells))
+        records = read_records(spark, csv_path, scratch)
+        typed = scratch.save(exports.type_export(bind_cells(records)))
         # While rejections are few, whole rows are shuffled only once, into their stored order.
-        rejected = scratch.save(exports.rejections(typed))
-        joinable = broadcast_if_small(rejected)
-        loaded = typed.join(joinable, "row_id", "left_anti")
-        draft, quarantined, export_rows, rejected_rows = run_together(
+        rejected = scratch.save(exports.rejections(typed, "line_no"))
+        joinable, export_rows, rejected_rows = run_together(
+            spark, lambda: broadcast_if_small(rejected), typed.count, rejected.count
+        )
+        loaded = typed.join(joinable, "row_id", "left_anti").selectExpr(*COLUMNS)
+        draft, quarantined = run_together(
             spark,
-            lambda: incidents.write_checked(loaded.selectExpr(*COLUMNS)),
-            lambda: quarantine.write_draft(joinable.join(typed.select("row_id", "cells"), "row_id")),
-            typed.count,
-            rejected.count,
+            lambda: incidents.write_base(loaded, export_rows - rejected_rows),
+            lambda: quarantine.write_draft(with_exported_cells(joinable, records)),
         )
     if draft.row_count + rejected_rows != export_rows:
         raise CheckFailed(

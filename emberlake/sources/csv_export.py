@@ -28,6 +28,9 @@ _DIALECT = {
 }
 _IN_SPLIT = "OVER (PARTITION BY split ORDER BY place ROWS UNBOUNDED PRECEDING)"
 _IN_FILE = "OVER (PARTITION BY path ORDER BY offset ROWS UNBOUNDED PRECEDING)"
+_BOUND_CELLS = tuple(
+    f"nullif(get(cells, places[{at}]), '') AS {name}" for at, name in enumerate(COLUMNS, 1)
+)
 
 
 def read_export(
@@ -45,7 +48,17 @@ def read_export(
     A quote that is still open at the end of its file, or after `max_record_bytes`, joins nothing:
     its line is marked `unclosed`, and the lines that it would swallow are read one by one.
     """
-    scratch = scratch or Scratch(spark)
+    records = read_records(spark, path, scratch or Scratch(spark), max_record_bytes)
+    return bind_cells(records).drop("line_no")
+
+
+def read_records(
+    spark: SparkSession, path: str, scratch: Scratch, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """An export's records, still uncut, each with its file's layout and a unique `line_no`.
+
+    They are read from `scratch`, so a few can be fetched again without parsing the others.
+    """
     lines = scratch.save(_lines(spark, path))
     outline = scratch.save(_outline(lines))
     splits = broadcast_if_small(scratch.save(_splits(outline)))
@@ -61,17 +74,27 @@ def read_export(
     layouts = scratch.save(layouts)
     if layouts.isEmpty():
         raise ValueError(f"no file at {path} has a header line")
-    cells = (f"nullif(get(cells, places[{at}]), '') AS {name}" for at, name in enumerate(COLUMNS, 1))
-    return _with_cells(
-        records.where("NOT is_header").join(broadcast_if_small(layouts), "file")
-    ).selectExpr(
+    return records.where("NOT is_header").join(broadcast_if_small(layouts), "file")
+
+
+def bind_cells(records: DataFrame) -> DataFrame:
+    """Cut the rows of `read_records` into the columns of `read_export`, keeping `line_no`."""
+    return _with_cells(records).selectExpr(
+        "line_no",
         "coalesce(try_cast(get(cells, places[0]) AS bigint), line_no) AS row_id",
-        *cells,
+        *_BOUND_CELLS,
         "size(cells) > width AS overlong",
         "unclosed",
     )
 
 
+def with_exported_cells(listed: DataFrame, records: DataFrame) -> DataFrame:
+    """Replace each listed `line_no` by the struct `cells`: that record as it was exported."""
+    kept = [name for name in listed.columns if name != "line_no"]
+    found = _with_cells(records.join(listed, "line_no"))
+    return found.selectExpr(*kept, f"struct({', '.join(_BOUND_CELLS)}) AS cells")
+
+
 def write_export(cells: DataFrame, path: str) -> None:
     """Write text cells as a new export in the publisher's format, one file per task."""
     headers = {column: header for header, column in HEADER_COLUMNS.items()}
@@ -144,19 +167,24 @@ def _splits(outline: DataFrame) -> DataFrame:
 
 
 def _continued_lines(outline: DataFrame, max_record_bytes: int) -> DataFrame:
-    """The `place` and `record_no` of every line of a sound record that has several."""
+    """`place`, `record_no` and `in_header` for every line of a sound record that has several."""
     after, before, ended = (f"if(start = 0, {n}_0, {n}_1)" for n in ("after", "before", "ended"))
     pieces = outline.where(f"{before} = 1 OR {after} = 1").selectExpr(
         "place",
         "file",
         "bytes",
+        "place <=> header_place AS starts_header",
         f"{after} AS is_open",
         f"ended_earlier + {ended} + {after} AS record_no",
     )
-    totals = {"record_bytes": (F.sum, "bytes"), "stays_open": (F.min, "is_open")}
+    totals = {
+        "record_bytes": (F.sum, "bytes"),
+        "stays_open": (F.min, "is_open"),
+        "in_header": (F.max, "starts_header"),
+    }
     measured = with_group_totals(pieces, ["file", "record_no"], totals, spread_by="place")
     sound = measured.where(f"stays_open = 0 AND record_bytes <= {max_record_bytes:d}")
-    return sound.select("place", "record_no")
+    return sound.select("place", "record_no", "in_header")
 
 
 def _records(lines: DataFrame, continued: DataFrame) -> DataFrame:
@@ -164,17 +192,17 @@ def _records(lines: DataFrame, continued: DataFrame) -> DataFrame:
         "file",
         "record_no",
         "place + line_shift AS line_no",
-        "place <=> header_place AS is_header",
+        "coalesce(in_header, place <=> header_place) AS is_header",
         "from_0 = 1 AS unclosed",
         "text",
     )
     in_order = "sort_array(collect_list(struct(line_no, text))).text"
+    # As a grouping key, `is_header` lets a search for headers drop all else before the shuffle.
     rejoined = (
         placed.where("record_no IS NOT NULL")
-        .groupBy("file", "record_no")
+        .groupBy("file", "record_no", "is_header")
         .agg(
             F.expr("min(line_no) AS line_no"),
-            F.expr("any(is_header) AS is_header"),
             F.expr("false AS unclosed"),
             F.expr(rf"array_join({in_order}, '\n') AS text"),
         )

@@ -62,6 +62,21 @@ def test_bulk_load_replaces_the_table_and_accounts_for_every_row(spark, table, t
     ]
 
 
+def test_rejected_records_keep_their_cells_under_their_own_headers(spark, table, tmp_path):
+    export = tmp_path / "export"
+    export.mkdir()
+    (export / "a.csv").write_text('row_id,ID,City\n9,01,Last\n2,,"No\nname"\n')
+    (export / "b.csv").write_text('"Long\nnote",City,ID,row_id\nx,N/A,01,3\nx,Kept,02,1\n')
+    assert bulk_load(spark, str(export), table) == BulkLoad(loaded_rows=2, rejected_rows=2)
+    assert cities(spark, table) == [("01", "Last"), ("02", "Kept")]
+    quarantine = spark.table(f"{table}_export_quarantine")
+    assert quarantine.columns == ["row_id", "id", "reason", "bad_columns", "kept_row_id", "cells"]
+    assert rows_of(quarantine, "row_id", "reason", "kept_row_id", "cells.id", "cells.city") == [
+        (2, "missing_id", None, None, "No\nname"),
+        (3, "duplicate_id", 9, "01", "N/A"),
+    ]
+
+
 def test_bulk_load_publishes_nothing_if_rows_go_missing(spark, table, tmp_path):
     (tmp_path / "export.csv").write_text("row_id,ID\n1,\n1,b\n")
     with pytest.raises(CheckFailed, match="row_id"):
