@@ -27,6 +27,7 @@ from tests.support import (
     feed_of,
     forget_tables,
     incidents_of,
+    plan_of,
     rows_of,
     rows_scanned,
     shuffled_bytes,
@@ -103,6 +104,21 @@ def test_compaction_changes_nothing_for_readers(spark, namespace, table, monkeyp
     assert compact(spark, table).folded_loads == 0 and data_files(compacted.home) == stored
 
 
+def test_a_changed_table_serves_self_joins_and_is_read_without_a_shuffle(spark, table):
+    daily_load.load_feed(spark, feed_of(spark, {MONDAY: [{"id": "a", "city": "New"}]}), table)
+    cities = [("a", "New"), ("b", "Old"), ("c", "Old")]
+    rows = spark.table(table)
+    assert rows_of(rows.select("id").join(rows, "id"), "id", "city") == cities
+
+    # The reader's subqueries have the same names as those inside the view.
+    named = f"WITH gone AS (SELECT id FROM {table}), stored AS (SELECT id, city FROM {table})"
+    assert rows_of(spark.sql(f"{named} SELECT * FROM gone JOIN stored USING (id)")) == cities
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(spark.table(table))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_folders_of_an_earlier_process_are_only_reported(spark, table, monkeypatch):
     daily_load.load_feed(spark, feed_of(spark, {MONDAY: [{"id": "a"}]}), table)
     monkeypatch.setattr(published, "_own_drafts", {})
