@@ -4,6 +4,9 @@ A mask such as 1111011 hashes the words under its ones and ignores those under i
 mask is laid at every word of the benchmark and of the corpus, and equal hashes are joined. Each
 hit aligns a document with an item, and is verified by comparing the words around it. Only built-in
 Spark functions are used, and the corpus is read once without being shuffled.
+
+A seed is crowded if the benchmark has it in many places, as in a shared prompt or a row of zeros.
+Its hits are put off: a document's equal ones are merged, and the rest are shared out among tasks.
 """
 
 from dataclasses import dataclass
@@ -14,7 +17,12 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.sql import computed_once, literal
 from emberlake.llm.frames import document_key, salted_join
-from emberlake.operators.groups import BROADCAST_BYTES, broadcast_if_small, fits_broadcast
+from emberlake.operators.groups import (
+    BROADCAST_BYTES,
+    broadcast_if_small,
+    fits_broadcast,
+    grid_join,
+)
 from emberlake.storage.scratch import Scratch, materialize
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
@@ -22,6 +30,8 @@ WORD = r"[\p{L}\p{N}\p{M}]+"
 _BLOCK_WORDS = 512
 # The Bloom filter of a large benchmark has at most this many 64-bit cells.
 _FILTER_CELLS = 1 << 22
+# The task that finds a hit verifies it against at most this many places in the benchmark.
+_PLACES_PER_HIT = 4
 
 
 @dataclass(frozen=True)
@@ -79,13 +89,26 @@ def find_overlaps(
     """
     with Scratch(docs.sparkSession) as scratch:
         test = scratch.save(_item_seeds(benchmark, rule))
+        places = test.groupBy("seed").count()
+        crowded = scratch.save(places.where(F.col("count") > _PLACES_PER_HIT).select("seed"))
+        # Here a crowded seed is one row, without an item.
+        probes = scratch.save(test.join(crowded, "seed", "left_anti").unionByName(crowded, True))
         training = _seeds(docs.select(document_key().alias("key"), _words()), rule)
-        if fits_broadcast(test, broadcast_bytes):
-            hits = _with_context(training.join(F.broadcast(test), "seed"), rule)
+        if fits_broadcast(probes, broadcast_bytes):
+            hits = _with_context(training.join(F.broadcast(probes), "seed"), rule)
         else:
-            likely = scratch.save(_with_context(_prefiltered(training, test), rule))
-            hits = salted_join(likely, test, "seed", spread_by="key")
-        return materialize(_verified(hits, rule))
+            likely = scratch.save(_with_context(_prefiltered(training, probes), rule))
+            hits = salted_join(likely, probes, "seed", spread_by="key")
+        start = F.col("position") - rule.margin
+        found = _verified(hits.withColumns({"first_word": start, "last_word": start}), rule)
+
+        if not crowded.isEmpty():
+            found = scratch.save(found)
+            waiting = found.where("put_off IS NOT NULL")
+            waiting = waiting.select("key", "put_off.*", "first_word", "last_word")
+            met = grid_join(waiting, test.join(crowded, "seed", "left_semi"), ["seed"], scratch)
+            found = _merged(found.where("put_off IS NULL").unionByName(_verified(met, rule)))
+        return materialize(found.drop("put_off"))
 
 
 def flag_contaminated(
@@ -183,6 +206,9 @@ def _prefiltered(training: DataFrame, test: DataFrame) -> DataFrame:
 def _verified(hits: DataFrame, rule: SeedRule) -> DataFrame:
     """Set a bit for each agreeing word around a hit, and count the bits of every window.
 
+    A hit stands for equal contexts that start from its `first_word` to its `last_word`. One without
+    an item passes unverified, with its seed and context in `put_off`.
+
     Array functions keep this out of the generated loop over all seeds. Written out term by term, it
     makes that loop too large for the JVM to compile.
     """
@@ -195,14 +221,24 @@ def _verified(hits: DataFrame, rule: SeedRule) -> DataFrame:
     )
     first_place = "bit_count((best.bits & -best.bits) - 1)"
     last_place = "length(bin(best.bits)) - 1"
-    return (
+    return _merged(
         hits.withColumn("agreement", F.expr(computed_once(agreement)))
         .withColumn("best", F.expr(computed_once(f"array_max({windows})")))
-        .where("best.words >= needed")
-        .groupBy("key", "item_id")
-        .agg(
-            F.expr("max(best.words) AS matched_words"),
-            F.expr(f"min(position - {rule.margin} + {first_place}) AS first_word"),
-            F.expr(f"max(position - {rule.margin} + {last_place}) AS last_word"),
+        .where("needed IS NULL OR best.words >= needed")
+        .selectExpr(
+            "key",
+            "item_id",
+            "if(needed IS NULL, struct(seed, context), NULL) AS put_off",
+            "best.words AS matched_words",
+            f"first_word + coalesce({first_place}, 0) AS first_word",
+            f"last_word + coalesce({last_place}, 0) AS last_word",
         )
     )
+
+
+def _merged(overlaps: DataFrame) -> DataFrame:
+    return overlaps.groupBy("key", "item_id", "put_off").agg(
+        F.max("matched_words").alias("matched_words"),
+        F.min("first_word").alias("first_word"),
+        F.max("last_word").alias("last_word"),
+    )

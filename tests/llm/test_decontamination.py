@@ -49,6 +49,36 @@ def test_overlaps_equal_brute_force(spark, broadcast_bytes):
     assert rows_of(found, "key.doc_id", "item_id", "matched_words") == expected
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 26, 0], ids=["broadcast", "shuffled"])
+def test_crowded_seeds_lose_no_overlap(spark, broadcast_bytes):
+    random = Random(6)
+    prompt = prose(random, 11)
+
+    def digits(count: int) -> str:
+        return " ".join(random.choices("012", k=count))
+
+    items = [(n, f"{prompt} {prose(random, 12)}") for n in range(70)]
+    items += [(100, digits(400)), (101, "0 " * 30), (102, "0 1 " * 30)]
+    texts = [prompt, prose(random, 40), "0 0 0 0 0 0 0 1 " * 9, "0 1 " * 6, "0 1 " * 300]
+    texts += [edited(random, random.choice(items[:70])[1], n) for n in range(12)]
+    docs = list(enumerate([*texts, *(digits(40) for _ in range(6))]))
+    expected = [
+        (doc_id, item_id, matched)
+        for doc_id, text in docs
+        for item_id, item in items
+        if (matched := best_window(text.split(), item.split())) >= 13
+    ]
+    found = find_overlaps(table(spark, docs), table(spark, items, ITEMS), SeedRule(), broadcast_bytes)
+    assert len(expected) > 8
+    assert rows_of(found, "key.doc_id", "item_id", "matched_words") == expected
+
+
+def test_a_long_run_of_one_word_is_found_from_end_to_end(spark):
+    docs = table(spark, [(1, "a table of " + "0 " * 200_000 + "ends here")])
+    verdicts = flag_contaminated(docs, table(spark, [(7, "0 " * 5000)], ITEMS))
+    assert rows_of(verdicts) == [(1, True, 1, 7, 17, 3, 200_002)]
+
+
 def test_odd_rows_and_changed_spelling(spark):
     item = " ".join(f"term{n}" for n in range(20))
     leak = (1, "So, it says: " + item.upper().replace(" ", ",\n").replace("TERM5", "five") + ".")
