@@ -109,7 +109,7 @@ def shard_documents(
     `slots` counts only while the store is empty. Every row is kept, with all its columns and:
 
     - `size`: the UTF-8 bytes of `text`, none if it is null, plus 8;
-    - `virtual_slot` and `shard`, which rows with equal or with null ids share;
+    - `virtual_slot` and `shard`, which rows with equal ids share; without an id, the text decides;
     - `position`: its place in the shard, from 0 without gaps, also for repeated rows;
     - `map_version`.
 
@@ -171,7 +171,8 @@ def _record_size() -> Column:
 
 def _virtual_slot(slots: int) -> Column:
     # Hashed as text, so that a document keeps its slot if the id column is widened.
-    return F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(slots)).cast("int")
+    name = F.coalesce(F.col("doc_id").cast("string"), "text")
+    return F.pmod(F.xxhash64(name), F.lit(slots)).cast("int")
 
 
 def _check_counts(shards: int, slots: int) -> None:

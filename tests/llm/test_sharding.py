@@ -79,3 +79,12 @@ def test_every_row_gets_a_place(spark, tmp_path, given_rows):
         (doc_id, len((text or "").encode()) + 8, "mine") for doc_id, text, *_ in given_rows
     )
     assert_gapless([(row.shard, row.position) for row in rows])
+
+
+def test_rows_without_an_id_are_spread_like_any_others(spark, tmp_path):
+    random = Random(3)
+    docs = table(spark, [(n if n % 2 else None, prose(random, 20)) for n in range(600)])
+    rows = shard_documents(docs, ShardMapStore(spark, str(tmp_path)), 6).collect()
+    sizes = [sum(row.size for row in rows if row.shard == shard) for shard in range(6)]
+    assert max(sizes) < 1.01 * min(sizes)
+    assert_gapless([(row.shard, row.position) for row in rows])
