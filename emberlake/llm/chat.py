@@ -19,7 +19,8 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,7 +36,14 @@ UNKNOWN_SPEAKER = "unknown"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies cut text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
+PART_BYTES = 1 << 20
+
+# What a message takes besides its speaker and text.
+_FRAME_BYTES = len(f"{START}user name=\n{END}\n")
+# A conversation with more speakers is rendered by several tasks, for this many at a time.
+_TEAM_SIZE = 16
+# A range sort collects a sample of its keys, so it sees only this much of each text.
+_OPENING_CHARACTERS = 256
 # The tokenizer can overflow its stack on a longer run without a break.
 _ENCODED_CHARACTERS = 100_000
 _EXAMPLE = pa.schema(
@@ -67,71 +75,121 @@ def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
 
 
 def rotate_perspectives(
-    messages: DataFrame,
-    tokenizer: tiktoken.Encoding,
-    part_messages: int = 64,
-    context_messages: int = 4,
+    messages: DataFrame, tokenizer: tiktoken.Encoding, part_bytes: int = PART_BYTES
 ) -> DataFrame:
-    """One example per conversation, part and participant who speaks in that part.
+    """Each conversation, whole, from the point of view of each of its participants.
 
     `messages` needs `conv_id`, `turn`, `role` (the speaker) and `text`; other columns are ignored.
-    A long conversation is cut into parts of `part_messages`, each opening with the
-    `context_messages` before it. So every message but the system's carries the loss exactly once.
+    To bound memory, a rendering of more than about `part_bytes` comes in several rows, cut between
+    messages. These parts are not examples by themselves: laid end to end, their texts, tokens and
+    masks are exactly the whole rendering. A participant also has the parts in which they are silent.
 
-    Returns `conv_id`, `part` from 0, the `assistant`, the rendered `text`, its `loss_spans` in code
-    points with exclusive ends, its `token_ids` and their `loss_mask`. The loss covers the
-    assistant's texts and their end markers. Markers inside a text are tokenized as plain text, and
-    names are percent-encoded, so neither can forge a message.
+    Returns `conv_id`, `part` from 0 without gaps, the `assistant`, the rendered `text`, its
+    `loss_spans` in code points with exclusive ends, its `token_ids` and their `loss_mask`. Spans
+    count from the start of the part, which lies at `text_offset` code points and `token_offset`
+    tokens in the whole. The loss covers the assistant's texts and their end markers, so every
+    message but the system's carries it exactly once. Markers inside a text are tokenized as plain
+    text, and names are percent-encoded, so neither can forge a message.
 
     Repeated rows count once. A null text is empty, a null role is the speaker `unknown`, and null
     ids form one conversation. Null turns come first. Messages of one turn are ordered by speaker
-    and text, and dealt by a hash where that turn spans parts. A conversation of system messages
-    alone, like an empty table, gives no example.
+    and text. A conversation of system messages alone, like an empty table, gives no example.
     """
-    if not 0 <= context_messages < part_messages:
-        raise ValueError("need 0 <= context_messages < part_messages")
-    parts = _parts(messages, part_messages, context_messages)
+    if part_bytes < 1:
+        raise ValueError("need part_bytes >= 1")
     shared = messages.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in arrays.slices(batch["size"].to_numpy(), arrays.SLICE_BYTES):
-                dialogues = batch["messages"][rows].to_pylist()
-                examples = [list(_perspectives(dialogue, shared.value)) for dialogue in dialogues]
-                origins = np.repeat(np.arange(rows.start, rows.stop), list(map(len, examples)))
-                keys = batch.select(["conv_id", "part"]).take(origins)
-                rendered = pa.RecordBatch.from_pylist([e for some in examples for e in some], _EXAMPLE)
-                names = keys.column_names + rendered.column_names
-                yield pa.record_batch(keys.columns + rendered.columns, names)
-
-    keys = parts.select("conv_id", "part").schema
-    return parts.mapInArrow(render, StructType([*keys, *from_arrow_schema(_EXAMPLE)]))
-
-
-def _parts(messages: DataFrame, length: int, context: int) -> DataFrame:
-    """A row per part with its `messages` in order. Only counts are sorted to find the parts."""
+    size = F.octet_length("text").cast("long") + F.octet_length("speaker") + _FRAME_BYTES
     spoken = messages.select(
-        F.struct("conv_id", "turn").alias("key"),
+        F.struct("conv_id").alias("key"),
+        "turn",
         F.make_valid_utf8(F.coalesce("role", F.lit(UNKNOWN_SPEAKER))).alias("speaker"),
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
-    ).withColumn("draw", F.xxhash64("speaker", "text"))
-    turns = spoken.groupBy("key.conv_id", "key.turn").agg(F.count_distinct("draw").alias("count"))
-    with Scratch(messages.sparkSession) as scratch:
-        counted = with_running(turns, ["conv_id"], ["turn"], F.sum, "count", "earlier", scratch)
-        # The turns of most conversations lie well within the first part, and need no lookup.
-        late = counted.fillna(0, "earlier").where(f"earlier + count > {length - context:d}")
-        late = materialize(late.selectExpr("struct(conv_id, turn) AS key", "earlier", "count"))
-
-    position = F.coalesce(F.col("earlier") + F.pmod("draw", "count"), F.lit(0))
-    own_part = F.floor(position / length)
-    placed = spoken.join(broadcast_if_small(late), "key", "left").withColumn(
-        "part", F.explode(F.sequence(own_part, F.floor((position + context) / length)))
-    )
-    message = F.struct("key.turn", "speaker", "text", (F.col("part") == own_part).alias("is_new"))
-    return placed.groupBy("key.conv_id", "part").agg(
-        F.sort_array(F.collect_set(message)).alias("messages"),
-        F.sum(F.octet_length("text") + len(START + END)).alias("size"),
+    ).withColumn("size", size)
+    is_large = (F.sum("size") > part_bytes) | (F.count_distinct("speaker") > _TEAM_SIZE)
+    large = spoken.groupBy("key").agg(is_large.alias("is_large")).where("is_large")
+    large = broadcast_if_small(materialize(large.select("key")))
+
+    zero = F.lit(0).cast("long")
+    small = _dialogues(spoken.join(large, "key", "left_anti").withColumn("part", zero))
+    everyone = F.array_remove(F.array_distinct("messages.speaker"), SYSTEM)
+    examples = _rendered(small.withColumn("assistants", everyone), shared)
+    examples = examples.withColumns({"text_offset": zero, "token_offset": zero})
+    if not large.isEmpty():
+        placed = _placed(spoken.join(large, "key", "left_semi"), part_bytes)
+        examples = examples.unionByName(_rendered_in_parts(placed, shared))
+    return examples.select("key.conv_id", "part", *_EXAMPLE.names, "text_offset", "token_offset")
+
+
+def _placed(spoken: DataFrame, part_bytes: int) -> DataFrame:
+    """The distinct messages, each with the `part` that it starts in. A long one leaves a gap."""
+    order = ["turn", "speaker", "opening"]
+    distinct = spoken.distinct().withColumn("opening", F.substring("text", 1, _OPENING_CHARACTERS))
+    alike = Window.partitionBy("key", *order)
+    start = F.min("earlier").over(alike) + F.sum("size").over(alike.orderBy("text")) - F.col("size")
+    with Scratch(spoken.sparkSession) as scratch:
+        counted = with_running(distinct, ["key"], order, F.sum, "size", "earlier", scratch)
+        placed = counted.fillna(0, "earlier").withColumn("part", F.floor(start / part_bytes))
+        return materialize(placed.select("key", "part", "turn", "speaker", "text"))
+
+
+def _dialogues(placed: DataFrame) -> DataFrame:
+    """A row per part with its distinct `messages` in order."""
+    messages = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text")))
+    return placed.groupBy("key", "part").agg(messages.alias("messages"))
+
+
+def _rendered_in_parts(placed: DataFrame, tokenizer: Broadcast) -> DataFrame:
+    """Every part for every participant of its conversation, renumbered and with its offsets.
+
+    The parts are rendered twice, first for their lengths, so that no rendering has to be stored.
+    """
+    speakers = placed.where(F.col("speaker") != SYSTEM).select("key", "speaker").distinct()
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("speaker"))
+    teams = speakers.withColumn("team", F.ceil(rank / _TEAM_SIZE)).groupBy("key", "team")
+    teams = materialize(teams.agg(F.collect_list("speaker").alias("assistants")))
+    dialogues = _dialogues(placed).join(broadcast_if_small(teams), "key")
+    # A fixed number, since Spark would merge tasks by the bytes that they read, not that they make.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    examples = _rendered(dialogues.repartition(tasks, "key", "part", "team"), tokenizer)
+
+    keys = ["key", "part", "assistant"]
+    in_order = Window.partitionBy("key", "assistant").orderBy("part")
+    lengths = examples.selectExpr(*keys, "length(text) AS characters", "size(token_ids) AS tokens")
+    offsets = lengths.select(
+        *keys,
+        (F.count("*").over(in_order) - 1).alias("number"),
+        (F.sum("characters").over(in_order) - F.col("characters")).alias("text_offset"),
+        (F.sum("tokens").over(in_order) - F.col("tokens")).alias("token_offset"),
     )
+    located = examples.join(broadcast_if_small(materialize(offsets)), keys)
+    return located.drop("part").withColumnRenamed("number", "part")
+
+
+def _rendered(dialogues: DataFrame, tokenizer: Broadcast) -> DataFrame:
+    """A row for each part and each of its `assistants`, made in batches of bounded size."""
+
+    def packed(batch: pa.RecordBatch, origins: list[int], examples: list[dict]) -> pa.RecordBatch:
+        keys = batch.select(["key", "part"]).take(origins)
+        rendered = pa.RecordBatch.from_pylist(examples, _EXAMPLE)
+        names = keys.column_names + rendered.column_names
+        return pa.record_batch(keys.columns + rendered.columns, names)
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origins, examples, size = [], [], 0
+            for row, (dialogue, team) in enumerate(zip(batch["messages"], batch["assistants"])):
+                for example in _perspectives(dialogue.as_py(), team.as_py(), tokenizer.value):
+                    origins.append(row)
+                    examples.append(example)
+                    size += len(example["text"])
+                    if size >= arrays.SLICE_BYTES:
+                        yield packed(batch, origins, examples)
+                        origins, examples, size = [], [], 0
+            if examples:
+                yield packed(batch, origins, examples)
+
+    keys = dialogues.select("key", "part").schema
+    return dialogues.mapInArrow(render, StructType([*keys, *from_arrow_schema(_EXAMPLE)]))
 
 
 class _Piece(NamedTuple):
@@ -139,8 +197,10 @@ class _Piece(NamedTuple):
     tokens: np.ndarray
 
 
-def _perspectives(dialogue: list[dict], tokenizer: tiktoken.Encoding) -> Iterator[dict]:
-    """The examples of one part. Each text is tokenized once for all of them."""
+def _perspectives(
+    dialogue: list[dict], assistants: list[str], tokenizer: tiktoken.Encoding
+) -> Iterator[dict]:
+    """One part as each of the assistants sees it. Each text is tokenized once for all of them."""
 
     def plain(text: str) -> _Piece:
         cuts = range(0, len(text) + 1, _ENCODED_CHARACTERS)
@@ -157,14 +217,13 @@ def _perspectives(dialogue: list[dict], tokenizer: tiktoken.Encoding) -> Iterato
     as_others[SYSTEM] = plain(f"{SYSTEM}\n")
     bodies = [plain(message["text"]) for message in dialogue]
 
-    for assistant in sorted({m["speaker"] for m in dialogue if m["is_new"]} - {SYSTEM}):
+    for assistant in sorted(assistants):
         pieces, trained = [], []
         for message, body in zip(dialogue, bodies):
             own = message["speaker"] == assistant
             header = as_assistant if own else as_others[message["speaker"]]
-            learnt = own and message["is_new"]
             pieces += [start, header, body, end, line_break]
-            trained += [False, False, learnt, learnt, False]
+            trained += [False, False, own, own, False]
         offsets = arrays.bounds_of([len(piece.text) for piece in pieces])
         edges = offsets[np.flatnonzero(np.diff(trained)) + 1].reshape(-1, 2)
         yield {

@@ -47,17 +47,48 @@ def test_each_of_three_parties_becomes_the_assistant(spark, tokenizer):
     assert trained_texts(examples[1, 0, "Ana"], tokenizer) == ["Ready? 🚒"]
 
 
-def test_a_long_conversation_is_cut_into_parts_with_context(spark, tokenizer):
-    rows = [(1, 1000 * n, "ab"[n % 2], f"line {n}") for n in range(100)]
-    examples = examples_of(spark, tokenizer, rows, part_messages=10, context_messages=2)
-    assert len(examples) == 20
-    assert examples[1, 3, "a"].text.startswith(f"{START}assistant\nline 28{END}")
-    assert trained_texts(examples[1, 3, "a"], tokenizer) == [f"line {n}" for n in range(30, 40, 2)]
+def rendering(said: list[tuple[str, str]], assistant: str) -> str:
+    headers = {assistant: "assistant", "system": "system"}
+    return "".join(
+        f"{START}{headers.get(who, f'user name={who}')}\n{text}{END}\n" for who, text in said
+    )
+
+
+@pytest.mark.parametrize("parties", [2, 40])
+def test_a_conversation_of_many_messages_is_rendered_whole(spark, tokenizer, parties):
+    said = [("system", "Be brief."), *((f"p{n % parties}", f"line {n}") for n in range(100))]
+    examples = examples_of(spark, tokenizer, [(1, 1000 * n, *rest) for n, rest in enumerate(said)])
+    assert set(examples) == {(1, 0, f"p{n}") for n in range(parties)}
+    for (*_, assistant), example in examples.items():
+        assert example.text == rendering(said, assistant)
+        assert trained_texts(example, tokenizer) == [text for who, text in said if who == assistant]
+
+
+def test_parts_add_up_to_each_participants_whole_dialogue(spark, tokenizer):
+    turns = [(None, "system", "Be brief."), (0, "early", "Bye."), (1, "a", "long " * 900)]
+    turns += [(n, "ab"[n % 2], f"línea {n} 🚒") for n in range(2, 90)]
+    turns += [(90, "b", f"{'same ' * 60}{n}") for n in range(10)] + [(91, "late", "Hello.")]
+    rows = [(conv_id, *turn) for conv_id in (1, 1, None) for turn in turns] + [(2, 0, "a", "Hi.")]
+    wholes = examples_of(spark, tokenizer, rows)
+    split = rotate_perspectives(table(spark, rows, MESSAGES), tokenizer, part_bytes=700).collect()
+    assert len(wholes) == 9
+    for (conv_id, _, assistant), whole in wholes.items():
+        parts = [row for row in split if (row.conv_id, row.assistant) == (conv_id, assistant)]
+        if conv_id != 2:
+            assert len(parts) > 8
+            assert whole.text == rendering([turn[1:] for turn in turns], assistant)
+        text, tokens, mask, spans = "", [], [], []
+        for number, row in enumerate(sorted(parts, key=lambda row: row.part)):
+            assert (row.part, row.text_offset, row.token_offset) == (number, len(text), len(tokens))
+            spans += [(len(text) + start, len(text) + end) for start, end in row.loss_spans]
+            text, tokens, mask = text + row.text, tokens + row.token_ids, mask + row.loss_mask
+        assert (text, tokens, mask) == (whole.text, whole.token_ids, whole.loss_mask)
+        assert spans == whole.loss_spans
 
 
 def test_one_crowded_turn_is_split_too(spark, tokenizer):
     rows = [(1, None, "a", f"line {n}") for n in range(600)]
-    examples = examples_of(spark, tokenizer, rows, part_messages=20).values()
+    examples = examples_of(spark, tokenizer, rows, part_bytes=860).values()
     assert max(example.text.count(START) for example in examples) < 60
     trained = [text for example in examples for text in trained_texts(example, tokenizer)]
     assert sorted(trained) == sorted(text for *_, text in rows)
