@@ -119,7 +119,9 @@ class TreeIndex:
         At most `sample_size` queries are searched exactly, against all vectors. The visits widen
         until those would find the target share of their neighbours, less two standard errors.
         """
-        sample = _sample(_usable(queries, self.tree.centres.shape[1]), sample_size)
+        # Drawn independently of the tree's sample, whose points find their neighbours too easily.
+        draw = F.xxhash64(F.lit("calibration"), "vec_id")
+        sample = _sample(_usable(queries, self.tree.centres.shape[1]), draw, sample_size)
         ids = sample["vec_id"].to_pylist()
         walks = {query: list(self._filled_bins(row)) for query, row in zip(ids, _matrix(sample))}
         needed: dict[int, list[int]] = {}
@@ -185,7 +187,8 @@ def build_index(
     usable = _usable(vectors, width)
     # Thinned first, so that each task offers only its share of the sample.
     share = min(1.0, 2 * sample_rows / max(total, 1))
-    sample = _sample(usable.where(F.xxhash64("vec_id") / 2.0**64 + 0.5 <= share), sample_rows)
+    draw = F.xxhash64("vec_id")
+    sample = _sample(usable.where(draw / 2.0**64 + 0.5 <= share), draw, sample_rows)
     points = _matrix(sample).reshape(-1, width)
     tree = _grow(points, branching, max(leaf_size * len(points) / max(total, 1), 1), seed)
 
@@ -211,8 +214,8 @@ def _usable(vectors: DataFrame, width: int) -> DataFrame:
     return by_id.agg(F.min("embedding").alias("embedding"))
 
 
-def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id")).limit(size).toArrow()
+def _sample(vectors: DataFrame, draw: Column, size: int) -> pa.Table:
+    return vectors.orderBy(draw).limit(size).toArrow()
 
 
 def _rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:

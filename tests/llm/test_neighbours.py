@@ -1,9 +1,11 @@
 import math
+from itertools import islice
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from emberlake.llm.neighbours import build_index
+from emberlake.llm.neighbours import TARGET_RECALL, TreeIndex, build_index
 from emberlake.llm.queries import nearest_neighbours
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import read_rows, rows_of
@@ -45,6 +47,23 @@ def test_clustered_vectors_need_few_leaves_and_copies_are_tiled(spark):
     assert recall(index.search(queries, 10, block_rows=64).collect(), points, 10) >= 0.9
 
 
+def test_calibration_is_independent_of_the_sample_of_the_tree(spark):
+    points = np.random.default_rng(1).normal(size=(6000, 8))
+    vectors = table(spark, list(enumerate(points.tolist())), VECTORS)
+    # As in a very large table, every sampled vector becomes the centre of a leaf.
+    index = build_index(vectors, leaf_size=1, sample_rows=200)
+    with patch.object(TreeIndex, "_exact", autospec=True, side_effect=TreeIndex._exact) as exact:
+        visits = index.calibrate(vectors, 10)
+    asked = exact.call_args.args[1]["embedding"].to_pylist()
+    assert len(asked) == 200
+    assert len(set(map(tuple, asked)) & set(map(tuple, index.tree.centres.tolist()))) < 20
+    leaves, hits = index.tree.leaves_of(points), []
+    for query in points[::5]:
+        nearest = np.argsort(np.square(points - query).sum(axis=1))[1:11]
+        hits.append(np.isin(leaves[nearest], list(islice(index.tree.best_bins(query), visits))))
+    assert np.mean(hits) >= TARGET_RECALL
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (1, [9, 9]), (3, [1, 1]), (2, [1, -1])]
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [-math.inf, 1], [1, 2, 3]]
