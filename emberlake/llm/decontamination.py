@@ -9,8 +9,10 @@ A seed is crowded if the benchmark has it in many places, as in a shared prompt
 Its hits are put off: a document's equal ones are merged, and the rest are shared out among tasks.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,36 +40,70 @@ _PLACES_PER_HIT = 4
 class SeedRule:
     """When a document overlaps an item, and the masks that find it.
 
-    They overlap if, in some alignment, `matches` of `window` consecutive words agree. An item with
-    fewer words than that must occur whole, and one under `shortest_item` words is too generic to
-    count. The defaults extend the usual rule of 13 equal words by four substitutions, and their
-    masks find every such overlap.
+    They overlap if, in some alignment, `matches` of `window` consecutive words agree. Of an item
+    shorter than the window the same share must agree, rounded up. One under `shortest_item` words
+    is too generic to count inside a longer text, and overlaps the texts that have just its words.
+
+    The defaults extend the usual rule of 13 equal words by four substitutions, and their masks find
+    every such overlap. A short item has less room for `masks`, so it also gets as many of the
+    `short_masks`, in order, as it needs.
     """
 
     masks: tuple[str, ...] = ("1111011", "1100010111", "11010001101", "1100001000111")
     window: int = 17
     matches: int = 13
     shortest_item: int = 8
+    short_masks: tuple[str, ...] = ("110111", "110100011", "111001", "10111")
 
     def __post_init__(self) -> None:
         if not 0 < self.shortest_item <= self.matches <= self.window <= 32:
             raise ValueError("need 0 < shortest_item <= matches <= window <= 32")
-        for mask in self.masks:
+        for mask in self.all_masks:
             if set(mask) - set("01") or mask != mask.strip("0") or not 0 < len(mask) <= self.window:
                 raise ValueError(f"mask {mask!r} must fit the window, and start and end with a 1")
 
     @property
+    def all_masks(self) -> tuple[str, ...]:
+        """The masks, followed by those short masks that fit a short item."""
+        return (*self.masks, *(mask for mask in self.short_masks if len(mask) < self.window))
+
+    @cached_property
     def margin(self) -> int:
-        """How far before a hit a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        """How far before a hit a window that holds it can start. At least 1, to see a text start."""
+        return max(1, *(n - min(map(len, self.masks_for(n))) for n in self._lengths))
+
+    def needed(self, words: int) -> int:
+        """How many words must agree with an item of this length."""
+        if words < self.shortest_item:
+            return words
+        return math.ceil(min(words, self.window) * self.matches / self.window)
+
+    def masks_for(self, words: int) -> tuple[str, ...]:
+        """The first so many of `all_masks` that an item of this length is seeded with."""
+        if not self.shortest_item <= words < self.window:
+            return self.masks
+        choices = (self.all_masks[:count] for count in range(len(self.masks), len(self.all_masks)))
+        return next((masks for masks in choices if self._always_hit(masks, words)), self.all_masks)
 
     def is_lossless(self) -> bool:
         """Whether some mask hits every overlap, wherever its substitutions fall."""
-        laid = [int(m, 2) << at for m in self.masks for at in range(self.window - len(m) + 1)]
-        places = [1 << place for place in range(self.window)]
-        changes = map(sum, combinations(places, self.window - self.matches))
-        finds_short_items = min(map(len, self.masks)) <= self.shortest_item
-        return finds_short_items and all(any(not m & c for m in laid) for c in changes)
+        return all(self._always_hit(self.masks_for(words), words) for words in self._lengths)
+
+    @property
+    def _lengths(self) -> range:
+        return range(self.shortest_item, self.window + 1)
+
+    def _always_hit(self, masks: tuple[str, ...], words: int) -> bool:
+        laid = [int(mask, 2) << at for mask in masks for at in range(words - len(mask) + 1)]
+        return not _can_spoil(laid, words - self.needed(words))
+
+
+def _can_spoil(laid: list[int], changes: int) -> bool:
+    """Whether so many changed words can fall under a 1 of every laid mask."""
+    if not laid or not changes:
+        return not laid
+    places = (1 << at for at in range(laid[0].bit_length()) if laid[0] >> at & 1)
+    return any(_can_spoil([m for m in laid if not m & place], changes - 1) for place in places)
 
 
 def find_overlaps(
@@ -83,17 +119,21 @@ def find_overlaps(
     (`doc_id` and `text_hash`), `item_id`, the `matched_words` of the best window, and the document's
     `first_word` and `last_word` that agree with the item, counted from 0.
 
-    Null and empty texts overlap nothing. Repeated documents are reported once, and items with the
+    Texts without words overlap nothing. Repeated documents are reported once, and items with the
     same words under the smallest of their ids. The benchmark's seeds are broadcast if they measure
     at most `broadcast_bytes`; otherwise a filter of fixed size is, and its hits are shuffled.
     """
     with Scratch(docs.sparkSession) as scratch:
         test = scratch.save(_item_seeds(benchmark, rule))
+        # The corpus is spared the masks that no item needs.
+        masks = rule.all_masks[: (test.agg(F.max("mask")).first()[0] or 0) + 1]
+        test = test.drop("mask")
         places = test.groupBy("seed").count()
         crowded = scratch.save(places.where(F.col("count") > _PLACES_PER_HIT).select("seed"))
         # Here a crowded seed is one row, without an item.
         probes = scratch.save(test.join(crowded, "seed", "left_anti").unionByName(crowded, True))
-        training = _seeds(docs.select(document_key().alias("key"), _words()), rule)
+        texts = docs.select(document_key().alias("key"), _words())
+        training = _seeds(texts, masks, rule).drop("mask")
         if fits_broadcast(probes, broadcast_bytes):
             hits = _with_context(training.join(F.broadcast(probes), "seed"), rule)
         else:
@@ -140,8 +180,8 @@ def _words() -> Column:
     return F.expr(computed_once(f"transform({words}, word -> xxhash64(word))")).alias("words")
 
 
-def _seeds(texts: DataFrame, rule: SeedRule) -> DataFrame:
-    """A row per word and mask: its `seed` and `span`, and the word's `position` in the text.
+def _seeds(texts: DataFrame, masks: tuple[str, ...], rule: SeedRule) -> DataFrame:
+    """A row per word and `mask`: its `seed` and `span`, and the word's `position` in the text.
 
     The word is at index `at` of `block`, which holds the words around it, null beyond the text.
     """
@@ -154,10 +194,10 @@ def _seeds(texts: DataFrame, rule: SeedRule) -> DataFrame:
     )
     fields = f"start, least(size(words) - start, {_BLOCK_WORDS}) AS length, {block} AS block"
     hashes = []
-    for number, mask in enumerate(rule.masks):
+    for number, mask in enumerate(masks):
         cared = (f"get(block, at + {place})" for place, bit in enumerate(mask) if bit == "1")
         hashes.append(f"xxhash64({number}, {', '.join(cared)})")
-    spans = ", ".join(str(len(mask)) for mask in rule.masks)
+    spans = ", ".join(str(len(mask)) for mask in masks)
     return (
         texts.selectExpr(*others, f"inline_outer(transform({starts}, start -> struct({fields})))")
         .where("length > 0")
@@ -165,6 +205,7 @@ def _seeds(texts: DataFrame, rule: SeedRule) -> DataFrame:
         .selectExpr("*", f"posexplode(array({', '.join(hashes)})) AS (mask, seed)")
         .selectExpr(
             *others,
+            "mask",
             "seed",
             f"array({spans})[mask] AS span",
             f"start + at - {rule.margin} AS position",
@@ -181,16 +222,27 @@ def _with_context(seeds: DataFrame, rule: SeedRule) -> DataFrame:
 
 
 def _item_seeds(benchmark: DataFrame, rule: SeedRule) -> DataFrame:
+    """The items' seeds. One that must be a `whole` text needs only the first, even if cut short."""
+
+    def by_length(value: Callable[[int], int]) -> str:
+        values = ", ".join(str(value(words)) for words in range(rule.window + 1))
+        return f"array({values})[least(item_words, {rule.window})]"
+
     items = (
         benchmark.select("item_id", _words())
-        .where(F.size("words") >= rule.shortest_item)
+        .where(F.size("words") > 0)
         .groupBy("words")
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item_words", F.size("words"))
+        .withColumn("whole", F.col("item_words") < rule.shortest_item)
     )
-    complete = _with_context(_seeds(items, rule), rule).where("position + span <= item_words")
-    return complete.selectExpr(
-        "seed", "item_id", "context AS item_context", f"least(item_words, {rule.matches}) AS needed"
+    mask_count = by_length(lambda words: len(rule.masks_for(words)))
+    complete = f"mask < {mask_count} AND position + span <= item_words"
+    seeds = _with_context(_seeds(items, rule.all_masks, rule), rule)
+    seeds = seeds.where(f"if(whole, mask = 0 AND position = 0, {complete})")
+    needed = f"{by_length(rule.needed)} AS needed"
+    return seeds.selectExpr(
+        "mask", "seed", "item_id", "context AS item_context", "whole", needed
     ).distinct()
 
 
@@ -224,7 +276,7 @@ def _verified(hits: DataFrame, rule: SeedRule) -> DataFrame:
     return _merged(
         hits.withColumn("agreement", F.expr(computed_once(agreement)))
         .withColumn("best", F.expr(computed_once(f"array_max({windows})")))
-        .where("needed IS NULL OR best.words >= needed")
+        .where("needed IS NULL OR if(whole, context = item_context, best.words >= needed)")
         .selectExpr(
             "key",
             "item_id",

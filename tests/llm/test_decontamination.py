@@ -1,4 +1,5 @@
 import re
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -21,9 +22,18 @@ def best_window(document: list[str], item: list[str]) -> int:
     return best
 
 
+def overlap(document: list[str], item: list[str]) -> int:
+    """The words of the best window if they are enough for an overlap, or else 0."""
+    if len(item) < 8:
+        return len(item) if document == item else 0
+    matched = best_window(document, item)
+    return matched if 17 * matched >= 13 * min(len(item), 17) else 0
+
+
 def test_the_default_masks_lose_no_overlap():
     assert SeedRule().is_lossless()
     assert not SeedRule(masks=("111111",)).is_lossless()
+    assert not SeedRule(short_masks=()).is_lossless()
     with pytest.raises(ValueError):
         SeedRule(masks=("0110",))
 
@@ -42,7 +52,7 @@ def test_overlaps_equal_brute_force(spark, broadcast_bytes):
         (doc_id, item_id, matched)
         for doc_id, text in docs
         for item_id, item in items
-        if (matched := best_window(text.split(), item.split())) >= min(13, len(item.split())) >= 8
+        if (matched := overlap(text.split(), item.split()))
     ]
     found = find_overlaps(table(spark, docs), table(spark, items, ITEMS), SeedRule(), broadcast_bytes)
     assert 30 < len(expected) < 130
@@ -73,6 +83,39 @@ def test_crowded_seeds_lose_no_overlap(spark, broadcast_bytes):
     assert rows_of(found, "key.doc_id", "item_id", "matched_words") == expected
 
 
+def test_short_items_are_found_wherever_their_substitutions_fall(spark):
+    # Made up for the test: copies with every allowed choice of changed words, and with one too many.
+    allowed = {8: 1, 9: 2, 10: 2, 11: 2, 12: 2, 13: 3, 14: 3, 15: 3, 16: 3}
+    items, docs, expected = [], [], []
+    for length, most in allowed.items():
+        item = [f"w{length}x{at}" for at in range(length)]
+        items.append((length, " ".join(item)))
+        for changed in (*combinations(item, most), *combinations(item, most + 1)):
+            if len(changed) == most:
+                expected.append((len(docs), length, length - most))
+            copy = " ".join("other" if word in changed else word for word in item)
+            docs.append((len(docs), f"it says {copy} and ends"))
+    found = find_overlaps(table(spark, docs), table(spark, items, ITEMS))
+    assert rows_of(found, "key.doc_id", "item_id", "matched_words") == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 26, 0], ids=["broadcast", "shuffled"])
+def test_the_shortest_items_overlap_only_equal_texts(spark, broadcast_bytes):
+    # Made up for the test. The sums differ only in a word that their seed skips, so it is crowded.
+    items = [(1, "Paris"), (2, "name the longest river"), (3, "?!")]
+    items += [(10 + n, f"how much is exactly {n} plus one") for n in range(6)]
+    texts = ["paris.", "Name the LONGEST river!", "how much is exactly 2 plus one", "?!", ""]
+    texts += ["in Paris", "name the longest river now", "name the longest", "name the widest river"]
+    texts += ["how much is exactly 9 plus one", "how much is exactly 2 plus one then"]
+    docs = table(spark, list(enumerate(texts)))
+    found = find_overlaps(docs, table(spark, items, ITEMS), SeedRule(), broadcast_bytes)
+    assert rows_of(found, "key.doc_id", "item_id", "matched_words", "first_word", "last_word") == [
+        (0, 1, 1, 0, 0),
+        (1, 2, 4, 0, 3),
+        (2, 12, 7, 0, 6),
+    ]
+
+
 def test_a_long_run_of_one_word_is_found_from_end_to_end(spark):
     docs = table(spark, [(1, "a table of " + "0 " * 200_000 + "ends here")])
     verdicts = flag_contaminated(docs, table(spark, [(7, "0 " * 5000)], ITEMS))
