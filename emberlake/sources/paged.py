@@ -67,8 +67,10 @@ class TableSource:
             # A group is one page, so its size is bounded by the page size.
             in_order = "sort_array(collect_list(struct(rank, record))).record"
             page = F.expr(f"concat('[', array_join({in_order}, ','), ']') AS response_text")
-            pages = offsets.join(wanted.groupBy("page_offset").agg(page), "page_offset", "left")
-            return pages.fillna("[]", "response_text")
+            # A row without a record gives every request its page, even past the end. In a join Spark
+            # would judge the pages by their compressed source, and broadcast all of their text.
+            requested = wanted.unionByName(offsets, allowMissingColumns=True)
+            return requested.groupBy("page_offset").agg(page)
 
         return Selection(ranked.count(), fetch)
 

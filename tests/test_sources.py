@@ -17,7 +17,8 @@ from emberlake.sources import jdbc
 from emberlake.sources.feed import landed_dates, read_batches
 from emberlake.sources.paged import TableSource, UrlSource
 from emberlake.sources.tables import read_table
-from tests.support import frame, rows_of
+from emberlake.storage.scratch import Scratch
+from tests.support import frame, plan_of, rows_of
 
 DAY = date(2025, 6, 1)
 
@@ -43,6 +44,19 @@ def test_an_extract_of_nothing_delivers_an_empty_batch(spark, empty_dir, tmp_pat
     assert read_batches(spark, f"{tmp_path}/feed", [DAY]).isEmpty()
 
 
+def test_a_table_serves_its_pages_without_broadcasting_them(spark):
+    changed = datetime(2025, 6, 1)
+    rows = frame(spark, [(key, changed) for key in "edcba"], "id string, data_as_of timestamp_ntz")
+    offsets = spark.range(2, 8, 2).toDF("page_offset")
+    with Scratch(spark) as scratch:
+        pages = TableSource(rows).select(changed, scratch).fetch(offsets, 2)
+        # Only the requested offsets may be broadcast, to pick their records.
+        broadcasts = [line for line in plan_of(pages).splitlines() if "BroadcastHashJoin" in line]
+        assert all("LeftSemi" in line for line in broadcasts)
+        ids = {at: [record["id"] for record in json.loads(text)] for at, text in pages.collect()}
+    assert ids == {2: ["c", "d"], 4: ["e"], 6: []}
+
+
 @pytest.fixture
 def served(tmp_path):
     """A source of five records whose URLs are files. Its last page is still missing."""
