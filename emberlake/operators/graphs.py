@@ -8,13 +8,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.operators.groups import grid_join, with_group_totals
-from emberlake.storage.scratch import Scratch
+from emberlake.operators.groups import broadcast_if_small, grid_join, with_group_totals
+from emberlake.storage.scratch import Scratch, materialize
 
 _LINKS_PER_TASK = 1_000_000
+_STEPS_IN_MEMORY = 100_000
 # Longer jumps may be this many times as numerous as the edges.
 _JUMP_GROWTH = 4
 
@@ -159,16 +160,87 @@ def _count_jumps(jumps: DataFrame, scope: list[str]) -> tuple[float, float]:
     return single or 0, double or 0
 
 
-def longest_paths(steps: DataFrame) -> DataFrame:
+def longest_paths(steps: DataFrame, most_steps: int = _STEPS_IN_MEMORY) -> DataFrame:
     """The greatest `length` of a path to each `target`, in a graph without cycles.
 
     `steps` has `source`, `target`, `length` and any further columns; a path stays within one value
     of those. Paths begin with a step whose source is null, and every node needs one.
 
+    Each such value is a graph of its own. Those of up to `most_steps` steps are shuffled once,
+    whatever their depth, and finished inside the tasks. Larger ones are searched by all tasks
+    together, in passes. Both ways are exact.
+    """
+    scope = [name for name in steps.columns if name not in ("source", "target", "length")]
+    # Graphs with the same hash only travel together; their nodes stay apart.
+    graph = F.xxhash64(F.lit(0), *scope)
+    with Scratch(steps.sparkSession) as scratch:
+        steps = scratch.save(steps)
+        sizes = steps.groupBy(graph.alias("_graph")).count()
+        large = scratch.save(sizes.where(f"count > {most_steps:d}").select("_graph"))
+        if large.isEmpty():
+            return materialize(_longest_in_tasks(steps, scope, graph))
+        large, is_large = broadcast_if_small(large), graph == F.col("_graph")
+        in_tasks = _longest_in_tasks(steps.join(large, is_large, "left_anti"), scope, graph)
+        in_passes = _longest_in_passes(steps.join(large, is_large, "left_semi"), scope)
+        return materialize(in_tasks).unionByName(in_passes)
+
+
+def _longest_in_tasks(steps: DataFrame, scope: list[str], graph: Column) -> DataFrame:
+    """Walk each graph in topological order. A task holds one batch and one graph at a time."""
+
+    # Nested, so that they travel with the job and executors need not import this package.
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in filter(len, batches):
+            graphs = batch["_graph"].to_numpy()
+            last_begins = int(np.searchsorted(graphs, graphs[-1]))
+            if last_begins or (held and held[0]["_graph"][0].as_py() != graphs[0]):
+                yield from walk(pa.Table.from_batches([*held, batch[:last_begins]])).to_batches()
+                held = []
+            held.append(batch[last_begins:])
+        if held:
+            yield from walk(pa.Table.from_batches(held)).to_batches()
+
+    def numbered(values: pa.ChunkedArray, within: np.ndarray) -> np.ndarray:
+        codes = pc.index_in(values, pc.unique(values)).to_numpy()
+        return np.unique(within * len(codes) + codes, return_inverse=True)[1]
+
+    def walk(rows: pa.Table) -> pa.Table:
+        within = np.zeros(len(rows), np.int64)
+        for name in scope:
+            within = numbered(rows[name], within)
+        ends = pa.chunked_array(rows["source"].chunks + rows["target"].chunks)
+        # Node 0 stands for the start of all paths.
+        source, target = np.split(numbered(ends, np.tile(within, 2)) + 1, 2)
+        source[rows["source"].is_null().to_numpy()] = 0
+        order, waiting = np.argsort(source), np.bincount(target).tolist()
+        bounds = np.searchsorted(source[order], np.arange(len(waiting) + 1)).tolist()
+        targets, lengths = target[order].tolist(), rows["length"].to_numpy()[order].tolist()
+        longest, ready = [0] + [-np.inf] * (len(waiting) - 1), [0]
+        while ready:
+            node = ready.pop()
+            for step in range(bounds[node], bounds[node + 1]):
+                reached = targets[step]
+                longest[reached] = max(longest[reached], longest[node] + lengths[step])
+                waiting[reached] -= 1
+                if not waiting[reached]:
+                    ready.append(reached)
+        if any(waiting):
+            raise ValueError("the steps hold a cycle, or a node without a first step")
+        nodes, places = np.unique(target, return_index=True)
+        found = pa.array([longest[node] for node in nodes.tolist()], rows["length"].type)
+        return rows.select([*scope, "target"]).take(places).append_column("length", found)
+
+    together = steps.repartition(graph).withColumn("_graph", graph).sortWithinPartitions("_graph")
+    return together.mapInArrow(search, steps.select(*scope, "target", "length").schema)
+
+
+def _longest_in_passes(steps: DataFrame, scope: list[str]) -> DataFrame:
+    """Search graphs of any size, without bringing one into a single task.
+
     Each pass bypasses the nodes that have at most one parent, so the steps never multiply, and
     chains, trees and nested diamonds take a logarithmic number of passes.
     """
-    scope = [name for name in steps.columns if name not in ("source", "target", "length")]
 
     def longest(ways: DataFrame) -> DataFrame:
         return ways.groupBy(*scope, "source", "target").agg(F.expr("max(length) AS length"))

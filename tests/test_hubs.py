@@ -51,3 +51,27 @@ def test_longest_paths_take_a_long_chain_with_detours(spark):
     steps += [(None, node, 0) for node in range(2_000)]
     found = graphs.longest_paths(frame(spark, steps, "source int, target int, length bigint"))
     assert rows_of(found) == list(enumerate(expected))
+    in_passes = graphs.longest_paths(frame(spark, steps, "source int, target int, length bigint"), 0)
+    assert rows_of(in_passes) == list(enumerate(expected))
+
+
+def test_only_a_graph_too_large_for_a_task_goes_through_passes(spark, monkeypatch):
+    joined = set()
+
+    def watched_join(left, *arguments):
+        joined.update(run for (run,) in left.select("run").distinct().collect())
+        return grid_join(left, *arguments)
+
+    random, steps, expected = Random(0), [], {}
+    for run in range(40):
+        for node in range(60 if run == 0 else run % 12 + 1):
+            parents = range(min(node, 2)) if run == 0 else range(max(node - 3, 0), node)
+            ways = [(parent, random.randint(1, 9)) for parent in (None, *parents)]
+            steps += [(run, parent, node, length) for parent, length in ways]
+            expected[run, node] = max(expected.get((run, way), 0) + length for way, length in ways)
+    rows = frame(spark, steps * 2, "run int, source int, target int, length bigint")
+    monkeypatch.setattr(graphs, "grid_join", watched_join)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "6"}):
+        found = graphs.longest_paths(rows, most_steps=100)
+    assert rows_of(found) == sorted((*key, length) for key, length in expected.items())
+    assert joined == {0}
