@@ -29,20 +29,34 @@ def records(text: str) -> str:
 
 def opens_quote(line: str) -> str:
     """Whether a line that starts a record ends inside a quoted cell."""
-    return f"""(contains({line}, '"') AND {line} RLIKE r'^{_LEFT_OPEN}')"""
+    return _ends_in_quotes(line, "false", f"^{_LEFT_OPEN}")
 
 
 def keeps_quote_open(line: str) -> str:
     """Whether a line that starts inside a quoted cell also ends inside one."""
-    return rf"""({line} RLIKE r'^(?:[^"]++|"")*+(?:\z|"[^,]*+,{_LEFT_OPEN})')"""
+    return _ends_in_quotes(line, "true", rf'^(?:[^"]++|"")*+(?:\z|"[^,]*+,{_LEFT_OPEN})')
+
+
+def _ends_in_quotes(line: str, without_quotes: str, pattern: str) -> str:
+    """Whether the line matches the pattern, which is run only if its last quote doesn't tell.
+
+    A last quote that follows an ordinary character can neither open a cell nor be a doubled one, so
+    the line ends outside quotes wherever it started.
+    """
+    tail = f"""substring_index({line}, '"', -2)"""
+    return f"""CASE WHEN NOT contains({line}, '"') THEN {without_quotes}
+        WHEN NOT (startswith({tail}, '"') OR contains({tail}, ',"')) THEN false
+        ELSE {line} RLIKE r'{pattern}' END"""
 
 
 def cells(record: str) -> str:
     """The cells of one record, with their quoting removed. The usual shapes take a plain split."""
     content = f"""replace(regexp_extract(cell, r'{_QUOTED_START}'), '""', '"')"""
     unquoted = f"concat({content}, regexp_replace(cell, r'{_QUOTED_START}', ''))"
+    # If every cell is quoted and none holds a quote, all quotes belong to borders between cells.
+    borderless = f"""replace(concat('",', {record}, ',"'), '","')"""
+    inner = f"string(substr(binary({record}), 2, octet_length({record}) - 2))"
     return rf"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
-        WHEN {record} RLIKE r'^"[^"]*+"(?:,"[^"]*+")*+\z'
-        THEN split(substr({record}, 2, length({record}) - 2), '","')
+        WHEN NOT contains({borderless}, '"') THEN split(replace({inner}, '","', '"'), '"')
         ELSE transform(regexp_extract_all(concat({record}, ','), r'{_CELL}'),
             cell -> if(startswith(cell, '"'), {unquoted}, cell)) END"""

@@ -34,15 +34,19 @@ def conform_types(
     column_types: Mapping[str, str] = COLUMN_TYPES,
     null_tokens: Sequence[str] = (),
     extra_time_formats: Sequence[str] = (),
+    flags: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Give each text column its declared type, and name the cells that can't take it.
 
     Such a cell becomes null, and its column is listed in `bad_columns`: ascending, joined by
     commas, empty if there is none. Null tokens become null without being listed. Undeclared
     columns pass through, and absent ones stay absent.
+
+    `flags` are boolean columns to drop, each with what is listed first where it is true.
     """
+    flags = flags or {}
     values, results, failures = [], [], {}
-    for place, name in enumerate(rows.columns):
+    for place, name in enumerate(name for name in rows.columns if name not in flags):
         column, kind, value = quoted(name), column_types.get(name), f"_typed_{place}"
         text = cells.without_null_tokens(column, null_tokens) if kind and null_tokens else column
         if kind in (None, TEXT):
@@ -51,7 +55,9 @@ def conform_types(
             values.append(f"{cells.typed(column, kind, extra_time_formats)} AS {value}")
             results.append(f"{value} AS {column}")
             failures[name] = f", if({value} IS NULL AND {text} IS NOT NULL, {literal(name)}, NULL)"
-    bad_columns = computed_once(f"concat_ws(','{''.join(map(failures.get, sorted(failures)))})")
+    listed = [f", if({quoted(flag)}, {literal(label)}, NULL)" for flag, label in flags.items()]
+    listed += map(failures.get, sorted(failures))
+    bad_columns = computed_once(f"concat_ws(','{''.join(listed)})")
     return rows.selectExpr("*", *values).selectExpr(*results, f"{bad_columns} AS bad_columns")
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.cells import NULL_TOKENS
 from emberlake.operators.columns import conform_types
-from emberlake.operators.groups import last_per_key, with_group_totals
+from emberlake.operators.groups import broadcast_if_small, last_per_key
 from emberlake.schema import COLUMNS, KEY
+from emberlake.storage.scratch import Scratch
 
 # The reader's flags, each with how it is listed among a row's bad columns.
 RECORD_FAULTS = {"overlong": "(extra cells)", "unclosed": "(unclosed quote)"}
@@ -18,26 +19,25 @@ def type_export(cells: DataFrame) -> DataFrame:
     A record that the reader has flagged can't be trusted in any column, so it counts as holding a
     bad value too.
     """
-    typed = conform_types(cells, null_tokens=NULL_TOKENS)
-    flags = [flag for flag in RECORD_FAULTS if flag in cells.columns]
-    if not flags:
-        return typed
-    named = ", ".join(f"if({flag}, '{RECORD_FAULTS[flag]}', NULL)" for flag in flags)
-    faults = F.expr(f"concat_ws(',', {named}, nullif(bad_columns, ''))")
-    return typed.withColumn("bad_columns", faults).drop(*flags)
+    flags = {flag: label for flag, label in RECORD_FAULTS.items() if flag in cells.columns}
+    return conform_types(cells, null_tokens=NULL_TOKENS, flags=flags)
 
 
-def rejections(typed: DataFrame, *carried: str) -> DataFrame:
+def rejections(typed: DataFrame, *carried: str, scratch: Scratch | None = None) -> DataFrame:
     """The rows that a load leaves out: `row_id, id, reason, bad_columns, kept_row_id`.
 
     The reason is the first that applies of `missing_id`, `bad_value` and `duplicate_id`. Of an
-    id's rows without bad values the last is kept. Only these narrow columns, and any `carried`
-    along after them, are shuffled.
+    id's rows without bad values the last is kept. Any `carried` columns follow the others.
+
+    The ids are shuffled once, to find those that lose a row. These are saved, so that they can be
+    broadcast while they are few, and so that Spark can otherwise split a crowded id's rows.
     """
+    scratch = scratch or Scratch(typed.sparkSession)
     rows = typed.select("row_id", KEY, "bad_columns", *carried)
-    last_clean = {"kept_row_id": (F.max, F.expr("if(bad_columns = '', row_id, NULL)"))}
-    keyed = with_group_totals(rows.where("id IS NOT NULL"), [KEY], last_clean, spread_by="row_id")
-    unloaded = keyed.where("NOT row_id <=> kept_row_id")
+    last_clean = F.expr("max(if(bad_columns = '', row_id, NULL)) AS kept_row_id")
+    ids = rows.where("id IS NOT NULL").groupBy(KEY).agg(last_clean, F.expr("count(*) AS copies"))
+    losing = scratch.save(ids.where("copies > 1 OR kept_row_id IS NULL").drop("copies"))
+    unloaded = rows.join(broadcast_if_small(losing), KEY).where("NOT row_id <=> kept_row_id")
     reason = (
         "CASE WHEN id IS NULL THEN 'missing_id' WHEN bad_columns != '' THEN 'bad_value' "
         "ELSE 'duplicate_id' END AS reason"

@@ -53,11 +53,15 @@ def bulk_load(
         records = read_records(spark, csv_path, scratch)
         typed = scratch.save(exports.type_export(bind_cells(records)))
         # While rejections are few, whole rows are shuffled only once, into their stored order.
-        rejected = scratch.save(exports.rejections(typed, "line_no"))
-        joinable, export_rows, rejected_rows = run_together(
-            spark, lambda: broadcast_if_small(rejected), typed.count, rejected.count
+        rejected = scratch.save(exports.rejections(typed, "line_no", scratch=scratch))
+        left_out, joinable, export_rows, rejected_rows = run_together(
+            spark,
+            lambda: broadcast_if_small(rejected.select("row_id")),
+            lambda: broadcast_if_small(rejected),
+            typed.count,
+            rejected.count,
         )
-        loaded = typed.join(joinable, "row_id", "left_anti").selectExpr(*COLUMNS)
+        loaded = typed.join(left_out, "row_id", "left_anti").selectExpr(*COLUMNS)
         draft, quarantined = run_together(
             spark,
             lambda: incidents.write_base(loaded, export_rows - rejected_rows),
@@ -79,7 +83,7 @@ def quarantine_export(spark: SparkSession, cells: DataFrame, table: str) -> Data
     """Store and return the rows that a bulk load of `table` would reject, without loading any."""
     with Scratch(spark) as scratch:
         checked = scratch.save(exports.type_export(cells).select("row_id", KEY, "bad_columns"))
-        rejected = broadcast_if_small(scratch.save(exports.rejections(checked)))
+        rejected = broadcast_if_small(scratch.save(exports.rejections(checked, scratch=scratch)))
         originals = exports.with_original_cells(cells).select("row_id", "cells")
         return _quarantine_of(spark, table).replace(rejected.join(originals, "row_id"))
 

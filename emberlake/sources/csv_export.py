@@ -28,8 +28,10 @@ _DIALECT = {
 }
 _IN_SPLIT = "OVER (PARTITION BY split ORDER BY place ROWS UNBOUNDED PRECEDING)"
 _IN_FILE = "OVER (PARTITION BY path ORDER BY offset ROWS UNBOUNDED PRECEDING)"
+# For `nullif`, Catalyst would copy the whole row once more.
 _BOUND_CELLS = tuple(
-    f"nullif(get(cells, places[{at}]), '') AS {name}" for at, name in enumerate(COLUMNS, 1)
+    f"if(get(cells, places[{at}]) = '', NULL, get(cells, places[{at}])) AS {name}"
+    for at, name in enumerate(COLUMNS, 1)
 )
 
 
@@ -63,7 +65,7 @@ def read_records(
     outline = scratch.save(_outline(lines))
     splits = broadcast_if_small(scratch.save(_splits(outline)))
     continued = scratch.save(_continued_lines(outline.join(splits, "split"), max_record_bytes))
-    records = _records(lines.join(splits, "split"), broadcast_if_small(continued))
+    records = _records(lines.join(splits, "split"), broadcast_if_small(continued), scratch)
 
     wanted = f"array({literals(['row_id', *HEADER_COLUMNS])})"
     layouts = _with_cells(records.where("is_header")).selectExpr(
@@ -187,7 +189,8 @@ def _continued_lines(outline: DataFrame, max_record_bytes: int) -> DataFrame:
     return sound.select("place", "record_no", "in_header")
 
 
-def _records(lines: DataFrame, continued: DataFrame) -> DataFrame:
+def _records(lines: DataFrame, continued: DataFrame, scratch: Scratch) -> DataFrame:
+    """Whole records. Those of several lines are saved, so a reader scans the lines only once."""
     placed = lines.join(continued, "place", "left").selectExpr(
         "file",
         "record_no",
@@ -197,8 +200,7 @@ def _records(lines: DataFrame, continued: DataFrame) -> DataFrame:
         "text",
     )
     in_order = "sort_array(collect_list(struct(line_no, text))).text"
-    # As a grouping key, `is_header` lets a search for headers drop all else before the shuffle.
-    rejoined = (
+    rejoined = scratch.save(
         placed.where("record_no IS NOT NULL")
         .groupBy("file", "record_no", "is_header")
         .agg(

@@ -3,12 +3,15 @@
 import csv
 import gzip
 import io
+from itertools import product
 from random import Random
 from unittest.mock import patch
 
 import pytest
 
+from emberlake.functions import csv_text
 from emberlake.functions.cells import NULL_TOKENS
+from emberlake.operators.exports import rejections
 from emberlake.plans.scans import scan_archive
 from emberlake.queries import inputs
 from emberlake.schema import COLUMNS, HEADER_COLUMNS
@@ -17,7 +20,7 @@ from emberlake.sources import csv_archive, csv_export
 from emberlake.sources.csv_export import read_export, write_export
 from emberlake.sources.tables import read_table
 from emberlake.storage.scratch import materialize
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, frame, plan_of, read_rows, rows_of, rows_scanned
 
 FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
 SPLIT_SIZES = pytest.mark.parametrize("split_bytes", [10**8, 23], ids=["whole files", "slices"])
@@ -156,3 +159,37 @@ def test_overlong_archive_records_are_quarantined_with_their_file(spark, namespa
     assert rows_of(rows, "id") == [("kept",)]
     quarantine = spark.table(f"{namespace}.old_archive_quarantine")
     assert rows_of(quarantine) == [(7, "old-7.csv", 2, "too,long")]
+
+
+def test_every_short_line_is_cut_as_python_cuts_it(spark):
+    def parsed(line: str) -> list[list[str]]:
+        return list(csv.reader([f"{line}\n", "next\n"]))
+
+    lines = ["".join(marks) for size in range(1, 9) for marks in product('",é', repeat=size)]
+    readers = csv_text.opens_quote, csv_text.keeps_quote_open, csv_text.cells
+    rows = frame(spark, [(line,) for line in lines], "line string")
+    found = rows.selectExpr("line", *(reader("line") for reader in readers))
+    for line, opens, keeps_open, cells in found.collect():
+        assert opens == (len(parsed(line)) == 1), line
+        assert keeps_open == (len(parsed(f'"a{line}')) == 1), line
+        assert opens or cells == parsed(line)[0], line
+
+
+def test_reading_an_export_scans_its_saved_lines_once(spark, tmp_path):
+    plain = "".join(f'"{number}","Ash Lane"\n' for number in range(500))
+    (tmp_path / "export.csv").write_text(f'ID,Address\n{plain}"last","two\nlines"\n')
+    found, scanned = rows_scanned(read_export(spark, str(tmp_path)).select("id", "address"))
+    assert found == 501
+    assert scanned < 550
+
+
+def test_finding_a_few_rejections_shuffles_no_rows(spark):
+    rows = [(1, "a", ""), (2, "a", ""), (3, "a", "box"), (4, "b", "box"), (5, None, ""), (6, "c", "")]
+    rejected = rejections(frame(spark, rows, "row_id bigint, id string, bad_columns string"))
+    assert "Exchange hashpartitioning" not in plan_of(rejected)
+    assert rows_of(rejected, "row_id", "reason", "kept_row_id") == [
+        (1, "duplicate_id", 2),
+        (3, "bad_value", 2),
+        (4, "bad_value", None),
+        (5, "missing_id", None),
+    ]
