@@ -70,8 +70,23 @@ def merge_batches(
     return _apply(target, patches, patch_of, due.select(KEY), broadcast_bytes)
 
 
-def merged_rows(stored: DataFrame, due: DataFrame, spoken: BatchColumns) -> DataFrame:
-    """`merge_batches` for only the ids that have a due record, given their stored rows."""
+def overwritten_columns(spoken: BatchColumns) -> set[str]:
+    """The columns that every batch speaks for, whose stored values a merge therefore never needs."""
+    return set.intersection(*map(set, spoken.values())) - {KEY} if spoken else set()
+
+
+def merged_rows(
+    stored: DataFrame, due: DataFrame, spoken: BatchColumns, columns: Collection[str] = ()
+) -> DataFrame:
+    """`merge_batches` for only the ids that have a due record, given their stored rows.
+
+    If the result's `columns` are given, `stored` may lack the `overwritten_columns` among them.
+    """
+    if columns:
+        unread = overwritten_columns(spoken)
+        stored = stored.selectExpr(
+            *(f"NULL AS {quoted(name)}" if name in unread else quoted(name) for name in columns)
+        )
     patches, patch_of = _patches(due, [name for name in stored.columns if name != KEY], spoken)
     return patches.join(stored, KEY, "left").selectExpr(*_patched(stored.columns, patch_of))
 

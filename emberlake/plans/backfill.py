@@ -11,12 +11,13 @@ from emberlake.operators.records import check_records
 from emberlake.plans.scans import quarantine_pages
 from emberlake.schema import KEY
 from emberlake.session import run_together, tuned
-from emberlake.storage.incidents import IncidentTable
+from emberlake.storage.incidents import COPIES, IncidentTable
 from emberlake.storage.logs import LogTable
 from emberlake.storage.published import PublishedTable
 from emberlake.storage.scratch import Scratch
 
 _RECORD_KEY = ("pull_id", "page_id", "pos")
+_LOOKED_UP = (KEY, "data_as_of", "plain_day", COPIES)
 _REPORTED = (KEY, "action", "old_data_as_of", "data_as_of", "incident_date", "battalion")
 
 
@@ -37,7 +38,7 @@ def backfill(spark: SparkSession, pages: DataFrame, table: str) -> DataFrame:
         candidates = records.where("fault IS NULL AND data_as_of IS NOT NULL")
         stored, *_ = run_together(
             spark,
-            lambda: scratch.save(incidents.rows_of(candidates).select(KEY, "data_as_of", "plain_day")),
+            lambda: scratch.save(incidents.rows_of(candidates).select(*_LOOKED_UP)),
             lambda: quarantine_pages(spark, split, table),
             lambda: _quarantine_records(spark, records, table),
         )

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from emberlake.operators.checks import CheckFailed
 from emberlake.plans.history import recorded_step
 from emberlake.session import tuned
 from emberlake.storage.incidents import IncidentTable
@@ -36,10 +35,8 @@ def compact(
     folded = incidents.pending_loads
     if folded:
         with recorded_step(spark, table, "compaction") as result:
-            draft = incidents.write_checked(incidents.read_stored())
+            draft = incidents.write_checked(incidents.read_stored(), expected=incidents.row_count())
             result["row_count"] = draft.row_count
-            if draft.row_count != incidents.row_count():
-                raise CheckFailed(f"compacted {draft.row_count} of {incidents.row_count()} rows")
             if not publish:
                 return Compaction(0, [], incidents.superseded_folders())
             incidents.publish_checked(draft)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.dates import LOOKBACK_DAYS, cutoff_of, time_literal
 from emberlake.operators import metrics
 from emberlake.operators.checks import CheckFailed
-from emberlake.operators.merge import merged_rows
+from emberlake.operators.merge import merged_rows, overwritten_columns
 from emberlake.plans.batches import Batches, check_feed, quarantine_faults
 from emberlake.plans.history import recorded_step
 from emberlake.session import run_together, small_frame, tuned
@@ -172,12 +172,14 @@ def _write_merged(
         return None, list(metrics.ledger_rows(rows, batches.due_counts, {}))
 
     with Scratch(incidents.spark) as scratch:
-        replaced = scratch.save(incidents.rows_of(batches.due))
-        merged = merged_rows(replaced.select(*incidents.column_types), batches.due, batches.columns)
-        draft, rows_before, inserted = run_together(
+        stored = incidents.rows_of(batches.due, without=overwritten_columns(batches.columns))
+        replaced, rows_before = run_together(
+            incidents.spark, lambda: scratch.save(stored), incidents.row_count
+        )
+        merged = merged_rows(replaced, batches.due, batches.columns, incidents.column_types)
+        draft, inserted = run_together(
             incidents.spark,
             lambda: incidents.write_changes(merged, replaced, size),
-            incidents.row_count,
             lambda: metrics.inserts_per_batch(replaced, batches.due),
         )
     ledger = list(metrics.ledger_rows(rows_before, batches.due_counts, inserted))

@@ -11,7 +11,7 @@ from emberlake.plans.batches import check_feed, quarantine_faults
 from emberlake.schema import KEY
 from emberlake.session import run_together, small_frame, tuned
 from emberlake.storage import catalog
-from emberlake.storage.incidents import IncidentTable
+from emberlake.storage.incidents import COPIES, IncidentTable
 from emberlake.storage.layout import by_period
 from emberlake.storage.published import PeriodTable
 from emberlake.storage.scratch import Scratch
@@ -54,7 +54,7 @@ def keep_newest(spark: SparkSession, feed: DataFrame, table: str) -> None:
             lambda: scratch.save(incidents.rows_of(good)),
             lambda: quarantine_faults(spark, batches, table),
         )
-        winners = scratch.save(newest_versions(stored.drop("plain_day", "layer"), good))
+        winners = scratch.save(newest_versions(stored.drop("plain_day", "layer", COPIES), good))
         if size := winners.count():
             beaten = stored.join(winners, KEY, "left_semi")
             incidents.publish_checked(incidents.write_changes(winners, beaten, size))

@@ -127,6 +127,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger of all daily loads: rows before and after, inserted and updated."""
     table = Trial(spark, data_dir).adopt_incidents()
     daily_load.load_feed(spark, read_feed(spark, data_dir), table)
+    IncidentTable(spark, table).require_row_count()
     return daily_load.ledger_of(spark, table).read()
 
 

@@ -10,7 +10,7 @@ a plain midnight, as nearly all are, also stores it as the date `plain_day`, and
 few other rows are kept together, and read for any range.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from itertools import groupby
@@ -36,6 +36,9 @@ _PRIVATE_TYPES = {
     "layer": "int",
     "arrival": "struct<logical_date: date, page_no: int, record_id: bigint>",
 }
+# How many stored rows a row of `rows_of` stands for. Only an adopted base can repeat an id.
+COPIES = "_copies"
+_SAME_VERSION = f"PARTITION BY {KEY} ORDER BY layer RANGE CURRENT ROW"
 _DAY = "CAST(incident_date AS date)"
 _PLAIN_DAY = f"if(incident_date = CAST({_DAY} AS timestamp_ntz), {_DAY}, NULL)"
 _SUPERSEDES = f"gone.{KEY} = stored.{KEY} AND gone.layer > coalesce(stored.layer, 0)"
@@ -57,6 +60,7 @@ class IncidentTable(PublishedTable):
         self.create_if_absent(INCIDENT_SCHEMA)
         # The feed keys beyond the 66 that the table accepts, each with its text column.
         self.added_keys: dict[str, str] = dict(self._record.get("added_keys", {}))
+        self._rows_in_version: dict[int, int] = {}
 
     @property
     def column_types(self) -> dict[str, str]:
@@ -84,8 +88,17 @@ class IncidentTable(PublishedTable):
         return len(self._record.get("changes", []))
 
     def row_count(self) -> int:
-        """The rows that readers see, as counted when they were published."""
-        return self._record["row_count"] if "row_count" in self._record else self.read().count()
+        """The rows that readers see, as counted when they were published or else at first use."""
+        if "row_count" in self._record:
+            return self._record["row_count"]
+        if self.version not in self._rows_in_version:
+            self._rows_in_version[self.version] = self.read().count()
+        return self._rows_in_version[self.version]
+
+    def require_row_count(self) -> None:
+        """Count the whole published table; raise `CheckFailed` if that is not its `row_count`."""
+        if (found := self.read().count()) != self.row_count():
+            raise CheckFailed(f"{self.name} has {found} rows, expected {self.row_count()}")
 
     def read(self) -> DataFrame:
         """The rows of `version`, whatever another session does to the catalog meanwhile."""
@@ -109,14 +122,25 @@ class IncidentTable(PublishedTable):
         """The ids whose current row is a change that no compaction has folded into the base."""
         return self._all_versions().where("layer IS NOT NULL").select(KEY).distinct()
 
-    def rows_of(self, ids: DataFrame) -> DataFrame:
-        """`read_stored` for some saved ids. No other stored row is shuffled on the way."""
-        versions = narrowed_to(self._all_versions(), ids.select(KEY))
-        return last_per_key(versions, [KEY], ["layer"]) if self.pending_loads else versions
+    def rows_of(self, ids: DataFrame, without: Collection[str] = ()) -> DataFrame:
+        """`read_stored` for some saved ids, with `COPIES`. No other stored row is shuffled.
 
-    def write_checked(self, rows: DataFrame, sort_by: str = "incident_date") -> CheckedDraft:
-        """Write a new base. Raises `CheckFailed` if its key is broken or a row went missing."""
-        expected = rows.count()
+        The incident columns in `without` are left out, and not read from the files.
+        """
+        versions = narrowed_to(self._all_versions().drop(*without), ids.select(KEY))
+        if not self.pending_loads:
+            return versions.withColumn(COPIES, F.expr("1L"))
+        counted = versions.withColumn(COPIES, F.expr(f"count(*) OVER ({_SAME_VERSION})"))
+        return last_per_key(counted, [KEY], ["layer"])
+
+    def write_checked(
+        self, rows: DataFrame, sort_by: str = "incident_date", expected: int | None = None
+    ) -> CheckedDraft:
+        """Write a new base. Raises `CheckFailed` if its key is broken or a row went missing.
+
+        The rows are counted first, unless the caller knows how many are `expected`.
+        """
+        expected = rows.count() if expected is None else expected
         draft = self.write_base(rows, expected, sort_by)
         if draft.row_count != expected:
             raise CheckFailed(f"stored {draft.row_count} of {expected} rows")
@@ -135,31 +159,31 @@ class IncidentTable(PublishedTable):
         """Write about `size` new or changed rows over the others, checking only their key.
 
         `replaced` is the saved result of `rows_of` for the same ids. The draft's count is that of
-        the whole table as it will be read, so a caller can reconcile it with its inserts.
+        the whole table as it will be read, so a caller can reconcile it with its inserts: the
+        present count, plus the rows found in the new files, less those that their list supersedes.
         """
         if not self.folder:
             return self.write_checked(changed)
         folder, layer = self._new_folder(), self.version + 1
 
-        def write_rows() -> DataFrame:
-            return self._write_rows(changed, f"{folder}/rows", size, layer)
+        def write_rows() -> int:
+            written = self._write_rows(changed, f"{folder}/rows", size, layer)
+            return require_primary_key(written, [KEY])
 
-        def write_superseded() -> int:
-            gone = replaced.select(KEY, "plain_day", F.lit(layer).alias("layer"))
+        def write_superseded() -> tuple[int, int]:
+            gone = replaced.select(KEY, "plain_day", F.lit(layer).alias("layer"), COPIES)
             writer = clustered(gone, "plain_day").write.options(**page_rows(size))
             writer.parquet(f"{folder}/superseded")
-            return measured_bytes(gone)
+            listed = self.spark.read.schema(gone.schema).parquet(f"{folder}/superseded")
+            return listed.agg(F.sum(COPIES)).first()[0] or 0, measured_bytes(listed.drop(COPIES))
 
-        written, listed_bytes = run_together(self.spark, write_rows, write_superseded)
+        added, (superseded, listed_bytes), present = run_together(
+            self.spark, write_rows, write_superseded, self.row_count
+        )
         change = {"folder": folder, "width": len(self.column_types), "listed_bytes": listed_bytes}
         changes = [*self._record.get("changes", []), change]
         content = {**self._record, **self._declaration(), "changes": changes}
-        _, row_count = run_together(
-            self.spark,
-            lambda: require_primary_key(written, [KEY]),
-            lambda: self.spark.sql(self._view(content)).count(),
-        )
-        return CheckedDraft(content, row_count)
+        return CheckedDraft(content, present + added - superseded)
 
     def publish_checked(self, draft: CheckedDraft, notes: Notes | None = None) -> None:
         """Switch readers to the draft. Without new `notes`, the current ones stay."""

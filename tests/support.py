@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Callable
 from datetime import date, datetime, time
 from pathlib import Path
 
@@ -135,6 +136,17 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows all tasks of the local session take from files while a job runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty(30_000)
+    stages = range(first, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def forget_tables(spark: SparkSession, namespace: str) -> None:
     """Drop a namespace's catalog entries but not their files, as the end of a session would."""
     for table in spark.catalog.listTables(namespace):
