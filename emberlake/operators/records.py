@@ -15,7 +15,7 @@ from emberlake.functions import dates, json_text
 from emberlake.functions.dates import LOOKBACK_DAYS
 from emberlake.functions.sql import distinct_names, one_of, quoted
 from emberlake.operators.columns import conform_types
-from emberlake.schema import COLUMNS
+from emberlake.schema import COLUMNS, KEY
 
 KEYS_OF_SHAPE = "from_json(shape, 'array<string>')"
 
@@ -81,6 +81,19 @@ def due_records(feed: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFram
     return checked.where("is_due").drop("is_due", "fault", "bad_columns")
 
 
+def maybe_due(
+    feed: DataFrame, lookback_days: int = LOOKBACK_DAYS, added_keys: AddedKeys = None
+) -> DataFrame:
+    """The raw records that are due unless they hold a bad value, each with its `id` and `shape`.
+
+    Only two fields are read and typed, so this is much cheaper than `check_batches`.
+    """
+    typed = conform_types(read_fields(feed, [KEY, "data_as_of"]))
+    recent = F.col("data_as_of") >= dates.lookback_cutoff("logical_date", lookback_days)
+    passed = typed.where(F.expr(f"{_fault(added_keys)} IS NULL") & recent)
+    return passed.select(*map(quoted, feed.columns), KEY, "shape")
+
+
 def changed_since_cutoff(
     rows: DataFrame,
     logical_date: date,

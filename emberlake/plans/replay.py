@@ -6,6 +6,7 @@ changed: with its new `reason`, or with none once it is released.
 
 import re
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from emberlake.functions.dates import LOOKBACK_DAYS
 from emberlake.functions.sql import one_of
 from emberlake.operators.checks import CheckFailed
 from emberlake.operators.groups import last_per_key
-from emberlake.operators.merge import batch_columns, merged_rows, narrowed_to
+from emberlake.operators.merge import batch_columns, merged_rows, narrowed_to, overwritten_columns
+from emberlake.operators.records import KEYS_OF_SHAPE, maybe_due
 from emberlake.plans.batches import Batches, check_feed, feed_quarantine
 from emberlake.plans.history import recorded_step
 from emberlake.schema import ARRIVAL, KEY
-from emberlake.session import tuned
+from emberlake.session import small_frame, tuned
 from emberlake.sources.feed import landed_dates, read_batches
 from emberlake.storage.incidents import IncidentTable
 from emberlake.storage.logs import LogTable
@@ -32,6 +34,7 @@ _REVIEW_SCHEMA = (
 _RESERVED = {*ARRIVAL, "fetched_at", "payload", "keys", "shape", "bad_columns", "fault", "is_due"}
 _RESERVED |= {"page_id", "pull_id", "page_offset", "page_limit", "pos", "action", "old_data_as_of"}
 _RESERVED |= {"plain_day", "layer", "arrival"}
+_ID_HASH = f"xxhash64({KEY}) AS id_hash"
 
 
 @tuned
@@ -106,21 +109,58 @@ def _apply(
         raise CheckFailed(f"the batch of {missing[0]} is needed again but is no longer landed")
     others = read_batches(spark, feed_folder, days).select(*ARRIVAL, "payload")
     others = others.join(released.records.select(*ARRIVAL), list(ARRIVAL), "left_anti")
-    loaded = check_feed(others, scratch, released.lookback_days, incidents.added_keys)
+    loaded = _check_needed(others, released, incidents.added_keys, new, scratch)
 
-    # A batch that now speaks for one more of the old columns clears it in all its other ids.
-    grown = [d for d, names in released.columns.items() if names - new - loaded.columns.get(d, set())]
-    concerned = released.due.union(loaded.due.where(one_of("logical_date", grown)))
-    ids = scratch.save(concerned.select(KEY).distinct())
+    ids = scratch.save(_concerned_ids(released, loaded.due, loaded.columns, new).distinct())
     due = loaded.due.union(released.due)
-    replaced = scratch.save(incidents.rows_of(ids))
-    changed = merged_rows(
-        replaced.select(*incidents.column_types),
-        narrowed_to(due, ids),
-        batch_columns(due, incidents.added_keys),
-    )
+    spoken = batch_columns(due, incidents.added_keys)
+    replaced = scratch.save(incidents.rows_of(ids, without=overwritten_columns(spoken)))
+    changed = merged_rows(replaced, narrowed_to(due, ids), spoken, incidents.column_types)
     size = ids.count()
     draft = incidents.write_changes(changed, replaced, size)
     if draft.row_count != (expected := incidents.row_count() + size - replaced.count()):
         raise CheckFailed(f"the replay leaves {draft.row_count} rows, expected {expected}")
     incidents.publish_checked(draft)
+
+
+def _check_needed(
+    others: DataFrame, released: Batches, keys: Mapping[str, str], new: set[str], scratch: Scratch
+) -> Batches:
+    """Check the records of the ids concerned, and enough others to know each batch's columns.
+
+    One due record with a key proves that its batch speaks for that column. Ids are picked by their
+    hash, which Spark aggregates without sorting; a collision only checks one id more.
+    """
+    candidates = scratch.save(maybe_due(others, released.lookback_days, keys))
+    candidates = candidates.selectExpr("*", _ID_HASH)
+    examples = _example_per_key(candidates).collect()
+    possible: dict[date, set[str]] = {}
+    for day, key, _ in examples:
+        possible.setdefault(day, set()).add(keys.get(key, key))
+
+    def check(records: DataFrame) -> Batches:
+        return check_feed(records.select(others.columns), scratch, released.lookback_days, keys)
+
+    concerned = _concerned_ids(released, candidates, possible, new).selectExpr(_ID_HASH)
+    proofs = ({"id_hash": id_hash} for id_hash in {row.id_hash for row in examples})
+    needed = concerned.union(small_frame(others.sparkSession, proofs, "id_hash bigint"))
+    checked = check(narrowed_to(candidates, needed))
+    # An example may have a bad value that no load has seen, if it landed after its batch.
+    return checked if checked.columns == possible else check(candidates)
+
+
+def _example_per_key(records: DataFrame) -> DataFrame:
+    """For each batch and each key in it, the `id_hash` of one record that has the key."""
+    example = F.expr("min(id_hash) AS id_hash")
+    shapes = records.groupBy("logical_date", "shape").agg(example)
+    keys = shapes.selectExpr("logical_date", f"explode({KEYS_OF_SHAPE}) AS key", "id_hash")
+    return keys.groupBy("logical_date", "key").agg(example)
+
+
+def _concerned_ids(
+    released: Batches, others: DataFrame, spoken: Mapping[date, set[str]], new: set[str]
+) -> DataFrame:
+    """The ids that may change, given the other records and the columns that those speak for."""
+    # A batch that now speaks for one more of the old columns clears it in all its other ids.
+    grown = [day for day, names in released.columns.items() if names - new - spoken.get(day, set())]
+    return released.due.select(KEY).union(others.where(one_of("logical_date", grown)).select(KEY))

@@ -1,4 +1,4 @@
-"""Loads and compactions read their inputs few times, and still notice rows that go astray.
+"""Loads, compactions and replays read their inputs sparingly, and still notice rows that go astray.
 
 The records here are made up for the tests, the damaged ones included.
 """
@@ -9,9 +9,11 @@ from pathlib import Path
 import pytest
 
 from emberlake.operators.checks import CheckFailed
-from emberlake.plans import daily_load, upserts
+from emberlake.plans import daily_load, replay, upserts
+from emberlake.plans.batches import check_feed
 from emberlake.plans.compaction import compact
 from emberlake.schema import INCIDENT_SCHEMA
+from emberlake.sources.feed import write_feed
 from emberlake.storage import incidents as incident_storage
 from emberlake.storage.incidents import IncidentTable
 from emberlake.storage.layout import clustered
@@ -95,3 +97,42 @@ def test_a_lost_file_fails_the_recount_and_the_compaction(spark, adopt, tmp_path
         IncidentTable(spark, table).require_row_count()
     with pytest.raises(CheckFailed, match="of 101 rows"):
         compact(spark, table)
+
+
+def replay_zones(spark, table: str, folder: str) -> int:
+    return replay.replay_quarantine(spark, table, folder, f"{table}_feed_quarantine", {"z": "zone"})
+
+
+def test_a_replay_checks_only_the_records_that_it_needs(spark, adopt, tmp_path, monkeypatch):
+    def counted_check(feed, *options):
+        checked.append(feed.count())
+        return check_feed(feed, *options)
+
+    table, folder, checked = adopt("abc"), f"{tmp_path}/feed", []
+    held = [{"id": key, "z": "Z", "city": "Mon", "box": "2"} for key in ("a", "a", "b", None)]
+    bystanders = [{"id": str(number), "city": "Mon", "box": "3"} for number in range(200)]
+    # Only a bystander makes Tuesday speak for `box`, and only a stale record has `city`.
+    stale = {"id": "b", "city": "Stale", "data_as_of": "2020-01-01"}
+    tuesday = [{"id": "a"}, {"id": "a"}, {"id": "c", "box": None}, stale, "{", "{}", None]
+    write_feed(feed_of(spark, {MONDAY: [*held, *bystanders], TUESDAY: tuesday}), folder)
+    daily_load.load_pending(spark, folder, table)
+
+    monkeypatch.setattr(replay, "check_feed", counted_check)
+    assert replay_zones(spark, table, folder) == 3
+    expected = [("a", "Mon", None, "Z"), ("b", "Mon", "2", "Z"), ("c", "Old", None, None)]
+    assert rows_of(spark.table(table).where("id >= 'a'"), "id", "city", "box", "zone") == expected
+    assert sum(checked) < 20
+
+
+def test_a_replay_is_not_misled_by_bad_values_that_landed_after_the_load(spark, adopt, tmp_path):
+    table, folder = adopt("ab"), f"{tmp_path}/feed"
+    monday = [{"id": "a", "z": "Z", "city": "Mon", "box": "2"}]
+    tuesday = [{"id": "a"}, {"id": "b", "box": "3"}]
+    write_feed(feed_of(spark, {MONDAY: monday, TUESDAY: tuesday}), folder)
+    daily_load.load_pending(spark, folder, table)
+    late = {"id": "c", "city": "Late", "box": "4", "ems_units": "?"}
+    write_feed(feed_of(spark, {TUESDAY: [late]}), folder)
+
+    assert replay_zones(spark, table, folder) == 1
+    expected = [("a", "Mon", None, "Z"), ("b", "Old", "3", None)]
+    assert rows_of(spark.table(table), "id", "city", "box", "zone") == expected
