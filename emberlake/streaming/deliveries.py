stream_upsert: find a delivery's dates once

Symptom: Each delivery's JSON files were parsed three times: to check their order, to list their dates, and to load them.
Evidence: On 480,000 incidents and 198,694 feed records, the stream read 596,082 rows of JSON in nine scans.
Fix: The check of the order collects the delivery's dates in the same pass and hands them to the merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1280 -> 1290 s, shuffle 1.39 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 11.18 -> 7.06 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 243 -> 407 MB; at 6 GB of input CPU 7262 -> 5679 s, shuffle 59.71 -> 25.20 GB, spill 0.00 -> 0.00 GB, read 66.87 -> 42.05 GB, longest task 24 -> 42 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 1 GB of input CPU 1634 -> 1157 s, shuffle 1.39 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 11.16 -> 7.06 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 243 -> 407 MB.

@@ -25,21 +25,26 @@ def on_each_delivery(
     spark: SparkSession,
     feed_folder: str,
     progress_folder: str,
-    handle: Callable[[SparkSession, DataFrame], None],
+    handle: Callable[..., None],
     changed_tables: list[str],
     every: str | None = None,
     in_order: bool = True,
+    with_dates: bool = False,
 ) -> StreamingQuery:
     """Start a stream that calls `handle` with each delivery and the session it belongs to.
 
     With an interval such as "10 minutes" in `every` the stream keeps running; without, it ends
     once it has drained the folder. Either way it resumes from `progress_folder`.
+
+    Every action on a delivery parses its files again. With `with_dates`, `handle` also gets the
+    dates that the check of the order found, as `delivered`.
     """
 
     def handle_delivery(delivery: DataFrame, number: int) -> None:
-        if in_order:
-            _require_order(delivery, number, f"{progress_folder}/newest_batch")
-        handle(delivery.sparkSession, delivery)
+        marks = f"{progress_folder}/newest_batch"
+        delivered = _require_order(delivery, number, marks) if in_order else None
+        known = {"delivered": delivered} if with_dates else {}
+        handle(delivery.sparkSession, delivery, **known)
         # The stream works in a copy of the session, so the original still lists the old files.
         for table in changed_tables:
             if spark.catalog.tableExists(table):
@@ -50,16 +55,21 @@ def on_each_delivery(
     return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
 
 
-def _require_order(delivery: DataFrame, number: int, marks: str) -> None:
+def _require_order(delivery: DataFrame, number: int, marks: str) -> set[date]:
     """Refuse a delivery that reaches back to a batch already handled; it would pass for a replay.
 
-    Each delivery leaves the date of its newest batch in a file named after its number.
+    Each delivery leaves the date of its newest batch in a file named after its number. Returns the
+    dates of all its batches.
     """
     spark, handled = delivery.sparkSession, date.min
     if number:
         handled = date.fromisoformat(files.read_text(spark, f"{marks}/{number - 1}"))
-    oldest, newest = delivery.selectExpr("min(logical_date)", "max(logical_date)").first()
+    # The struct keeps a null date, so that undated records can't go unnoticed.
+    oldest, newest, days = delivery.selectExpr(
+        "min(logical_date)", "max(logical_date)", "collect_set(struct(logical_date))"
+    ).first()
     if oldest and oldest <= handled:
         raise CheckFailed(f"records of {oldest} landed after the batch of {handled} was handled")
     if not files.exists(spark, f"{marks}/{number}"):
         files.create_text(spark, f"{marks}/{number}", (newest or handled).isoformat())
+    return {day for (day,) in days}

@@ -1,5 +1,6 @@
 """Keeping the incident table current as batches land."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,21 @@ def start_upsert(
     """Run the daily load on each delivery, publishing it all or nothing."""
     changed = [table + suffix for suffix in ("", "_feed_quarantine", "_extracts", "_ledger")]
     handle = partial(merge_delivery, table=table)
-    return on_each_delivery(spark, feed_folder, progress_folder, handle, changed, every)
+    return on_each_delivery(
+        spark, feed_folder, progress_folder, handle, changed, every, with_dates=True
+    )
 
 
-def merge_delivery(spark: SparkSession, delivery: DataFrame, table: str) -> None:
-    """Merge the delivery's batches, except those that the table holds already."""
+def merge_delivery(
+    spark: SparkSession, delivery: DataFrame, table: str, delivered: set[date] | None = None
+) -> None:
+    """Merge the delivery's batches, except those that the table holds already.
+
+    Pass their dates as `delivered` if they are at hand; finding them takes a pass over the files.
+    """
     incidents = IncidentTable(spark, table)
-    delivered = {day for (day,) in delivery.select("logical_date").distinct().collect()}
+    if delivered is None:
+        delivered = {day for (day,) in delivery.select("logical_date").distinct().collect()}
     new = {day for day in delivered if day > incidents.covered_through}
     days = with_later_batches(incidents, new - set(incidents.loaded_batches), delivered)
     load_feed(spark, delivery.where(one_of("logical_date", days)), table)

@@ -80,6 +80,28 @@ def test_the_late_part_of_a_batch_stops_the_stream_instead_of_vanishing(spark, n
     assert rows_of(spark.table(table), "id") == [("a",), ("late",)]
 
 
+def test_the_upsert_reads_a_delivery_once_for_its_dates_and_once_to_load(spark, namespace, tmp_path):
+    folder, table = f"{tmp_path}/feed", f"{namespace}.incidents"
+    # Made up for the test, the damaged records included.
+    first = [{"id": "a", "city": "First"}, {"id": "a", "city": "Last"}, {"id": None}]
+    write_feed(feed_of(spark, {date(2025, 6, 1): first, date(2025, 6, 3): ["{", None]}), folder)
+    stream = start_upsert(spark, folder, table, f"{tmp_path}/progress")
+    stream.awaitTermination()
+    assert rows_of(spark.table(table), "id", "city") == [("a", "Last")]
+    assert spark.table(f"{table}_feed_quarantine").count() == 3
+    assert IncidentTable(spark, table).loaded_batches == [date(2025, 6, 1), date(2025, 6, 3)]
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 2 * 5
+
+
+def test_undated_records_stop_the_upsert_instead_of_vanishing(spark, namespace, tmp_path):
+    feed = feed_of(spark, {date(2025, 6, 1): [{"id": "a"}, {"id": "b"}]})
+    undated = "if(record_id = 0, logical_date, NULL) AS logical_date"
+    write_feed(feed.selectExpr("* EXCEPT (logical_date)", undated), f"{tmp_path}/feed")
+    stream = start_upsert(spark, f"{tmp_path}/feed", f"{namespace}.incidents", f"{tmp_path}/progress")
+    with pytest.raises(StreamingQueryException):
+        stream.awaitTermination()
+
+
 def test_deliveries_are_handled_with_adaptive_execution(spark, tmp_path):
     write_feed(feed_of(spark, {date(2025, 6, 1): [{"id": "a"}]}), f"{tmp_path}/feed")
     plans = []
